@@ -1,0 +1,110 @@
+"""Reading headed UTF-8 CSV as text, with fields bound by header name.
+
+A daily export is large and has one header, so Spark's CSV reader takes it. Field offices send
+many small files, each with its own column order. Spark's reader would bind all of them by the
+first file's header, so those are read as whole texts and split with column expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallydock.functions import empty_to_null
+from tallydock.operators.joins import not_among, stack
+from tallydock.operators.validation import Feed, SchemaError
+from tallydock.sources.literals import literal_table
+
+# A quote opens a quoted part only at the start of a field. Possessive quantifiers keep the
+# matching linear and off the call stack, however long a field is.
+_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_FIELD_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
+_FIRST_RECORD = rf"\A{_RECORD}"
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z){_RECORD}"
+_NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
+
+# Records of one file that stay together when a file's records are dealt over the tasks.
+_RECORDS_PER_CHUNK = 1_000
+
+
+def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
+    """The text records of an export: one CSV file, or a folder of files with the same header.
+
+    Columns may come in any order and extra ones are ignored; a missing one raises
+    :class:`SchemaError`. Each record also gets its ``source_file``. Pass ``multiline=False`` if no
+    field holds a line break: Spark can then split a single large file over many tasks.
+    """
+    found = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    missing = [name for name in feed.required_columns if name not in found.columns]
+    if missing:
+        raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
+    fields = [name if name in found.columns else f"string(NULL) AS {name}" for name in feed.columns]
+    return found.selectExpr("_metadata.file_name AS source_file", *fields)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in a folder as one row of ``stored_as`` (its name), ``modified_at`` and ``csv_text``."""
+    files = spark.read.format("binaryFile").load(folder)
+    texts = files.selectExpr(
+        "_metadata.file_name AS stored_as", "modificationTime AS modified_at", "string(content) AS csv_text"
+    )
+    # Spark lists a file without bytes but reads no row from it, and such a file must be reported.
+    listed = literal_table(spark, [[path.rpartition("/")[2]] for path in files.inputFiles()], "stored_as string")
+    return stack(texts, not_among(listed, texts.select("stored_as")).withColumn("csv_text", F.lit("")))
+
+
+def header_names(csv_text: Column | str) -> Column:
+    """The names in a CSV text's first line; none if that line is empty."""
+    line = empty_to_null(F.regexp_extract(csv_text, _FIRST_RECORD, 1))
+    return F.coalesce(F.transform(_fields(line), _unquoted), F.array().cast("array<string>"))
+
+
+def lacking(header: Column | str, names: list[str]) -> Column:
+    """Those of ``names`` that the header doesn't hold, sorted."""
+    return F.array_except(F.lit(sorted(names)), header)
+
+
+def split_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per line of each file in ``csv_text``, its header included; other columns stay.
+
+    ``record_no`` is 0 for the header and counts the records from 1. Every file has its header
+    row, so it stays visible when it has no records. ``readable`` says whether the header holds
+    the feed's required names; if not, the file gives no records. Values stay text, empty fields
+    are null, short records are padded and surplus fields are dropped.
+    """
+    kept = [name for name in files.columns if name != "csv_text"]
+    positions = ", ".join(f"int(array_position(_header, '{name}')) - 1" for name in feed.columns)
+    headed = files.withColumn("_header", header_names("csv_text")).select(
+        *files.columns,
+        (F.size(lacking("_header", feed.required_columns)) == 0).alias("readable"),
+        F.expr(f"array({positions}) AS _positions"),
+    )
+    all_lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD))
+    lines = F.when(F.col("readable"), all_lines).otherwise(F.array(F.lit("")))
+    # Finding the line ends is serial within a file. All further work is shared out in chunks, so
+    # one very long file doesn't hold up the job.
+    records = (
+        headed.select(*kept, "readable", "_positions", F.posexplode(lines).alias("record_no", "_line"))
+        .repartition(*kept, F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
+        .withColumn("_fields", _fields(F.col("_line")))
+    )
+    values = [
+        empty_to_null(_unquoted(F.expr(f"get(_fields, _positions[{index}])"))).alias(name)
+        for index, name in enumerate(feed.columns)
+    ]
+    return records.select(*kept, "readable", F.col("record_no").cast("bigint"), *values)
+
+
+def scan_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """The records of all readable files, as in :func:`split_files` but without the header rows."""
+    return split_files(files, feed).where("record_no > 0").drop("readable")
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
