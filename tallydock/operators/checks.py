@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import COPIES, expand_copies, stack
-from tallydock.sources.literals import literal_table, sql_text
+from tallydock.sources.literals import sql_text
 
 ERROR = "error"
 WARN = "warn"
@@ -74,9 +74,10 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     Besides ``table_name``, ``column_name``, ``check_name`` and ``severity`` it has the number of
     rows ``observed`` by the check, its ``failures``, and a ``status`` of pass, warn or fail.
     """
-    catalogue = _catalogue(tables[checks[0].table].sparkSession, checks)
+    findings = _findings(tables, checks)
+    every_check = findings.sparkSession.range(0, len(checks), numPartitions=1).selectExpr("int(id) AS check_no")
     tallies = (
-        stack(_findings(tables, checks), catalogue.select("check_no"))
+        stack(findings, every_check)
         .groupBy("check_no")
         .agg(
             F.expr("coalesce(sum(occurrences), 0) AS observed"),
@@ -89,7 +90,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
                                WHEN '{Counts.REPEATED_VALUES.value}' THEN repeated_values
                                ELSE bigint(observed = 0) END"""
     return (
-        tallies.join(catalogue, "check_no")
+        _described(tallies, checks)
         .withColumn("failures", F.expr(failures))
         .selectExpr(
             "table_name",
@@ -106,8 +107,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
 def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """For uniqueness and accepted-values checks: each failing ``value`` with its ``occurrences``."""
     return (
-        _findings(tables, checks)
-        .join(_catalogue(tables[checks[0].table].sparkSession, checks), "check_no")
+        _described(_findings(tables, checks), checks)
         .where(f"counts = '{Counts.VALUES.value}' OR occurrences > 1")
         .select("table_name", "column_name", "value", "occurrences")
     )
@@ -151,10 +151,14 @@ def _findings(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     )
 
 
-def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    rows = [
-        (number, check.table, check.column, check.name, check.severity, check.counts.value)
-        for number, check in enumerate(checks)
-    ]
-    columns = "table_name string, column_name string, check_name string, severity string, counts string"
-    return literal_table(spark, rows, f"check_no int, {columns}")
+def _described(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add the description of the check that each row's ``check_no`` stands for."""
+    descriptions = {
+        "table_name": [check.table for check in checks],
+        "column_name": [check.column for check in checks],
+        "check_name": [check.name for check in checks],
+        "severity": [check.severity for check in checks],
+        "counts": [check.counts.value for check in checks],
+    }
+    picks = [f"array({', '.join(map(sql_text, texts))})[check_no] AS {name}" for name, texts in descriptions.items()]
+    return rows.selectExpr("*", *picks)

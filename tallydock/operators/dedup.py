@@ -26,28 +26,14 @@ def flag_duplicates(rows: DataFrame, key: Sequence[str], flag: str = "_is_duplic
     return counted.select(*rows.columns, F.isnotnull("occurrences").alias(flag))
 
 
-def keep_greatest(
-    rows: DataFrame,
-    key: Sequence[str],
-    by: Sequence[str],
-    then_by: Sequence[str] = (),
-    measures: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per key: the greatest by the columns ``by`` and then ``then_by``; null is least.
+def keep_greatest(rows: DataFrame, key: Sequence[str], by: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per key: the greatest by the columns ``by``, in which null is least.
 
-    Returns the key, the aggregate ``measures`` over all rows of the key, and the ranking columns.
-    Put wide columns in ``then_by``: a query that uses none of them neither reads nor shuffles
-    them. Works on streams too.
+    Returns the key, the aggregate ``measures`` over all rows of the key, and the columns ``by``.
+    Works on streams too.
     """
-    winners = [F.max(F.struct(*by)).alias("_leading")]
-    if then_by:
-        winners.append(F.max(F.struct(*by, *then_by)).alias("_whole"))
-    return (
-        rows.groupBy(*key)
-        .agg(*measures, *winners)
-        .select("*", "_leading.*", *[f"_whole.{name}" for name in then_by])
-        .drop("_leading", "_whole")
-    )
+    winners = rows.groupBy(*key).agg(*measures, F.max(F.struct(*by)).alias("_winner"))
+    return winners.select("*", "_winner.*").drop("_winner")
 
 
 def commonest(value: str, count: str) -> Column:

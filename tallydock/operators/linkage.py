@@ -12,7 +12,6 @@ multiplies its links; those multiples are carried as counts and not as rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import COPIES, lookup, not_among, stack
+from tallydock.session import scratch_table
 
 # The four outcomes of linking.
 DIRECT = "direct"
@@ -28,168 +28,179 @@ UNMATCHED_ORDER = "unmatched_order"
 UNMATCHED_FULFILLMENT = "unmatched_fulfillment"
 MATCH_TYPES = (DIRECT, INFERRED, UNMATCHED_ORDER, UNMATCHED_FULFILLMENT)
 
+# What is known about a set of shipments, and how each figure adds up over several sets.
+_TOTALS = {"shipments": "sum", "shipped_qty": "sum", "first_ship_date": "min", "last_ship_date": "max"}
+
 
 def of_type(rows: DataFrame, *match_types: str) -> DataFrame:
     """The rows with one of the given match types."""
     return rows.where(F.col("match_type").isin(*match_types))
 
 
-def _lazily(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _shipment_totals() -> list[Column]:
-    return [
-        F.sum("shipped_qty").alias("shipped_qty"),
-        F.min("ship_date").alias("first_ship_date"),
-        F.max("ship_date").alias("last_ship_date"),
-    ]
-
+def only_order() -> Column:
+    """Aggregate: the group's order id if it has exactly one, else null. Needs no distinct count."""
+    return F.expr("if(min(order_id) = max(order_id), min(order_id), NULL)")
 
-@dataclass(frozen=True)
-class Inference:
-    """The second tier. It needs only the open order rows and the shipments without a reference."""
-
-    open_orders: DataFrame
-    unreferenced: DataFrame
-    keep: Callable[[DataFrame], DataFrame] = _lazily
-
-    @cached_property
-    def candidates(self) -> DataFrame:
-        """Per SKU with open orders: ``candidate_count``, ``sku_rows`` and the ``only_order_id``."""
-        return self.open_orders.groupBy("canonical_sku").agg(
-            F.count_distinct("order_id").alias("candidate_count"),
-            F.count("order_id").alias("sku_rows"),
-            F.expr("if(min(order_id) = max(order_id), min(order_id), NULL) AS only_order_id"),
-        )
 
-    @cached_property
-    def sku_links(self) -> DataFrame:
-        """Per SKU that gives inferred links: its one open order and the totals of its shipments."""
-        sole = self.candidates.where("only_order_id IS NOT NULL")
-        sole = sole.selectExpr("canonical_sku", "only_order_id AS order_id", "sku_rows")
-        claims = self.unreferenced.groupBy("canonical_sku").agg(
-            F.count("*").alias("shipments"), *_shipment_totals()
-        )
-        return self.keep(sole.join(claims, "canonical_sku"))
+def infer_links(pool: DataFrame, *measures: Column) -> DataFrame:
+    """The second tier: one row per SKU that has shipments without a reference and one open order.
 
-    @cached_property
-    def order_totals(self) -> DataFrame:
-        """One row per inferred order id, in the form of :attr:`Linkage.order_totals`."""
-        return self.sku_links.groupBy("order_id").agg(
-            F.lit(INFERRED).alias("match_type"),
-            F.sum("shipments").alias("shipments"),
-            F.sum("shipped_qty").alias("shipped_qty"),
-            F.min("first_ship_date").alias("first_ship_date"),
-            F.max("last_ship_date").alias("last_ship_date"),
-            F.expr("sum(sku_rows * shipments) AS link_rows"),
-            F.expr("sum(sku_rows * shipped_qty) AS link_qty"),
-        )
+    ``pool`` holds open order rows, which have an ``order_id``, and rows that stand for a number of
+    such ``shipments``. Returns the ``order_id``, its ``sku_rows`` with that SKU, and the measures.
+    """
+    claimed_order = F.when(F.sum("shipments") > 0, only_order())
+    return (
+        pool.groupBy("canonical_sku")
+        .agg(claimed_order.alias("order_id"), F.count("order_id").alias("sku_rows"), *measures)
+        .where("order_id IS NOT NULL")
+    )
 
-    @cached_property
-    def shipments(self) -> DataFrame:
-        """Each unreferenced shipment with the :attr:`candidates` figures of its SKU."""
-        return lookup(self.unreferenced, self.candidates, ["canonical_sku"]).fillna(0, ["candidate_count"])
 
-    @cached_property
-    def unmatched_orders(self) -> DataFrame:
-        """The open order rows that no shipment is inferred for."""
-        return not_among(self.open_orders, self.order_totals.select("order_id"))
+def _added_totals() -> list[Column]:
+    return [F.expr(f"{fold}({name}) AS {name}") for name, fold in _TOTALS.items()]
 
 
 @dataclass(frozen=True)
 class Linkage:
     """Views of the links between staged ``orders`` and staged ``shipments``.
 
-    Orders need ``order_id`` and ``canonical_sku``; shipments need ``order_ref``,
-    ``canonical_sku``, ``shipped_qty`` and ``ship_date``. Other columns pass through. All views
-    are lazy. A job that runs several of them passes ``keep=checkpoint``, so that the two small
-    tables they share are computed once.
+    Orders need ``order_id`` and ``canonical_sku``; shipments need ``order_ref``, ``canonical_sku``,
+    ``shipped_qty`` and ``ship_date``. Other columns pass through.
+
+    The first view that is asked for computes the :attr:`ledger`, which all of them share. A job
+    that runs many views sets ``store_inferred``, so that they share :attr:`sku_links` as well.
     """
 
     orders: DataFrame
     shipments: DataFrame
-    keep: Callable[[DataFrame], DataFrame] = _lazily
+    store_inferred: bool = False
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """Per id that is ordered or referred to: its ``order_rows`` and its shipments' totals."""
+        """The ``order_rows`` and shipment totals per order id, or per ``claimed_sku`` without one."""
         entries = stack(
             self.orders.selectExpr("order_id", "true AS is_order"),
-            self.shipments.where("order_ref IS NOT NULL").selectExpr(
-                "order_ref AS order_id", "true AS is_shipment", "shipped_qty", "ship_date"
+            self._claims.selectExpr(
+                "order_ref AS order_id", "claimed_sku", "true AS is_shipment", "shipped_qty", "ship_date"
             ),
         )
-        counts = [F.count("is_order").alias("order_rows"), F.count("is_shipment").alias("shipments")]
-        return self.keep(entries.groupBy("order_id").agg(*counts, *_shipment_totals()))
+        return scratch_table(
+            entries.groupBy("order_id", "claimed_sku").agg(
+                F.expr("count(is_order) AS order_rows"),
+                F.expr("count(is_shipment) AS shipments"),
+                F.expr("sum(shipped_qty) AS shipped_qty"),
+                F.expr("min(ship_date) AS first_ship_date"),
+                F.expr("max(ship_date) AS last_ship_date"),
+            )
+        )
+
+    @cached_property
+    def open_orders(self) -> DataFrame:
+        """The order rows that no shipment refers to, each with its id's ``order_rows``."""
+        return lookup(self.orders, self._open_ids, ["order_id"], "inner")
+
+    @cached_property
+    def unreferenced(self) -> DataFrame:
+        """The shipments without a usable reference."""
+        return self.shipments.where("order_ref IS NULL")
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Per SKU with open orders: their exact ``candidate_count`` and the ``only_order_id``."""
+        return self.open_orders.groupBy("canonical_sku").agg(
+            F.count_distinct("order_id").alias("candidate_count"), only_order().alias("only_order_id")
+        )
 
     @cached_property
-    def inference(self) -> Inference:
-        """What the first tier leaves for the second. Open rows carry their id's ``order_rows``."""
-        open_ids = self.ledger.where("shipments = 0").select("order_id", "order_rows")
-        open_orders = lookup(self.orders, open_ids, ["order_id"], "inner")
-        return Inference(open_orders, self.shipments.where("order_ref IS NULL"), self.keep)
+    def sku_links(self) -> DataFrame:
+        """The SKUs that give inferred links, as in :func:`infer_links`, with their shipments' totals."""
+        claims = self.ledger.where("claimed_sku IS NOT NULL").selectExpr("claimed_sku AS canonical_sku", *_TOTALS)
+        pool = stack(self.open_orders.select("canonical_sku", "order_id", "order_rows"), claims)
+        links = infer_links(pool, F.expr("max(order_rows) AS order_rows"), *_added_totals())
+        return scratch_table(links) if self.store_inferred else links
 
     @cached_property
     def direct_totals(self) -> DataFrame:
-        """One row per directly matched order id, in the form of :attr:`order_totals`."""
+        """One row per directly matched order id, with its ``match_type`` and its shipments' totals.
+
+        ``shipments`` and ``shipped_qty`` count each shipment once; ``link_rows`` and ``link_qty``
+        count it once per order row that it pairs with.
+        """
         return self.ledger.where("order_rows > 0 AND shipments > 0").selectExpr(
             "order_id",
             f"'{DIRECT}' AS match_type",
-            "shipments",
-            "shipped_qty",
-            "first_ship_date",
-            "last_ship_date",
+            *_TOTALS,
             "order_rows * shipments AS link_rows",
             "order_rows * shipped_qty AS link_qty",
         )
 
     @cached_property
-    def order_totals(self) -> DataFrame:
-        """One row per matched order id, with its match type and the totals of its shipments.
-
-        ``shipments`` and ``shipped_qty`` count each shipment once; ``link_rows`` and
-        ``link_qty`` count it once per order row that it is paired with.
-        """
-        return stack(self.direct_totals, self.inference.order_totals)
+    def inferred_totals(self) -> DataFrame:
+        """One row per inferred order id, in the form of :attr:`direct_totals`."""
+        return self.sku_links.groupBy("order_id").agg(
+            F.lit(INFERRED).alias("match_type"),
+            *_added_totals(),
+            F.expr("sum(sku_rows * shipments) AS link_rows"),
+            F.expr("sum(sku_rows * shipped_qty) AS link_qty"),
+        )
 
     @cached_property
     def linked_orders(self) -> DataFrame:
-        """Each order row once, with the :attr:`order_totals` of its id; zeros if unmatched."""
-        nothing = {"match_type": UNMATCHED_ORDER, "shipments": 0, "shipped_qty": 0}
-        return lookup(self.orders, self.order_totals, ["order_id"]).fillna(nothing)
+        """Each order row once, with the direct or inferred totals of its id; zeros if unmatched."""
+        nothing = {"match_type": UNMATCHED_ORDER, "shipments": 0, "shipped_qty": 0, "link_rows": 0, "link_qty": 0}
+        return lookup(self.orders, stack(self.direct_totals, self.inferred_totals), ["order_id"]).fillna(nothing)
 
     @cached_property
     def linked_shipments(self) -> DataFrame:
-        """Each shipment once, with ``match_type``, ``order_id`` and its number of pairs, ``copies``.
+        """Each shipment once, with its ``match_type`` and ``order_id``.
 
-        Nearly all references name exactly one order row, so only the exceptions are looked up.
+        ``order_rows`` is the number of rows with that id, and ``copies`` the number that the
+        shipment pairs with; both are at least 1. Nearly all references name exactly one order
+        row, so only the exceptions are looked up.
         """
-        unusual_references = self.ledger.where("shipments > 0 AND order_rows != 1").selectExpr(
-            "order_id AS order_ref", "order_rows AS _pairs"
-        )
-        inferred_skus = self.inference.sku_links.selectExpr(
-            "canonical_sku AS _claimed_sku", "order_id AS _inferred_id", "sku_rows AS _pairs"
+        exceptions = stack(
+            self.ledger.where("order_id IS NOT NULL AND shipments > 0 AND order_rows != 1").selectExpr(
+                "order_id AS order_ref", "order_rows", "order_rows AS pairs"
+            ),
+            self.sku_links.selectExpr(
+                "canonical_sku AS claimed_sku", "order_id AS inferred_id", "order_rows", "sku_rows AS pairs"
+            ),
         )
-        claims = self.shipments.selectExpr("*", "if(order_ref IS NULL, canonical_sku, NULL) AS _claimed_sku")
-        is_direct = "order_ref IS NOT NULL AND NOT _pairs <=> 0"
-        return (
-            lookup(claims, stack(unusual_references, inferred_skus), ["order_ref", "_claimed_sku"])
-            .selectExpr(
-                "*",
-                f"""CASE WHEN {is_direct} THEN '{DIRECT}'
-                         WHEN _inferred_id IS NOT NULL THEN '{INFERRED}'
-                         ELSE '{UNMATCHED_FULFILLMENT}' END AS match_type""",
-                f"if({is_direct}, order_ref, _inferred_id) AS order_id",
-                f"greatest(_pairs, 1) AS {COPIES}",
-            )
-            .drop("_claimed_sku", "_inferred_id", "_pairs")
+        is_direct = "order_ref IS NOT NULL AND NOT order_rows <=> 0"
+        return lookup(self._claims, exceptions, ["order_ref", "claimed_sku"]).selectExpr(
+            *self.shipments.columns,
+            f"""CASE WHEN {is_direct} THEN '{DIRECT}'
+                     WHEN inferred_id IS NOT NULL THEN '{INFERRED}'
+                     ELSE '{UNMATCHED_FULFILLMENT}' END AS match_type""",
+            f"if({is_direct}, order_ref, inferred_id) AS order_id",
+            "greatest(order_rows, 1) AS order_rows",
+            f"greatest(pairs, 1) AS {COPIES}",
         )
 
+    @cached_property
+    def leftover_shipments(self) -> DataFrame:
+        """The shipments without a reference that the second tier couldn't link."""
+        return not_among(self.unreferenced, self.sku_links.select("canonical_sku"))
+
+    @cached_property
+    def unmatched_orders(self) -> DataFrame:
+        """The :attr:`open_orders` that no shipment is inferred for."""
+        return lookup(self.orders, self._unmatched_ids, ["order_id"], "inner")
+
     @cached_property
     def links(self) -> DataFrame:
-        """:attr:`linked_shipments`, and a row without a shipment for each unmatched order row."""
-        unmatched = self.inference.unmatched_orders.selectExpr(
-            "order_id", f"'{UNMATCHED_ORDER}' AS match_type", f"1L AS {COPIES}"
-        )
+        """:attr:`linked_shipments`, and a row without a shipment for each unmatched order id."""
+        unmatched = self._unmatched_ids.selectExpr("*", f"'{UNMATCHED_ORDER}' AS match_type", f"order_rows AS {COPIES}")
         return stack(self.linked_shipments, unmatched)
+
+    @cached_property
+    def _claims(self) -> DataFrame:
+        return self.shipments.selectExpr("*", "if(order_ref IS NULL, canonical_sku, NULL) AS claimed_sku")
+
+    @cached_property
+    def _open_ids(self) -> DataFrame:
+        return self.ledger.where("shipments = 0").select("order_id", "order_rows")
+
+    @cached_property
+    def _unmatched_ids(self) -> DataFrame:
+        return not_among(self._open_ids, self.sku_links.select("order_id"))

@@ -18,7 +18,9 @@ ORDER_HISTORY = "history.orders"
 
 _FIELDS = ORDERS.columns[1:]
 _TRACKED = ("ordered_qty", "requested_ship_date", "region")
-_HISTORY_SCHEMA = "order_id bigint, valid_from date, valid_to date, " + ", ".join(f"{name} string" for name in _TRACKED)
+_HISTORY_SCHEMA = (
+    "order_id bigint, valid_from date, valid_to date, ordered_qty string, requested_ship_date string, region string"
+)
 
 
 def standing_records(archive: DataFrame, fields: list[str]) -> DataFrame:
@@ -75,14 +77,12 @@ def merge_export(warehouse: Warehouse, day: date, records: DataFrame) -> None:
         states = standing_records(records, list(_TRACKED)).select(
             "order_id", F.struct(*[blank_to_null(name).alias(name) for name in _TRACKED]).alias("new")
         )
+        closed, opened = f"valid_from, DATE'{day}', old", f"DATE'{day}', date(NULL), new"
         periods = (
             open_periods.select("order_id", "valid_from", F.struct(*_TRACKED).alias("old"))
             .join(states, "order_id", "full")
             .where("NOT old <=> new")
-            .selectExpr(
-                "order_id",
-                f"stack(2, valid_from, DATE'{day}', old, DATE'{day}', date(NULL), new) AS (valid_from, valid_to, state)",
-            )
+            .selectExpr("order_id", f"stack(2, {closed}, {opened}) AS (valid_from, valid_to, state)")
             .where("state IS NOT NULL")
             .select("order_id", "valid_from", "valid_to", "state.*")
         )
@@ -92,8 +92,7 @@ def merge_export(warehouse: Warehouse, day: date, records: DataFrame) -> None:
 
 def stored_history(warehouse: Warehouse) -> DataFrame:
     """All validity periods so far; no rows before the first merge."""
-    stored = warehouse.snapshot()
-    return stored.read(ORDER_HISTORY) if ORDER_HISTORY in stored else literal_table(stored.spark, [], _HISTORY_SCHEMA)
+    return warehouse.snapshot().read_or_empty(ORDER_HISTORY, _HISTORY_SCHEMA)
 
 
 def order_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.dedup import keep_greatest
 from tallydock.operators.joins import lookup, stack
 from tallydock.plans.masterdata.customers import account_customers
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts
 from tallydock.session import checkpoint, together
 
 _COMPARED = ("customer_code", "qty")
@@ -143,7 +143,7 @@ def learn_shipment_links(spark: SparkSession, data_dir: str, cutoff: date = date
     orders = read_orders(spark, data_dir)
     one_row_per_id = keep_greatest(orders, ["order_id"], ["order_date", "ordered_qty", "customer_code"])
     known = ("fulfillment_id", "account_id", "canonical_sku", "shipped_qty", "ship_date")
-    shipments = read_shipments(spark, data_dir).selectExpr(*known, "order_ref AS order_id")
+    shipments = read_shipment_facts(spark, data_dir).selectExpr(*known, "order_ref AS order_id")
     role = f"""CASE WHEN order_id IS NULL THEN 'unreferenced'
                     WHEN is_direct AND ship_date < DATE'{cutoff}' THEN 'training'
                     WHEN is_direct AND ship_date >= DATE'{cutoff}' THEN 'holdout' END AS row_role"""

@@ -17,6 +17,8 @@ from tallydock.session import checkpoint
 # The model has a coefficient for this many of the commonest traits; rarer ones count as average.
 _MAX_TRAITS = 1_000
 
+_KNOWN_AT_ORDER_TIME = ("order_id", "canonical_sku", "region", "ordered_qty", "order_date", "requested_ship_date")
+
 
 def _traits() -> Column:
     """An order's product family, region, size class and days of notice, as words."""
@@ -52,15 +54,12 @@ def predict_from_traits(orders: DataFrame, outcome: Column, family: str, cutoff:
     return regression.fit(encoder.transform(cells)).transform(encoder.transform(orders.where(~is_past)))
 
 
-_KNOWN_AT_ORDER_TIME = ("order_id", "canonical_sku", "region", "ordered_qty", "order_date", "requested_ship_date")
-
-
 def predict_shortfall_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """For each order from ``cutoff`` on, the probability that it doesn't ship in full."""
     linkage = read_linkage(spark, data_dir)
-    repeated_ids = linkage.ledger.where("order_rows > 1").select("order_id")
-    orders = fill_status(linkage).selectExpr(*_KNOWN_AT_ORDER_TIME, "shortfall_qty > 0 AS is_short")
-    scored = predict_from_traits(checkpoint(not_among(orders, repeated_ids)), F.col("is_short"), "binomial", cutoff, 0.5)
+    orders = not_among(fill_status(linkage), linkage.ledger.where("order_rows > 1").select("order_id"))
+    orders = orders.selectExpr(*_KNOWN_AT_ORDER_TIME, "shortfall_qty > 0 AS is_short")
+    scored = predict_from_traits(checkpoint(orders), F.col("is_short"), "binomial", cutoff, 0.5)
     return scored.selectExpr("order_id", "is_short", "round(prediction, 6) AS risk")
 
 

@@ -12,7 +12,8 @@ from tallydock.plans.models.matching import read_linkage
 
 def match_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shipment without a reference, the number of open orders it could belong to."""
-    shipments = read_linkage(spark, data_dir).inference.shipments
+    linkage = read_linkage(spark, data_dir)
+    shipments = lookup(linkage.unreferenced, linkage.candidates, ["canonical_sku"]).fillna(0, ["candidate_count"])
     return shipments.select("fulfillment_id", "canonical_sku", "candidate_count", "only_order_id")
 
 
@@ -22,7 +23,7 @@ def unmatched_fulfillment_reasons(spark: SparkSession, data_dir: str) -> DataFra
     ordered_skus = (
         linkage.orders.select("canonical_sku")
         .distinct()
-        .join(linkage.inference.candidates, "canonical_sku", "left")
+        .join(linkage.candidates, "canonical_sku", "left")
         .selectExpr("canonical_sku", "coalesce(candidate_count, 0) AS candidate_count")
     )
     untraceable = of_type(linkage.linked_shipments, UNMATCHED_FULFILLMENT)
@@ -41,9 +42,10 @@ def unmatched_fulfillment_reasons(spark: SparkSession, data_dir: str) -> DataFra
 
 def contested_inferred_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that several unreferenced shipments claim: the least trustworthy inferred links."""
-    inference = read_linkage(spark, data_dir).inference
+    linkage = read_linkage(spark, data_dir)
+    claimed_orders = linkage.sku_links.select("canonical_sku", "order_id")
     contested = (
-        lookup(inference.unreferenced, inference.sku_links.select("canonical_sku", "order_id"), ["canonical_sku"], "inner")
+        lookup(linkage.unreferenced, claimed_orders, ["canonical_sku"], "inner")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("claim_count"),
@@ -52,5 +54,5 @@ def contested_inferred_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("claim_count > 1")
     )
-    quantities = inference.open_orders.groupBy("order_id").agg(F.max("ordered_qty").alias("ordered_qty"))
+    quantities = linkage.open_orders.groupBy("order_id").agg(F.max("ordered_qty").alias("ordered_qty"))
     return contested.join(quantities, "order_id").selectExpr("*", "claimed_qty > ordered_qty AS is_overclaimed")

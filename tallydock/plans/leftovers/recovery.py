@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import parse_integer
-from tallydock.operators.joins import among, lookup, not_among, stack
-from tallydock.operators.linkage import INFERRED, UNMATCHED_FULFILLMENT, Inference, Linkage
+from tallydock.operators.joins import among, lookup, stack
+from tallydock.operators.linkage import INFERRED, UNMATCHED_FULFILLMENT, Linkage, only_order
 from tallydock.operators.pairing import allocate_units, nearest_orders, pair_by_elimination, pair_most
 from tallydock.plans.masterdata.customers import account_customers, account_evidence
 from tallydock.plans.models.matching import read_linkage
@@ -16,42 +16,37 @@ from tallydock.session import checkpoint
 from tallydock.sources.tables import read_table
 
 
-def leftover_shipments(inference: Inference) -> DataFrame:
-    """The shipments without a reference that the second tier couldn't link."""
-    return not_among(inference.unreferenced, inference.sku_links.select("canonical_sku"))
-
-
-def leftover_items(inference: Inference) -> DataFrame:
+def leftover_items(linkage: Linkage) -> DataFrame:
     """Leftover shipments and orders in the form that the pairing operators take.
 
     Of several rows with one order id, the earliest stands for it, then the smallest.
     """
     first_row = "min(struct(order_date IS NULL, order_date AS day, ordered_qty AS qty, canonical_sku)) AS row"
-    orders = inference.unmatched_orders.groupBy("order_id").agg(F.expr(first_row))
+    orders = linkage.unmatched_orders.groupBy("order_id").agg(F.expr(first_row))
     return stack(
         orders.selectExpr("row.canonical_sku", "row.day", "row.qty", "false AS is_shipment", "order_id"),
-        leftover_shipments(inference).selectExpr(
+        linkage.leftover_shipments.selectExpr(
             "canonical_sku", "ship_date AS day", "shipped_qty AS qty", "true AS is_shipment", "fulfillment_id"
         ),
     )
 
 
 def _read_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leftover_items(read_linkage(spark, data_dir).inference)
+    return leftover_items(read_linkage(spark, data_dir))
 
 
 def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from references such as ``PO-123``, where the first number names an order for that SKU."""
     orders = read_orders(spark, data_dir)
-    inference = Linkage(orders, surviving_shipments(read_table(spark, data_dir, "raw_fulfillment"))).inference
-    proposals = inference.unreferenced.select(
+    linkage = Linkage(orders, surviving_shipments(read_table(spark, data_dir, "raw_fulfillment")))
+    proposals = linkage.unreferenced.select(
         "fulfillment_id",
         "raw_order_ref",
         parse_integer(F.regexp_extract("raw_order_ref", "[0-9]+", 0)).alias("order_id"),
         "canonical_sku",
     )
     confirmed = among(proposals.where("order_id IS NOT NULL"), orders.select("order_id", "canonical_sku").distinct())
-    inferred = inference.sku_links.selectExpr("canonical_sku", f"'{INFERRED}' AS current_match_type")
+    inferred = linkage.sku_links.selectExpr("canonical_sku", f"'{INFERRED}' AS current_match_type")
     return (
         lookup(confirmed, inferred, ["canonical_sku"])
         .fillna(UNMATCHED_FULFILLMENT, ["current_match_type"])
@@ -64,12 +59,8 @@ def match_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     linkage = read_linkage(spark, data_dir)
     customers = account_customers(account_evidence(linkage.orders, linkage.shipments))
     key = ["customer_code", "canonical_sku"]
-    sole_orders = (
-        linkage.inference.unmatched_orders.groupBy(key)
-        .agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("last_order_id"))
-        .where("order_id = last_order_id")
-    )
-    shipments = lookup(leftover_shipments(linkage.inference), customers, ["account_id"], "inner")
+    sole_orders = linkage.unmatched_orders.groupBy(key).agg(only_order().alias("order_id")).dropna(subset="order_id")
+    shipments = lookup(linkage.leftover_shipments, customers, ["account_id"], "inner")
     return lookup(shipments, sole_orders, key, "inner").select("fulfillment_id", "order_id", *key)
 
 

@@ -10,7 +10,7 @@ from tallydock.functions import fill_default, squeeze_white_space, sum_if
 from tallydock.operators.components import smallest_connected
 from tallydock.operators.dedup import commonest
 from tallydock.operators.joins import lookup, stack
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts
 from tallydock.session import checkpoint
 from tallydock.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def account_customers(evidence: DataFrame) -> DataFrame:
 
 def account_customer_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing key between warehouse accounts and customers, derived from the direct matches."""
-    return account_customers(account_evidence(read_orders(spark, data_dir), read_shipments(spark, data_dir)))
+    return account_customers(account_evidence(read_orders(spark, data_dir), read_shipment_facts(spark, data_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
@@ -44,7 +44,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, min_orders: i
     A single order is too weak a tie, because its reference may simply be wrong.
     """
     orders = read_orders(spark, data_dir)
-    evidence = account_evidence(orders, read_shipments(spark, data_dir))
+    evidence = account_evidence(orders, read_shipment_facts(spark, data_dir))
     ties = checkpoint(evidence.where(F.col("orders") >= min_orders).drop("orders"))
     # Each account is folded into its smallest customer, which leaves a far smaller graph.
     accounts = ties.groupBy("account_id").agg(F.min("customer_code").alias("owner"))

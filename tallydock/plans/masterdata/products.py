@@ -9,7 +9,7 @@ from tallydock.functions import sum_if
 from tallydock.operators.dedup import commonest
 from tallydock.operators.joins import stack
 from tallydock.operators.spelling import one_edit_apart
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts
 
 
 def sku_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def sku_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = stack(
         orders.select("canonical_sku", "product_code"),
         orders.select("canonical_sku", "product_description"),
-        read_shipments(spark, data_dir).select("canonical_sku", "raw_sku"),
+        read_shipment_facts(spark, data_dir).select("canonical_sku", "raw_sku"),
     )
     return (
         mentions.groupBy(mentions.columns)
@@ -44,7 +44,7 @@ def sku_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shipped SKU that nobody ordered, the ordered SKUs that are one character away."""
     ordered = read_orders(spark, data_dir).groupBy("canonical_sku").agg(F.count("*").alias("order_rows"))
-    shipped = read_shipments(spark, data_dir).groupBy("canonical_sku").agg(F.count("*").alias("shipments"))
+    shipped = read_shipment_facts(spark, data_dir).groupBy("canonical_sku").agg(F.count("*").alias("shipments"))
     unknown = shipped.join(ordered, "canonical_sku", "left").where("order_rows IS NULL")
     suggestions = one_edit_apart(
         unknown.selectExpr("canonical_sku AS unknown_sku", "shipments"),

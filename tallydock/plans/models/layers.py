@@ -11,28 +11,15 @@ from tallydock.operators.linkage import Linkage
 from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate, untraceable_shipments
 from tallydock.plans.models.matching import counted_details, counted_match_map
 from tallydock.plans.models.staging import stage_fulfillment, stage_orders
+from tallydock.session import checkpoint
 from tallydock.sources.tables import read_table
 
 Models = dict[str, DataFrame]
 
-# Each staging model with the raw table it is made from.
-STAGING = {
-    "stg_orders": ("raw_orders", stage_orders),
-    "stg_fulfillment": ("raw_fulfillment", stage_fulfillment),
-}
-
-# These are made from the linkage of the two staging models.
-INTERMEDIATE = {
-    "order_match_map": counted_match_map,
-    "orders_fulfillment_joined": counted_details,
-}
-MARTS = {
-    "mart_fill_rate": fill_rate,
-    "mart_unfulfilled_orders": counted_unfulfilled_orders,
-    "mart_unmatched_fulfillments": untraceable_shipments,
-}
-
 RAW = ("raw_orders", "raw_fulfillment")
+STAGING = ("stg_orders", "stg_fulfillment")
+INTERMEDIATE = ("order_match_map", "orders_fulfillment_joined")
+MARTS = ("mart_fill_rate", "mart_unfulfilled_orders", "mart_unmatched_fulfillments")
 ALL_TABLES = (*RAW, *STAGING, *INTERMEDIATE, *MARTS)
 
 
@@ -43,21 +30,32 @@ def read_raw(spark: SparkSession, data_dir: str) -> Models:
 
 def staging_layer(raw: Models) -> Models:
     """The staging model of each raw table that is given."""
-    return {name: stage(raw[source]) for name, (source, stage) in STAGING.items() if source in raw}
+    steps = zip(STAGING, RAW, (stage_orders, stage_fulfillment))
+    return {name: stage(raw[source]) for name, source, stage in steps if source in raw}
+
+
+def link_staged(staged: Models) -> Linkage:
+    """The linkage of the staging models, made to be shared by all later ones."""
+    return Linkage(staged["stg_orders"], staged["stg_fulfillment"], store_inferred=True)
 
 
 def intermediate_layer(linkage: Linkage) -> Models:
     """The match map and the joined table."""
-    return {name: build(linkage) for name, build in INTERMEDIATE.items()}
+    return {"order_match_map": counted_match_map(linkage), "orders_fulfillment_joined": counted_details(linkage)}
 
 
 def mart_layer(linkage: Linkage) -> Models:
     """The three marts."""
-    return {name: build(linkage) for name, build in MARTS.items()}
+    return {
+        "mart_fill_rate": fill_rate(linkage),
+        "mart_unfulfilled_orders": counted_unfulfilled_orders(linkage),
+        "mart_unmatched_fulfillments": untraceable_shipments(linkage),
+    }
 
 
 def all_layers(raw: Models) -> Models:
-    """The raw tables and every model, none of them stored."""
+    """The raw tables and every model, without publishing any."""
     staged = staging_layer(raw)
-    linkage = Linkage(staged["stg_orders"], staged["stg_fulfillment"])
+    staged["stg_fulfillment"] = checkpoint(staged["stg_fulfillment"])
+    linkage = link_staged(staged)
     return raw | staged | intermediate_layer(linkage) | mart_layer(linkage)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import capped_ratio, surrogate_key
-from tallydock.operators.joins import COPIES, lookup
-from tallydock.operators.linkage import UNMATCHED_FULFILLMENT, Linkage, of_type
+from tallydock.operators.joins import COPIES
+from tallydock.operators.linkage import DIRECT, INFERRED, UNMATCHED_FULFILLMENT, Linkage, of_type
 from tallydock.plans.models.matching import read_linkage
 from tallydock.plans.models.publishing import publish_model
 
@@ -15,12 +15,12 @@ FILL_RATE_KEY = ("product_code", "region")
 FILL_RATE_TOTALS = ("link_rows", "total_ordered_qty", "total_shipped_qty")
 
 
-def fill_contributions(orders: DataFrame, order_totals: DataFrame) -> DataFrame:
-    """What each matched order row adds to the totals of its product and region.
+def fill_contributions(linked_orders: DataFrame) -> DataFrame:
+    """What each order row adds to the totals of its product and region.
 
     An order counts once per shipment: 10 units shipped as 4 and 6 add 20 ordered and 10 shipped.
     """
-    return lookup(orders, order_totals, ["order_id"], "inner").selectExpr(
+    return linked_orders.selectExpr(
         "canonical_sku AS product_code",
         "region",
         "link_rows",
@@ -29,27 +29,28 @@ def fill_contributions(orders: DataFrame, order_totals: DataFrame) -> DataFrame:
     )
 
 
-def rate_totals(totals: DataFrame) -> DataFrame:
-    """The fill-rate mart's columns, from the quantity totals per product and region."""
+def rate_totals(totals: DataFrame, *kept: str) -> DataFrame:
+    """The fill-rate mart's columns and the ``kept`` ones, from the totals per product and region."""
     return totals.select(
         surrogate_key(*FILL_RATE_KEY).alias("fill_rate_id"),
         *FILL_RATE_KEY,
         "total_ordered_qty",
         "total_shipped_qty",
         capped_ratio("total_shipped_qty", "total_ordered_qty").alias("fill_rate_pct"),
+        *kept,
     )
 
 
 def fill_rate(linkage: Linkage) -> DataFrame:
     """Shipped over ordered units of the matched orders, per product and region, at most 1.0."""
-    contributions = fill_contributions(linkage.orders, linkage.order_totals)
+    contributions = fill_contributions(of_type(linkage.linked_orders, DIRECT, INFERRED))
     sums = [F.sum(name).alias(name) for name in FILL_RATE_TOTALS]
     return rate_totals(contributions.groupBy(*FILL_RATE_KEY).agg(*sums))
 
 
 def counted_unfulfilled_orders(linkage: Linkage) -> DataFrame:
     """The order rows without any shipment. Each has as many ``copies`` as its id has rows."""
-    return linkage.inference.unmatched_orders.selectExpr(
+    return linkage.unmatched_orders.selectExpr(
         "order_id",
         "customer_code",
         "customer_name",
@@ -87,17 +88,13 @@ def mart_fill_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return publish_model("mart_fill_rate", fill_rate(read_linkage(spark, data_dir)), warehouse_dir)
 
 
-def mart_unfulfilled_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def mart_unfulfilled_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the orders that never shipped as ``marts.mart_unfulfilled_orders``."""
     mart = counted_unfulfilled_orders(read_linkage(spark, data_dir))
     return publish_model("mart_unfulfilled_orders", mart, warehouse_dir)
 
 
-def mart_unmatched_fulfillments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def mart_unmatched_fulfillments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the shipments without an order as ``marts.mart_unmatched_fulfillments``."""
-    mart = untraceable_shipments(read_linkage(spark, data_dir))
+    mart = untraceable_shipments(read_linkage(spark, data_dir, details=True))
     return publish_model("mart_unmatched_fulfillments", mart, warehouse_dir)

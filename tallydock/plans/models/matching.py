@@ -1,4 +1,4 @@
-"""The match map, its tiers, and the table that puts each order beside its shipments."""
+"""The match map, and the table that puts each order beside its shipments."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import fill_qty, overfill_flag, row_fill_rate
-from tallydock.operators.joins import COPIES, expand_copies, lookup
+from tallydock.operators.joins import COPIES, expand_copies
 from tallydock.operators.linkage import Linkage
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
+from tallydock.session import checkpoint
 
 _SHIPMENT_COLUMNS = (
     "fulfillment_id",
@@ -23,9 +24,13 @@ _SHIPMENT_COLUMNS = (
 )
 
 
-def read_linkage(spark: SparkSession, data_dir: str) -> Linkage:
-    """The links between the staged orders and shipments of a data folder."""
-    return Linkage(read_orders(spark, data_dir), read_shipments(spark, data_dir))
+def read_linkage(spark: SparkSession, data_dir: str, details: bool = False) -> Linkage:
+    """The links within a data folder.
+
+    With ``details`` the shipments have all their staged columns, and are too costly to stage twice.
+    """
+    shipments = checkpoint(read_shipments(spark, data_dir)) if details else read_shipment_facts(spark, data_dir)
+    return Linkage(read_orders(spark, data_dir), shipments)
 
 
 def counted_match_map(linkage: Linkage) -> DataFrame:
@@ -35,8 +40,8 @@ def counted_match_map(linkage: Linkage) -> DataFrame:
 
 def join_details(linkage: Linkage) -> DataFrame:
     """Each row of the match map with its shipment, every row of its order, and the fill metrics."""
-    links = expand_copies(linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES))
-    return links.join(linkage.orders, "order_id", "left").select(
+    pairs = expand_copies(linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES), spread=False)
+    return pairs.join(linkage.orders, "order_id", "left").select(
         "match_type",
         *linkage.orders.columns,
         *_SHIPMENT_COLUMNS,
@@ -52,13 +57,12 @@ def counted_details(linkage: Linkage) -> DataFrame:
     The joined table grows with the square of the rows that share an order id. In this form it
     can be checked and counted even when such repeats are the very problem to be reported.
     """
-    repeated_ids = linkage.ledger.where("order_rows > 1 AND order_id IS NOT NULL")
-    return lookup(linkage.links, repeated_ids.select("order_id", "order_rows"), ["order_id"]).select(
+    return linkage.links.select(
         "match_type",
         "order_id",
         *_SHIPMENT_COLUMNS,
         fill_qty("shipped_qty").alias("fill_qty"),
-        F.expr(f"{COPIES} * coalesce(order_rows, 1) AS {COPIES}"),
+        F.expr(f"{COPIES} * order_rows AS {COPIES}"),
     )
 
 
@@ -69,4 +73,4 @@ def order_match_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_fulfillment_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and shipment details side by side for every link or leftover, with the fill metrics."""
-    return join_details(read_linkage(spark, data_dir))
+    return join_details(read_linkage(spark, data_dir, details=True))

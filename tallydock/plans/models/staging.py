@@ -17,7 +17,7 @@ from tallydock.functions import (
     parse_iso_date,
     require_iso_date,
 )
-from tallydock.operators.dedup import keep_greatest
+from tallydock.operators.dedup import keep_greatest, top_per_group
 from tallydock.plans.models.publishing import publish_model
 from tallydock.sources.tables import read_table
 
@@ -49,16 +49,8 @@ def stage_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def surviving_shipments(raw: DataFrame, rows_seen: Column | None = None) -> DataFrame:
-    """The staged row of each shipment id, followed by the :data:`PROVENANCE` columns.
-
-    ``rows_seen`` is the aggregate that counts an id's records, if a row may stand for several.
-    """
-    rows_seen = F.count("*") if rows_seen is None else rows_seen
-    survivors = keep_greatest(
-        raw, ["fulfillment_id"], _SURVIVOR_ORDER, _SURVIVOR_DETAILS, [rows_seen.alias("rows_seen")]
-    )
-    return survivors.select(
+def _typed_facts() -> list[Column | str]:
+    return [
         "fulfillment_id",
         parse_integer("order_ref").alias("order_ref"),
         "account_id",
@@ -66,6 +58,27 @@ def surviving_shipments(raw: DataFrame, rows_seen: Column | None = None) -> Data
         normalize_sku("sku").alias("canonical_sku"),
         "shipped_qty",
         parse_iso_date("ship_date").alias("ship_date"),
+    ]
+
+
+def shipment_facts(raw: DataFrame) -> DataFrame:
+    """:func:`stage_fulfillment` up to ``ship_date``, which is all that matching needs.
+
+    The other columns come last among the tie-breaks, so they needn't be read or shuffled.
+    """
+    latest_first = [F.desc(name) for name in _SURVIVOR_ORDER]
+    return top_per_group(raw, ["fulfillment_id"], latest_first, 1, "version").select(*_typed_facts())
+
+
+def surviving_shipments(raw: DataFrame, rows_seen: Column | None = None) -> DataFrame:
+    """The staged row of each shipment id, followed by the :data:`PROVENANCE` columns.
+
+    ``rows_seen`` is the aggregate that counts an id's records, if a row may stand for several.
+    """
+    rows_seen = F.count("*") if rows_seen is None else rows_seen
+    ranking = _SURVIVOR_ORDER + _SURVIVOR_DETAILS
+    return keep_greatest(raw, ["fulfillment_id"], ranking, rows_seen.alias("rows_seen")).select(
+        *_typed_facts(),
         *_SURVIVOR_DETAILS,
         F.expr("rows_seen > 1 AS _is_duplicate"),
         keyword_flag("notes", "partial").alias("is_partial_shipment"),
@@ -110,6 +123,11 @@ def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_fulfillment(read_table(spark, data_dir, "raw_fulfillment"))
 
 
+def read_shipment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`shipment_facts` of a data folder."""
+    return shipment_facts(read_table(spark, data_dir, "raw_fulfillment"))
+
+
 def stg_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the orders and publish them as ``staging.stg_orders``."""
     return publish_model("stg_orders", read_orders(spark, data_dir), warehouse_dir)

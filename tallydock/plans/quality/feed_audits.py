@@ -14,7 +14,7 @@ from tallydock.operators.dedup import repeated_keys
 from tallydock.operators.joins import among, lookup, stack
 from tallydock.operators.running import with_preceding
 from tallydock.operators.validation import Feed
-from tallydock.plans.models.staging import read_shipments
+from tallydock.plans.models.staging import read_shipment_facts
 from tallydock.sources.tables import read_table
 
 Parser = Callable[[str], Column]
@@ -74,7 +74,7 @@ def quantity_outliers(spark: SparkSession, data_dir: str, factor: int = 20, min_
 
     The exact median comes from each product's histogram, which has one row per distinct quantity.
     """
-    shipments = read_shipments(spark, data_dir)
+    shipments = read_shipment_facts(spark, data_dir)
     product = Window.partitionBy("canonical_sku")
     histogram = shipments.groupBy("canonical_sku", "shipped_qty").count().withColumns(
         {"sku_shipments": F.sum("count").over(product), "reached": F.sum("count").over(product.orderBy("shipped_qty"))}
@@ -95,7 +95,7 @@ def suspected_double_shipments(spark: SparkSession, data_dir: str, within_days:
     """Lots that seem to have left twice under different ids: same order, product and size, days apart."""
     series = ["order_ref", "canonical_sku", "shipped_qty"]
     sequence = ["ship_date", "fulfillment_id"]
-    shipments = read_shipments(spark, data_dir).where("order_ref IS NOT NULL AND ship_date IS NOT NULL")
+    shipments = read_shipment_facts(spark, data_dir).where("order_ref IS NOT NULL AND ship_date IS NOT NULL")
     return (
         with_preceding(shipments.select(*series, *sequence), series, sequence, maxima={"previous": F.struct(sequence)})
         .selectExpr(

@@ -12,7 +12,7 @@ from tallydock.operators.joins import COPIES, among, lookup, stack
 from tallydock.operators.linkage import DIRECT, INFERRED, UNMATCHED_FULFILLMENT, UNMATCHED_ORDER, of_type
 from tallydock.operators.running import with_preceding
 from tallydock.plans.models.matching import read_linkage
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import read_table
 
@@ -78,7 +78,7 @@ def overfilled_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct matches that look wrong: another product, shipped before the order, or too many units."""
     orders = read_orders(spark, data_dir).withColumnRenamed("canonical_sku", "order_sku")
-    shipments = read_shipments(spark, data_dir)
+    shipments = read_shipment_facts(spark, data_dir)
     return (
         shipments.withColumnsRenamed({"order_ref": "order_id", "canonical_sku": "shipment_sku"})
         .join(orders, "order_id")

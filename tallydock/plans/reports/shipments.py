@@ -9,7 +9,7 @@ from tallydock.functions import month_start, sum_if, week_start
 from tallydock.operators.joins import stack
 from tallydock.operators.linkage import DIRECT, INFERRED, UNMATCHED_FULFILLMENT
 from tallydock.plans.models.matching import read_linkage
-from tallydock.plans.models.staging import read_orders, read_shipments
+from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         read_orders(spark, data_dir).selectExpr(
             "canonical_sku", "order_date AS activity_date", "ordered_qty", "0L AS shipped_qty"
         ),
-        read_shipments(spark, data_dir).selectExpr(
+        read_shipment_facts(spark, data_dir).selectExpr(
             "canonical_sku", "ship_date AS activity_date", "0L AS ordered_qty", "shipped_qty"
         ),
     )

@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.checks import has_rows
 from tallydock.operators.joins import stack
-from tallydock.operators.linkage import Linkage
 from tallydock.plans.ingest.loads import load_feed
 from tallydock.plans.models.layers import (
     ALL_TABLES,
-    INTERMEDIATE,
     STAGING,
     Models,
     intermediate_layer,
+    link_staged,
     mart_layer,
     read_raw,
     staging_layer,
 )
+from tallydock.plans.models.matching import counted_match_map, join_details
 from tallydock.plans.models.publishing import PUBLISHED_AS, store_models
 from tallydock.plans.quality.suite import CHECKS, Outcome, Report, log_report, run_checks
-from tallydock.session import checkpoint, in_parallel, scratch_folder
+from tallydock.session import in_parallel, scratch_folder
 from tallydock.sources.literals import literal_table
-from tallydock.sources.tables import export_dates, export_of, read_archive
+from tallydock.sources.tables import daily_exports
 from tallydock.sources.warehouse import Draft, Warehouse
 
 CHECK_RESULTS = "audit.check_results"
@@ -79,14 +79,10 @@ def stored_raw(draft: Draft) -> Models:
     return {"raw_orders": draft.read(ORDERS.table), "raw_fulfillment": draft.read(FULFILLMENT.table)}
 
 
-def _link(staged: Models) -> Linkage:
-    return Linkage(staged["stg_orders"], staged["stg_fulfillment"], keep=checkpoint)
-
-
 def build_models(draft: Draft, raw: Models) -> Models:
     """Store the staging models and marts in a draft, whatever the data. Returns all nine tables."""
     staged = store_models(draft, staging_layer(raw))
-    linkage = _link(staged)
+    linkage = link_staged(staged)
     return raw | staged | intermediate_layer(linkage) | store_models(draft, mart_layer(linkage))
 
 
@@ -98,8 +94,11 @@ def build_checked_models(draft: Draft, raw: Models) -> CheckedBuild:
     build = CheckedBuild()
     staged = build.test(store_models(draft, staging_layer(build.test(raw))))
     if build.passed(*STAGING):
-        linkage = _link(staged)
-        if all(build.test({name: model(linkage)}) for name, model in INTERMEDIATE.items()):
+        linkage = link_staged(staged)
+        build.test({"order_match_map": counted_match_map(linkage)})
+        if build.passed("order_match_map"):
+            build.test({"orders_fulfillment_joined": join_details(linkage)})
+        if build.passed("orders_fulfillment_joined"):
             build.test(store_models(draft, mart_layer(linkage)))
     draft.withdraw(*[table for model, table in PUBLISHED_AS.items() if not build.passed(model)])
     store_report(draft, build.report)
@@ -137,16 +136,16 @@ def build_with_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     Every date gets a warehouse of its own, in a folder named after it.
     """
-    archives = {feed: read_archive(spark, data_dir, feed) for feed in FEEDS}
+    exports = daily_exports(spark, data_dir)
     location = warehouse_dir or scratch_folder(spark, "builds")
 
     def build_day(day: date) -> list[tuple]:
         with Warehouse(spark, f"{location}/{day}").draft() as draft:
-            if not all(load_feed(draft, feed, export_of(archives[feed], day)).accepted for feed in FEEDS):
+            if not all(load_feed(draft, feed, exports[day][feed]).accepted for feed in FEEDS):
                 return []
             return [(day, *table) for table in build_checked_models(draft, stored_raw(draft)).tables.values()]
 
-    builds = in_parallel(spark, build_day, export_dates(*archives.values()))
+    builds = in_parallel(spark, build_day, exports)
     return literal_table(
         spark,
         [table for tables in builds for table in tables],

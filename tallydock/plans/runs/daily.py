@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed
-from tallydock.plans.ingest.loads import Load, load_feed
+from tallydock.plans.ingest.loads import Export, Load, load_csv, load_feed
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import Report
 from tallydock.plans.runs.builds import CHECK_RESULTS, build_checked_models, stored_raw
 from tallydock.session import in_parallel
-from tallydock.sources.csv import read_export
 from tallydock.sources.literals import literal_table
-from tallydock.sources.tables import export_dates, export_of, read_archive
+from tallydock.sources.tables import daily_exports, read_archive
 from tallydock.sources.warehouse import Draft, Snapshot, Warehouse
 
 PUBLISHED = "published"
@@ -27,9 +27,6 @@ CHECKS_FAILED = "checks_failed"
 _SERVING_MARK = "serving_date"
 _TABLES = (ORDERS.table, FULFILLMENT.table, *PUBLISHED_AS.values(), CHECK_RESULTS)
 
-# Gives the text records of one feed's export of one date.
-Exports = Callable[[date, Feed], DataFrame]
-
 
 @dataclass(frozen=True)
 class Run:
@@ -47,11 +44,13 @@ def serving_date(snapshot: Snapshot) -> date | None:
     return date.fromordinal(snapshot.marks[_SERVING_MARK]) if _SERVING_MARK in snapshot.marks else None
 
 
-def _prepare(draft: Draft, day: date, exports: Exports) -> Run:
+def _prepare(
+    draft: Draft, day: date, exports: Mapping[Feed, Export], loader: Callable[[Draft, Feed, Export], Load]
+) -> Run:
     """Take one date as far as it gets. The draft ends up with exactly what may become visible."""
     loads = []
     for feed in FEEDS:
-        loads.append(load_feed(draft, feed, exports(day, feed)))
+        loads.append(loader(draft, feed, exports[feed]))
         if not loads[-1].accepted:
             return Run(day, f"{feed.name}_rejected", loads)
     report = build_checked_models(draft, stored_raw(draft)).report
@@ -62,8 +61,12 @@ def _prepare(draft: Draft, day: date, exports: Exports) -> Run:
     return Run(day, PUBLISHED, loads, report)
 
 
-def run_days(warehouse: Warehouse, days: Iterable[date], exports: Exports) -> list[Run]:
-    """Run the given dates, oldest first.
+def run_days(
+    warehouse: Warehouse,
+    exports: Mapping[date, Mapping[Feed, Export]],
+    loader: Callable[[Draft, Feed, Export], Load] = load_feed,
+) -> list[Run]:
+    """Run each date from its two exports, oldest first.
 
     A rejected export ends its run, and a failed error check withholds the models; either way
     readers keep the earlier ones, and later dates go ahead. No date reads another's tables, so a
@@ -72,11 +75,12 @@ def run_days(warehouse: Warehouse, days: Iterable[date], exports: Exports) -> li
 
     def prepare(day: date) -> tuple[Draft, Run]:
         draft = warehouse.draft()
-        return draft, _prepare(draft, day, exports)
+        return draft, _prepare(draft, day, exports[day], loader)
 
+    warehouse.create_schemas("raw", "staging", "marts")
     warehouse.discard_unfinished()
     runs = []
-    for draft, run in in_parallel(warehouse.spark, prepare, sorted(days)):
+    for draft, run in in_parallel(warehouse.spark, prepare, sorted(exports)):
         draft.commit()
         runs.append(replace(run, serving_date=serving_date(warehouse.snapshot())))
     stored = warehouse.snapshot()
@@ -88,9 +92,7 @@ def refresh_from_csv(
     warehouse: Warehouse, paths: Mapping[date, Mapping[Feed, str]], multiline: bool = True
 ) -> list[Run]:
     """Run each date from its two CSV exports to the published marts. A rerun gives the same tables."""
-    return run_days(
-        warehouse, paths, lambda day, feed: read_export(warehouse.spark, paths[day][feed], feed, multiline)
-    )
+    return run_days(warehouse, paths, partial(load_csv, multiline=multiline))
 
 
 def served_fill_rate(warehouse: Warehouse) -> DataFrame:
@@ -107,18 +109,13 @@ def served_fill_rate(warehouse: Warehouse) -> DataFrame:
 
 def daily_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the archived dates and tell for each where it stopped and whose data readers then saw."""
-    archives = {feed: read_archive(spark, data_dir, feed) for feed in FEEDS}
-    runs = run_days(
-        Warehouse(spark, warehouse_dir),
-        export_dates(*archives.values()),
-        lambda day, feed: export_of(archives[feed], day),
-    )
+    runs = run_days(Warehouse(spark, warehouse_dir), daily_exports(spark, data_dir))
     entries = literal_table(
         spark,
         [(run.export_date, run.status, run.serving_date) for run in runs],
         "export_date date, status string, serving_date date",
     )
     for feed, column in ((ORDERS, "order_records"), (FULFILLMENT, "fulfillment_records")):
-        sizes = archives[feed].groupBy("export_date").agg(F.count("*").alias(column))
+        sizes = read_archive(spark, data_dir, feed).groupBy("export_date").agg(F.count("*").alias(column))
         entries = entries.join(sizes, "export_date", "left").fillna(0, [column])
     return entries.select("export_date", "order_records", "fulfillment_records", "status", "serving_date")

@@ -68,6 +68,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to write, and better to read many times.
+
+    Readers skip the columns they don't need, and Spark knows the size when it plans a join. It
+    broadcasts the rows if they have turned out small, and shuffles them if not.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:

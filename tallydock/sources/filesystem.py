@@ -21,10 +21,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
-    def size(self, name: str) -> int:
-        """The number of bytes in a file or below a folder."""
-        return self._system.getContentSummary(self._path(name)).getLength()
-
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         return [self._relative(found) for found in self._system.globStatus(self._path(pattern)) or []]

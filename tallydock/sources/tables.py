@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.feeds import FULFILLMENT, ORDERS
+from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed
 
@@ -53,3 +53,10 @@ def export_dates(*archives: DataFrame) -> list[date]:
 def export_of(archive: DataFrame, day: date | None) -> DataFrame:
     """The records of one daily export."""
     return archive.where(F.col("export_date") == F.lit(day))
+
+
+def daily_exports(spark: SparkSession, data_dir: str) -> dict[date, dict[Feed, DataFrame]]:
+    """The records of both feeds for each date that either has an export of, oldest first."""
+    archives = {feed: read_archive(spark, data_dir, feed) for feed in FEEDS}
+    days = export_dates(*archives.values())
+    return {day: {feed: export_of(archive, day) for feed, archive in archives.items()} for day in days}

@@ -5,11 +5,11 @@ Overwriting Parquet in place empties the table first, so a failed job would lose
 file that lists the folders of every table::
 
     <location>/commits/0000000007.json
-    <location>/data/<draft id>/<n>-<table>/*.parquet
+    <location>/data/<draft>/<n>-<table>/*.parquet
 
-A draft removes only what it wrote itself. Folders that have gone out of use are left to the
-site's retention job, for which :meth:`Warehouse.unused_folders` lists them. One application
-writes to a warehouse at a time.
+A draft removes only what it wrote itself. Whatever has gone out of use is left to the site's
+retention job, for which :meth:`Warehouse.unused_paths` lists it. One application writes to a
+warehouse at a time.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ import json
 import threading
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import among, not_among, stack
-from tallydock.session import scratch_folder
+from tallydock.session import in_parallel, scratch_folder
 from tallydock.sources.filesystem import Folder
+from tallydock.sources.literals import literal_table, sql_text
 
-# An upsert writes only the changed rows. Once a table has this many sets of changes they are
-# folded into one, and into the table itself if they have reached this share of its size.
-MAX_CHANGE_SETS = 8
-REWRITE_SHARE = 0.25
+# Appends and upserts write only their own rows, each into a folder. A table that has reached this
+# many folders is first rewritten as one.
+MAX_FOLDERS = 32
 
 _UNFINISHED = "_UNFINISHED"
 _DISCARDED = "_DISCARDED"
@@ -44,59 +44,52 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are: plain ``parts``, and ``changes`` that override them by ``key``."""
+    """Where a table's rows are. With a ``key``, later folders override earlier ones; without, they add."""
 
     schema: str
-    parts: list[str]
-    changes: list[str] = field(default_factory=list)
+    folders: list[str]
     key: list[str] = field(default_factory=list)
 
 
 class Snapshot:
-    """The tables as of one commit. ``marks`` records how far each incremental job has come."""
+    """The tables as of the last commit. ``marks`` records how far each incremental job has come."""
 
-    def __init__(
-        self, spark: SparkSession, folder: Folder, tables: dict[str, Table], marks: dict[str, int], version: int
-    ):
+    def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
-        self._folder = folder
-        self.tables = tables
-        self.marks = marks
-        self.version = version
-
-    @staticmethod
-    def newest(spark: SparkSession, folder: Folder) -> Snapshot:
-        """The last commit in a folder; no tables if there is none."""
-        path = folder.last_matching("commits/*.json")
-        commit = json.loads(folder.read_text(path)) if path else {"tables": {}, "marks": {}, "version": 0}
-        tables = {name: Table(**table) for name, table in commit["tables"].items()}
-        return Snapshot(spark, folder, tables, commit["marks"], commit["version"])
+        self._root = root
+        path = root.last_matching("commits/*.json")
+        commit = json.loads(root.read_text(path)) if path else {"tables": {}, "marks": {}, "version": 0}
+        self.tables = {name: Table(**table) for name, table in commit["tables"].items()}
+        self.marks: dict[str, int] = commit["marks"]
+        self.version: int = commit["version"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with one of the distinct rows of ``matching``."""
+        """A table's rows, or only those that agree with one of the distinct rows of ``matching``.
+
+        The result keeps showing these rows, whatever is written to the table afterwards.
+        """
         table = self.tables[name]
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else among(rows, matching)
 
-        rows = wanted(self._scan(table.schema, table.parts))
-        if not table.changes:
-            return rows
-        changes = self._newest_changes(table)
-        untouched = not_among(rows, changes.select(*table.key).distinct())
-        return stack(untouched, wanted(changes.where("NOT _deleted").drop("_deleted")))
+        if not table.key:
+            return wanted(self._scan(table.schema, table.folders))
+        base = self._scan(table.schema, table.folders[:1])
+        changes = self._scan(f"{table.schema}, _deleted boolean, _folder_no int", table.folders[1:])
+        newest = changes.groupBy(*table.key).agg(F.max("_folder_no").alias("_folder_no"))
+        current = among(wanted(changes.where("NOT _deleted")), newest).drop("_deleted", "_folder_no")
+        return stack(not_among(wanted(base), newest.select(*table.key)), current)
 
-    def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._folder.url, parts))
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """A table's rows, or no rows of the given schema if nothing has written it yet."""
+        return self.read(name) if name in self else literal_table(self.spark, [], schema)
 
-    def _newest_changes(self, table: Table) -> DataFrame:
-        changes = self._scan(f"{table.schema}, _deleted boolean, _change_set int", table.changes)
-        if len(table.changes) > 1:
-            changes = among(changes, changes.groupBy(*table.key).agg(F.max("_change_set").alias("_change_set")))
-        return changes.drop("_change_set")
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._root.url, folders))
 
 
 class Draft(Snapshot):
@@ -105,15 +98,14 @@ class Draft(Snapshot):
     As a context manager it commits at the end of the block, and is abandoned on an error.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder):
-        start = Snapshot.newest(spark, folder)
-        super().__init__(spark, folder, dict(start.tables), start.marks, start.version)
-        self._began_with = start.tables
+    def __init__(self, spark: SparkSession, root: Folder, own_folder: str):
+        super().__init__(spark, root)
+        self._began_with = dict(self.tables)
         self._replaced: set[str] = set()
         self._new_marks: dict[str, int] = {}
-        self._own_folder = f"data/{uuid.uuid4().hex}"
-        self._part_numbers = itertools.count()
-        folder.create(f"{self._own_folder}/{_UNFINISHED}")
+        self._own_folder = own_folder
+        self._folder_numbers = itertools.count()
+        root.create(f"{own_folder}/{_UNFINISHED}")
 
     def __enter__(self) -> Draft:
         return self
@@ -132,12 +124,12 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return just those rows as stored."""
-        table = self._table_for(name, rows)
-        if table.changes:
+        table = self._table_to_extend(name, rows)
+        if table.key:
             raise ValueError(f"{name} is kept by key; use upsert")
-        part = self._write(name, rows)
-        self.tables[name] = replace(table, parts=[*table.parts, part])
-        return self._scan(table.schema, [part])
+        folder = self._write(name, rows)
+        self.tables[name] = Table(table.schema, [*table.folders, folder])
+        return self._scan(table.schema, [folder])
 
     def upsert(
         self,
@@ -155,19 +147,15 @@ class Draft(Snapshot):
         deleted = F.expr(f"({delete_where}) IS TRUE")
         if name not in self:
             return self.append(name, rows.where(~deleted))
-        if len(self.tables[name].changes) >= MAX_CHANGE_SETS:
-            self._fold_changes(name)
-        table = self._table_for(name, rows)
+        table = self._table_to_extend(name, rows)
+        if len(table.folders) > 1 and table.key != list(key):
+            table = self._rewrite(name)
         changes = rows.withColumn("_deleted", deleted)
         if also_delete is not None:
             changes = stack(changes, also_delete.withColumn("_deleted", F.lit(True)))
-        part = self._write(name, changes.withColumn("_change_set", F.lit(len(table.changes))))
-        self.tables[name] = replace(table, changes=[*table.changes, part], key=list(key))
-        return self._scan(f"{table.schema}, _deleted boolean", [part]).where("NOT _deleted").drop("_deleted")
-
-    def snapshot(self) -> Snapshot:
-        """The tables as the draft has them now, unaffected by its further changes."""
-        return Snapshot(self.spark, self._folder, dict(self.tables), dict(self.marks), self.version)
+        folder = self._write(name, changes.withColumn("_folder_no", F.lit(len(table.folders))))
+        self.tables[name] = Table(table.schema, [*table.folders, folder], list(key))
+        return self._scan(f"{table.schema}, _deleted boolean", [folder]).where("NOT _deleted").drop("_deleted")
 
     def mark(self, job: str, position: int) -> None:
         """Record, together with the tables, how far an incremental job has come."""
@@ -180,19 +168,19 @@ class Draft(Snapshot):
             self.tables.pop(name, None)
             if name in self._began_with:
                 self.tables[name] = self._began_with[name]
-            for part in self._folder.matching(f"{self._own_folder}/*-{name}"):
-                self._folder.remove(part)
+            for folder in self._root.matching(f"{self._own_folder}/*-{name}"):
+                self._root.remove(folder)
 
     def abandon(self) -> None:
         """Take back all changes and remove what this draft wrote."""
-        self._folder.remove(self._own_folder)
+        self._root.remove(self._own_folder)
 
     def commit(self) -> None:
         """Make all changes visible at once. Tables that the draft didn't touch stay as they are."""
         changed = {name: table for name, table in self.tables.items() if table != self._began_with.get(name)}
         with _COMMITTING:
-            current = Snapshot.newest(self.spark, self._folder)
-            if self._folder.exists(f"{self._own_folder}/{_DISCARDED}"):
+            current = Snapshot(self.spark, self._root)
+            if self._root.exists(f"{self._own_folder}/{_DISCARDED}"):
                 raise CommitConflict("A later run has discarded this draft.")
             for name in changed.keys() - self._replaced:
                 if current.tables.get(name) != self._began_with.get(name):
@@ -203,30 +191,24 @@ class Draft(Snapshot):
                 "marks": current.marks | self._new_marks,
             }
             proposal = f"{self._own_folder}/_commit.json"
-            self._folder.create(proposal, json.dumps(commit, indent=1))
-            if not self._folder.rename(proposal, f"commits/{commit['version']:010d}.json"):
+            self._root.create(proposal, json.dumps(commit, indent=1))
+            if not self._root.rename(proposal, f"commits/{commit['version']:010d}.json"):
                 raise CommitConflict("Another application committed at the same time.")
-        self._folder.remove(f"{self._own_folder}/{_UNFINISHED}")
+        self._root.remove(f"{self._own_folder}/{_UNFINISHED}")
 
-    def _table_for(self, name: str, rows: DataFrame) -> Table:
+    def _table_to_extend(self, name: str, rows: DataFrame) -> Table:
         table = self.tables.get(name, Table(_schema_of(rows), []))
         if _schema_of(rows) != table.schema:
             raise ValueError(f"{name} has the columns ({table.schema}), not ({_schema_of(rows)})")
-        return table
+        return self._rewrite(name) if len(table.folders) >= MAX_FOLDERS else table
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{self._own_folder}/{next(self._part_numbers)}-{name}"
-        rows.write.parquet(self._folder.url(part))
-        return part
+    def _rewrite(self, name: str) -> Table:
+        return Table(self.tables[name].schema, [self._write(name, self.read(name))])
 
-    def _fold_changes(self, name: str) -> None:
-        table = self.tables[name]
-        size = self._folder.size
-        if sum(map(size, table.changes)) >= REWRITE_SHARE * sum(map(size, table.parts)):
-            self.tables[name] = replace(table, parts=[self._write(name, self.read(name))], changes=[])
-        else:
-            folded = self._newest_changes(table).withColumn("_change_set", F.lit(0))
-            self.tables[name] = replace(table, changes=[self._write(name, folded)])
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{self._own_folder}/{next(self._folder_numbers)}-{name}"
+        rows.write.parquet(self._root.url(folder))
+        return folder
 
 
 class Warehouse:
@@ -235,11 +217,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location or scratch_folder(spark, "warehouse")
-        self._folder = Folder(spark, self.location)
+        self._root = Folder(spark, self.location)
+        self._own_drafts = f"data/{uuid.uuid4().hex}-"
+        self._draft_numbers = itertools.count()
 
     def snapshot(self) -> Snapshot:
         """The tables as they are now. Later commits don't change what it reads."""
-        return Snapshot.newest(self.spark, self._folder)
+        return Snapshot(self.spark, self._root)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
@@ -247,46 +231,50 @@ class Warehouse:
 
     def draft(self) -> Draft:
         """Begin a set of changes."""
-        return Draft(self.spark, self._folder)
+        return Draft(self.spark, self._root, f"{self._own_drafts}{next(self._draft_numbers)}")
+
+    def create_schemas(self, *schemas: str) -> None:
+        """Create catalog schemas that are missing."""
+        for schema in schemas:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_text(self._root.url(schema))}")
 
     def publish(self, *names: str) -> None:
-        """Point catalog views of the same names at the tables, creating their schemas if missing."""
+        """Point catalog views of the same names at the tables as they are now."""
         tables = self.snapshot().tables
-        for name in names:
-            if tables[name].changes:
-                raise ValueError(f"{name} has changes that a view can't apply; replace it with its rows first")
-            schema = name.partition(".")[0]
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self._folder.url(schema)}'")
-            files = self._folder.url("{" + ",".join(tables[name].parts) + "}")
+
+        def create_view(name: str) -> None:
+            if tables[name].key:
+                raise ValueError(f"{name} has upserts that a view can't apply; replace it with its rows first")
+            files = self._root.url("{" + ",".join(tables[name].folders) + "}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
 
+        self.create_schemas(*{name.partition(".")[0] for name in names})
+        in_parallel(self.spark, create_view, names)
+
     def discard_unfinished(self) -> list[str]:
-        """Write off the drafts of runs that stopped, and return their locations.
+        """Write off the open drafts of earlier runs, and return their locations.
 
         Their rows are never read, and should such a run come back to life, it can't commit.
         """
-        in_use = {part.rpartition("/")[0] for part in self._parts_in_use()}
-        stopped = sorted(self._open_drafts() - in_use)
+        committed = {folder.rpartition("/")[0] for folder in self._folders_in_use()}
+        stopped = [draft for draft in self._open_drafts() - committed if not draft.startswith(self._own_drafts)]
         for draft in stopped:
-            self._folder.create(f"{draft}/{_DISCARDED}")
-        return [self._folder.url(draft) for draft in stopped]
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced tables and discarded drafts. Only older snapshots read them."""
-        written = self._folder.matching("data/*/[0-9]*")
-        open_drafts, in_use = self._open_drafts(), self._parts_in_use()
-        return [
-            self._folder.url(part)
-            for part in written
-            if part not in in_use and part.rpartition("/")[0] not in open_drafts
-        ]
-
-    def _parts_in_use(self) -> set[str]:
-        return {part for table in self.snapshot().tables.values() for part in table.parts + table.changes}
+            self._root.create(f"{draft}/{_DISCARDED}")
+        return sorted(map(self._root.url, stopped))
+
+    def unused_paths(self) -> list[str]:
+        """The old commits, and the folders of replaced tables and discarded drafts."""
+        written = self._root.matching("data/*/[0-9]*")
+        open_drafts, in_use = self._open_drafts(), self._folders_in_use()
+        unused = [each for each in written if each not in in_use and each.rpartition("/")[0] not in open_drafts]
+        return [self._root.url(path) for path in self._root.matching("commits/*.json")[:-1] + unused]
+
+    def _folders_in_use(self) -> set[str]:
+        return {folder for table in self.snapshot().tables.values() for folder in table.folders}
 
     def _open_drafts(self) -> set[str]:
         def marked(marker: str) -> set[str]:
-            return {path.rpartition("/")[0] for path in self._folder.matching(f"data/*/{marker}")}
+            return {path.rpartition("/")[0] for path in self._root.matching(f"data/*/{marker}")}
 
         return marked(_UNFINISHED) - marked(_DISCARDED)
 

@@ -35,7 +35,7 @@ def start_direct_matches(
     """
 
     def link(draft: Draft, batch: DataFrame) -> None:
-        before = draft.snapshot()
+        before = warehouse.snapshot()
         new_orders, new_claims = together(
             warehouse.spark,
             lambda: add_unseen(draft, _SEEN_ORDERS, batch.where("fulfillment_id IS NULL").select("order_id")),
