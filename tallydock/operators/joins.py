@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,19 +12,32 @@ from pyspark.sql import functions as F
 # Name of the column that says how many identical rows a row stands for.
 COPIES = "copies"
 
+_SEEDS = itertools.count()
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", is_small: bool = False
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key equals a null key.
 
     Adaptive execution splits a hot partition of ``rows`` over many tasks, but only if both sides
-    come straight from a shuffle. A table just aggregated by the same keys doesn't: Spark reuses
-    its partitioning, and the hot key ends up in one task. Null-safe equality hashes the keys
-    differently, which gives the table a shuffle of its own and so keeps the split possible.
-    Nothing is broadcast here unless Spark finds it small enough.
+    come straight from a shuffle. A side that was just aggregated or joined by the same keys
+    doesn't: Spark reuses its partitioning, and the hot key ends up in one task. So each lookup
+    also joins on a hash of the keys with a seed of its own, which no earlier step has used.
+
+    The table is broadcast only if Spark finds it small enough, or the caller knows that it ``is_small``.
     """
     aliases = {key: f"_table_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    seeded_hash = f"bigint(hash('lookup {next(_SEEDS)}', {', '.join(keys)}))"
+    table = table.selectExpr("*", f"{seeded_hash} AS _table_hash").withColumnsRenamed(aliases)
+    if how in ("left", "left_anti"):
+        # Should the table turn out empty, Spark would drop the join, and the split with it, after
+        # the rows are shuffled. A row whose hash is beyond 32 bits prevents that and matches none.
+        table = stack(table, table.sparkSession.sql(f"VALUES ({2**32}) AS filler(_table_hash)"))
+    if is_small:
+        table = F.broadcast(table)
+    conditions = [f"{seeded_hash} = _table_hash", *[f"{key} <=> {alias}" for key, alias in aliases.items()]]
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop("_table_hash", *aliases.values())
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:

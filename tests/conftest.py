@@ -49,3 +49,11 @@ def data_dir(request):
     """In turn: small tables full of odd rows, tables without rows, and realistic ones."""
     name = request.param
     return request.getfixturevalue(name) if name.endswith("_dir") else given_tables(name)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over all partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

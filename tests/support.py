@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators.validation import Feed
+from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import SCHEMAS
 from tallydock.specification import expand
 
@@ -46,11 +47,22 @@ def shipment(number, order_ref=None, sku="A1", shipped_qty=10, **other) -> dict:
     return {**usual, "order_ref": reference, "sku": sku, "shipped_qty": shipped_qty, **other}
 
 
+def late_arrival(arrival_id: int, record: dict) -> dict:
+    """A raw row as a record of a late table."""
+    return {"arrival_id": arrival_id, **record, "arrived_at": datetime(2026, 1, 1, tzinfo=UTC)}
+
+
 def as_text(record: dict) -> dict:
     """A record as an export would hold it."""
     return {name: None if value is None else str(value) for name, value in record.items()}
 
 
+def text_records(spark: SparkSession, feed: Feed, records: Iterable[dict]) -> DataFrame:
+    """Records as the unchecked text of an export."""
+    rows = [[as_text(record).get(name) for name in feed.columns] for record in records]
+    return literal_table(spark, rows, feed.text_schema)
+
+
 def csv_text(feed: Feed, records: Iterable[dict], columns: Sequence[str] | None = None, **dialect) -> str:
     """Records as a headed CSV text."""
     text = io.StringIO()
@@ -84,16 +96,33 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def add_part(folder: Path, name: str, rows: Sequence[dict]) -> None:
+    """Let one more file arrive in an input table that is a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    # Spark skips names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def run_sql(data_dir: str, sql: str, **more_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL, which may use ``{{name}}`` for a specification, over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists() and name not in more_tables:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for name, table in more_tables.items():
+            connection.register(name, table)
         return pa.table(connection.sql(expand(sql)))
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return _tuples(run_sql(data_dir, sql))
+def sql_rows(data_dir: str, sql: str, **more_tables: pa.Table) -> list[tuple]:
+    return _tuples(run_sql(data_dir, sql, **more_tables))
 
 
 def rows_of(result: DataFrame, *columns: str) -> Counter:
