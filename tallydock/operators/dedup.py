@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import lookup
+from tallydock.functions import names_where
+from tallydock.operators.joins import COPIES, lookup
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -26,6 +27,23 @@ def flag_duplicates(rows: DataFrame, key: Sequence[str], flag: str = "_is_duplic
     return counted.select(*rows.columns, F.isnotnull("occurrences").alias(flag))
 
 
+def describe_repeats(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Per repeated key: ``row_count``, ``version_count``, the measures and the ``conflicting_columns``.
+
+    The measures aggregate over the key's different rows, each with its number of ``copies``.
+    """
+    repeated = flag_duplicates(rows, [key]).where("_is_duplicate")
+    versions = repeated.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    # Inside a struct a null is a value like any other, so it conflicts with every real value.
+    conflicts = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in rows.columns if name != key}
+    return versions.groupBy(key).agg(
+        F.sum(COPIES).alias("row_count"),
+        F.count("*").alias("version_count"),
+        *measures,
+        names_where(conflicts).alias("conflicting_columns"),
+    )
+
+
 def keep_greatest(rows: DataFrame, key: Sequence[str], by: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key: the greatest by the columns ``by``, in which null is least.
 

@@ -19,26 +19,26 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A load rule. ``is_broken`` maps cleaned text to true where it fails; null passes."""
+    """A load rule. ``is_broken`` gets a field's cleaned text and its typed value; a null result passes."""
 
     name: str
-    is_broken: Callable[[Column], Column]
+    is_broken: Callable[[Column, Column], Column]
 
 
-REQUIRED = Rule("required", lambda text: text.isNull())
-INTEGER = Rule("integer", lambda text: parse_integer(text).isNull())
-POSITIVE = Rule("positive", lambda text: parse_integer(text) <= 0)
-DATE_FORMAT = Rule("date_format", lambda text: text.isNotNull() & normalize_date(text).isNull())
+REQUIRED = Rule("required", lambda text, value: text.isNull())
+INTEGER = Rule("integer", lambda text, value: value.isNull())
+POSITIVE = Rule("positive", lambda text, value: value <= 0)
+DATE_FORMAT = Rule("date_format", lambda text, value: text.isNotNull() & normalize_date(text).isNull())
 
 
 def pattern(regex: str) -> Rule:
     """The whole text must match ``regex``."""
-    return Rule("pattern", lambda text: ~text.rlike(rf"\A(?:{regex})\z"))
+    return Rule("pattern", lambda text, value: ~text.rlike(rf"\A(?:{regex})\z"))
 
 
-def domain(*values: str) -> Rule:
-    """The text must be one of ``values``; case matters."""
-    return Rule("domain", lambda text: ~text.isin(*values))
+def domain(*allowed: str) -> Rule:
+    """The text must be one of ``allowed``; case matters."""
+    return Rule("domain", lambda text, value: ~text.isin(*allowed))
 
 
 @dataclass(frozen=True)
@@ -98,25 +98,36 @@ def validate(records: DataFrame, feed: Feed) -> DataFrame:
     ``typed`` is a struct of the raw table's columns. ``violations`` is an array of
     ``(column_name, rule_name, bad_value)``, one per failing column and empty for a good record.
     """
-    cleaned = records.withColumns({f"_{field.name}": field.cleaned() for field in feed.fields})
-    typed = [_PARSERS[field.type](f"_{field.name}").alias(field.name) for field in feed.fields]
-    violations = [_violation(field, F.col(f"_{field.name}")) for field in feed.fields if field.rules]
-    none = F.array().cast("array<struct<column_name: string, rule_name: string, bad_value: string>>")
-    return cleaned.select(
-        *records.columns,
-        F.struct(*typed).alias("typed"),
-        F.concat(none, *[F.coalesce(violation, none) for violation in violations]).alias("violations"),
+    texts = {f"_text_{field.name}": field.cleaned() for field in feed.fields}
+    values = {f"_value_{field.name}": _PARSERS[field.type](f"_text_{field.name}") for field in feed.fields}
+    broken = {f"_broken_{field.name}": _first_broken_rule(field) for field in feed.fields if field.rules}
+    typed = ", ".join(f"_value_{name} AS {name}" for name in feed.columns)
+    violations = _violations([field.name for field in feed.fields if field.rules])
+    # Spark would push a filter on the violations below these steps, and then clean and parse each
+    # field anew for every rule. It can't push one below an explode, here of a single element.
+    return (
+        records.withColumns(texts)
+        .withColumns(values)
+        .withColumns(broken)
+        .selectExpr(*records.columns, f"struct({typed}) AS typed", f"explode(array({violations})) AS violations")
     )
 
 
-def _violation(field: Field, text: Column) -> Column:
-    """The field's first broken rule as an array of one violation, or null."""
+def _first_broken_rule(field: Field) -> Column:
+    text, value = F.col(f"_text_{field.name}"), F.col(f"_value_{field.name}")
+    return F.coalesce(*[F.when(rule.is_broken(text, value), rule.name) for rule in field.rules])
 
-    def described(rule: Rule) -> Column:
-        parts = f"'{field.name}' AS column_name, '{rule.name}' AS rule_name, `{field.name}` AS bad_value"
-        return F.expr(f"array(struct({parts}))")
 
-    return F.coalesce(*[F.when(rule.is_broken(text), described(rule)) for rule in field.rules])
+def _violations(columns: list[str]) -> str:
+    """SQL for the array that lists those of ``columns`` that have a broken rule."""
+    none = "CAST(array() AS array<struct<column_name: string, rule_name: string, bad_value: string>>)"
+    each = [
+        f"""if(_broken_{name} IS NULL, {none},
+               array(struct('{name}' AS column_name, _broken_{name} AS rule_name, {name} AS bad_value)))"""
+        for name in columns
+    ]
+    all_good = " AND ".join(["true", *[f"_broken_{name} IS NULL" for name in columns]])
+    return f"if({all_good}, {none}, concat({', '.join([none, *each])}))"
 
 
 def good_records(validated: DataFrame, feed: Feed) -> DataFrame:

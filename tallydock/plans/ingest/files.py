@@ -13,7 +13,7 @@ from tallydock.operators.dedup import keep_greatest
 from tallydock.operators.joins import not_among, stack
 from tallydock.operators.validation import Feed, good_records, validate
 from tallydock.session import checkpoint
-from tallydock.sources.csv import header_names, lacking, read_files, scan_files, split_files
+from tallydock.sources.exports import header_names, lacking, read_files, scan_files, split_files
 from tallydock.sources.tables import read_table
 
 LOADED = "loaded"
@@ -115,3 +115,24 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unexpected columns of every file."""
     files = read_table(spark, data_dir, "export_files")
     return stack(*[header_drift(files_of(files, feed), feed) for feed in FEEDS])
+
+
+def ragged_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable files in which a record has fewer or more fields than the header.
+
+    Loading pads and cuts such records without a word. They come from transfers that broke off and
+    from unquoted commas, which move values into the wrong columns.
+    """
+    files = read_table(spark, data_dir, "export_files")
+    lines = [split_files(files_of(files, feed), feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
+    return (
+        stack(*lines)
+        .groupBy("file_id", "feed")
+        .agg(
+            F.expr("max(record_no) AS record_count"),
+            F.expr("count_if(surplus_fields < 0) AS short_records"),
+            F.expr("count_if(surplus_fields > 0) AS long_records"),
+            F.expr("min(if(record_no > 0 AND surplus_fields != 0, record_no, NULL)) AS first_ragged_record"),
+        )
+        .where("first_ragged_record IS NOT NULL")
+    )

@@ -105,12 +105,11 @@ def propose_orders(model: LinkModel, orders: DataFrame, shipments: DataFrame) ->
             F.expr("max(order_id) AS order_id"),
         )
     )
-    ordered = F.expr("if(orders > 0, struct(day AS order_day, orders, order_id), NULL)")
-    nearest = [
-        F.last(ordered, ignorenulls=True).over(Window.partitionBy(*_BLOCK).orderBy(direction("day")))
-        for direction in (F.asc, F.desc)
-    ]
-    neighbours = calendar.select(*_BLOCK, "day", "probed", F.array_distinct(F.array(nearest)).alias("neighbours"))
+    ordered = "if(orders > 0, struct(day AS order_day, orders, order_id), NULL)"
+    days = Window.partitionBy(*_BLOCK).orderBy("day")
+    latest_so_far = F.expr(f"last({ordered}, true)").over(days.rowsBetween(Window.unboundedPreceding, 0))
+    next_to_come = F.expr(f"lead({ordered}) IGNORE NULLS").over(days)
+    neighbours = calendar.select(*_BLOCK, "day", "probed", F.array(latest_so_far, next_to_come).alias("neighbours"))
 
     def weight(less: int) -> Column:
         factors = [F.when(F.isnull(name), 1.0).otherwise(model.odds[name] - less) for name in _COMPARED]

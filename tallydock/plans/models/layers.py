@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.feeds import FEEDS
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate, untraceable_shipments
 from tallydock.plans.models.matching import counted_details, counted_match_map
 from tallydock.plans.models.staging import stage_fulfillment, stage_orders
 from tallydock.session import checkpoint
 from tallydock.sources.tables import read_table
+from tallydock.sources.warehouse import Snapshot
 
 Models = dict[str, DataFrame]
 
@@ -28,6 +30,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> Models:
     return {name: read_table(spark, data_dir, name) for name in RAW}
 
 
+def stored_raw(stored: Snapshot) -> Models:
+    """The two raw tables of a warehouse."""
+    return {name: stored.read(feed.table) for name, feed in zip(RAW, FEEDS)}
+
+
 def staging_layer(raw: Models) -> Models:
     """The staging model of each raw table that is given."""
     steps = zip(STAGING, RAW, (stage_orders, stage_fulfillment))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.feeds import FULFILLMENT, ORDERS
-from tallydock.functions import day_band, names_where, normalize_date, parse_integer, parse_iso_date, utc_date
+from tallydock.functions import day_band, normalize_date, normalize_sku, parse_integer, parse_iso_date, utc_date
 from tallydock.operators.checks import ERROR, WARN
-from tallydock.operators.dedup import repeated_keys
-from tallydock.operators.joins import among, lookup, stack
+from tallydock.operators.dedup import describe_repeats
+from tallydock.operators.joins import COPIES, among, lookup, stack
 from tallydock.operators.running import with_preceding
 from tallydock.operators.validation import Feed
 from tallydock.plans.models.staging import read_shipment_facts
@@ -54,19 +54,21 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_fulfillments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated shipment id, the rows and units that deduplication drops, and what conflicts."""
-    raw = read_table(spark, data_dir, "raw_fulfillment")
-    repeated = among(raw, repeated_keys(raw, ["fulfillment_id"]).select("fulfillment_id"))
-    versions = repeated.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    # Inside a struct a null is a value like any other, so it conflicts with every real value.
-    conflicts = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in raw.columns[1:]}
     kept_qty = F.max(F.struct("ship_date", "shipped_qty"))["shipped_qty"]
-    return versions.groupBy("fulfillment_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("version_count"),
-        kept_qty.alias("kept_qty"),
-        (F.expr("sum(copies * shipped_qty)") - kept_qty).alias("dropped_qty"),
-        names_where(conflicts).alias("conflicting_columns"),
-    )
+    dropped_qty = F.expr(f"sum({COPIES} * shipped_qty)") - kept_qty
+    raw = read_table(spark, data_dir, "raw_fulfillment")
+    return describe_repeats(raw, "fulfillment_id", kept_qty.alias("kept_qty"), dropped_qty.alias("dropped_qty"))
+
+
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies behind each repeated order id, which stops a daily run and multiplies its links.
+
+    Its ``kind`` is ``copies`` if all its rows are the same, ``amended`` if they have one customer
+    and product, and ``reused`` if the number stands for different orders.
+    """
+    identity = F.struct("customer_code", normalize_sku("product_code"))
+    kind = F.when(F.count("*") == 1, "copies").when(F.min(identity) == F.max(identity), "amended").otherwise("reused")
+    return describe_repeats(read_table(spark, data_dir, "raw_orders"), "order_id", kind.alias("kind"))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str, factor: int = 20, min_shipments: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ from tallydock.operators.linkage import DIRECT, INFERRED, UNMATCHED_FULFILLMENT,
 from tallydock.operators.running import with_preceding
 from tallydock.plans.models.matching import read_linkage
 from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
+from tallydock.session import checkpoint
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import read_table
 
@@ -95,6 +96,42 @@ def direct_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inference_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far inferred links can be trusted, month by month, measured on the direct matches.
+
+    Each of these shipments in turn is taken to have lost its reference. The second tier would then
+    have ``recovered`` its order, ``misattributed`` it to another one, or ``left_unmatched`` it.
+    Nothing is matched again for this: losing one reference can only reopen the shipment's own order.
+    """
+    linkage = read_linkage(spark, data_dir)
+    direct_ids = linkage.direct_totals.selectExpr("order_id AS order_ref", "shipments = 1 AS is_only_shipment")
+    ordered_skus = linkage.orders.selectExpr("order_id AS order_ref", "canonical_sku", "true AS is_ordered").distinct()
+    shipments = lookup(linkage.shipments, direct_ids, ["order_ref"], "inner")
+    trials = (
+        lookup(shipments, ordered_skus, ["order_ref", "canonical_sku"])
+        .groupBy(
+            "canonical_sku",
+            month_start("ship_date").alias("ship_month"),
+            F.expr("(is_only_shipment AND is_ordered) IS TRUE AS own_order_competes"),
+        )
+        .count()
+    )
+    return (
+        lookup(trials, linkage.candidates, ["canonical_sku"])
+        .groupBy("ship_month")
+        .agg(
+            F.sum("count").alias("shipments"),
+            sum_if(F.expr("own_order_competes AND candidate_count IS NULL"), "count").alias("recovered"),
+            sum_if(F.expr("NOT own_order_competes AND candidate_count = 1"), "count").alias("misattributed"),
+        )
+        .selectExpr(
+            "*",
+            "shipments - recovered - misattributed AS left_unmatched",
+            "try_divide(recovered, recovered + misattributed) AS recovered_share",
+        )
+    )
+
+
 def backorder_notes_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backordered quantity that a note states, against what its order still lacked at that point."""
     shipments = read_shipments(spark, data_dir).where("order_ref IS NOT NULL").select(
@@ -105,6 +142,7 @@ def backorder_notes_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_partial_shipment",
         empty_to_null(F.regexp_extract("notes", _STATED_BACKORDER, 1)).cast("bigint").alias("stated_qty"),
     )
+    shipments = checkpoint(shipments)
     noted_orders = (
         among(read_orders(spark, data_dir), shipments.where("stated_qty IS NOT NULL").select("order_id").distinct())
         .groupBy("order_id")
@@ -132,5 +170,6 @@ def audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 25) -> D
     shipments = read_linkage(spark, data_dir).linked_shipments.select(
         "fulfillment_id", "match_type", month_start("ship_date").alias("ship_month"), "order_id"
     )
+    shipments = checkpoint(shipments)
     drawn = top_per_group(shipments, stratum, [F.md5("fulfillment_id"), "fulfillment_id"], per_stratum, "draw_no")
     return lookup(drawn, shipments.groupBy(stratum).agg(F.count("*").alias("stratum_size")), stratum)

@@ -11,11 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydock.feeds import UNKNOWN_REGION
 from tallydock.functions import day_band, distinct_sketch, month_start, sum_if
 from tallydock.operators.dedup import top_per_group
 from tallydock.operators.joins import lookup
 from tallydock.operators.linkage import Linkage
+from tallydock.plans.masterdata.customers import customer_master
 from tallydock.plans.models.matching import read_linkage
+from tallydock.session import checkpoint
 
 # The greatest number of days overdue that each bucket takes.
 _AGE_BUCKETS = {0: "not_due", 7: "1-7", 30: "8-30", 90: "31-90"}
@@ -78,6 +81,31 @@ def fill_rate_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_rate_by_home_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill rate of all orders by region, an order without one counting for its customer's home region.
+
+    ``assigned_rows`` tells how many of a region's orders came to it in that way.
+    """
+    by_customer = (
+        order_fill_status(spark, data_dir)
+        .where("ordered_qty > 0")
+        .groupBy("customer_code", F.col("region").alias("stated_region"))
+        .agg(F.count("*").alias("order_rows"), *_sums("ordered_qty", "filled_qty"))
+    )
+    homes = customer_master(spark, data_dir).select("customer_code", "home_region")
+    return (
+        lookup(by_customer, homes, ["customer_code"])
+        .withColumn("region", F.expr(f"if(stated_region = '{UNKNOWN_REGION}', home_region, stated_region)"))
+        .groupBy("region")
+        .agg(
+            *_sums("order_rows"),
+            sum_if(F.expr("region != stated_region"), "order_rows").alias("assigned_rows"),
+            *_sums("ordered_qty", "filled_qty"),
+        )
+        .selectExpr("*", "filled_qty / ordered_qty AS fill_rate")
+    )
+
+
 def fill_rate_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's fill rate by order month, with the month before and a three-month rate."""
     months = Window.partitionBy("canonical_sku").orderBy(F.expr("year(order_month) * 12 + month(order_month)"))
@@ -119,7 +147,7 @@ def backlog_aging(spark: SparkSession, data_dir: str, report_date: date = date(2
 
 def top_products_at_risk(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the most units still owed in each region, and their share of it."""
-    products = (
+    products = checkpoint(
         order_fill_status(spark, data_dir)
         .where("shortfall_qty > 0")
         .groupBy("region", "canonical_sku")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
+from tallydock.feeds import FEEDS
 from tallydock.operators.checks import has_rows
 from tallydock.operators.joins import stack
 from tallydock.plans.ingest.loads import load_feed
@@ -21,6 +21,7 @@ from tallydock.plans.models.layers import (
     mart_layer,
     read_raw,
     staging_layer,
+    stored_raw,
 )
 from tallydock.plans.models.matching import counted_match_map, join_details
 from tallydock.plans.models.publishing import PUBLISHED_AS, store_models
@@ -74,11 +75,6 @@ class CheckedBuild:
         return {name: rows for name, rows in models.items() if self.passed(name)}
 
 
-def stored_raw(draft: Draft) -> Models:
-    """The two raw tables as a draft has them."""
-    return {"raw_orders": draft.read(ORDERS.table), "raw_fulfillment": draft.read(FULFILLMENT.table)}
-
-
 def build_models(draft: Draft, raw: Models) -> Models:
     """Store the staging models and marts in a draft, whatever the data. Returns all nine tables."""
     staged = store_models(draft, staging_layer(raw))

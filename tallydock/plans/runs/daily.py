@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed
 from tallydock.plans.ingest.loads import Export, Load, load_csv, load_feed
+from tallydock.plans.models.layers import stored_raw
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import Report
-from tallydock.plans.runs.builds import CHECK_RESULTS, build_checked_models, stored_raw
+from tallydock.plans.runs.builds import CHECK_RESULTS, build_checked_models
 from tallydock.session import in_parallel
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import daily_exports, read_archive

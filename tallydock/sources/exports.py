@@ -7,8 +7,11 @@ first file's header, so those are read as whole texts and split with column expr
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions import empty_to_null
 from tallydock.operators.joins import not_among, stack
@@ -35,12 +38,49 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = Tr
     :class:`SchemaError`. Each record also gets its ``source_file``. Pass ``multiline=False`` if no
     field holds a line break: Spark can then split a single large file over many tasks.
     """
-    found = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    missing = [name for name in feed.required_columns if name not in found.columns]
+    first = spark.read.text(path, lineSep="\n").first()
+    header_line = first.value if first else ""
+    header = next(csv.reader(header_line.splitlines()), [])
+    missing = [name for name in feed.required_columns if name not in header]
     if missing:
         raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
-    fields = [name if name in found.columns else f"string(NULL) AS {name}" for name in feed.columns]
-    return found.selectExpr("_metadata.file_name AS source_file", *fields)
+
+    if multiline and header_line.endswith("\r"):
+        fields = _read_crlf_fields(spark, path, header, last_name_is_quoted=header_line.endswith('"\r'))
+    else:
+        fields = _read_fields(spark, path, header, multiLine=multiline)
+    sources = {name: f"_{header.index(name)}" if name in header else "string(NULL)" for name in feed.columns}
+    return fields.selectExpr("source_file", *[f"{source} AS {name}" for name, source in sources.items()])
+
+
+def _read_fields(spark: SparkSession, path: str, header: list[str], **options) -> DataFrame:
+    """Each record's ``source_file`` and its fields by position: ``_0``, ``_1`` and so on.
+
+    Spark fails the job if a part of the export has another header. It can compare headers only if
+    no name is empty or repeated.
+    """
+    positions = [f"_{index}" for index in range(len(header))]
+    comparable = len({name.lower() for name in header if name}) == len(header)
+    schema = StructType([StructField(name, StringType()) for name in (header if comparable else positions)])
+    records = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=not comparable, **options)
+    return records.select(_file_name("_metadata.file_name"), "*").toDF("source_file", *positions)
+
+
+def _read_crlf_fields(spark: SparkSession, path: str, header: list[str], last_name_is_quoted: bool) -> DataFrame:
+    """:func:`_read_fields` for multi-line records that end in CRLF.
+
+    Left to itself, Spark would turn each CRLF inside a quoted field into LF. So records are split
+    at LF, and a CR is taken off where it ends a field or is all that an empty line holds.
+    """
+    names = header if last_name_is_quoted else [*header[:-1], header[-1] + "\r"]
+    records = _read_fields(spark, path, names, multiLine=True, lineSep="\n")
+    fields = records.columns[1:]
+    is_empty_line = F.col("_0").eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
+
+    def without_cr(name: str) -> str:
+        return f"if(endswith({name}, '\\r'), nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
+
+    return records.where(~is_empty_line).selectExpr("source_file", *map(without_cr, fields))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +91,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Spark lists a file without bytes but reads no row from it, and such a file must be reported.
     listed = literal_table(spark, [[path.rpartition("/")[2]] for path in files.inputFiles()], "stored_as string")
-    return stack(texts, not_among(listed, texts.select("stored_as")).withColumn("csv_text", F.lit("")))
+    empty = not_among(listed, texts.select("stored_as")).withColumn("csv_text", F.lit(""))
+    return stack(texts, empty).withColumn("stored_as", _file_name("stored_as"))
+
+
+def _file_name(as_in_url: str) -> Column:
+    return F.url_decode(F.replace(as_in_url, F.lit("+"), F.lit("%2B")))
 
 
 def header_names(csv_text: Column | str) -> Column:
@@ -71,7 +116,8 @@ def split_files(files: DataFrame, feed: Feed) -> DataFrame:
     ``record_no`` is 0 for the header and counts the records from 1. Every file has its header
     row, so it stays visible when it has no records. ``readable`` says whether the header holds
     the feed's required names; if not, the file gives no records. Values stay text, empty fields
-    are null, short records are padded and surplus fields are dropped.
+    are null, short records are padded and surplus fields are dropped; ``surplus_fields`` counts
+    those, and is negative for a short record.
     """
     kept = [name for name in files.columns if name != "csv_text"]
     positions = ", ".join(f"int(array_position(_header, '{name}')) - 1" for name in feed.columns)
@@ -79,13 +125,14 @@ def split_files(files: DataFrame, feed: Feed) -> DataFrame:
         *files.columns,
         (F.size(lacking("_header", feed.required_columns)) == 0).alias("readable"),
         F.expr(f"array({positions}) AS _positions"),
+        F.expr("size(_header) AS _width"),
     )
     all_lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD))
     lines = F.when(F.col("readable"), all_lines).otherwise(F.array(F.lit("")))
     # Finding the line ends is serial within a file. All further work is shared out in chunks, so
     # one very long file doesn't hold up the job.
     records = (
-        headed.select(*kept, "readable", "_positions", F.posexplode(lines).alias("record_no", "_line"))
+        headed.select(*kept, "readable", "_positions", "_width", F.posexplode(lines).alias("record_no", "_line"))
         .repartition(*kept, F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
         .withColumn("_fields", _fields(F.col("_line")))
     )
@@ -93,12 +140,13 @@ def split_files(files: DataFrame, feed: Feed) -> DataFrame:
         empty_to_null(_unquoted(F.expr(f"get(_fields, _positions[{index}])"))).alias(name)
         for index, name in enumerate(feed.columns)
     ]
-    return records.select(*kept, "readable", F.col("record_no").cast("bigint"), *values)
+    surplus = F.expr("size(_fields) - _width AS surplus_fields")
+    return records.select(*kept, "readable", F.col("record_no").cast("bigint"), surplus, *values)
 
 
 def scan_files(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of all readable files, as in :func:`split_files` but without the header rows."""
-    return split_files(files, feed).where("record_no > 0").drop("readable")
+    return split_files(files, feed).where("record_no > 0").drop("readable", "surplus_fields")
 
 
 def _fields(line: Column) -> Column:

@@ -71,6 +71,8 @@ class Snapshot:
 
         The result keeps showing these rows, whatever is written to the table afterwards.
         """
+        if name not in self:
+            raise LookupError(f"No job has written {name} yet.")
         table = self.tables[name]
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -243,10 +245,7 @@ class Warehouse:
         tables = self.snapshot().tables
 
         def create_view(name: str) -> None:
-            if tables[name].key:
-                raise ValueError(f"{name} has upserts that a view can't apply; replace it with its rows first")
-            files = self._root.url("{" + ",".join(tables[name].folders) + "}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._as_sql(tables[name])}")
 
         self.create_schemas(*{name.partition(".")[0] for name in names})
         in_parallel(self.spark, create_view, names)
@@ -269,6 +268,24 @@ class Warehouse:
         unused = [each for each in written if each not in in_use and each.rpartition("/")[0] not in open_drafts]
         return [self._root.url(path) for path in self._root.matching("commits/*.json")[:-1] + unused]
 
+    def _as_sql(self, table: Table) -> str:
+        """What :meth:`Snapshot.read` does, as the text that a catalog view needs."""
+
+        def scan(folders: Sequence[str]) -> str:
+            return "parquet.`{}`".format(self._root.url("{" + ",".join(folders) + "}"))
+
+        if not table.key:
+            return f"SELECT * FROM {scan(table.folders)}"
+        key, changes = ", ".join(table.key), scan(table.folders[1:])
+        same_key = " AND ".join(f"stored.{name} <=> newest.{name}" for name in table.key)
+        return f"""
+            WITH newest AS (SELECT {key}, max(_folder_no) AS _newest FROM {changes} GROUP BY {key})
+            SELECT * FROM {scan(table.folders[:1])} stored ANTI JOIN newest ON {same_key}
+            UNION ALL
+            SELECT * EXCEPT (_deleted, _folder_no)
+            FROM {changes} stored SEMI JOIN newest ON {same_key} AND _folder_no <=> _newest
+            WHERE NOT _deleted"""
+
     def _folders_in_use(self) -> set[str]:
         return {folder for table in self.snapshot().tables.values() for folder in table.folders}
 
