@@ -16,28 +16,36 @@ _SEEDS = itertools.count()
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", is_small: bool = False
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hint: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. A null key equals a null key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key. Null equals null.
 
     Adaptive execution splits a hot partition of ``rows`` over many tasks, but only if both sides
     come straight from a shuffle. A side that was just aggregated or joined by the same keys
     doesn't: Spark reuses its partitioning, and the hot key ends up in one task. So each lookup
     also joins on a hash of the keys with a seed of its own, which no earlier step has used.
 
-    The table is broadcast only if Spark finds it small enough, or the caller knows that it ``is_small``.
+    ``rows`` is never broadcast, and the table only if Spark finds it small. A caller who knows
+    better gives the ``hint`` ``"broadcast"``, or ``"merge"`` for a table as long as ``rows``.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     seeded_hash = f"bigint(hash('lookup {next(_SEEDS)}', {', '.join(keys)}))"
     table = table.selectExpr("*", f"{seeded_hash} AS _table_hash").withColumnsRenamed(aliases)
-    if how in ("left", "left_anti"):
+    if how != "left_semi":
         # Should the table turn out empty, Spark would drop the join, and the split with it, after
         # the rows are shuffled. A row whose hash is beyond 32 bits prevents that and matches none.
         table = stack(table, table.sparkSession.sql(f"VALUES ({2**32}) AS filler(_table_hash)"))
-    if is_small:
-        table = F.broadcast(table)
-    conditions = [f"{seeded_hash} = _table_hash", *[f"{key} <=> {alias}" for key, alias in aliases.items()]]
-    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop("_table_hash", *aliases.values())
+    if hint:
+        table = table.hint(hint)
+
+    same_keys = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join([f"{seeded_hash} = _table_hash", *same_keys]))
+    if how == "inner":
+        # In a real inner join, Spark may broadcast the rows when their files compress well.
+        joined = rows.join(table, condition, "left").where(f"{seeded_hash} <=> _table_hash")
+    else:
+        joined = rows.join(table, condition, how)
+    return joined.drop("_table_hash", *aliases.values())
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:

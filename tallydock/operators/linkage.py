@@ -68,12 +68,12 @@ class Linkage:
     ``shipped_qty`` and ``ship_date``. Other columns pass through.
 
     The first view that is asked for computes the :attr:`ledger`, which all of them share. A job
-    that runs many views sets ``store_inferred``, so that they share :attr:`sku_links` as well.
+    that runs ``many_views`` also has the small tables stored that follow from the ledger.
     """
 
     orders: DataFrame
     shipments: DataFrame
-    store_inferred: bool = False
+    many_views: bool = False
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -116,8 +116,7 @@ class Linkage:
         """The SKUs that give inferred links, as in :func:`infer_links`, with their shipments' totals."""
         claims = self.ledger.where("claimed_sku IS NOT NULL").selectExpr("claimed_sku AS canonical_sku", *_TOTALS)
         pool = stack(self.open_orders.select("canonical_sku", "order_id", "order_rows"), claims)
-        links = infer_links(pool, F.expr("max(order_rows) AS order_rows"), *_added_totals())
-        return scratch_table(links) if self.store_inferred else links
+        return self._shared(infer_links(pool, F.expr("max(order_rows) AS order_rows"), *_added_totals()))
 
     @cached_property
     def direct_totals(self) -> DataFrame:
@@ -148,7 +147,8 @@ class Linkage:
     def linked_orders(self) -> DataFrame:
         """Each order row once, with the direct or inferred totals of its id; zeros if unmatched."""
         nothing = {"match_type": UNMATCHED_ORDER, "shipments": 0, "shipped_qty": 0, "link_rows": 0, "link_qty": 0}
-        return lookup(self.orders, stack(self.direct_totals, self.inferred_totals), ["order_id"]).fillna(nothing)
+        totals = stack(self.direct_totals, self.inferred_totals)
+        return lookup(self.orders, totals, ["order_id"], hint="merge").fillna(nothing)
 
     @cached_property
     def linked_shipments(self) -> DataFrame:
@@ -167,7 +167,7 @@ class Linkage:
             ),
         )
         is_direct = "order_ref IS NOT NULL AND NOT order_rows <=> 0"
-        return lookup(self._claims, exceptions, ["order_ref", "claimed_sku"]).selectExpr(
+        return lookup(self._claims, self._shared(exceptions), ["order_ref", "claimed_sku"]).selectExpr(
             *self.shipments.columns,
             f"""CASE WHEN {is_direct} THEN '{DIRECT}'
                      WHEN inferred_id IS NOT NULL THEN '{INFERRED}'
@@ -193,6 +193,9 @@ class Linkage:
         unmatched = self._unmatched_ids.selectExpr("*", f"'{UNMATCHED_ORDER}' AS match_type", f"order_rows AS {COPIES}")
         return stack(self.linked_shipments, unmatched)
 
+    def _shared(self, rows: DataFrame) -> DataFrame:
+        return scratch_table(rows) if self.many_views else rows
+
     @cached_property
     def _claims(self) -> DataFrame:
         return self.shipments.selectExpr("*", "if(order_ref IS NULL, canonical_sku, NULL) AS claimed_sku")

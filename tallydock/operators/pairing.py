@@ -41,7 +41,8 @@ def nearest_orders(items: DataFrame, group: Sequence[str], limit: int) -> DataFr
     wanted = (
         queue.where("is_shipment AND orders_before > 0")
         .selectExpr("*", f"explode(sequence(1, int(least(orders_before, {limit})))) AS candidate_rank")
-        .selectExpr(*group, "fulfillment_id", "day", "qty", "candidate_rank", "orders_before - candidate_rank AS position")
+        .withColumn("position", F.expr("orders_before - candidate_rank"))
+        .select(*group, "fulfillment_id", "day", "qty", "candidate_rank", "position")
     )
     return lookup(wanted, orders, [*group, "position"], "inner").drop("position")
 

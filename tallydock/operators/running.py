@@ -42,11 +42,11 @@ def with_preceding(
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns({name: fold(value).over(in_slice) for name, (fold, value) in measures.items()})
 
-    # Both small tables hold at most two rows per slice, however many rows there are.
+    # Both broadcasts hold at most two rows per slice, however many rows there are.
     key = F.struct(*group)
     outer_groups = sliced.groupBy(_SLICE).agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("ends"))
     subtotals = (
-        lookup(sliced, outer_groups.select(_SLICE, F.inline("ends")), [_SLICE, *group], "inner", is_small=True)
+        lookup(sliced, outer_groups.select(_SLICE, F.inline("ends")), [_SLICE, *group], "inner", hint="broadcast")
         .groupBy(_SLICE, *group)
         .agg(*[fold(value).alias(name) for name, (fold, value) in measures.items()])
     )
@@ -56,7 +56,7 @@ def with_preceding(
         *group,
         *[fold(name).over(earlier_slices).alias(f"_carried_{name}") for name, (fold, _) in measures.items()],
     )
-    return lookup(local, carried, [_SLICE, *group], is_small=True).select(
+    return lookup(local, carried, [_SLICE, *group], hint="broadcast").select(
         *rows.columns,
         *[(fill_default(name, 0) + fill_default(f"_carried_{name}", 0)).alias(name) for name in sums],
         *[F.greatest(name, f"_carried_{name}").alias(name) for name in maxima],

@@ -5,5 +5,6 @@ WITH standing AS (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY export_date, typed.order_id)
 )
 SELECT *, row_id IS NOT NULL AS present
-FROM (SELECT DISTINCT order_id, unnest((SELECT list(DISTINCT export_date) FROM order_export)) AS export_date FROM standing)
+FROM (SELECT DISTINCT order_id, unnest((SELECT list(DISTINCT export_date) FROM order_export)) AS export_date
+      FROM standing)
 LEFT JOIN standing USING (order_id, export_date)

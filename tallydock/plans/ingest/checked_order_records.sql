@@ -28,7 +28,8 @@ SELECT given.*,
            ['requested_ship_date',
             if(given.clean_requested_ship_date IS NOT NULL AND parsed_requested_date IS NULL, 'date_format', NULL),
             given.requested_ship_date],
-           ['region', if(given.clean_region NOT IN ('SOUTH', 'NORTHEAST', 'MIDWEST', 'WEST', 'SOUTHEAST'), 'domain', NULL),
+           ['region',
+            if(given.clean_region NOT IN ('SOUTH', 'NORTHEAST', 'MIDWEST', 'WEST', 'SOUTHEAST'), 'domain', NULL),
             given.region]
        ], lambda finding: finding[2] IS NOT NULL) AS violations
 FROM {{parsed_orders}}

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
-from tallydock.functions import empty_to_null
-from tallydock.operators.dedup import keep_greatest
 from tallydock.operators.joins import not_among, stack
 from tallydock.operators.validation import Feed, good_records, validate
 from tallydock.session import checkpoint
-from tallydock.sources.exports import header_names, lacking, read_files, scan_files, split_files
+from tallydock.sources.exports import header_names, lacking, scan_files, split_files
 from tallydock.sources.tables import read_table
 
 LOADED = "loaded"
 
-# A name in an inbox may begin with a receipt: microseconds since 1970, and a serial number.
-_WITH_RECEIPT = r"\A(?:(-?[0-9]+)_(-?[0-9]+)__)?(.*)\z"
-
 
 @dataclass(frozen=True)
 class CheckedFiles:
@@ -39,22 +34,6 @@ def files_of(files: DataFrame, feed: Feed) -> DataFrame:
     return files.where(F.col("feed") == feed.name).select("file_id", "csv_text")
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``csv_text`` of the latest copy of each file in a folder.
-
-    So that a resent file can lie beside its first copy, it may be stored as
-    ``<microseconds>_<serial number>__<name>``. Otherwise it counts as received when last modified.
-    """
-    received, serial, name = (empty_to_null(F.regexp_extract("stored_as", _WITH_RECEIPT, n)) for n in (1, 2, 3))
-    copies = read_files(spark, folder).select(
-        name.alias("file_name"),
-        F.coalesce(received.try_cast("bigint"), F.unix_micros("modified_at")).alias("received"),
-        serial.try_cast("bigint").alias("serial"),
-        "csv_text",
-    )
-    return keep_greatest(copies, ["file_name"], ["received", "serial", "csv_text"]).select("file_name", "csv_text")
-
-
 def check_files(files: DataFrame, feed: Feed) -> CheckedFiles:
     """Parse and judge files. All columns but ``csv_text`` together identify a file.
 

@@ -53,7 +53,8 @@ def forecast_product_demand(
     history = dict(monthly.where("month < 0").groupBy("month").sum("qty").collect())
     latest = max(history, default=0)
     weighted_total = sum(qty * 2 ** ((month - latest) / _HALF_LIFE_MONTHS) for month, qty in history.items())
-    share = sum_if(F.expr("month < 0"), F.expr(f"qty * pow(2, (month - {latest}) / {_HALF_LIFE_MONTHS})")) / (weighted_total or 1)
+    weighted_qty = F.expr(f"qty * pow(2, (month - {latest}) / {_HALF_LIFE_MONTHS})")
+    share = sum_if(F.expr("month < 0"), weighted_qty) / (weighted_total or 1)
     forecasts = [
         F.struct(
             F.expr(f"add_months({start}, {month}) AS forecast_month"),

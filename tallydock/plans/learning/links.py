@@ -22,10 +22,10 @@ from tallydock.operators.dedup import keep_greatest
 from tallydock.operators.joins import lookup, stack
 from tallydock.plans.masterdata.customers import account_customers
 from tallydock.plans.models.staging import read_orders, read_shipment_facts
-from tallydock.session import checkpoint, together
+from tallydock.session import scratch_table, together
 
 _COMPARED = ("customer_code", "qty")
-_BLOCK = ("canonical_sku", *_COMPARED)
+_BLOCK = ("block", "canonical_sku")
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class LinkModel:
 def learn_link_model(examples: DataFrame) -> LinkModel:
     """Fit the model to direct matches: shipments beside their order's customer, quantity and date."""
     evidence = examples.dropna(subset="account_id").groupBy("account_id", "customer_code")
-    accounts = checkpoint(account_customers(evidence.agg(F.count_distinct("order_id").alias("orders"))))
+    accounts = scratch_table(account_customers(evidence.agg(F.count_distinct("order_id").alias("orders"))))
     lag = F.datediff("ship_date", "order_date")
 
     def chance_of_agreeing(column: str) -> float | None:
@@ -77,23 +77,32 @@ def _odds_ratio(in_matches: float | None, by_chance: float | None) -> float:
     return max(odds(in_matches) / odds(by_chance), 1.0)
 
 
-def _in_blocks(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each row once per subset of the compared fields that it has; the other fields are null."""
-    subsets = itertools.product(*[(name, "NULL") for name in _COMPARED])
-    blocks = ", ".join(f"struct({customer} AS customer_code, {qty} AS qty)" for customer, qty in subsets)
-    return rows.where("day IS NOT NULL").selectExpr(
-        *kept, "day", "canonical_sku", f"inline(array_distinct(array({blocks})))"
-    )
+def _in_blocks(model: LinkModel, rows: DataFrame, key: str) -> DataFrame:
+    """Each row once per subset of the compared fields that it has values in.
+
+    ``block`` is a hash of those values and ``odds`` the factor for agreeing on them. An order lies
+    in every block that it agrees with, and its ``added_odds`` in all of them sum to its odds.
+    """
+
+    def block(fields: tuple[str, ...]) -> str:
+        has_values = " AND ".join(f"{name} IS NOT NULL" for name in ("day", *fields))
+        values = ", ".join(["canonical_sku", *[f"'{name}', {name}" for name in fields]])
+        odds, added_odds = (math.prod(model.odds[name] - less for name in fields) for less in (0, 1))
+        return f"""if({has_values},
+                      struct(xxhash64({values}) AS block, {odds}D AS odds, {added_odds}D AS added_odds), NULL)"""
+
+    subsets = [fields for size in range(len(_COMPARED) + 1) for fields in itertools.combinations(_COMPARED, size)]
+    blocks = f"inline(array({', '.join(map(block, subsets))}))"
+    return rows.selectExpr(key, "day", "canonical_sku", blocks).where("block IS NOT NULL")
 
 
 def propose_orders(model: LinkModel, orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """The likeliest order of each shipment that has one, and its share of the odds of its rivals."""
     shipments = lookup(shipments, model.accounts.select("account_id", "customer_code"), ["account_id"])
-    probes = _in_blocks(
-        shipments.withColumns({"qty": F.col("shipped_qty"), "day": F.unix_date("ship_date") - model.usual_lag}),
-        "fulfillment_id",
-    )
-    placed = _in_blocks(orders.withColumns({"qty": F.col("ordered_qty"), "day": F.unix_date("order_date")}), "order_id")
+    usual_day = F.unix_date("ship_date") - model.usual_lag
+    probes = _in_blocks(model, shipments.withColumns({"qty": F.col("shipped_qty"), "day": usual_day}), "fulfillment_id")
+    orders = orders.withColumns({"qty": F.col("ordered_qty"), "day": F.unix_date("order_date")})
+    placed = _in_blocks(model, orders, "order_id")
 
     # One row per block and day, so no window is longer than the calendar.
     calendar = (
@@ -111,19 +120,15 @@ def propose_orders(model: LinkModel, orders: DataFrame, shipments: DataFrame) ->
     next_to_come = F.expr(f"lead({ordered}) IGNORE NULLS").over(days)
     neighbours = calendar.select(*_BLOCK, "day", "probed", F.array(latest_so_far, next_to_come).alias("neighbours"))
 
-    def weight(less: int) -> Column:
-        factors = [F.when(F.isnull(name), 1.0).otherwise(model.odds[name] - less) for name in _COMPARED]
-        return math.prod(factors, start=model.age_factor(F.expr("day - order_day")))
-
-    # An order lies in every block it agrees with. Its weights less one add up to its odds.
+    age_factor = model.age_factor(F.expr("day - order_day"))
     return (
         lookup(probes, neighbours.where("probed"), [*_BLOCK, "day"], "inner")
         .select("*", F.inline("neighbours"))
         .where("order_id IS NOT NULL")
         .groupBy("fulfillment_id")
         .agg(
-            F.max(F.struct(weight(0).alias("odds"), "order_id")).alias("best"),
-            F.sum(weight(1) * F.col("orders")).alias("all_odds"),
+            F.max(F.struct((age_factor * F.col("odds")).alias("odds"), "order_id")).alias("best"),
+            F.sum(age_factor * F.expr("added_odds * orders")).alias("all_odds"),
         )
         .selectExpr(
             "fulfillment_id",
@@ -146,8 +151,9 @@ def learn_shipment_links(spark: SparkSession, data_dir: str, cutoff: date = date
     role = f"""CASE WHEN order_id IS NULL THEN 'unreferenced'
                     WHEN is_direct AND ship_date < DATE'{cutoff}' THEN 'training'
                     WHEN is_direct AND ship_date >= DATE'{cutoff}' THEN 'holdout' END AS row_role"""
-    shipments = lookup(shipments, one_row_per_id.selectExpr("*", "true AS is_direct"), ["order_id"])
-    shipments = checkpoint(shipments.selectExpr("*", role))
+    shipments = lookup(shipments, one_row_per_id.selectExpr("*", "true AS is_direct"), ["order_id"], hint="merge")
+    # The lookup leaves the shipments without a reference together, and they are most of the work.
+    shipments = scratch_table(shipments.selectExpr("*", role).repartition("fulfillment_id"))
 
     model = learn_link_model(shipments.where("row_role = 'training'"))
     scored = shipments.where("row_role != 'training'")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import lookup, not_among
-from tallydock.plans.models.matching import read_linkage
+from tallydock.plans.models.matching import read_order_linkage
 from tallydock.plans.reports.orders import fill_status
 from tallydock.session import checkpoint
 
@@ -56,7 +56,7 @@ def predict_from_traits(orders: DataFrame, outcome: Column, family: str, cutoff:
 
 def predict_shortfall_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """For each order from ``cutoff`` on, the probability that it doesn't ship in full."""
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_order_linkage(spark, data_dir)
     orders = not_among(fill_status(linkage), linkage.ledger.where("order_rows > 1").select("order_id"))
     orders = orders.selectExpr(*_KNOWN_AT_ORDER_TIME, "shortfall_qty > 0 AS is_short")
     scored = predict_from_traits(checkpoint(orders), F.col("is_short"), "binomial", cutoff, 0.5)
@@ -68,8 +68,8 @@ def predict_lead_time(spark: SparkSession, data_dir: str, cutoff: date = date(20
 
     The model is fitted on a log scale, so it predicts a typical wait and not the long-tailed mean.
     """
-    linkage = read_linkage(spark, data_dir)
-    orders = lookup(linkage.orders, linkage.ledger.where("order_rows = 1"), ["order_id"], "inner")
+    linkage = read_order_linkage(spark, data_dir)
+    orders = lookup(linkage.orders, linkage.ledger.where("order_rows = 1"), ["order_id"], "inner", hint="merge")
     orders = orders.selectExpr(*_KNOWN_AT_ORDER_TIME, "datediff(first_ship_date, order_date) AS actual_days")
     log_days = F.expr("log1p(if(actual_days < 0, 0, actual_days))")
     scored = predict_from_traits(checkpoint(orders), log_days, "gaussian", cutoff, 0.0)

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import parse_integer
-from tallydock.operators.joins import among, lookup, stack
+from tallydock.operators.joins import lookup, stack
 from tallydock.operators.linkage import INFERRED, UNMATCHED_FULFILLMENT, Linkage, only_order
 from tallydock.operators.pairing import allocate_units, nearest_orders, pair_by_elimination, pair_most
 from tallydock.plans.masterdata.customers import account_customers, account_evidence
 from tallydock.plans.models.matching import read_linkage
-from tallydock.plans.models.staging import read_orders, surviving_shipments
 from tallydock.session import checkpoint
-from tallydock.sources.tables import read_table
 
 
 def leftover_items(linkage: Linkage) -> DataFrame:
@@ -37,15 +35,15 @@ def _read_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from references such as ``PO-123``, where the first number names an order for that SKU."""
-    orders = read_orders(spark, data_dir)
-    linkage = Linkage(orders, surviving_shipments(read_table(spark, data_dir, "raw_fulfillment")))
+    linkage = read_linkage(spark, data_dir)
     proposals = linkage.unreferenced.select(
         "fulfillment_id",
         "raw_order_ref",
         parse_integer(F.regexp_extract("raw_order_ref", "[0-9]+", 0)).alias("order_id"),
         "canonical_sku",
     )
-    confirmed = among(proposals.where("order_id IS NOT NULL"), orders.select("order_id", "canonical_sku").distinct())
+    ordered = linkage.orders.select("order_id", "canonical_sku").distinct()
+    confirmed = lookup(proposals.where("order_id IS NOT NULL"), ordered, ordered.columns, "inner", hint="merge")
     inferred = linkage.sku_links.selectExpr("canonical_sku", f"'{INFERRED}' AS current_match_type")
     return (
         lookup(confirmed, inferred, ["canonical_sku"])

@@ -19,7 +19,8 @@ def account_evidence(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per account and customer, the number of distinct ``orders`` that tie them by a reference."""
     shipped_to = shipments.selectExpr("order_ref AS order_id", "account_id").dropna().distinct()
     placed_by = orders.select("order_id", "customer_code").distinct()
-    return shipped_to.join(placed_by, "order_id").groupBy("account_id", "customer_code").agg(F.count("*").alias("orders"))
+    ties = shipped_to.join(placed_by.hint("merge"), "order_id")
+    return ties.groupBy("account_id", "customer_code").agg(F.count("*").alias("orders"))
 
 
 def account_customers(evidence: DataFrame) -> DataFrame:
@@ -64,17 +65,18 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, min_orders: i
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name and home region per customer: those that its order rows give most often."""
-    raw = read_table(spark, data_dir, "raw_orders")
-    names = raw.select("customer_code", squeeze_white_space("customer_name").alias("name"))
-    regions = raw.select(
+    counted = read_table(spark, data_dir, "raw_orders").groupBy("customer_code", "customer_name", "region").count()
+    names = counted.select("customer_code", squeeze_white_space("customer_name").alias("name"), "count")
+    regions = counted.select(
         "customer_code",
         F.when(F.col("region").isin(*REGIONS), F.col("region")).alias("region"),
         F.isnull("region").alias("lacks_region"),
+        "count",
     )
-    votes = stack(names, regions)
     return (
-        votes.groupBy(votes.columns)
-        .count()
+        stack(names, regions)
+        .groupBy("customer_code", "name", "region", "lacks_region")
+        .agg(F.sum("count").alias("count"))
         .groupBy("customer_code")
         .agg(
             commonest("name", "count").alias("customer_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions import capped_ratio, surrogate_key
 from tallydock.operators.joins import COPIES
 from tallydock.operators.linkage import DIRECT, INFERRED, UNMATCHED_FULFILLMENT, Linkage, of_type
-from tallydock.plans.models.matching import read_linkage
+from tallydock.plans.models.matching import read_linkage, read_order_linkage
 from tallydock.plans.models.publishing import publish_model
 
 FILL_RATE_KEY = ("product_code", "region")
@@ -85,12 +85,12 @@ def untraceable_shipments(linkage: Linkage, own_canonical_sku: bool = False) ->
 
 def mart_fill_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the fill rate by product and region as ``marts.mart_fill_rate``."""
-    return publish_model("mart_fill_rate", fill_rate(read_linkage(spark, data_dir)), warehouse_dir)
+    return publish_model("mart_fill_rate", fill_rate(read_order_linkage(spark, data_dir)), warehouse_dir)
 
 
 def mart_unfulfilled_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the orders that never shipped as ``marts.mart_unfulfilled_orders``."""
-    mart = counted_unfulfilled_orders(read_linkage(spark, data_dir))
+    mart = counted_unfulfilled_orders(read_order_linkage(spark, data_dir))
     return publish_model("mart_unfulfilled_orders", mart, warehouse_dir)
 
 

@@ -25,12 +25,17 @@ _SHIPMENT_COLUMNS = (
 
 
 def read_linkage(spark: SparkSession, data_dir: str, details: bool = False) -> Linkage:
-    """The links within a data folder.
+    """The links within a data folder. With ``details`` the shipments have all their staged columns.
 
-    With ``details`` the shipments have all their staged columns, and are too costly to stage twice.
+    The shipments are checkpointed, because both the ledger and the views of shipments read them.
     """
-    shipments = checkpoint(read_shipments(spark, data_dir)) if details else read_shipment_facts(spark, data_dir)
-    return Linkage(read_orders(spark, data_dir), shipments)
+    shipments = read_shipments(spark, data_dir) if details else read_shipment_facts(spark, data_dir)
+    return Linkage(read_orders(spark, data_dir), checkpoint(shipments))
+
+
+def read_order_linkage(spark: SparkSession, data_dir: str) -> Linkage:
+    """:func:`read_linkage` for the views of orders, which read the shipments only once."""
+    return Linkage(read_orders(spark, data_dir), read_shipment_facts(spark, data_dir))
 
 
 def counted_match_map(linkage: Linkage) -> DataFrame:

@@ -62,12 +62,13 @@ def _typed_facts() -> list[Column | str]:
 
 
 def shipment_facts(raw: DataFrame) -> DataFrame:
-    """:func:`stage_fulfillment` up to ``ship_date``, which is all that matching needs.
+    """:func:`stage_fulfillment` up to ``ship_date``, and ``raw_order_ref``: all that matching needs.
 
     The other columns come last among the tie-breaks, so they needn't be read or shuffled.
     """
     latest_first = [F.desc(name) for name in _SURVIVOR_ORDER]
-    return top_per_group(raw, ["fulfillment_id"], latest_first, 1, "version").select(*_typed_facts())
+    survivors = top_per_group(raw, ["fulfillment_id"], latest_first, 1, "version")
+    return survivors.select(*_typed_facts(), F.col("order_ref").alias("raw_order_ref"))
 
 
 def surviving_shipments(raw: DataFrame, rows_seen: Column | None = None) -> DataFrame:

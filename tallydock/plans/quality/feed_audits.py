@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FULFILLMENT, ORDERS
 from tallydock.functions import day_band, normalize_date, normalize_sku, parse_integer, parse_iso_date, utc_date
 from tallydock.operators.checks import ERROR, WARN
-from tallydock.operators.dedup import describe_repeats
+from tallydock.operators.dedup import describe_repeats, repeated_keys
 from tallydock.operators.joins import COPIES, among, lookup, stack
 from tallydock.operators.running import with_preceding
 from tallydock.operators.validation import Feed
 from tallydock.plans.models.staging import read_shipment_facts
+from tallydock.session import checkpoint
 from tallydock.sources.tables import read_table
 
 Parser = Callable[[str], Column]
@@ -98,8 +99,10 @@ def suspected_double_shipments(spark: SparkSession, data_dir: str, within_days:
     series = ["order_ref", "canonical_sku", "shipped_qty"]
     sequence = ["ship_date", "fulfillment_id"]
     shipments = read_shipment_facts(spark, data_dir).where("order_ref IS NOT NULL AND ship_date IS NOT NULL")
+    shipments = checkpoint(shipments.select(*series, *sequence))
+    alike = among(shipments, repeated_keys(shipments, series).select(*series))
     return (
-        with_preceding(shipments.select(*series, *sequence), series, sequence, maxima={"previous": F.struct(sequence)})
+        with_preceding(alike, series, sequence, maxima={"previous": F.struct(sequence)})
         .selectExpr(
             "fulfillment_id",
             "previous.fulfillment_id AS previous_fulfillment_id",

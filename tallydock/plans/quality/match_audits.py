@@ -59,7 +59,7 @@ def overfilled_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum(COPIES).alias("links"))
     )
     return (
-        linkage.orders.join(lot_sizes, "order_id")
+        linkage.orders.join(lot_sizes.hint("merge"), "order_id")
         .groupBy(F.col("canonical_sku").alias("product_code"), "region")
         .agg(
             F.expr("sum(links * ordered_qty) AS total_ordered_qty"),
@@ -82,7 +82,7 @@ def direct_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments = read_shipment_facts(spark, data_dir)
     return (
         shipments.withColumnsRenamed({"order_ref": "order_id", "canonical_sku": "shipment_sku"})
-        .join(orders, "order_id")
+        .join(orders.hint("merge"), "order_id")
         .selectExpr(
             "fulfillment_id",
             "order_id",
@@ -106,9 +106,9 @@ def inference_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     linkage = read_linkage(spark, data_dir)
     direct_ids = linkage.direct_totals.selectExpr("order_id AS order_ref", "shipments = 1 AS is_only_shipment")
     ordered_skus = linkage.orders.selectExpr("order_id AS order_ref", "canonical_sku", "true AS is_ordered").distinct()
-    shipments = lookup(linkage.shipments, direct_ids, ["order_ref"], "inner")
+    shipments = lookup(linkage.shipments, direct_ids, ["order_ref"], "inner", hint="merge")
     trials = (
-        lookup(shipments, ordered_skus, ["order_ref", "canonical_sku"])
+        lookup(shipments, ordered_skus, ["order_ref", "canonical_sku"], hint="merge")
         .groupBy(
             "canonical_sku",
             month_start("ship_date").alias("ship_month"),

@@ -27,7 +27,7 @@ from tallydock.operators.joins import stack
 from tallydock.operators.linkage import MATCH_TYPES
 from tallydock.plans.models.layers import ALL_TABLES, RAW, Models, all_layers, read_raw, staging_layer
 from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate
-from tallydock.plans.models.matching import read_linkage
+from tallydock.plans.models.matching import read_order_linkage
 from tallydock.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -154,7 +154,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows with an impossible fill rate or a quantity at risk that isn't positive."""
-    linkage = read_linkage(spark, data_dir)
+    linkage = read_order_linkage(spark, data_dir)
     models = {"mart_fill_rate": fill_rate(linkage), "mart_unfulfilled_orders": counted_unfulfilled_orders(linkage)}
     ranges = {
         "mart_fill_rate": _named("fill_rate_non_negative", "fill_rate_threshold"),

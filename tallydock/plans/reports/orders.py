@@ -17,7 +17,7 @@ from tallydock.operators.dedup import top_per_group
 from tallydock.operators.joins import lookup
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.masterdata.customers import customer_master
-from tallydock.plans.models.matching import read_linkage
+from tallydock.plans.models.matching import read_order_linkage
 from tallydock.session import checkpoint
 
 # The greatest number of days overdue that each bucket takes.
@@ -53,7 +53,7 @@ def _sums(*names: str) -> list[Column]:
 
 def order_fill_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order, how much has shipped over all its shipments and how much is still owed."""
-    return fill_status(read_linkage(spark, data_dir))
+    return fill_status(read_order_linkage(spark, data_dir))
 
 
 def fill_rate_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:

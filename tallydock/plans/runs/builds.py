@@ -26,7 +26,7 @@ from tallydock.plans.models.layers import (
 from tallydock.plans.models.matching import counted_match_map, join_details
 from tallydock.plans.models.publishing import PUBLISHED_AS, store_models
 from tallydock.plans.quality.suite import CHECKS, Outcome, Report, log_report, run_checks
-from tallydock.session import in_parallel, scratch_folder
+from tallydock.session import in_parallel, scratch_folder, scratch_scope
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import daily_exports
 from tallydock.sources.warehouse import Draft, Warehouse
@@ -90,12 +90,13 @@ def build_checked_models(draft: Draft, raw: Models) -> CheckedBuild:
     build = CheckedBuild()
     staged = build.test(store_models(draft, staging_layer(build.test(raw))))
     if build.passed(*STAGING):
-        linkage = link_staged(staged)
-        build.test({"order_match_map": counted_match_map(linkage)})
-        if build.passed("order_match_map"):
-            build.test({"orders_fulfillment_joined": join_details(linkage)})
-        if build.passed("orders_fulfillment_joined"):
-            build.test(store_models(draft, mart_layer(linkage)))
+        with scratch_scope(draft.spark):
+            linkage = link_staged(staged)
+            build.test({"order_match_map": counted_match_map(linkage)})
+            if build.passed("order_match_map"):
+                build.test({"orders_fulfillment_joined": join_details(linkage)})
+            if build.passed("orders_fulfillment_joined"):
+                build.test(store_models(draft, mart_layer(linkage)))
     draft.withdraw(*[table for model, table in PUBLISHED_AS.items() if not build.passed(model)])
     store_report(draft, build.report)
     return build

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FEEDS
 from tallydock.operators.joins import expand_copies
 from tallydock.operators.validation import Feed, bad_records, good_records, validate
-from tallydock.plans.ingest.files import check_files, read_inbox
+from tallydock.plans.ingest.files import check_files
 from tallydock.plans.models.layers import stored_raw
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import run_checks
 from tallydock.plans.runs.builds import build_models, store_report
 from tallydock.session import in_parallel
+from tallydock.sources.exports import read_inbox
 from tallydock.sources.tables import export_of, read_archive
 from tallydock.sources.warehouse import Warehouse
 

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.sources.filesystem import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the 100 that Spark keeps, and each loss costs a recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -72,20 +80,32 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Readers skip the columns they don't need, and Spark knows the size when it plans a join. It
     broadcasts the rows if they have turned out small, and shuffles them if not.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = f"{_SCRATCH_SCOPE.get() or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, and remove that when the block ends."""
+    shared, name = Folder(spark, shared_folder(spark)), f"scope-{uuid.uuid4().hex}"
+    outer_scope = _SCRATCH_SCOPE.set(shared.url(name))
+    try:
+        yield
+    finally:
+        _SCRATCH_SCOPE.reset(outer_scope)
+        shared.remove(name)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:
     """Run one independent Spark job per item, so that the tail of one overlaps the others.
 
-    Results keep the order of ``items``, and the jobs keep the caller's job group and tags.
+    Results keep the order of ``items``, and the jobs keep the caller's job group and scratch scope.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallydock.functions import empty_to_null
-from tallydock.operators.joins import not_among, stack
+from tallydock.functions import empty_to_null, parse_integer
+from tallydock.operators.dedup import keep_greatest
+from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed, SchemaError
+from tallydock.sources.filesystem import input_file_names
 from tallydock.sources.literals import literal_table
 
 # A quote opens a quoted part only at the start of a field. Possessive quantifiers keep the
@@ -30,6 +32,12 @@ _NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
 # Records of one file that stay together when a file's records are dealt over the tasks.
 _RECORDS_PER_CHUNK = 1_000
 
+# By default Spark gives a task only some thirty files, however small they are.
+_FILES_PER_TASK = 500
+
+# A name in an inbox may begin with a receipt: microseconds since 1970, and a serial number.
+_WITH_RECEIPT = r"(?s)\A(?:(-?[0-9]+)_(-?[0-9]+)__)?(.*)\z"
+
 
 def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
     """The text records of an export: one CSV file, or a folder of files with the same header.
@@ -83,16 +91,31 @@ def _read_crlf_fields(spark: SparkSession, path: str, header: list[str], last_na
     return records.where(~is_empty_line).selectExpr("source_file", *map(without_cr, fields))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in a folder as one row of ``stored_as`` (its name), ``modified_at`` and ``csv_text``."""
+def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``csv_text`` of the latest copy of each file in a folder of small files.
+
+    So that a resent file can lie beside its first copy, it may be stored as
+    ``<microseconds>_<serial number>__<name>``. Otherwise it counts as received when last modified.
+    """
     files = spark.read.format("binaryFile").load(folder)
+    names = input_file_names(files)
     texts = files.selectExpr(
-        "_metadata.file_name AS stored_as", "modificationTime AS modified_at", "string(content) AS csv_text"
+        "_metadata.file_name AS stored_as", "unix_micros(modificationTime) AS modified", "string(content) AS csv_text"
     )
+    texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
     # Spark lists a file without bytes but reads no row from it, and such a file must be reported.
-    listed = literal_table(spark, [[path.rpartition("/")[2]] for path in files.inputFiles()], "stored_as string")
-    empty = not_among(listed, texts.select("stored_as")).withColumn("csv_text", F.lit(""))
-    return stack(texts, empty).withColumn("stored_as", _file_name("stored_as"))
+    # So every file also enters as an empty text, which loses against any other.
+    blanks = literal_table(spark, [(name, "") for name in names], "stored_as string, csv_text string")
+
+    stored_as = _file_name("stored_as")
+    received, serial, name = (F.regexp_extract(stored_as, _WITH_RECEIPT, group) for group in (1, 2, 3))
+    copies = stack(texts, blanks).select(
+        name.alias("file_name"),
+        F.coalesce(parse_integer(received), "modified").alias("received"),
+        parse_integer(serial).alias("serial"),
+        "csv_text",
+    )
+    return keep_greatest(copies, ["file_name"], ["received", "serial", "csv_text"]).select("file_name", "csv_text")
 
 
 def _file_name(as_in_url: str) -> Column:

@@ -1,8 +1,14 @@
-"""The few file operations the warehouse needs, on any file system that Spark can reach."""
+"""The few file operations that PySpark doesn't offer, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_file_names(rows: DataFrame) -> list[str]:
+    """The URL-encoded names of the files behind ``rows``. ``inputFiles`` would fetch them one by one."""
+    paths = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
+    return [path.rpartition("/")[2] for path in paths.split(" ") if path]
 
 
 class Folder:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallydock.session import scratch_scope
 from tallydock.sources.warehouse import Draft, Warehouse
 
 
@@ -29,7 +30,7 @@ def apply_batches(
             # The tables have this batch already, but the stream's own state must still see it.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.draft() as draft:
+        with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             apply(draft, batch)
             draft.mark(job, batch_no)
 

@@ -8,7 +8,7 @@ import pytest
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed, Field, SchemaError
 from tallydock.plans.ingest import files
-from tallydock.sources.exports import read_export, read_files, scan_files
+from tallydock.sources.exports import read_export, read_inbox, scan_files
 from tallydock.sources.literals import literal_table
 from tests.csv_by_hand import parsed_files
 from tests.support import assert_rows, csv_text, order, shipment, write_csv
@@ -112,5 +112,4 @@ def test_an_export_must_have_the_required_columns(spark, tmp_path):
 def test_a_folder_gives_its_empty_files_too(spark, tmp_path):
     (tmp_path / "a+b 5%.csv").write_text("é", encoding="utf-8")
     (tmp_path / "empty é.csv").touch()
-    found = read_files(spark, str(tmp_path)).select("stored_as", "csv_text")
-    assert_rows(found, [("a+b 5%.csv", "é"), ("empty é.csv", "")])
+    assert_rows(read_inbox(spark, str(tmp_path)), [("a+b 5%.csv", "é"), ("empty é.csv", "")])

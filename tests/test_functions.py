@@ -23,7 +23,7 @@ def assert_gives(spark, function, expected, kind="string"):
 
 
 def test_blank_to_null_strips_all_unicode_white_space(spark):
-    expected = {" a b\t": "a b", " a　": "a", "​a": "​a", " \r\n": None, "": None, None: None}
+    expected = {" a b\t": "a b", "\u00a0a\u3000": "a", "\u200ba": "\u200ba", " \r\n": None, "": None, None: None}
     assert_gives(spark, functions.blank_to_null, expected)
 
 
@@ -32,7 +32,7 @@ def test_empty_to_null_keeps_white_space(spark):
 
 
 def test_squeeze_white_space(spark):
-    assert_gives(spark, functions.squeeze_white_space, {"\tElm  Clinic ": "Elm Clinic", " \n": None})
+    assert_gives(spark, functions.squeeze_white_space, {"\tElm \u00a0Clinic ": "Elm Clinic", " \n": None})
 
 
 def test_normalize_sku_removes_hyphens_before_it_trims(spark):
@@ -41,8 +41,9 @@ def test_normalize_sku_removes_hyphens_before_it_trims(spark):
 
 
 def test_parse_integer_takes_plain_integers_only(spark):
-    readable = {"12": 12, " +012\t": 12, "-3": -3, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    unreadable = ["12.0", "1e3", "1_0", "1 2", "12L", "PO-12", "١٢", " 12", "\x0012", "+", "", str(2**63), None]
+    readable = {"12": 12, " +012\t": 12, "-3": -3, "0" * 30 + "7": 7}
+    readable |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
+    unreadable = ["12.0", "1e3", "1_0", "1 2", "12L", "PO-12", "١٢", "\u00a012", "\x0012", "+", "", str(2**63), None]
     assert_gives(spark, functions.parse_integer, readable | dict.fromkeys(unreadable))
 
 

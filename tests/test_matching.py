@@ -82,7 +82,7 @@ def test_the_row_with_the_greatest_date_text_survives_whole(spark):
 def test_both_ways_to_stage_shipments_agree_in_any_row_order(spark, awkward):
     rows = awkward["raw_fulfillment"]
     facts = staging.shipment_facts(frame(spark, "raw_fulfillment", rows))
-    staged = staging.stage_fulfillment(frame(spark, "raw_fulfillment", rows[::-1]).repartition(5))
+    staged = staging.surviving_shipments(frame(spark, "raw_fulfillment", rows[::-1]).repartition(5))
     assert rows_of(facts) == rows_of(staged, *facts.columns)
 
 

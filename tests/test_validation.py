@@ -53,7 +53,7 @@ def test_a_bad_field_names_its_first_broken_rule(spark, feed, column, text, rule
 @pytest.mark.parametrize(
     ("feed", "column", "text", "value"),
     [
-        (ORDERS, "order_id", " -07 ", -7),
+        (ORDERS, "order_id", "\u00a0-07 ", -7),
         (ORDERS, "order_date", " 1/5/2025", "1/5/2025"),
         (ORDERS, "requested_ship_date", " ", None),
         (ORDERS, "region", "", None),
