@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from tallydock.feeds import FEEDS
+from tallydock.jobs import all_jobs
 from tallydock.operators.validation import Feed
-from tallydock.plans.ingest.loads import ingest_csv
+from tallydock.plans.ingest.loads import ingest_csv, loaded_export_date
 from tallydock.plans.models.layers import all_layers, stored_raw
 from tallydock.plans.quality.suite import run_checks
-from tallydock.plans.runs.daily import PUBLISHED, refresh_from_csv
+from tallydock.plans.runs.daily import PUBLISHED, refresh_from_csv, serving_date
 from tallydock.plans.runs.lenient import reconcile_good_records, reconcile_inbox
 from tallydock.session import build_session
 from tallydock.sources.exports import read_export
@@ -21,16 +22,17 @@ from tallydock.sources.warehouse import Warehouse
 
 def load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Replace the raw tables from one or both CSV exports, all or nothing."""
-    [loads] = ingest_csv(warehouse, _exports(options), multiline=options.multiline)
+    dates = [options.date] if options.date else []
+    [loads] = ingest_csv(warehouse, _exports(options), multiline=options.multiline, dates=dates)
     print(*loads, sep="\n")
     return all(each.accepted for each in loads)
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Do the daily run: load both exports, stage, match, check, and publish the marts."""
-    [run] = refresh_from_csv(warehouse, {options.date: _exports(options)}, options.multiline)
-    print(*run.loads, f"{run.export_date}: {run.status}; readers see {run.serving_date or 'nothing'}", sep="\n")
-    return run.status == PUBLISHED
+    [day] = refresh_from_csv(warehouse, {options.date: _exports(options)}, options.multiline)
+    print(*day.loads, f"{day.export_date}: {day.status}; readers see {day.serving_date or 'nothing'}", sep="\n")
+    return day.status == PUBLISHED
 
 
 def salvage(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -61,6 +63,23 @@ def sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def status(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Tell which exports are loaded and published, and which tables are stored."""
+    stored = warehouse.snapshot()
+    for feed in FEEDS:
+        print(f"{feed.table} holds the export of {loaded_export_date(stored, feed) or 'no known date'}")
+    print(f"The daily run last published {serving_date(stored) or 'nothing'}")
+    print("Tables:", *sorted(stored.tables))
+    return True
+
+
+def run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Run a report, audit, merge or stream by name, and store its result in the schema results."""
+    settings = {name: getattr(options, name) for name in options.job.defaults}
+    options.job.run(warehouse, options.data or warehouse.location, **settings).show(options.rows, truncate=False)
+    return True
+
+
 def _exports(options: argparse.Namespace) -> dict[Feed, str]:
     return {feed: path for feed in FEEDS if (path := getattr(options, feed.name))}
 
@@ -69,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description="Reconcile orders with warehouse shipments.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (load, refresh, salvage, inbox, check, sql):
+    for command in (load, refresh, salvage, inbox, check, sql, status):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("--warehouse", required=True, help="the folder that holds the tables")
         commands[command].set_defaults(command=command)
@@ -78,15 +97,30 @@ def _parser() -> argparse.ArgumentParser:
         for feed in FEEDS:
             about = "a CSV file, or a folder of parts with the same header"
             commands[command].add_argument(f"--{feed.name}", required=command is not load, help=about)
-        about = "no field holds a line break, so Spark may split a large file"
+        about = "no field holds a line break, so a large file is split without a shuffle"
         commands[command].add_argument("--single-line", dest="multiline", action="store_false", help=about)
     commands[refresh].add_argument("--date", type=date.fromisoformat, required=True, help="the date of the exports")
+    commands[load].add_argument("--date", type=date.fromisoformat, help="the date of the exports")
     commands[inbox].add_argument("folder", help="holds the folders orders and fulfillment")
     commands[sql].add_argument("query")
     commands[sql].add_argument("--rows", type=int, default=20, help="how many rows to show")
+    _add_jobs(subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__))
     return parser
 
 
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        command = subparsers.add_parser(name, help=job.description.splitlines()[0], description=job.description)
+        command.set_defaults(command=run, job=job)
+        command.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+        command.add_argument("--data", help="the folder of input tables; by default the warehouse's raw tables")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        for setting, default in job.defaults.items():
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            command.add_argument(f"--{setting.replace('_', '-')}", type=parse, default=default, help=f"default {default}")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = _parser()

@@ -63,15 +63,16 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def expand_copies(rows: DataFrame, spread: bool = True, chunk_rows: int = 10_000) -> DataFrame:
+def expand_copies(rows: DataFrame, spread: bool = True, chunk_rows: int = 1_000) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, at least once, and drop that column.
 
     The copies are cut into chunks that are dealt over all tasks before they are written out, so
-    one row may stand for any number of rows. Turn ``spread`` off if a shuffle follows anyway.
+    one row may stand for any number of rows. Turn ``spread`` off if no row has many copies.
     """
     columns = [name for name in rows.columns if name != COPIES]
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk_rows})) AS _done")
     if spread:
-        chunks = chunks.repartition("_done", *columns)
+        # Without a number, Spark would merge these partitions, which are small until they expand.
+        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     copies = f"explode(array_repeat(0, int(least({COPIES} - _done, {chunk_rows})))) AS _copy"
     return chunks.selectExpr("*", copies).select(*columns)

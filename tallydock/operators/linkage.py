@@ -15,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import COPIES, lookup, not_among, stack
+from tallydock.operators.joins import COPIES, expand_copies, lookup, not_among, stack
 from tallydock.session import scratch_table
 
 # The four outcomes of linking.
@@ -31,6 +31,9 @@ MATCH_TYPES = (DIRECT, INFERRED, UNMATCHED_ORDER, UNMATCHED_FULFILLMENT)
 # What is known about a set of shipments, and how each figure adds up over several sets.
 _TOTALS = {"shipments": "sum", "shipped_qty": "sum", "first_ship_date": "min", "last_ship_date": "max"}
 
+# A task may multiply its rows by this much. Beyond it, the copies are dealt over all tasks.
+_COPIES_IN_PLACE = 30
+
 
 def of_type(rows: DataFrame, *match_types: str) -> DataFrame:
     """The rows with one of the given match types."""
@@ -68,7 +71,7 @@ class Linkage:
     ``shipped_qty`` and ``ship_date``. Other columns pass through.
 
     The first view that is asked for computes the :attr:`ledger`, which all of them share. A job
-    that runs ``many_views`` also has the small tables stored that follow from the ledger.
+    that runs ``many_views`` also has the second tier stored, so that it is worked out only once.
     """
 
     orders: DataFrame
@@ -84,15 +87,14 @@ class Linkage:
                 "order_ref AS order_id", "claimed_sku", "true AS is_shipment", "shipped_qty", "ship_date"
             ),
         )
-        return scratch_table(
-            entries.groupBy("order_id", "claimed_sku").agg(
-                F.expr("count(is_order) AS order_rows"),
-                F.expr("count(is_shipment) AS shipments"),
-                F.expr("sum(shipped_qty) AS shipped_qty"),
-                F.expr("min(ship_date) AS first_ship_date"),
-                F.expr("max(ship_date) AS last_ship_date"),
-            )
+        totals = entries.groupBy("order_id", "claimed_sku").agg(
+            F.expr("count(is_order) AS order_rows"),
+            F.expr("count(is_shipment) AS shipments"),
+            F.expr("sum(shipped_qty) AS shipped_qty"),
+            F.expr("min(ship_date) AS first_ship_date"),
+            F.expr("max(ship_date) AS last_ship_date"),
         )
+        return scratch_table(totals.observe(self._ledger_figures, F.expr("greatest(max(order_rows), 1) AS most_rows")))
 
     @cached_property
     def open_orders(self) -> DataFrame:
@@ -114,9 +116,7 @@ class Linkage:
     @cached_property
     def sku_links(self) -> DataFrame:
         """The SKUs that give inferred links, as in :func:`infer_links`, with their shipments' totals."""
-        claims = self.ledger.where("claimed_sku IS NOT NULL").selectExpr("claimed_sku AS canonical_sku", *_TOTALS)
-        pool = stack(self.open_orders.select("canonical_sku", "order_id", "order_rows"), claims)
-        return self._shared(infer_links(pool, F.expr("max(order_rows) AS order_rows"), *_added_totals()))
+        return self._exceptions.where("order_ref IS NULL").drop("order_ref") if self.many_views else self._second_tier
 
     @cached_property
     def direct_totals(self) -> DataFrame:
@@ -158,23 +158,18 @@ class Linkage:
         shipment pairs with; both are at least 1. Nearly all references name exactly one order
         row, so only the exceptions are looked up.
         """
-        exceptions = stack(
-            self.ledger.where("order_id IS NOT NULL AND shipments > 0 AND order_rows != 1").selectExpr(
-                "order_id AS order_ref", "order_rows", "order_rows AS pairs"
-            ),
-            self.sku_links.selectExpr(
-                "canonical_sku AS claimed_sku", "order_id AS inferred_id", "order_rows", "sku_rows AS pairs"
-            ),
+        exceptions = self._exceptions.selectExpr(
+            "order_ref", "canonical_sku AS claimed_sku", "order_id AS inferred_id", "order_rows", "sku_rows"
         )
         is_direct = "order_ref IS NOT NULL AND NOT order_rows <=> 0"
-        return lookup(self._claims, self._shared(exceptions), ["order_ref", "claimed_sku"]).selectExpr(
+        return lookup(self._claims, exceptions, ["order_ref", "claimed_sku"]).selectExpr(
             *self.shipments.columns,
             f"""CASE WHEN {is_direct} THEN '{DIRECT}'
                      WHEN inferred_id IS NOT NULL THEN '{INFERRED}'
                      ELSE '{UNMATCHED_FULFILLMENT}' END AS match_type""",
             f"if({is_direct}, order_ref, inferred_id) AS order_id",
             "greatest(order_rows, 1) AS order_rows",
-            f"greatest(pairs, 1) AS {COPIES}",
+            f"greatest(coalesce(sku_rows, order_rows), 1) AS {COPIES}",
         )
 
     @cached_property
@@ -193,8 +188,29 @@ class Linkage:
         unmatched = self._unmatched_ids.selectExpr("*", f"'{UNMATCHED_ORDER}' AS match_type", f"order_rows AS {COPIES}")
         return stack(self.linked_shipments, unmatched)
 
-    def _shared(self, rows: DataFrame) -> DataFrame:
-        return scratch_table(rows) if self.many_views else rows
+    def expanded(self, view: DataFrame) -> DataFrame:
+        """One of the views with its ``copies`` written out. Only rows with many of them are shuffled."""
+        if self._ledger_figures.get["most_rows"] <= _COPIES_IN_PLACE:
+            return expand_copies(view, spread=False)
+        has_few = F.col(COPIES) <= _COPIES_IN_PLACE
+        return stack(expand_copies(view.where(has_few), spread=False), expand_copies(view.where(~has_few)))
+
+    @cached_property
+    def _ledger_figures(self) -> Observation:
+        return Observation()
+
+    @cached_property
+    def _second_tier(self) -> DataFrame:
+        claims = self.ledger.where("claimed_sku IS NOT NULL").selectExpr("claimed_sku AS canonical_sku", *_TOTALS)
+        pool = stack(self.open_orders.select("canonical_sku", "order_id", "order_rows"), claims)
+        return infer_links(pool, F.expr("max(order_rows) AS order_rows"), *_added_totals())
+
+    @cached_property
+    def _exceptions(self) -> DataFrame:
+        """The second tier, and each ``order_ref`` that names no order row or several."""
+        references = self.ledger.where("order_id IS NOT NULL AND shipments > 0 AND order_rows != 1")
+        exceptions = stack(self._second_tier, references.selectExpr("order_id AS order_ref", "order_rows"))
+        return scratch_table(exceptions) if self.many_views else exceptions
 
     @cached_property
     def _claims(self) -> DataFrame:

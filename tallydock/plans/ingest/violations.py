@@ -1,13 +1,14 @@
-"""What the load rules find in the archived exports, record by record."""
+"""What the load rules find in the archived exports, and what they let through."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.feeds import FULFILLMENT, ORDERS
+from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.functions import blank_to_null
 from tallydock.operators.dedup import repeated_keys
+from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed, validate
 from tallydock.sources.tables import read_archive
 
@@ -38,3 +39,22 @@ def warn_duplicate_fulfillments(spark: SparkSession, data_dir: str) -> DataFrame
     return repeats.selectExpr(
         "export_date", "fulfillment_id", "occurrences", "occurrences - 1 AS warning_count", "first_row_id"
     )
+
+
+def export_size_changes(spark: SparkSession, data_dir: str, tolerance: float = 0.2) -> DataFrame:
+    """The size of each export against the one before, to catch one that was cut off or sent twice over.
+
+    Such an export breaks no load rule, yet it would replace the whole raw table. It ``is_suspect``
+    if its number of records moved by more than ``tolerance`` of the previous one.
+    """
+    records = [
+        read_archive(spark, data_dir, feed).select(F.lit(feed.name).alias("feed"), "export_date") for feed in FEEDS
+    ]
+    return (
+        stack(*records)
+        .groupBy("feed", "export_date")
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("previous_count", F.lag("record_count").over(Window.partitionBy("feed").orderBy("export_date")))
+        .withColumn("change_share", F.expr("(record_count - previous_count) / previous_count"))
+        .withColumn("is_suspect", (F.abs("change_share") > tolerance).eqNullSafe(True))
+    )

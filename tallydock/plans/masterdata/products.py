@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions import sum_if
 from tallydock.operators.dedup import commonest
-from tallydock.operators.joins import stack
+from tallydock.operators.joins import lookup, stack
 from tallydock.operators.spelling import one_edit_apart
 from tallydock.plans.models.staging import read_orders, read_shipment_facts
 
@@ -41,6 +41,34 @@ def sku_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shipped in place of the ordered product, which the fill rate counts as if it were that product.
+
+    A pair's ``kind`` is ``substitute`` if the shipped SKU is itself on some order, ``typo`` if not
+    and it is one character off, and else ``unknown``. Order ids with several products are left out.
+    """
+    orders = read_orders(spark, data_dir)
+    sole_sku = F.expr("if(min(canonical_sku) = max(canonical_sku), min(canonical_sku), NULL) AS ordered_sku")
+    ordered = orders.groupBy(F.col("order_id").alias("order_ref")).agg(sole_sku)
+    referenced = read_shipment_facts(spark, data_dir).where("order_ref IS NOT NULL")
+    pairs = (
+        lookup(referenced, ordered, ["order_ref"], hint="merge")
+        .where("canonical_sku != ordered_sku")
+        .groupBy("ordered_sku", "canonical_sku")
+        .agg(F.count("*").alias("shipments"), F.sum("shipped_qty").alias("shipped_qty"))
+    )
+    products = orders.selectExpr("canonical_sku", "true AS is_ordered").distinct()
+    return lookup(pairs, products, ["canonical_sku"]).selectExpr(
+        "ordered_sku",
+        "canonical_sku AS shipped_sku",
+        """CASE WHEN is_ordered THEN 'substitute'
+                WHEN levenshtein(ordered_sku, canonical_sku, 1) = 1 THEN 'typo'
+                ELSE 'unknown' END AS kind""",
+        "shipments",
+        "shipped_qty",
+    )
+
+
 def unknown_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shipped SKU that nobody ordered, the ordered SKUs that are one character away."""
     ordered = read_orders(spark, data_dir).groupBy("canonical_sku").agg(F.count("*").alias("order_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.feeds import FEEDS
 from tallydock.operators.linkage import Linkage
-from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate, untraceable_shipments
+from tallydock.plans.models import marts
 from tallydock.plans.models.matching import counted_details, counted_match_map
 from tallydock.plans.models.staging import stage_fulfillment, stage_orders
 from tallydock.session import checkpoint
@@ -51,12 +51,13 @@ def intermediate_layer(linkage: Linkage) -> Models:
     return {"order_match_map": counted_match_map(linkage), "orders_fulfillment_joined": counted_details(linkage)}
 
 
-def mart_layer(linkage: Linkage) -> Models:
-    """The three marts."""
+def mart_layer(linkage: Linkage, counted: bool = False) -> Models:
+    """The three marts as they are published, or ``counted`` if they are only to be checked."""
+    unfulfilled_orders = marts.counted_unfulfilled_orders if counted else marts.unfulfilled_orders
     return {
-        "mart_fill_rate": fill_rate(linkage),
-        "mart_unfulfilled_orders": counted_unfulfilled_orders(linkage),
-        "mart_unmatched_fulfillments": untraceable_shipments(linkage),
+        "mart_fill_rate": marts.fill_rate(linkage),
+        "mart_unfulfilled_orders": unfulfilled_orders(linkage),
+        "mart_unmatched_fulfillments": marts.untraceable_shipments(linkage),
     }
 
 
@@ -65,4 +66,4 @@ def all_layers(raw: Models) -> Models:
     staged = staging_layer(raw)
     staged["stg_fulfillment"] = checkpoint(staged["stg_fulfillment"])
     linkage = link_staged(staged)
-    return raw | staged | intermediate_layer(linkage) | mart_layer(linkage)
+    return raw | staged | intermediate_layer(linkage) | mart_layer(linkage, counted=True)

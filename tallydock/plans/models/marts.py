@@ -66,6 +66,11 @@ def counted_unfulfilled_orders(linkage: Linkage) -> DataFrame:
     )
 
 
+def unfulfilled_orders(linkage: Linkage) -> DataFrame:
+    """The order rows without any shipment, each as often as its id has rows."""
+    return linkage.expanded(counted_unfulfilled_orders(linkage))
+
+
 def untraceable_shipments(linkage: Linkage, own_canonical_sku: bool = False) -> DataFrame:
     """The shipments without an order.
 
@@ -90,7 +95,7 @@ def mart_fill_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def mart_unfulfilled_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the orders that never shipped as ``marts.mart_unfulfilled_orders``."""
-    mart = counted_unfulfilled_orders(read_order_linkage(spark, data_dir))
+    mart = unfulfilled_orders(read_order_linkage(spark, data_dir))
     return publish_model("mart_unfulfilled_orders", mart, warehouse_dir)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import fill_qty, overfill_flag, row_fill_rate
-from tallydock.operators.joins import COPIES, expand_copies
+from tallydock.operators.joins import COPIES
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
 from tallydock.session import checkpoint
@@ -30,7 +30,7 @@ def read_linkage(spark: SparkSession, data_dir: str, details: bool = False) -> L
     The shipments are checkpointed, because both the ledger and the views of shipments read them.
     """
     shipments = read_shipments(spark, data_dir) if details else read_shipment_facts(spark, data_dir)
-    return Linkage(read_orders(spark, data_dir), checkpoint(shipments))
+    return Linkage(read_orders(spark, data_dir), checkpoint(shipments), many_views=True)
 
 
 def read_order_linkage(spark: SparkSession, data_dir: str) -> Linkage:
@@ -43,17 +43,24 @@ def counted_match_map(linkage: Linkage) -> DataFrame:
     return linkage.links.select("order_id", "fulfillment_id", "match_type", COPIES)
 
 
+def match_map(linkage: Linkage) -> DataFrame:
+    """One row per pair of order row and shipment, per unmatched order row and per unmatched shipment."""
+    return linkage.expanded(counted_match_map(linkage))
+
+
 def join_details(linkage: Linkage) -> DataFrame:
     """Each row of the match map with its shipment, every row of its order, and the fill metrics."""
-    pairs = expand_copies(linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES), spread=False)
-    return pairs.join(linkage.orders, "order_id", "left").select(
+    links = linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES)
+    pairs = links.join(linkage.orders.hint("merge"), "order_id", "left").select(
         "match_type",
         *linkage.orders.columns,
         *_SHIPMENT_COLUMNS,
         fill_qty("shipped_qty").alias("fill_qty"),
         row_fill_rate("shipped_qty", "ordered_qty").alias("fill_rate"),
         overfill_flag("shipped_qty", "ordered_qty").alias("is_overfilled"),
+        COPIES,
     )
+    return linkage.expanded(pairs)
 
 
 def counted_details(linkage: Linkage) -> DataFrame:
@@ -73,7 +80,7 @@ def counted_details(linkage: Linkage) -> DataFrame:
 
 def order_match_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link shipments to orders by reference, then by unambiguous SKU, and list what is left over."""
-    return expand_copies(counted_match_map(read_linkage(spark, data_dir)))
+    return match_map(read_linkage(spark, data_dir))
 
 
 def orders_fulfillment_joined(spark: SparkSession, data_dir: str) -> DataFrame:

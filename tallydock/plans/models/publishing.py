@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tallydock.operators.joins import COPIES, expand_copies
 from tallydock.session import in_parallel
 from tallydock.sources.warehouse import Draft, Warehouse
 
@@ -22,12 +21,8 @@ PUBLISHED_AS = {
 
 def store_models(draft: Draft, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write models into a draft, side by side, and return them as stored."""
-
-    def store(model: str) -> DataFrame:
-        rows = models[model]
-        return draft.replace(PUBLISHED_AS[model], expand_copies(rows) if COPIES in rows.columns else rows)
-
-    return dict(zip(models, in_parallel(draft.spark, store, models)))
+    stored = in_parallel(draft.spark, lambda model: draft.replace(PUBLISHED_AS[model], models[model]), models)
+    return dict(zip(models, stored))
 
 
 def publish_model(model: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:

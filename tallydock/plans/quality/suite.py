@@ -28,6 +28,7 @@ from tallydock.operators.linkage import MATCH_TYPES
 from tallydock.plans.models.layers import ALL_TABLES, RAW, Models, all_layers, read_raw, staging_layer
 from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate
 from tallydock.plans.models.matching import read_order_linkage
+from tallydock.session import in_parallel
 from tallydock.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -104,8 +105,14 @@ class Report:
 
 
 def run_checks(models: Models, checks: Sequence[Check] = CHECKS) -> Report:
-    """Evaluate checks in one Spark job."""
-    return Report([Outcome(*row) for row in evaluate(models, checks).collect()])
+    """Evaluate checks with one job per table, side by side. Only one row per check comes back."""
+
+    def check_table(table: str) -> list[Outcome]:
+        return [Outcome(*row) for row in evaluate(models, [each for each in checks if each.table == table]).collect()]
+
+    tables = list(dict.fromkeys(check.table for check in checks))
+    by_table = in_parallel(models[tables[0]].sparkSession, check_table, tables, at_once=len(tables))
+    return Report([outcome for outcomes in by_table for outcome in outcomes])
 
 
 def log_report(report: Report) -> None:

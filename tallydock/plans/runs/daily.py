@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed
-from tallydock.plans.ingest.loads import Export, Load, load_csv, load_feed
+from tallydock.plans.ingest.loads import Export, Load, load_csv, load_feed, note_export_date
 from tallydock.plans.models.layers import stored_raw
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import Report
@@ -54,6 +54,7 @@ def _prepare(
         loads.append(loader(draft, feed, exports[feed]))
         if not loads[-1].accepted:
             return Run(day, f"{feed.name}_rejected", loads)
+        note_export_date(draft, feed, day)
     report = build_checked_models(draft, stored_raw(draft)).report
     if not report.passed:
         draft.withdraw(*PUBLISHED_AS.values())

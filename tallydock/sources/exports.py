@@ -1,8 +1,9 @@
 """Reading headed UTF-8 CSV as text, with fields bound by header name.
 
-A daily export is large and has one header, so Spark's CSV reader takes it. Field offices send
-many small files, each with its own column order. Spark's reader would bind all of them by the
-first file's header, so those are read as whole texts and split with column expressions.
+A daily export has one header, so Spark's CSV reader takes it, unless that would leave a large file
+to a single task. Field offices send many small files, each with its own column order. Spark's
+reader would bind all of them by the first file's header, so those are read as whole texts and
+split with column expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed, SchemaError
 from tallydock.sources.filesystem import input_file_names
 from tallydock.sources.literals import literal_table
+from tallydock.sources.multiline import whole_records
 
 # A quote opens a quoted part only at the start of a field. Possessive quantifiers keep the
 # matching linear and off the call stack, however long a field is.
@@ -28,6 +30,10 @@ _RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _FIRST_RECORD = rf"\A{_RECORD}"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z){_RECORD}"
 _NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
+_QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
+
+# The largest file of an export that one task reads alone.
+MAX_UNSPLIT_BYTES = 512 * 2**20
 
 # Records of one file that stay together when a file's records are dealt over the tasks.
 _RECORDS_PER_CHUNK = 1_000
@@ -43,17 +49,20 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = Tr
     """The text records of an export: one CSV file, or a folder of files with the same header.
 
     Columns may come in any order and extra ones are ignored; a missing one raises
-    :class:`SchemaError`. Each record also gets its ``source_file``. Pass ``multiline=False`` if no
-    field holds a line break: Spark can then split a single large file over many tasks.
+    :class:`SchemaError`. Each record also gets its ``source_file``. A large file is split over many
+    tasks. That takes a shuffle, which ``multiline=False`` saves if no field holds a line break.
     """
-    first = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.first()
     header_line = first.value if first else ""
     header = next(csv.reader(header_line.splitlines()), [])
     missing = [name for name in feed.required_columns if name not in header]
     if missing:
         raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
 
-    if multiline and header_line.endswith("\r"):
+    if multiline and not lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+        fields = _split_fields(whole_records(lines), header)
+    elif multiline and header_line.endswith("\r"):
         fields = _read_crlf_fields(spark, path, header, last_name_is_quoted=header_line.endswith('"\r'))
     else:
         fields = _read_fields(spark, path, header, multiLine=multiline)
@@ -91,6 +100,16 @@ def _read_crlf_fields(spark: SparkSession, path: str, header: list[str], last_na
     return records.where(~is_empty_line).selectExpr("source_file", *map(without_cr, fields))
 
 
+def _split_fields(records: DataFrame, header: list[str]) -> DataFrame:
+    """:func:`_read_fields` for the texts of :func:`whole_records`."""
+    has_other_header = F.transform("_fields", _unquoted) != F.lit(header)
+    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform to the export's: "), "file_path"))
+    is_record = F.when(~F.col("is_header"), True).when(has_other_header, complaint)
+    values = [empty_to_null(_unquoted(F.get("_fields", index))).alias(f"_{index}") for index in range(len(header))]
+    source_file = _file_name(F.substring_index("file_path", "/", -1)).alias("source_file")
+    return records.withColumn("_fields", _fields(F.col("text"))).where(is_record).select(source_file, *values)
+
+
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``csv_text`` of the latest copy of each file in a folder of small files.
 
@@ -118,7 +137,7 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return keep_greatest(copies, ["file_name"], ["received", "serial", "csv_text"]).select("file_name", "csv_text")
 
 
-def _file_name(as_in_url: str) -> Column:
+def _file_name(as_in_url: Column | str) -> Column:
     return F.url_decode(F.replace(as_in_url, F.lit("+"), F.lit("%2B")))
 
 
@@ -177,5 +196,5 @@ def _fields(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, _QUOTED_PART, ""))).otherwise(field)

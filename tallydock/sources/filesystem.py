@@ -16,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._path_class(location)
+        root = self._path_class(str(location))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root).toString()
 

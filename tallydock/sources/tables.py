@@ -1,4 +1,7 @@
-"""The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``.
+
+A warehouse serves as a data folder too, for the two raw tables that have been loaded into it.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed
+from tallydock.sources.filesystem import Folder
+from tallydock.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "raw_orders": ORDERS.schema,
@@ -21,10 +26,15 @@ SCHEMAS = {
     "export_files": "file_id bigint, feed string, file_name string, received_at timestamp, csv_text string",
 }
 _ARCHIVES = {ORDERS.name: "order_export", FULFILLMENT.name: "fulfillment_export"}
+_LOADED_AS = {"raw_orders": ORDERS.table, "raw_fulfillment": FULFILLMENT.table}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
+    if name in _LOADED_AS and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        loaded = Warehouse(spark, data_dir).snapshot()
+        if _LOADED_AS[name] in loaded:
+            return loaded.read(_LOADED_AS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

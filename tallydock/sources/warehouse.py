@@ -83,8 +83,10 @@ class Snapshot:
         base = self._scan(table.schema, table.folders[:1])
         changes = self._scan(f"{table.schema}, _deleted boolean, _folder_no int", table.folders[1:])
         newest = changes.groupBy(*table.key).agg(F.max("_folder_no").alias("_folder_no"))
-        current = among(wanted(changes.where("NOT _deleted")), newest).drop("_deleted", "_folder_no")
-        return stack(not_among(wanted(base), newest.select(*table.key)), current)
+        current = wanted(changes.where("NOT _deleted"))
+        if len(table.folders) > 2:
+            current = among(current, newest)
+        return stack(not_among(wanted(base), newest.select(*table.key)), current.drop("_deleted", "_folder_no"))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or no rows of the given schema if nothing has written it yet."""

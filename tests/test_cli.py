@@ -4,7 +4,8 @@ import pytest
 
 from tallydock.cli import main
 from tallydock.feeds import FULFILLMENT, ORDERS
-from tests.support import order, shipment, write_csv
+from tallydock.jobs import all_jobs
+from tests.support import assert_rows, order, shipment, write_csv
 
 
 @pytest.fixture
@@ -29,6 +30,28 @@ def test_refresh_publishes_marts_that_sql_can_read(run, exports, capsys):
     assert "2026-01-06: orders_rejected; readers see 2026-01-05" in capsys.readouterr().out
     assert run("sql", "SELECT fill_rate_pct FROM marts.mart_fill_rate") == 0
     assert "0.7" in capsys.readouterr().out
+    assert run("status") == 0
+    assert capsys.readouterr().out.count("2026-01-05") == 3
+
+
+def test_a_report_runs_on_the_loaded_tables_with_its_own_settings(run, exports, warehouse, capsys):
+    assert run("load", "--date", "2026-01-05", *exports(order(1, requested_ship_date="2025-01-01"))) == 0
+    assert run("run", "backlog_aging", "--report-date", "2025-01-09") == 0
+    assert_rows(warehouse.read("results.backlog_aging"), [("WEST", "8-30", 1, 0, 3, 3)])
+    assert run("status") == 0
+    assert "raw.orders holds the export of 2026-01-05" in capsys.readouterr().out
+
+
+def test_a_job_keeps_its_own_tables_in_the_warehouse(run, warehouse, awkward, awkward_dir):
+    assert run("run", "stg_orders", "--data", awkward_dir, "--rows", "0") == 0
+    assert warehouse.read("staging.stg_orders").count() == len(awkward["raw_orders"])
+
+
+def test_the_help_describes_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    listed = set(capsys.readouterr().out.split())
+    assert {"mart_fill_rate", "stream_fill_rate"} <= all_jobs().keys() <= listed and "read_orders" not in listed
 
 
 def test_a_repeated_order_loads_but_fails_the_checks(run, exports, capsys):

@@ -1,6 +1,7 @@
 """Reading CSV, compared with Python's own reader. The malformed files are made up for the tests."""
 
 import csv
+import io
 import random
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed, Field, SchemaError
 from tallydock.plans.ingest import files
+from tallydock.sources import exports
 from tallydock.sources.exports import read_export, read_inbox, scan_files
 from tallydock.sources.literals import literal_table
 from tests.csv_by_hand import parsed_files
@@ -103,6 +105,39 @@ def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
         read_export(spark, str(tmp_path), PAIRS).collect()
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Treat every export as a large one, and cut it into blocks of a kilobyte."""
+    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_large_export_may_be_cut_anywhere(spark, tmp_path):
+    chance = random.Random(3)
+    records = [*troublesome_records(900)[:-1], {"a": 'x",\n' * 900, "b": "y\n" * 2_000}, {"a": "z" * 3_000, "b": "\n"}]
+    stray_quotes = "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "x"], k=20_000))
+    texts = {
+        "plain é.csv": csv_text(PAIRS, records, lineterminator="\n"),
+        "quoted.csv": csv_text(PAIRS, records[::-1], quoting=csv.QUOTE_ALL),
+        "stray.csv": f"a,b\n{stray_quotes}x",
+        "bare.csv": "a,b",
+    }
+    expected = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+        lines = [line + [""] for line in csv.reader(io.StringIO(text, newline="")) if line]
+        expected += [(name, line[0] or None, line[1] or None) for line in lines[1:]]
+    assert_rows(read_export(spark, str(tmp_path), PAIRS), expected)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_the_parts_of_a_large_export_must_have_the_same_header(spark, tmp_path):
+    test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path)
+
+
 def test_an_export_must_have_the_required_columns(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", ORDERS, [order(1)], columns=ORDERS.columns[:-1])
     with pytest.raises(SchemaError, match="lacks rep_id"):

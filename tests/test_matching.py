@@ -5,10 +5,9 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tallydock.operators.joins import expand_copies
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.models import marts, staging
-from tallydock.plans.models.matching import counted_match_map, join_details
+from tallydock.plans.models.matching import join_details, match_map
 from tests.support import assert_rows, frame, order, rows_of, shipment, write_tables
 
 
@@ -58,6 +57,7 @@ CASES = {
         [shipment(1)],
         [(1, "F-0001", "inferred")] * 2,
     ),
+    "an id on many rows repeats its link as often": ([order(1)] * 50, [shipment(1, 1)], [(1, "F-0001", "direct")] * 50),
     "without shipments every order row is unmatched": ([order(1), order(1)], [], [(1, None, "unmatched_order")] * 2),
 }
 
@@ -65,7 +65,7 @@ CASES = {
 @pytest.mark.parametrize("case", CASES)
 def test_match_map(link, case):
     orders, shipments, expected = CASES[case]
-    assert_rows(expand_copies(counted_match_map(link(orders, shipments))), expected)
+    assert_rows(match_map(link(orders, shipments)), expected)
 
 
 def test_the_row_with_the_greatest_date_text_survives_whole(spark):
@@ -102,6 +102,13 @@ def test_the_fill_rate_counts_an_order_once_per_shipment_and_is_capped(link):
     assert_rows(marts.fill_rate(link(orders, shipments)).drop("fill_rate_id"), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_much_repeated_order_is_multiplied_in_many_tasks(link):
+    joined = join_details(link([order(1)] * 200 + [order(2)] * 2, [shipment(1, 1)]))
+    assert rows_of(joined, "order_id") == {(1,): 200 * 200, (2,): 2 * 2}
+    assert max(rows_of(joined.selectExpr("spark_partition_id()")).values()) < 200 * 200 / 4
+
+
 def test_leftovers_have_nothing_of_the_other_side(link):
     linkage = link([order(1)], [shipment(1, sku="z-9")])
     joined = join_details(linkage).select("match_type", "canonical_sku", "fill_qty", "fill_rate", "is_overfilled")
