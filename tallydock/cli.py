@@ -118,7 +118,8 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
         for setting, default in job.defaults.items():
             parse = date.fromisoformat if isinstance(default, date) else type(default)
-            command.add_argument(f"--{setting.replace('_', '-')}", type=parse, default=default, help=f"default {default}")
+            flag = "--" + setting.replace("_", "-")
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -32,8 +32,10 @@ _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z){_RECORD}"
 _NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
-# The largest file of an export that one task reads alone.
-MAX_UNSPLIT_BYTES = 512 * 2**20
+# Splitting multi-line files costs several times the work. It is done only if one file is beyond
+# both this size and this share of its export.
+MAX_UNSPLIT_BYTES = 2**30
+_MAX_UNSPLIT_SHARE = 0.01
 
 # Records of one file that stay together when a file's records are dealt over the tasks.
 _RECORDS_PER_CHUNK = 1_000
@@ -60,7 +62,7 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = Tr
     if missing:
         raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
 
-    if multiline and not lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+    if multiline and _has_outsize_file(lines, path):
         fields = _split_fields(whole_records(lines), header)
     elif multiline and header_line.endswith("\r"):
         fields = _read_crlf_fields(spark, path, header, last_name_is_quoted=header_line.endswith('"\r'))
@@ -70,6 +72,13 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = Tr
     return fields.selectExpr("source_file", *[f"{source} AS {name}" for name, source in sources.items()])
 
 
+def _has_outsize_file(lines: DataFrame, path: str) -> bool:
+    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+        return False
+    files = lines.sparkSession.read.format("binaryFile").load(path)
+    return files.agg(F.max("length") > _MAX_UNSPLIT_SHARE * F.sum("length")).first()[0]
+
+
 def _read_fields(spark: SparkSession, path: str, header: list[str], **options) -> DataFrame:
     """Each record's ``source_file`` and its fields by position: ``_0``, ``_1`` and so on.
 
@@ -192,7 +201,8 @@ def scan_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

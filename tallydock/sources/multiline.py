@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallydock.session import scratch_table
+
 # Complete fields, and then a quote that opens a field and isn't closed.
 _ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
@@ -35,15 +37,16 @@ def whole_records(text_files: DataFrame) -> DataFrame:
     )
     lines = _chained(lines, in_block)
     lines = (
-        lines.join(_block_starts(lines), _BLOCK, "left")
+        lines.join(scratch_table(_block_starts(lines)), _BLOCK, "left")
         .withColumn("ends_inside", F.expr("if(begins_inside, from_inside, from_outside)"))
         .withColumn("previous", F.lag("ends_inside").over(in_block))
-        .selectExpr("*", "coalesce(previous, begins_inside) AS continues", "block = 0 AND isnull(previous) AS is_header")
+        .withColumn("continues", F.coalesce("previous", "begins_inside"))
+        .withColumn("is_header", F.expr("block = 0 AND previous IS NULL"))
     )
     is_whole = F.expr("NOT continues AND NOT ends_inside")
     records = lines.where(is_whole).select("file_path", "is_header", "value").union(_rejoined(lines.where(~is_whole)))
-    text = F.regexp_replace("value", r"\r\z", "").alias("text")
-    return records.select("file_path", "is_header", text).where("text != ''")
+    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text"
+    return records.where(~F.col("value").isin("", "\r")).selectExpr("file_path", "is_header", text)
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:

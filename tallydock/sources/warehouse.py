@@ -246,11 +246,13 @@ class Warehouse:
         """Point catalog views of the same names at the tables as they are now."""
         tables = self.snapshot().tables
 
-        def create_view(name: str) -> None:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._as_sql(tables[name])}")
+        def point_view(name: str) -> None:
+            # CREATE OR REPLACE drops the view first, so for a moment readers would find none.
+            verb = "ALTER VIEW" if self.spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+            self.spark.sql(f"{verb} {name} AS {self._as_sql(tables[name])}")
 
         self.create_schemas(*{name.partition(".")[0] for name in names})
-        in_parallel(self.spark, create_view, names)
+        in_parallel(self.spark, point_view, names)
 
     def discard_unfinished(self) -> list[str]:
         """Write off the open drafts of earlier runs, and return their locations.

@@ -13,7 +13,7 @@ from tallydock.sources import exports
 from tallydock.sources.exports import read_export, read_inbox, scan_files
 from tallydock.sources.literals import literal_table
 from tests.csv_by_hand import parsed_files
-from tests.support import assert_rows, csv_text, order, shipment, write_csv
+from tests.support import assert_rows, csv_text, order, rows_of, shipment, write_csv
 
 PAIRS = Feed("pairs", "a", (Field("a"), Field("b")))
 
@@ -114,7 +114,7 @@ def small_blocks(spark, monkeypatch):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.usefixtures("small_blocks", "many_partitions")
 def test_a_large_export_may_be_cut_anywhere(spark, tmp_path):
     chance = random.Random(3)
     records = [*troublesome_records(900)[:-1], {"a": 'x",\n' * 900, "b": "y\n" * 2_000}, {"a": "z" * 3_000, "b": "\n"}]
@@ -130,7 +130,9 @@ def test_a_large_export_may_be_cut_anywhere(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
         lines = [line + [""] for line in csv.reader(io.StringIO(text, newline="")) if line]
         expected += [(name, line[0] or None, line[1] or None) for line in lines[1:]]
-    assert_rows(read_export(spark, str(tmp_path), PAIRS), expected)
+    read = read_export(spark, str(tmp_path), PAIRS)
+    assert_rows(read, expected)
+    assert len(rows_of(read.where("source_file = 'stray.csv'").selectExpr("spark_partition_id()"))) > 4
 
 
 @pytest.mark.usefixtures("small_blocks")
