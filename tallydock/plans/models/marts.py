@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,19 @@ FILL_RATE_KEY = ("product_code", "region")
 FILL_RATE_TOTALS = ("link_rows", "total_ordered_qty", "total_shipped_qty")
 
 
-def fill_contributions(linked_orders: DataFrame) -> DataFrame:
+def fill_contributions(linked_orders: DataFrame, once_per_order: bool = False) -> DataFrame:
     """What each order row adds to the totals of its product and region.
 
     An order counts once per shipment: 10 units shipped as 4 and 6 add 20 ordered and 10 shipped.
+    With ``once_per_order`` they add 10 and 10. An order without shipments counts once either way.
     """
+    times, shipped = ("1", "shipped_qty") if once_per_order else ("greatest(link_rows, 1)", "link_qty")
     return linked_orders.selectExpr(
         "canonical_sku AS product_code",
         "region",
         "link_rows",
-        "ordered_qty * link_rows AS total_ordered_qty",
-        "link_qty AS total_shipped_qty",
+        f"ordered_qty * {times} AS total_ordered_qty",
+        f"{shipped} AS total_shipped_qty",
     )
 
 
@@ -41,9 +45,14 @@ def rate_totals(totals: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def fill_rate(linkage: Linkage) -> DataFrame:
-    """Shipped over ordered units of the matched orders, per product and region, at most 1.0."""
-    contributions = fill_contributions(of_type(linkage.linked_orders, DIRECT, INFERRED))
+def fill_rate(
+    linkage: Linkage, match_types: Sequence[str] = (DIRECT, INFERRED), once_per_order: bool = False
+) -> DataFrame:
+    """Shipped over ordered units of the matched orders, per product and region, at most 1.0.
+
+    Add ``unmatched_order`` to the ``match_types`` to count the orders that never shipped.
+    """
+    contributions = fill_contributions(of_type(linkage.linked_orders, *match_types), once_per_order)
     sums = [F.sum(name).alias(name) for name in FILL_RATE_TOTALS]
     return rate_totals(contributions.groupBy(*FILL_RATE_KEY).agg(*sums))
 

@@ -11,6 +11,7 @@ from tallydock.feeds import FEEDS
 from tallydock.operators.joins import expand_copies
 from tallydock.operators.validation import Feed, bad_records, good_records, validate
 from tallydock.plans.ingest.files import check_files
+from tallydock.plans.ingest.loads import note_export_date
 from tallydock.plans.models.layers import stored_raw
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import run_checks
@@ -32,6 +33,8 @@ def reconcile_good_records(warehouse: Warehouse, exports: Mapping[Feed, DataFram
         tables |= {feed.table: good_records(validated, feed), f"quarantine.{feed.name}": bad_records(validated)}
     with warehouse.draft() as draft:
         in_parallel(warehouse.spark, lambda name: draft.replace(name, tables[name]), tables)
+        for feed in exports:
+            note_export_date(draft, feed, None)
         build_models(draft, stored_raw(draft))
     warehouse.publish(*PUBLISHED_AS.values())
 
@@ -49,6 +52,7 @@ def reconcile_inbox(warehouse: Warehouse, inbox: str) -> DataFrame:
             files = check_files(read_inbox(spark, f"{inbox}/{feed.name}"), feed)
             draft.replace(f"audit.rejected_{feed.name}_files", files.rejected)
             draft.replace(feed.table, files.rows)
+            note_export_date(draft, feed, None)
 
         in_parallel(spark, load, FEEDS)
         models = build_models(draft, stored_raw(draft))

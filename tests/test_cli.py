@@ -67,6 +67,13 @@ def test_salvage_drops_bad_records_and_inbox_drops_their_files(run, exports, war
     assert warehouse.read("raw.orders").count() == 0
 
 
+def test_an_undated_load_does_not_keep_the_date_of_the_one_before(run, exports, capsys):
+    assert run("load", "--date", "2026-01-05", *exports(order(1))) == 0
+    assert run("salvage", *exports(order(2))) == 0
+    assert run("status") == 0
+    assert "2026-01-05" not in capsys.readouterr().out
+
+
 def test_load_needs_an_export(run):
     with pytest.raises(SystemExit):
         run("load")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tallydock.operators.linkage import Linkage
+from tallydock.operators.linkage import MATCH_TYPES, Linkage
 from tallydock.plans.models import marts, staging
 from tallydock.plans.models.matching import join_details, match_map
 from tests.support import assert_rows, frame, order, rows_of, shipment, write_tables
@@ -102,6 +102,13 @@ def test_the_fill_rate_counts_an_order_once_per_shipment_and_is_capped(link):
     assert_rows(marts.fill_rate(link(orders, shipments)).drop("fill_rate_id"), expected)
 
 
+def test_the_fill_rate_can_count_each_order_once_and_take_in_unshipped_ones(link):
+    linkage = link([order(1), order(2)], [shipment(1, 1, shipped_qty=4), shipment(2, 1, shipped_qty=6)])
+    totals = ("total_ordered_qty", "total_shipped_qty")
+    assert_rows(marts.fill_rate(linkage, once_per_order=True).select(*totals), [(10, 10)])
+    assert_rows(marts.fill_rate(linkage, MATCH_TYPES).select(*totals), [(30, 10)])
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_much_repeated_order_is_multiplied_in_many_tasks(link):
     joined = join_details(link([order(1)] * 200 + [order(2)] * 2, [shipment(1, 1)]))
