@@ -34,6 +34,11 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int, column: str = "bytes")
         yield pa.concat_batches(waiting)
 
 
+def text_chunks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
+    """:func:`chunks` for texts alone."""
+    return (chunk["bytes"] for chunk in chunks([pa.record_batch({"bytes": texts})], limit))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values one after another, and the offsets of the values, the end included."""
     values = values.cast(pa.large_binary())
@@ -76,6 +81,11 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def over_runs(fold: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each value, the ``fold`` of its whole run, as a window function would give it. No run is empty."""
+    return np.repeat(fold.reduceat(values, offsets[:-1]), np.diff(offsets))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, so that each bit depends on all."""
     values = values ^ (values >> np.uint64(30))
@@ -86,10 +96,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there on as a big-endian number; zeros beyond the end."""
+    """A view that has, for each position, the eight bytes from there on as a number; zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
 class Words:

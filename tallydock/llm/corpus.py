@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it, even from inside a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Add to each document the columns of its row in ``results``, or nulls if it has none.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallydock.llm.arrays import Words, binary_array, chunks, flat_bytes, offsets_of
+from tallydock.llm.arrays import Words, binary_array, flat_bytes, offsets_of, text_chunks
 
 # Made-up text with each kind of ASCII white space beside letters, digits, marks and punctuation.
 _PROBE = " It's 12 3  o'clock ,\t; ΟΔΟΣ e ́é\n\nNew\rYork\x0b's\x0c- - 東京 a b \n"
@@ -76,8 +76,8 @@ class Encoder:
     def _fresh_ids(self, texts: pa.Array) -> pa.Array:
         """Each text's ids from the library, packed into one binary value."""
         packed = [pa.array([], pa.binary())]
-        for chunk in chunks([pa.record_batch({"bytes": texts})], _BYTES_PER_CALL):
-            strings = [text.decode(errors="replace") for text in chunk["bytes"].to_numpy(zero_copy_only=False)]
+        for chunk in text_chunks(texts, _BYTES_PER_CALL):
+            strings = [text.decode(errors="replace") for text in chunk.to_numpy(zero_copy_only=False)]
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             flat = np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
             packed.append(binary_array(flat, offsets_of(list(map(len, ids)))))

@@ -6,13 +6,13 @@ Gopher" (2021), appendix A. Nothing is shuffled, and no Python runs on the execu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.corpus import whole_text, words_of
+from tallydock.llm.corpus import let, whole_text, words_of
 
 # Common function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
@@ -88,7 +88,7 @@ def judge_quality(
         return counts.withField("failed_rules", failed.cast("array<string>")).withField("kept", F.size(failed) == 0)
 
     text = whole_text()
-    judged = _let(_let(words_of(text), lambda words: _counts(text, words, stop_words)), verdict)
+    judged = let(let(words_of(text), lambda words: _counts(text, words, stop_words)), verdict)
     # As a generator, the expression is evaluated once per row, whatever filters follow.
     columns = F.inline(F.array(judged))
     return documents.drop(*documents.select(columns).columns).select("*", columns)
@@ -100,11 +100,6 @@ def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = PROSE_RULES)
     return judge_quality(packed, rules).where("kept").select("document.*")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it, even from inside a lambda."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _counts(text: Column, words: Column, stop_words: Collection[str]) -> Column:
     def characters(char_class: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, char_class, ""))
@@ -125,7 +120,7 @@ def _counts(text: Column, words: Column, stop_words: Collection[str]) -> Column:
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
-    return _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), with_lines)
+    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), with_lines)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -135,9 +130,9 @@ def _repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         # Most texts repeat nothing, which a hash set shows without sorting.
         all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(_let(_repeated_positions(windows), _words_covered))
+        return F.when(all_distinct, 0).otherwise(let(_repeated_positions(windows), _words_covered))
 
-    return _let(phrases, covered)
+    return let(phrases, covered)
 
 
 def _repeated_positions(values: Column) -> Column:
@@ -150,7 +145,7 @@ def _repeated_positions(values: Column) -> Column:
         return F.sort_array(F.filter(ordered, repeats)["position"])
 
     entries = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("position")))
-    return _let(F.sort_array(entries), beside_an_equal)
+    return let(F.sort_array(entries), beside_an_equal)
 
 
 def _words_covered(starts: Column) -> Column:

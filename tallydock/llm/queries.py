@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm import chat, decontamination, mixing, quality_rules, sharding, token_files
+from tallydock.llm import (
+    chat,
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeated_spans,
+    sharding,
+    token_files,
+    toxicity,
+)
 from tallydock.llm.corpus import read_corpus, text_bytes
 from tallydock.session import scratch_folder
 
@@ -19,6 +30,31 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weak label, its quality ``score`` learnt from those, and whether that reaches a half."""
+    documents = read_corpus(spark, data_dir, "documents")
+    scored = quality_classifier.score_quality(documents, quality_classifier.fit_quality(documents))
+    return scored.selectExpr("doc_id", "quality AS score", "quality >= 0.5 AS kept", "weak_label")
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when the 50-byte strings of earlier documents are cut out."""
+    return repeated_spans.remove_repeated_spans(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        (F.length(text_bytes()) - F.length("kept_bytes")).cast("bigint").alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    documents = read_corpus(spark, data_dir, "documents")
+    groups = near_duplicates.near_duplicate_groups(documents, near_duplicates.Similarity(shingle_words=4))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, rendered for training."""
     return chat.format_chats(read_corpus(spark, data_dir, "conversations"))
@@ -71,6 +107,16 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are ``held_out``, so that they can test it."""
+    documents, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = "crc32(binary(string(doc_id))) % 5 = 0"
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels.where(f"NOT {held_out}")))
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted"
+    )
+
+
 def export_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, and return each document's place and checksum as read back from them.
 
@@ -84,5 +130,5 @@ def export_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`export_tokens` for all documents."""
-    return export_tokens(read_corpus(spark, data_dir, "documents"))
+    """:func:`export_tokens` for all documents, without the file names, which differ from run to run."""
+    return export_tokens(read_corpus(spark, data_dir, "documents")).drop("file")

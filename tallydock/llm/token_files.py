@@ -93,8 +93,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files back, one per task, and describe each document found in them.
 
-    Returns ``doc_id``, the ``start`` of its ids in the whole stream, their number ``n_tokens``, and
-    ``ids_crc32``, their checksum as little-endian unsigned 32-bit integers. The end id is included.
+    Returns ``doc_id``, the ``start`` of its ids in the whole stream, their number ``n_tokens``, their
+    checksum ``ids_crc32`` as little-endian unsigned 32-bit integers, and their ``file``. The end id counts.
     """
     root, manifest = Folder(spark, folder).url(""), read_manifest(spark, folder)
 
@@ -102,10 +102,11 @@ def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
         system, path = _open_folder(root)
         for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_stream(f"{path}/{entry['file']}") as stream:
-                yield from _digests(pa.ipc.open_stream(stream), entry["first_token"], entry["n_tokens"])
+                for found in _digests(pa.ipc.open_stream(stream), entry["first_token"], entry["n_tokens"]):
+                    yield found.append_column("file", pa.repeat(root + entry["file"], len(found)))
 
     one_per_task = manifest.repartitionById(max(manifest.count(), 1), "part")
-    return one_per_task.mapInArrow(read_parts, ", ".join(f"{name} bigint" for name in _DIGESTS.names))
+    return one_per_task.mapInArrow(read_parts, "".join(f"{name} bigint, " for name in _DIGESTS.names) + "file string")
 
 
 class TokenFile:
