@@ -44,7 +44,7 @@ def sorted_buckets(text: np.ndarray, starts: np.ndarray, bucket_size: int = 1 <<
 
 def _heads(eight_bytes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The first seven bytes of each suffix as a number."""
-    return (eight_bytes[starts] >> np.uint64(8)).view(np.int64)
+    return (eight_bytes[starts].astype(np.uint64) >> np.uint64(8)).view(np.int64)
 
 
 def _ties(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
