@@ -13,7 +13,8 @@ from tallydock.operators.validation import Feed
 from tallydock.plans.ingest.loads import ingest_csv, loaded_export_date
 from tallydock.plans.models.layers import all_layers, stored_raw
 from tallydock.plans.quality.suite import run_checks
-from tallydock.plans.runs.daily import PUBLISHED, refresh_from_csv, serving_date
+from tallydock.plans.runs.builds import build_stored_tables, serving_date
+from tallydock.plans.runs.daily import PUBLISHED, refresh_from_csv
 from tallydock.plans.runs.lenient import reconcile_good_records, reconcile_inbox
 from tallydock.session import build_session
 from tallydock.sources.exports import read_export
@@ -23,22 +24,29 @@ from tallydock.sources.warehouse import Warehouse
 def load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Replace the raw tables from one or both CSV exports, all or nothing."""
     dates = [options.date] if options.date else []
-    [loads] = ingest_csv(warehouse, _exports(options), multiline=options.multiline, dates=dates)
+    [loads] = ingest_csv(warehouse, _exports(options), dates=dates)
     print(*loads, sep="\n")
     return all(each.accepted for each in loads)
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Do the daily run: load both exports, stage, match, check, and publish the marts."""
-    [day] = refresh_from_csv(warehouse, {options.date: _exports(options)}, options.multiline)
+    [day] = refresh_from_csv(warehouse, {options.date: _exports(options)})
     print(*day.loads, f"{day.export_date}: {day.status}; readers see {day.serving_date or 'nothing'}", sep="\n")
     return day.status == PUBLISHED
 
 
+def build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Build, check and publish the marts from the raw tables that are already loaded."""
+    report = build_stored_tables(warehouse)
+    print("Published" if report.passed else f"Not published: {report.failed_checks} checks failed")
+    return report.passed
+
+
 def salvage(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Publish the marts from the good records of both exports, and quarantine the bad ones."""
     paths = _exports(options).items()
-    exports = {feed: read_export(warehouse.spark, path, feed, options.multiline) for feed, path in paths}
+    exports = {feed: read_export(warehouse.spark, path, feed) for feed, path in paths}
     reconcile_good_records(warehouse, exports)
     return True
 
@@ -88,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description="Reconcile orders with warehouse shipments.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (load, refresh, salvage, inbox, check, sql, status):
+    for command in (load, refresh, build, salvage, inbox, check, sql, status):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("--warehouse", required=True, help="the folder that holds the tables")
         commands[command].set_defaults(command=command)
@@ -97,8 +105,6 @@ def _parser() -> argparse.ArgumentParser:
         for feed in FEEDS:
             about = "a CSV file, or a folder of parts with the same header"
             commands[command].add_argument(f"--{feed.name}", required=command is not load, help=about)
-        about = "no field holds a line break, so a large file is split without a shuffle"
-        commands[command].add_argument("--single-line", dest="multiline", action="store_false", help=about)
     commands[refresh].add_argument("--date", type=date.fromisoformat, required=True, help="the date of the exports")
     commands[load].add_argument("--date", type=date.fromisoformat, help="the date of the exports")
     commands[inbox].add_argument("folder", help="holds the folders orders and fulfillment")

@@ -1,7 +1,6 @@
-"""Declarative data checks, evaluated together in one scan of each table.
+"""Declarative data checks.
 
-Each row emits a *finding* for every check it could count against. The findings of all tables are
-summed in a single aggregation, so the number of shuffles doesn't grow with the number of checks.
+All checks of a table share one aggregation, except that a uniqueness check groups its own column.
 A table may have a ``copies`` column; a row then counts that many times.
 """
 
@@ -74,43 +73,33 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     Besides ``table_name``, ``column_name``, ``check_name`` and ``severity`` it has the number of
     rows ``observed`` by the check, its ``failures``, and a ``status`` of pass, warn or fail.
     """
-    findings = _findings(tables, checks)
-    every_check = findings.sparkSession.range(0, len(checks), numPartitions=1).selectExpr("int(id) AS check_no")
-    tallies = (
-        stack(findings, every_check)
-        .groupBy("check_no")
-        .agg(
-            F.expr("coalesce(sum(occurrences), 0) AS observed"),
-            F.expr("count(occurrences) AS distinct_values"),
-            F.expr("count_if(occurrences > 1) AS repeated_values"),
-        )
-    )
-    failures = f"""CASE counts WHEN '{Counts.ROWS.value}' THEN observed
-                               WHEN '{Counts.VALUES.value}' THEN distinct_values
-                               WHEN '{Counts.REPEATED_VALUES.value}' THEN repeated_values
-                               ELSE bigint(observed = 0) END"""
-    return (
-        _described(tallies, checks)
-        .withColumn("failures", F.expr(failures))
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "check_name",
-            "severity",
-            "observed",
-            "failures",
-            f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END AS status",
-        )
-    )
+    tallies, sharing = [], {}
+    for check in checks:
+        if check.counts is Counts.REPEATED_VALUES:
+            counts = _tally(check, "sum(occurrences)", "count_if(occurrences > 1)")
+            tallies.append(_value_counts(tables[check.table], check).selectExpr(f"array({counts}) AS tallies"))
+        else:
+            sharing.setdefault(check.table, []).append(check)
+    for table, own_checks in sharing.items():
+        counts = ", ".join(_row_tally(tables[table], check) for check in own_checks)
+        tallies.append(tables[table].selectExpr(f"array({counts}) AS tallies"))
+    status = f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END AS status"
+    return stack(*tallies).selectExpr("inline(tallies)").selectExpr("*", status)
 
 
 def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """For uniqueness and accepted-values checks: each failing ``value`` with its ``occurrences``."""
-    return (
-        _described(_findings(tables, checks), checks)
-        .where(f"counts = '{Counts.VALUES.value}' OR occurrences > 1")
-        .select("table_name", "column_name", "value", "occurrences")
-    )
+
+    def failing(check: Check) -> DataFrame:
+        values = _value_counts(tables[check.table], check)
+        return values.where("true" if check.counts is Counts.VALUES else "occurrences > 1").selectExpr(
+            f"{sql_text(check.table)} AS table_name",
+            f"{sql_text(check.column)} AS column_name",
+            "string(value) AS value",
+            "occurrences",
+        )
+
+    return stack(*map(failing, checks))
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
@@ -131,34 +120,25 @@ def _weight(rows: DataFrame) -> str:
     return COPIES if COPIES in rows.columns else "1L"
 
 
-def _findings(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The number of selected rows per check, and per value for the checks that count values."""
-    by_table: dict[str, list[str]] = {}
-    for number, check in enumerate(checks):
-        value = f"`{check.column}`" if check.counts in (Counts.VALUES, Counts.REPEATED_VALUES) else "NULL"
-        finding = f"if({check.selects}, struct({number} AS check_no, string({value}) AS value), NULL)"
-        by_table.setdefault(check.table, []).append(finding)
-
-    def emitted(table: str) -> DataFrame:
-        findings = f"explode(array({', '.join(by_table[table])})) AS finding"
-        return tables[table].selectExpr(findings, f"{_weight(tables[table])} AS weight")
-
-    return (
-        stack(*map(emitted, by_table))
-        .where("finding IS NOT NULL")
-        .groupBy("finding.check_no", "finding.value")
-        .agg(F.sum("weight").alias("occurrences"))
-    )
-
-
-def _described(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add the description of the check that each row's ``check_no`` stands for."""
-    descriptions = {
-        "table_name": [check.table for check in checks],
-        "column_name": [check.column for check in checks],
-        "check_name": [check.name for check in checks],
-        "severity": [check.severity for check in checks],
-        "counts": [check.counts.value for check in checks],
+def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
+    """The ``occurrences`` of each ``value``, in its own type, on the rows that the check selects."""
+    values = rows.where(check.selects).groupBy(F.col(f"`{check.column}`").alias("value"))
+    return values.agg(F.expr(f"sum({_weight(rows)}) AS occurrences"))
+
+
+def _row_tally(rows: DataFrame, check: Check) -> str:
+    """:func:`_tally` for a check that needs no grouping."""
+    selected = f"sum(if({check.selects}, {COPIES}, 0))" if COPIES in rows.columns else f"count_if({check.selects})"
+    failures = {
+        Counts.ROWS: selected,
+        Counts.VALUES: f"count(DISTINCT if({check.selects}, `{check.column}`, NULL))",
+        Counts.EMPTINESS: "bigint(count(*) = 0)",
     }
-    picks = [f"array({', '.join(map(sql_text, texts))})[check_no] AS {name}" for name, texts in descriptions.items()]
-    return rows.selectExpr("*", *picks)
+    return _tally(check, selected, failures[check.counts])
+
+
+def _tally(check: Check, observed: str, failures: str) -> str:
+    """A SQL struct of a check's description and its two aggregates."""
+    return f"""struct({sql_text(check.table)} AS table_name, {sql_text(check.column)} AS column_name,
+                      {sql_text(check.name)} AS check_name, {sql_text(check.severity)} AS severity,
+                      coalesce({observed}, 0) AS observed, coalesce({failures}, 0) AS failures)"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Name of the column that says how many identical rows a row stands for.
@@ -58,21 +59,45 @@ def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct ``keys`` of a batch, for finding its rows in tables that are sorted by them."""
+
+    keys: DataFrame
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """:func:`among`, behind a filter on the range of the first key column, which reaches the scan."""
+        return among(rows.where(self._in_range), self.keys)
+
+    @cached_property
+    def _in_range(self) -> Column:
+        key = F.col(self.keys.columns[0])
+        # As UTC, since Python would read a collected timestamp in the machine's own zone.
+        [bounds] = self.keys.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).toArrow().to_pylist()
+        least, greatest, has_null = bounds.values()
+        in_range = F.lit(False) if least is None else key.between(least, greatest)
+        return in_range | key.isNull() if has_null else in_range
+
+
+def unless_null(rows: DataFrame, key: str, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a left ``join`` only to the rows that have a ``key``. The others would all meet in one partition."""
+    return stack(join(rows.where(F.isnotnull(key))), rows.where(F.isnull(key)))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def expand_copies(rows: DataFrame, spread: bool = True, chunk_rows: int = 1_000) -> DataFrame:
+def expand_copies(rows: DataFrame, chunk_rows: int = 1_000) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, at least once, and drop that column.
 
     The copies are cut into chunks that are dealt over all tasks before they are written out, so
-    one row may stand for any number of rows. Turn ``spread`` off if no row has many copies.
+    one row may stand for any number of rows.
     """
     columns = [name for name in rows.columns if name != COPIES]
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk_rows})) AS _done")
-    if spread:
-        # Without a number, Spark would merge these partitions, which are small until they expand.
-        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Without a number, Spark would merge these partitions, which are small until they expand.
+    chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     copies = f"explode(array_repeat(0, int(least({COPIES} - _done, {chunk_rows})))) AS _copy"
     return chunks.selectExpr("*", copies).select(*columns)

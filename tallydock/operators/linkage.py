@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import COPIES, expand_copies, lookup, not_among, stack
@@ -31,9 +31,6 @@ MATCH_TYPES = (DIRECT, INFERRED, UNMATCHED_ORDER, UNMATCHED_FULFILLMENT)
 # What is known about a set of shipments, and how each figure adds up over several sets.
 _TOTALS = {"shipments": "sum", "shipped_qty": "sum", "first_ship_date": "min", "last_ship_date": "max"}
 
-# A task may multiply its rows by this much. Beyond it, the copies are dealt over all tasks.
-_COPIES_IN_PLACE = 30
-
 
 def of_type(rows: DataFrame, *match_types: str) -> DataFrame:
     """The rows with one of the given match types."""
@@ -94,7 +91,7 @@ class Linkage:
             F.expr("min(ship_date) AS first_ship_date"),
             F.expr("max(ship_date) AS last_ship_date"),
         )
-        return scratch_table(totals.observe(self._ledger_figures, F.expr("greatest(max(order_rows), 1) AS most_rows")))
+        return scratch_table(totals)
 
     @cached_property
     def open_orders(self) -> DataFrame:
@@ -188,17 +185,6 @@ class Linkage:
         unmatched = self._unmatched_ids.selectExpr("*", f"'{UNMATCHED_ORDER}' AS match_type", f"order_rows AS {COPIES}")
         return stack(self.linked_shipments, unmatched)
 
-    def expanded(self, view: DataFrame) -> DataFrame:
-        """One of the views with its ``copies`` written out. Only rows with many of them are shuffled."""
-        if self._ledger_figures.get["most_rows"] <= _COPIES_IN_PLACE:
-            return expand_copies(view, spread=False)
-        has_few = F.col(COPIES) <= _COPIES_IN_PLACE
-        return stack(expand_copies(view.where(has_few), spread=False), expand_copies(view.where(~has_few)))
-
-    @cached_property
-    def _ledger_figures(self) -> Observation:
-        return Observation()
-
     @cached_property
     def _second_tier(self) -> DataFrame:
         claims = self.ledger.where("claimed_sku IS NOT NULL").selectExpr("claimed_sku AS canonical_sku", *_TOTALS)

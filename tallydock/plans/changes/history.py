@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,9 @@ from tallydock.functions import blank_to_null, empty_to_null, names_where, parse
 from tallydock.operators.dedup import keep_greatest
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import export_dates, export_of, read_archive
-from tallydock.sources.warehouse import Warehouse
+from tallydock.sources.warehouse import Draft, Snapshot, Warehouse
+
+log = logging.getLogger(__name__)
 
 ORDER_HISTORY = "history.orders"
 
@@ -65,12 +68,29 @@ def order_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_next_export(stored: Snapshot, history: str, day: date) -> bool:
+    """Whether the export of ``day`` is newer than all that a history has taken in.
+
+    A repeat is passed over quietly. An older export that the history never saw can't be fitted in
+    any more, which is logged as a warning.
+    """
+    merged = stored.marks.get(history, [])
+    if merged and str(day) < merged[-1] and str(day) not in merged:
+        log.warning("The export of %s is left out of %s, which has already reached %s", day, history, merged[-1])
+    return not merged or str(day) > merged[-1]
+
+
+def note_merged_export(draft: Draft, history: str, day: date) -> None:
+    """Record that a history has taken in the export of ``day``."""
+    draft.mark(history, [*draft.marks.get(history, []), str(day)])
+
+
 def merge_export(warehouse: Warehouse, day: date, records: DataFrame) -> None:
     """Close and open validity periods in the stored history according to one export.
 
-    Exports must come oldest first. One that isn't newer than the last merged is skipped.
+    Exports must come oldest first; see :func:`is_next_export`.
     """
-    if day.toordinal() <= warehouse.snapshot().marks.get(ORDER_HISTORY, 0):
+    if not is_next_export(warehouse.snapshot(), ORDER_HISTORY, day):
         return
     with warehouse.draft() as draft:
         open_periods = stored_history(warehouse).where("valid_to IS NULL")
@@ -87,7 +107,7 @@ def merge_export(warehouse: Warehouse, day: date, records: DataFrame) -> None:
             .select("order_id", "valid_from", "valid_to", "state.*")
         )
         draft.upsert(ORDER_HISTORY, periods, ["order_id", "valid_from"])
-        draft.mark(ORDER_HISTORY, day.toordinal())
+        note_merged_export(draft, ORDER_HISTORY, day)
 
 
 def stored_history(warehouse: Warehouse) -> DataFrame:

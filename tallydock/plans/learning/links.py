@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.operators.dedup import keep_greatest
-from tallydock.operators.joins import lookup, stack
+from tallydock.operators.joins import lookup, stack, unless_null
 from tallydock.plans.masterdata.customers import account_customers
 from tallydock.plans.models.staging import read_orders, read_shipment_facts
 from tallydock.session import scratch_table, together
@@ -151,9 +151,9 @@ def learn_shipment_links(spark: SparkSession, data_dir: str, cutoff: date = date
     role = f"""CASE WHEN order_id IS NULL THEN 'unreferenced'
                     WHEN is_direct AND ship_date < DATE'{cutoff}' THEN 'training'
                     WHEN is_direct AND ship_date >= DATE'{cutoff}' THEN 'holdout' END AS row_role"""
-    shipments = lookup(shipments, one_row_per_id.selectExpr("*", "true AS is_direct"), ["order_id"], hint="merge")
-    # The lookup leaves the shipments without a reference together, and they are most of the work.
-    shipments = scratch_table(shipments.selectExpr("*", role).repartition("fulfillment_id"))
+    referred_to = one_row_per_id.selectExpr("*", "true AS is_direct")
+    shipments = unless_null(shipments, "order_id", lambda rows: lookup(rows, referred_to, ["order_id"], hint="merge"))
+    shipments = scratch_table(shipments.selectExpr("*", role))
 
     model = learn_link_model(shipments.where("row_role = 'training'"))
     scored = shipments.where("row_role != 'training'")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from tallydock.plans.models.matching import read_order_linkage
 from tallydock.plans.reports.orders import fill_status
 from tallydock.session import checkpoint
 
-# The model has a coefficient for this many of the commonest traits; rarer ones count as average.
-_MAX_TRAITS = 1_000
+# Every trait is hashed to one of this many coefficients, so none is left out, however rare.
+_COEFFICIENTS = 1 << 16
+# How strongly a coefficient is pulled to zero, in units of one order's loss. It tempers rare traits only.
+_SHRINKAGE = 3.0
 
 _KNOWN_AT_ORDER_TIME = ("order_id", "canonical_sku", "region", "ordered_qty", "order_date", "requested_ship_date")
 
@@ -32,26 +36,29 @@ def _traits() -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in traits.items()])
 
 
-def predict_from_traits(orders: DataFrame, outcome: Column, family: str, cutoff: date, default: float) -> DataFrame:
+def predict_from_traits(orders: DataFrame, outcome: Column, cutoff: date, default: float) -> DataFrame:
     """The orders from ``cutoff`` on, with the ``prediction`` of a model of the earlier ones' outcome.
 
-    The model is a generalised linear one of the given ``family``. Orders with equal traits are
-    averaged first, so the fit passes over a small table. Without any it predicts ``default``.
+    A boolean outcome gets a logistic regression, and a number a linear one. Orders that are alike
+    are counted first, so the fit passes over a smaller table. Without any it predicts ``default``.
     """
-    orders = orders.withColumns({"traits": _traits(), "outcome": outcome.cast("double")})
-    is_past = F.col("order_date") < F.lit(cutoff)
-    cells = checkpoint(
+    orders = orders.withColumns({"traits": _traits(), "outcome": outcome})
+    is_past, is_boolean = F.col("order_date") < F.lit(cutoff), dict(orders.dtypes)["outcome"] == "boolean"
+    cells = (
         orders.where(is_past & F.isnotnull("outcome"))
-        .groupBy("traits")
-        .agg(F.avg("outcome").alias("label"), F.count("*").alias("orders"))
+        .groupBy("traits", *["outcome"] * is_boolean)
+        .agg(F.expr("avg(double(outcome)) AS label"), F.count("*").alias("orders"))
     )
-    counted = cells.select(F.explode("traits").alias("trait"), "orders").groupBy("trait").sum("orders")
-    vocabulary = [row.trait for row in counted.orderBy(F.desc("sum(orders)"), "trait").take(_MAX_TRAITS)]
-    if not vocabulary:
-        return orders.where(~is_past).withColumn("prediction", F.lit(default))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, weightCol="orders", regParam=0.01, tol=1e-3)
-    return regression.fit(encoder.transform(cells)).transform(encoder.transform(orders.where(~is_past)))
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_COEFFICIENTS)
+    cells, new_orders = checkpoint(encoder.transform(cells)), encoder.transform(orders.where(~is_past))
+    n_orders = cells.agg(F.sum("orders")).first()[0]
+    if not n_orders:
+        return new_orders.withColumn("prediction", F.lit(default))
+
+    settings = {"weightCol": "orders", "regParam": _SHRINKAGE / n_orders, "standardization": False, "maxIter": 15}
+    regression = LogisticRegression(family="binomial", **settings) if is_boolean else LinearRegression(**settings)
+    scored = regression.fit(cells).transform(new_orders)
+    return scored.withColumn("prediction", vector_to_array("probability")[1]) if is_boolean else scored
 
 
 def predict_shortfall_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
@@ -59,7 +66,7 @@ def predict_shortfall_risk(spark: SparkSession, data_dir: str, cutoff: date = da
     linkage = read_order_linkage(spark, data_dir)
     orders = not_among(fill_status(linkage), linkage.ledger.where("order_rows > 1").select("order_id"))
     orders = orders.selectExpr(*_KNOWN_AT_ORDER_TIME, "shortfall_qty > 0 AS is_short")
-    scored = predict_from_traits(checkpoint(orders), F.col("is_short"), "binomial", cutoff, 0.5)
+    scored = predict_from_traits(checkpoint(orders), F.col("is_short"), cutoff, 0.5)
     return scored.selectExpr("order_id", "is_short", "round(prediction, 6) AS risk")
 
 
@@ -72,5 +79,5 @@ def predict_lead_time(spark: SparkSession, data_dir: str, cutoff: date = date(20
     orders = lookup(linkage.orders, linkage.ledger.where("order_rows = 1"), ["order_id"], "inner", hint="merge")
     orders = orders.selectExpr(*_KNOWN_AT_ORDER_TIME, "datediff(first_ship_date, order_date) AS actual_days")
     log_days = F.expr("log1p(if(actual_days < 0, 0, actual_days))")
-    scored = predict_from_traits(checkpoint(orders), log_days, "gaussian", cutoff, 0.0)
+    scored = predict_from_traits(checkpoint(orders), log_days, cutoff, 0.0)
     return scored.selectExpr("order_id", "actual_days", "round(expm1(prediction), 3) AS predicted_days")

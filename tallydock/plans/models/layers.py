@@ -12,8 +12,8 @@ from tallydock.operators.linkage import Linkage
 from tallydock.plans.models import marts
 from tallydock.plans.models.matching import counted_details, counted_match_map
 from tallydock.plans.models.staging import stage_fulfillment, stage_orders
-from tallydock.session import checkpoint
-from tallydock.sources.tables import read_table
+from tallydock.session import in_parallel, scratch_table
+from tallydock.sources.tables import read_table, table_version
 from tallydock.sources.warehouse import Snapshot
 
 Models = dict[str, DataFrame]
@@ -30,6 +30,16 @@ def read_raw(spark: SparkSession, data_dir: str) -> Models:
     return {name: read_table(spark, data_dir, name) for name in RAW}
 
 
+def raw_versions(spark: SparkSession, data_dir: str) -> list[str]:
+    """What identifies the present state of a data folder's two raw tables."""
+    return in_parallel(spark, lambda name: table_version(spark, data_dir, name), RAW)
+
+
+def stored_raw_versions(stored: Snapshot) -> list[str | None]:
+    """:func:`raw_versions` for a warehouse."""
+    return stored.versions(*[feed.table for feed in FEEDS])
+
+
 def stored_raw(stored: Snapshot) -> Models:
     """The two raw tables of a warehouse."""
     return {name: stored.read(feed.table) for name, feed in zip(RAW, FEEDS)}
@@ -64,6 +74,6 @@ def mart_layer(linkage: Linkage, counted: bool = False) -> Models:
 def all_layers(raw: Models) -> Models:
     """The raw tables and every model, without publishing any."""
     staged = staging_layer(raw)
-    staged["stg_fulfillment"] = checkpoint(staged["stg_fulfillment"])
+    staged["stg_fulfillment"] = scratch_table(staged["stg_fulfillment"])
     linkage = link_staged(staged)
     return raw | staged | intermediate_layer(linkage) | mart_layer(linkage, counted=True)

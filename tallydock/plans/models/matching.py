@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import fill_qty, overfill_flag, row_fill_rate
-from tallydock.operators.joins import COPIES
+from tallydock.operators.joins import COPIES, expand_copies, unless_null
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
-from tallydock.session import checkpoint
+from tallydock.session import scratch_table
 
 _SHIPMENT_COLUMNS = (
     "fulfillment_id",
@@ -27,10 +27,10 @@ _SHIPMENT_COLUMNS = (
 def read_linkage(spark: SparkSession, data_dir: str, details: bool = False) -> Linkage:
     """The links within a data folder. With ``details`` the shipments have all their staged columns.
 
-    The shipments are checkpointed, because both the ledger and the views of shipments read them.
+    The shipments are stored, because the ledger and the views of shipments each read some of their columns.
     """
     shipments = read_shipments(spark, data_dir) if details else read_shipment_facts(spark, data_dir)
-    return Linkage(read_orders(spark, data_dir), checkpoint(shipments), many_views=True)
+    return Linkage(read_orders(spark, data_dir), scratch_table(shipments), many_views=True)
 
 
 def read_order_linkage(spark: SparkSession, data_dir: str) -> Linkage:
@@ -45,13 +45,14 @@ def counted_match_map(linkage: Linkage) -> DataFrame:
 
 def match_map(linkage: Linkage) -> DataFrame:
     """One row per pair of order row and shipment, per unmatched order row and per unmatched shipment."""
-    return linkage.expanded(counted_match_map(linkage))
+    return expand_copies(counted_match_map(linkage))
 
 
 def join_details(linkage: Linkage) -> DataFrame:
     """Each row of the match map with its shipment, every row of its order, and the fill metrics."""
     links = linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES)
-    pairs = links.join(linkage.orders.hint("merge"), "order_id", "left").select(
+    pairs = unless_null(links, "order_id", lambda known: known.join(linkage.orders.hint("merge"), "order_id", "left"))
+    pairs = pairs.select(
         "match_type",
         *linkage.orders.columns,
         *_SHIPMENT_COLUMNS,
@@ -60,7 +61,7 @@ def join_details(linkage: Linkage) -> DataFrame:
         overfill_flag("shipped_qty", "ordered_qty").alias("is_overfilled"),
         COPIES,
     )
-    return linkage.expanded(pairs)
+    return expand_copies(pairs)
 
 
 def counted_details(linkage: Linkage) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Draft, Warehouse
+from tallydock.sources.warehouse import Draft, Snapshot, Warehouse
 
 # The match map and the joined table are steps on the way and are never stored.
 PUBLISHED_AS = {
@@ -25,10 +25,18 @@ def store_models(draft: Draft, models: Mapping[str, DataFrame]) -> dict[str, Dat
     return dict(zip(models, stored))
 
 
+def note_model_sources(draft: Draft, versions: Sequence[str | None] | None) -> None:
+    """Record the versions of the two raw tables that all five models were built from, if there are such."""
+    draft.note_sources(PUBLISHED_AS["mart_fill_rate"], versions)
+
+
+def model_sources(stored: Snapshot) -> list[str | None] | None:
+    """What :func:`note_model_sources` last recorded."""
+    return stored.sources(PUBLISHED_AS["mart_fill_rate"])
+
+
 def publish_model(model: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
     """Store one model, make it available to SQL under its name, and return it as stored."""
-    warehouse = Warehouse(rows.sparkSession, warehouse_dir)
-    with warehouse.draft() as draft:
-        stored = store_models(draft, {model: rows})
-    warehouse.publish(PUBLISHED_AS[model])
-    return stored[model]
+    with Warehouse(rows.sparkSession, warehouse_dir).draft() as draft:
+        note_model_sources(draft, None)
+        return draft.replace(PUBLISHED_AS[model], rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +86,26 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class Report:
-    """The outcomes of a set of checks."""
+    """The outcomes of a set of checks, and the rows of the tables that were counted."""
 
-    outcomes: list[Outcome]
+    outcomes: list[Outcome] = field(default_factory=list)
+    row_counts: dict[str, int] = field(default_factory=dict)
+
+    def __add__(self, other: Report) -> Report:
+        return Report(self.outcomes + other.outcomes, self.row_counts | other.row_counts)
+
+    def of(self, table: str) -> Report:
+        """The outcomes of one table's checks."""
+        return Report([outcome for outcome in self.outcomes if outcome.table_name == table])
+
+    @property
+    def failed_checks(self) -> int:
+        return sum(outcome.status == "fail" for outcome in self.outcomes)
 
     @property
     def passed(self) -> bool:
         """The overall verdict. Only a check of error severity can fail it."""
-        return all(outcome.status != "fail" for outcome in self.outcomes)
+        return not self.failed_checks
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per check."""
@@ -115,6 +127,15 @@ def run_checks(models: Models, checks: Sequence[Check] = CHECKS) -> Report:
     return Report([outcome for outcomes in by_table for outcome in outcomes])
 
 
+def check_models(models: Models) -> Report:
+    """Count the given tables and evaluate all the checks that are about them."""
+    own_checks = [check for check in CHECKS if check.table in models]
+    counts = [check for check in map(has_rows, models) if check not in own_checks]
+    found = {outcome[:3]: outcome for outcome in run_checks(models, own_checks + counts).outcomes}
+    row_counts = {name: found[name, "*", "row_count"].observed for name in models}
+    return Report([found[check.table, check.column, check.name] for check in own_checks], row_counts)
+
+
 def log_report(report: Report) -> None:
     """Log each check that didn't pass, at its severity, and then the verdict."""
     levels = {"fail": logging.ERROR, "warn": logging.WARNING}

@@ -2,104 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.feeds import FEEDS
-from tallydock.operators.checks import has_rows
 from tallydock.operators.joins import stack
-from tallydock.plans.ingest.loads import load_feed
+from tallydock.plans.ingest.loads import load_feed, loaded_export_date, note_export_date
 from tallydock.plans.models.layers import (
     ALL_TABLES,
+    MARTS,
     STAGING,
     Models,
     intermediate_layer,
     link_staged,
     mart_layer,
+    raw_versions,
     read_raw,
     staging_layer,
     stored_raw,
+    stored_raw_versions,
 )
-from tallydock.plans.models.matching import counted_match_map, join_details
-from tallydock.plans.models.publishing import PUBLISHED_AS, store_models
-from tallydock.plans.quality.suite import CHECKS, Outcome, Report, log_report, run_checks
-from tallydock.session import in_parallel, scratch_folder, scratch_scope
+from tallydock.plans.models.publishing import PUBLISHED_AS, note_model_sources, store_models
+from tallydock.plans.quality.suite import CHECKS, Outcome, Report, check_models, log_report
+from tallydock.session import in_parallel, scratch_folder, scratch_scope, together
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import daily_exports
-from tallydock.sources.warehouse import Draft, Warehouse
+from tallydock.sources.warehouse import Draft, Snapshot, Warehouse
 
 CHECK_RESULTS = "audit.check_results"
 
+_SERVING_MARK = "serving_date"
 
-class TableStatus(NamedTuple):
-    """How one table fared in a checked build. The counts are ``None`` if it was skipped."""
 
-    table_name: str
-    status: str = "skipped"
-    failed_checks: int | None = None
-    row_count: int | None = None
+def serving_date(snapshot: Snapshot) -> date | None:
+    """The export date that the published models come from, if they come from the exports of one date."""
+    day_number = snapshot.marks.get(_SERVING_MARK)
+    return date.fromordinal(day_number) if day_number else None
 
 
-class CheckedBuild:
-    """The record of a build that tests each table before anything is made from it."""
+def build_models(draft: Draft, raw: Models, versions: Sequence[str | None]) -> Models:
+    """Store the staging models and marts in a draft, whatever the data. Returns all nine tables.
 
-    def __init__(self) -> None:
-        self.tables = {name: TableStatus(name) for name in ALL_TABLES}
-        self._outcomes = {
-            (check.table, check.column, check.name): Outcome(check.table, check.column, check.name, check.severity)
-            for check in CHECKS
-        }
+    ``versions`` are those of the two ``raw`` tables.
+    """
+    staged = store_models(draft, staging_layer(raw))
+    linkage = link_staged(staged)
+    note_model_sources(draft, versions)
+    draft.mark(_SERVING_MARK, None)
+    return raw | staged | intermediate_layer(linkage) | store_models(draft, mart_layer(linkage))
 
-    @property
-    def report(self) -> Report:
-        """All 55 checks; those of skipped tables are marked as skipped."""
-        return Report(list(self._outcomes.values()))
 
-    def passed(self, *tables: str) -> bool:
-        return all(self.tables[name].status == "passed" for name in tables)
+def build_and_check(draft: Draft) -> Report:
+    """Build all models from the draft's raw tables, and evaluate all 55 checks whatever fails.
 
-    def test(self, models: Models) -> Models:
-        """Count and check some tables in one job, and return those that passed."""
-        if not models:
-            return {}
-        checks = dict.fromkeys([*(check for check in CHECKS if check.table in models), *map(has_rows, models)])
-        found = {outcome[:3]: outcome for outcome in run_checks(models, list(checks)).outcomes}
-        self._outcomes |= {key: outcome for key, outcome in found.items() if key in self._outcomes}
-        for name in models:
-            failed = sum(each.table_name == name and each.status == "fail" for each in self._outcomes.values())
-            row_count = found[name, "*", "row_count"].observed
-            self.tables[name] = TableStatus(name, "failed" if failed else "passed", failed, row_count)
-        return {name: rows for name, rows in models.items() if self.passed(name)}
+    The draft keeps the results of the checks, and the five published models only if no error check failed.
+    """
+    spark, raw = draft.spark, stored_raw(draft)
+    with scratch_scope(spark):
+        staged = store_models(draft, staging_layer(raw))
+        linkage = link_staged(staged)
+        report, links = together(spark, lambda: check_models(raw | staged), lambda: intermediate_layer(linkage))
+
+        def check_marts() -> Report:
+            # Marts that can't be published are only counted, so repeated order ids multiply no rows.
+            marts = store_models(draft, mart_layer(linkage)) if report.passed else mart_layer(linkage, counted=True)
+            return check_models(marts)
+
+        report = sum(together(spark, lambda: check_models(links), check_marts), report)
+    store_report(draft, report)
+    if report.passed:
+        note_model_sources(draft, stored_raw_versions(draft))
+        day, other_day = (loaded_export_date(draft, feed) for feed in FEEDS)
+        draft.mark(_SERVING_MARK, day.toordinal() if day and day == other_day else None)
+    else:
+        draft.withdraw(*PUBLISHED_AS.values())
+    return report
+
+
+def build_stored_tables(warehouse: Warehouse) -> Report:
+    """Build, check and publish the models from the loaded raw tables. After a failed check the earlier ones stay."""
+    with warehouse.draft() as draft:
+        return build_and_check(draft)
 
 
-def build_models(draft: Draft, raw: Models) -> Models:
-    """Store the staging models and marts in a draft, whatever the data. Returns all nine tables."""
-    staged = store_models(draft, staging_layer(raw))
-    linkage = link_staged(staged)
-    return raw | staged | intermediate_layer(linkage) | store_models(draft, mart_layer(linkage))
+def build_layer_by_layer(draft: Draft) -> Report:
+    """Test each table before anything is made from it, and skip whatever depends on a failure.
 
+    Only models that pass stay in the draft, together with the results of all checks. A skipped
+    table has no row count in the report.
+    """
+    reports = []
 
-def build_checked_models(draft: Draft, raw: Models) -> CheckedBuild:
-    """Build layer by layer, and skip whatever depends on a table that fails its checks.
+    def passing(models: Models) -> Models:
+        if models:
+            reports.append(check_models(models))
+        return {name: rows for name, rows in models.items() if reports[-1].of(name).passed}
 
-    Only models that pass stay in the draft, together with the results of all checks.
-    """
-    build = CheckedBuild()
-    staged = build.test(store_models(draft, staging_layer(build.test(raw))))
-    if build.passed(*STAGING):
+    passed = passing(store_models(draft, staging_layer(passing(stored_raw(draft)))))
+    if len(passed) == len(STAGING):
         with scratch_scope(draft.spark):
-            linkage = link_staged(staged)
-            build.test({"order_match_map": counted_match_map(linkage)})
-            if build.passed("order_match_map"):
-                build.test({"orders_fulfillment_joined": join_details(linkage)})
-            if build.passed("orders_fulfillment_joined"):
-                build.test(store_models(draft, mart_layer(linkage)))
-    draft.withdraw(*[table for model, table in PUBLISHED_AS.items() if not build.passed(model)])
-    store_report(draft, build.report)
-    return build
+            linkage = link_staged(passed)
+            if all(passing({name: rows}) for name, rows in intermediate_layer(linkage).items()):
+                passed |= passing(store_models(draft, mart_layer(linkage)))
+    draft.withdraw(*[table for model, table in PUBLISHED_AS.items() if model not in passed])
+
+    report = sum(reports, Report())
+    skipped = [check for check in CHECKS if check.table not in report.row_counts]
+    report += Report([Outcome(check.table, check.column, check.name, check.severity) for check in skipped])
+    store_report(draft, report)
+    return report
 
 
 def store_report(draft: Draft, report: Report) -> None:
@@ -110,10 +124,8 @@ def store_report(draft: Draft, report: Report) -> None:
 
 def publish_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and publish both staging models and the three marts, and describe what SQL then sees."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.draft() as draft:
-        build_models(draft, read_raw(spark, data_dir))
-    warehouse.publish(*PUBLISHED_AS.values())
+    with scratch_scope(spark), Warehouse(spark, warehouse_dir).draft() as draft:
+        build_models(draft, read_raw(spark, data_dir), raw_versions(spark, data_dir))
 
     def described(name: str) -> DataFrame:
         view = spark.table(name)
@@ -131,16 +143,23 @@ def publish_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def build_with_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the checked build for each archived date that loads, and tell how each table fared.
 
-    Every date gets a warehouse of its own, in a folder named after it.
+    Every date gets a warehouse of its own, in a folder named after it. None is put in the catalog.
     """
     exports = daily_exports(spark, data_dir)
     location = warehouse_dir or scratch_folder(spark, "builds")
 
+    def outcome(report: Report, table: str) -> tuple:
+        if table not in report.row_counts:
+            return "skipped", None, None
+        own = report.of(table)
+        return "passed" if own.passed else "failed", own.failed_checks, report.row_counts[table]
+
     def build_day(day: date) -> list[tuple]:
-        with Warehouse(spark, f"{location}/{day}").draft() as draft:
-            if not all(load_feed(draft, feed, exports[day][feed]).accepted for feed in FEEDS):
-                return []
-            return [(day, *table) for table in build_checked_models(draft, stored_raw(draft)).tables.values()]
+        with Warehouse(spark, f"{location}/{day}").draft().abandoned_on_error() as draft:
+            loads = (load_feed(draft, feed, exports[day][feed]) for feed in FEEDS)
+            report = build_layer_by_layer(draft) if all(load.accepted for load in loads) else None
+        draft.commit()
+        return [(day, table, *outcome(report, table)) for table in ALL_TABLES] if report else []
 
     builds = in_parallel(spark, build_day, exports)
     return literal_table(
@@ -148,3 +167,58 @@ def build_with_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         [table for tables in builds for table in tables],
         "export_date date, table_name string, status string, failed_checks bigint, row_count bigint",
     )
+
+
+def build_loaded_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build from the newest sound exports and then from the raw tables, and tell what each build found and served.
+
+    Both builds are :func:`build_stored_tables` on one warehouse, so the second shows whether the raw
+    tables may replace what the first published.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw = read_raw(spark, data_dir)
+
+    def load(tables: Sequence[DataFrame]) -> None:
+        with warehouse.draft() as draft:
+            in_parallel(spark, lambda pair: draft.replace(pair[0].table, pair[1]), zip(FEEDS, tables))
+            for feed in FEEDS:
+                note_export_date(draft, feed, None)
+
+    def build(number: int) -> list[tuple]:
+        report, stored = build_stored_tables(warehouse), warehouse.snapshot()
+        served = {mart: spark.table(PUBLISHED_AS[mart]).count() for mart in MARTS if PUBLISHED_AS[mart] in stored}
+
+        def findings(own: Report) -> tuple[int, int, int]:
+            return len(own.outcomes), own.failed_checks, sum(outcome.failures for outcome in own.outcomes)
+
+        return [
+            (number, table, report.row_counts[table], *findings(report.of(table)), report.passed, served.get(table))
+            for table in ALL_TABLES
+        ]
+
+    if not _load_newest_sound_exports(warehouse, data_dir):
+        load([rows.limit(0) for rows in raw.values()])
+    first_build = build(1)
+    load(list(raw.values()))
+    return literal_table(
+        spark,
+        first_build + build(2),
+        "build_no int, table_name string, row_count bigint, checks_run bigint, failed_checks bigint, "
+        "failures bigint, published boolean, served_rows bigint",
+    )
+
+
+def _load_newest_sound_exports(warehouse: Warehouse, data_dir: str) -> bool:
+    """Load the last archived date that a daily run would publish; false if there is none."""
+    for day, exports in reversed(daily_exports(warehouse.spark, data_dir).items()):
+        with warehouse.draft() as draft:
+            loads = in_parallel(warehouse.spark, lambda pair: load_feed(draft, *pair), exports.items())
+            # Loaded records can only fail checks of the raw tables and of staging.
+            if all(load.accepted for load in loads):
+                raw = stored_raw(draft)
+                if check_models(raw | staging_layer(raw)).passed:
+                    for feed in FEEDS:
+                        note_export_date(draft, feed, day)
+                    return True
+            draft.withdraw(*[feed.table for feed in FEEDS])
+    return False

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +12,17 @@ from pyspark.sql import functions as F
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed
 from tallydock.plans.ingest.loads import Export, Load, load_csv, load_feed, note_export_date
-from tallydock.plans.models.layers import stored_raw
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import Report
-from tallydock.plans.runs.builds import CHECK_RESULTS, build_checked_models
-from tallydock.session import in_parallel
+from tallydock.plans.runs.builds import build_and_check, serving_date
+from tallydock.session import in_turn
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import daily_exports, read_archive
-from tallydock.sources.warehouse import Draft, Snapshot, Warehouse
+from tallydock.sources.warehouse import Draft, Warehouse
 
 PUBLISHED = "published"
 CHECKS_FAILED = "checks_failed"
 
-_SERVING_MARK = "serving_date"
-_TABLES = (ORDERS.table, FULFILLMENT.table, *PUBLISHED_AS.values(), CHECK_RESULTS)
-
 
 @dataclass(frozen=True)
 class Run:
@@ -40,11 +35,6 @@ class Run:
     serving_date: date | None = None
 
 
-def serving_date(snapshot: Snapshot) -> date | None:
-    """The export date that the published models come from."""
-    return date.fromordinal(snapshot.marks[_SERVING_MARK]) if _SERVING_MARK in snapshot.marks else None
-
-
 def _prepare(
     draft: Draft, day: date, exports: Mapping[Feed, Export], loader: Callable[[Draft, Feed, Export], Load]
 ) -> Run:
@@ -55,12 +45,8 @@ def _prepare(
         if not loads[-1].accepted:
             return Run(day, f"{feed.name}_rejected", loads)
         note_export_date(draft, feed, day)
-    report = build_checked_models(draft, stored_raw(draft)).report
-    if not report.passed:
-        draft.withdraw(*PUBLISHED_AS.values())
-        return Run(day, CHECKS_FAILED, loads, report)
-    draft.mark(_SERVING_MARK, day.toordinal())
-    return Run(day, PUBLISHED, loads, report)
+    report = build_and_check(draft)
+    return Run(day, PUBLISHED if report.passed else CHECKS_FAILED, loads, report)
 
 
 def run_days(
@@ -72,29 +58,27 @@ def run_days(
 
     A rejected export ends its run, and a failed error check withholds the models; either way
     readers keep the earlier ones, and later dates go ahead. No date reads another's tables, so a
-    backlog of dates is worked on side by side and only committed in order.
+    backlog of dates is worked on side by side, and each is committed when its turn comes. If a date
+    ends in an error, that is raised after the others are committed.
     """
 
     def prepare(day: date) -> tuple[Draft, Run]:
-        draft = warehouse.draft()
-        return draft, _prepare(draft, day, exports[day], loader)
+        with warehouse.draft().abandoned_on_error() as draft:
+            return draft, _prepare(draft, day, exports[day], loader)
 
     warehouse.create_schemas("raw", "staging", "marts")
     warehouse.discard_unfinished()
     runs = []
-    for draft, run in in_parallel(warehouse.spark, prepare, sorted(exports)):
-        draft.commit()
-        runs.append(replace(run, serving_date=serving_date(warehouse.snapshot())))
-    stored = warehouse.snapshot()
-    warehouse.publish(*[name for name in _TABLES if name in stored])
+    with warehouse.publishing_changes():
+        for draft, run in in_turn(warehouse.spark, prepare, sorted(exports)):
+            draft.commit()
+            runs.append(replace(run, serving_date=serving_date(warehouse.snapshot())))
     return runs
 
 
-def refresh_from_csv(
-    warehouse: Warehouse, paths: Mapping[date, Mapping[Feed, str]], multiline: bool = True
-) -> list[Run]:
+def refresh_from_csv(warehouse: Warehouse, paths: Mapping[date, Mapping[Feed, str]]) -> list[Run]:
     """Run each date from its two CSV exports to the published marts. A rerun gives the same tables."""
-    return run_days(warehouse, paths, partial(load_csv, multiline=multiline))
+    return run_days(warehouse, paths, load_csv)
 
 
 def served_fill_rate(warehouse: Warehouse) -> DataFrame:

@@ -12,11 +12,11 @@ from tallydock.operators.joins import expand_copies
 from tallydock.operators.validation import Feed, bad_records, good_records, validate
 from tallydock.plans.ingest.files import check_files
 from tallydock.plans.ingest.loads import note_export_date
-from tallydock.plans.models.layers import stored_raw
+from tallydock.plans.models.layers import stored_raw, stored_raw_versions
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.quality.suite import run_checks
 from tallydock.plans.runs.builds import build_models, store_report
-from tallydock.session import in_parallel
+from tallydock.session import in_parallel, scratch_scope
 from tallydock.sources.exports import read_inbox
 from tallydock.sources.tables import export_of, read_archive
 from tallydock.sources.warehouse import Warehouse
@@ -31,22 +31,20 @@ def reconcile_good_records(warehouse: Warehouse, exports: Mapping[Feed, DataFram
     for feed, records in exports.items():
         validated = validate(records, feed)
         tables |= {feed.table: good_records(validated, feed), f"quarantine.{feed.name}": bad_records(validated)}
-    with warehouse.draft() as draft:
+    with scratch_scope(warehouse.spark), warehouse.draft() as draft:
         in_parallel(warehouse.spark, lambda name: draft.replace(name, tables[name]), tables)
         for feed in exports:
             note_export_date(draft, feed, None)
-        build_models(draft, stored_raw(draft))
-    warehouse.publish(*PUBLISHED_AS.values())
+        build_models(draft, stored_raw(draft), stored_raw_versions(draft))
 
 
 def reconcile_inbox(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Publish the models from the CSV files in ``<inbox>/<feed>/``, and return the match map.
+    """Publish the models from the CSV files in ``<inbox>/<feed>/``, and return the stored match map.
 
     A file with a bad header or any bad record is left out whole and listed, with the reason, in
     ``audit.rejected_<feed>_files``. The checks are reported but withhold nothing.
     """
-    spark = warehouse.spark
-    with warehouse.draft() as draft:
+    with scratch_scope(warehouse.spark), warehouse.draft() as draft:
 
         def load(feed: Feed) -> None:
             files = check_files(read_inbox(spark, f"{inbox}/{feed.name}"), feed)
@@ -54,11 +52,10 @@ def reconcile_inbox(warehouse: Warehouse, inbox: str) -> DataFrame:
             draft.replace(feed.table, files.rows)
             note_export_date(draft, feed, None)
 
-        in_parallel(spark, load, FEEDS)
-        models = build_models(draft, stored_raw(draft))
+        in_parallel(warehouse.spark, load, FEEDS)
+        models = build_models(draft, stored_raw(draft), stored_raw_versions(draft))
         store_report(draft, run_checks(models))
-    warehouse.publish(*PUBLISHED_AS.values())
-    return expand_copies(models["order_match_map"])
+        return draft.replace("audit.inbox_match_map", expand_copies(models["order_match_map"]))
 
 
 def reconcile_with_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -105,9 +105,21 @@ def in_parallel(
 
     Results keep the order of ``items``, and the jobs keep the caller's job group and scratch scope.
     """
+    return list(in_turn(spark, job, items, at_once))
+
+
+def in_turn(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
+) -> Iterator[Result]:
+    """:func:`in_parallel`, giving each result as soon as its turn has come.
+
+    A job that raises an error doesn't keep back the results after it. The first such error is raised last.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in started]
+        yield from (future.result() for future in started if future.exception() is None)
+    for future in started:
+        future.result()
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

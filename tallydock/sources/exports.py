@@ -1,25 +1,27 @@
 """Reading headed UTF-8 CSV as text, with fields bound by header name.
 
-A daily export has one header, so Spark's CSV reader takes it, unless that would leave a large file
-to a single task. Field offices send many small files, each with its own column order. Spark's
-reader would bind all of them by the first file's header, so those are read as whole texts and
-split with column expressions.
+Records are split into fields by one set of column expressions, which follow the rules of Python's
+``csv`` module. Spark's own reader doesn't: it rewrites line ends inside quotes, can't split a file
+that has such fields, and binds all files by the first one's header.
+
+A daily export is large and has one header, so it is read in blocks of lines. Field offices send many
+small files, each with its own column order, and those are read as whole texts.
 """
 
 from __future__ import annotations
 
 import csv
+import io
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions import empty_to_null, parse_integer
 from tallydock.operators.dedup import keep_greatest
 from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed, SchemaError
-from tallydock.sources.filesystem import input_file_names
-from tallydock.sources.literals import literal_table
+from tallydock.session import together
+from tallydock.sources.filesystem import Folder
 from tallydock.sources.multiline import whole_records
 
 # A quote opens a quoted part only at the start of a field. Possessive quantifiers keep the
@@ -30,12 +32,11 @@ _RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _FIRST_RECORD = rf"\A{_RECORD}"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z){_RECORD}"
 _NEXT_FIELD = rf"\G({_QUOTED}[^,]*+),"
+_NEXT_RECORD_IN_LINE = rf"\G\r*+(?!\z)({_QUOTED}[^,\r]*+(?:,{_QUOTED}[^,\r]*+)*+)"
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
-# Splitting multi-line files costs several times the work. It is done only if one file is beyond
-# both this size and this share of its export.
-MAX_UNSPLIT_BYTES = 2**30
-_MAX_UNSPLIT_SHARE = 0.01
+# How the error begins with which a job fails if the parts of an export have different headers.
+OTHER_HEADER = "CSV header does not conform to the export's"
 
 # Records of one file that stay together when a file's records are dealt over the tasks.
 _RECORDS_PER_CHUNK = 1_000
@@ -47,76 +48,31 @@ _FILES_PER_TASK = 500
 _WITH_RECEIPT = r"(?s)\A(?:(-?[0-9]+)_(-?[0-9]+)__)?(.*)\z"
 
 
-def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The text records of an export: one CSV file, or a folder of files with the same header.
 
     Columns may come in any order and extra ones are ignored; a missing one raises
-    :class:`SchemaError`. Each record also gets its ``source_file``. A large file is split over many
-    tasks. That takes a shuffle, which ``multiline=False`` saves if no field holds a line break.
+    :class:`SchemaError`. Records may end in LF, CRLF or CR, and empty lines are skipped. Each record
+    also gets its ``source_file``. Every block of a file is read by a task of its own.
     """
     lines = spark.read.text(path, lineSep="\n")
-    first = lines.first()
-    header_line = first.value if first else ""
-    header = next(csv.reader(header_line.splitlines()), [])
+    first_line, joined = together(spark, lines.where("_metadata.file_block_start = 0").first, lambda: whole_records(lines))
+    header = next(csv.reader(io.StringIO(first_line.value if first_line else "", newline="")), [])
     missing = [name for name in feed.required_columns if name not in header]
     if missing:
         raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
 
-    if multiline and _has_outsize_file(lines, path):
-        fields = _split_fields(whole_records(lines), header)
-    elif multiline and header_line.endswith("\r"):
-        fields = _read_crlf_fields(spark, path, header, last_name_is_quoted=header_line.endswith('"\r'))
-    else:
-        fields = _read_fields(spark, path, header, multiLine=multiline)
-    sources = {name: f"_{header.index(name)}" if name in header else "string(NULL)" for name in feed.columns}
-    return fields.selectExpr("source_file", *[f"{source} AS {name}" for name, source in sources.items()])
-
-
-def _has_outsize_file(lines: DataFrame, path: str) -> bool:
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return False
-    files = lines.sparkSession.read.format("binaryFile").load(path)
-    return files.agg(F.max("length") > _MAX_UNSPLIT_SHARE * F.sum("length")).first()[0]
-
-
-def _read_fields(spark: SparkSession, path: str, header: list[str], **options) -> DataFrame:
-    """Each record's ``source_file`` and its fields by position: ``_0``, ``_1`` and so on.
-
-    Spark fails the job if a part of the export has another header. It can compare headers only if
-    no name is empty or repeated.
-    """
-    positions = [f"_{index}" for index in range(len(header))]
-    comparable = len({name.lower() for name in header if name}) == len(header)
-    schema = StructType([StructField(name, StringType()) for name in (header if comparable else positions)])
-    records = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=not comparable, **options)
-    return records.select(_file_name("_metadata.file_name"), "*").toDF("source_file", *positions)
-
-
-def _read_crlf_fields(spark: SparkSession, path: str, header: list[str], last_name_is_quoted: bool) -> DataFrame:
-    """:func:`_read_fields` for multi-line records that end in CRLF.
-
-    Left to itself, Spark would turn each CRLF inside a quoted field into LF. So records are split
-    at LF, and a CR is taken off where it ends a field or is all that an empty line holds.
-    """
-    names = header if last_name_is_quoted else [*header[:-1], header[-1] + "\r"]
-    records = _read_fields(spark, path, names, multiLine=True, lineSep="\n")
-    fields = records.columns[1:]
-    is_empty_line = F.col("_0").eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
-
-    def without_cr(name: str) -> str:
-        return f"if(endswith({name}, '\\r'), nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
-
-    return records.where(~is_empty_line).selectExpr("source_file", *map(without_cr, fields))
-
+    text = F.rtrim("text", F.lit("\r"))
+    parts = F.when(text.contains("\r"), F.regexp_extract_all(text, F.lit(_NEXT_RECORD_IN_LINE))).otherwise(F.array(text))
+    records = joined.select("file_name", "is_header", F.posexplode(parts).alias("part", "line")).where("line != ''")
 
-def _split_fields(records: DataFrame, header: list[str]) -> DataFrame:
-    """:func:`_read_fields` for the texts of :func:`whole_records`."""
-    has_other_header = F.transform("_fields", _unquoted) != F.lit(header)
-    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform to the export's: "), "file_path"))
-    is_record = F.when(~F.col("is_header"), True).when(has_other_header, complaint)
-    values = [empty_to_null(_unquoted(F.get("_fields", index))).alias(f"_{index}") for index in range(len(header))]
-    source_file = _file_name(F.substring_index("file_path", "/", -1)).alias("source_file")
-    return records.withColumn("_fields", _fields(F.col("text"))).where(is_record).select(source_file, *values)
+    complaint = F.raise_error(F.concat(F.lit(f"{OTHER_HEADER}: "), _file_name("file_name")))
+    has_other_header = header_names("line") != F.lit(header)
+    is_record = F.when(F.expr("NOT is_header OR part > 0"), True).when(has_other_header, complaint)
+    places = {name: header.index(name) if name in header else -1 for name in feed.columns}
+    values = [empty_to_null(_unquoted(F.get("_fields", place))).alias(name) for name, place in places.items()]
+    split = records.where(is_record).withColumn("_fields", _fields(F.col("line")))
+    return split.select(_file_name("file_name").alias("source_file"), *values)
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,18 +81,17 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     So that a resent file can lie beside its first copy, it may be stored as
     ``<microseconds>_<serial number>__<name>``. Otherwise it counts as received when last modified.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    names = input_file_names(files)
-    texts = files.selectExpr(
-        "_metadata.file_name AS stored_as", "unix_micros(modificationTime) AS modified", "string(content) AS csv_text"
+    inbox = Folder(spark, folder)
+    texts = spark.read.format("binaryFile").load(folder).select(
+        _file_name("_metadata.file_name").alias("name"),
+        F.unix_micros("modificationTime").alias("modified"),
+        F.expr("string(content) AS csv_text"),
     )
-    texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
-    # Spark lists a file without bytes but reads no row from it, and such a file must be reported.
-    # So every file also enters as an empty text, which loses against any other.
-    blanks = literal_table(spark, [(name, "") for name in names], "stored_as string, csv_text string")
+    texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, inbox.file_count() // _FILES_PER_TASK))
+    # Spark reads no row from a file without bytes, and such a file must be reported.
+    blanks = inbox.listing().where("length = 0").selectExpr("name", "modified", "'' AS csv_text")
 
-    stored_as = _file_name("stored_as")
-    received, serial, name = (F.regexp_extract(stored_as, _WITH_RECEIPT, group) for group in (1, 2, 3))
+    received, serial, name = (F.regexp_extract("name", _WITH_RECEIPT, group) for group in (1, 2, 3))
     copies = stack(texts, blanks).select(
         name.alias("file_name"),
         F.coalesce(parse_integer(received), "modified").alias("received"),

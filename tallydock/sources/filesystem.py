@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
-def input_file_names(rows: DataFrame) -> list[str]:
-    """The URL-encoded names of the files behind ``rows``. ``inputFiles`` would fetch them one by one."""
-    paths = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
-    return [path.rpartition("/")[2] for path in paths.split(" ") if path]
+import pyarrow
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(str(location))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -36,6 +36,32 @@ class Folder:
         found = self._system.globStatus(self._path(pattern))
         return self._relative(found[len(found) - 1]) if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path("")).getFileCount()
+
+    def listing(self) -> DataFrame:
+        """The ``name``, ``length`` and time ``modified`` in microseconds of each visible file, empty ones too.
+
+        An executor lists them, through PyArrow.
+        """
+        uri = quote(self._root, safe=":/@")
+        schema = pyarrow.schema({"name": pyarrow.string(), "length": pyarrow.int64(), "modified": pyarrow.int64()})
+
+        def list_files(requests: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+            system, path = pyarrow.fs.FileSystem.from_uri(uri)
+            for _ in requests:
+                entries = system.get_file_info(pyarrow.fs.FileSelector(path))
+                files = [(file.base_name, file.size, file.mtime_ns // 1_000) for file in entries if file.is_file]
+                yield pyarrow.RecordBatch.from_struct_array(pyarrow.array(files, pyarrow.struct(schema)))
+
+        one_task = self._spark.range(0, 1, numPartitions=1)
+        files = one_task.mapInArrow(list_files, "name string, length bigint, modified bigint")
+        return files.where("left(name, 1) NOT IN ('.', '_')")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -1,105 +1,133 @@
-"""Finding the records of a large CSV file in parallel, although quoted fields may hold line breaks.
+"""Finding the records of a CSV file in parallel, although quoted fields may hold line breaks.
 
 Spark's multi-line reader gives a whole file to one task, since a task that starts in the middle
-can't tell whether it is inside quotes. But each line can tell where it would *end* in either case.
-These answers are chained over the lines of each block of the file, and then over the blocks. No
-task sees more than one block of lines, or one row per block.
+can't tell whether it is inside quotes. But each line can tell where it would *end* in either case. A
+first pass sums that up in one row per block, which shows the blocks that begin inside quotes. Each
+task then joins its own lines into records. Only a record that crosses two blocks is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+import itertools
+from collections.abc import Iterable, Iterator
 
-from tallydock.session import scratch_table
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Complete fields, and then a quote that opens a field and isn't closed.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# Complete fields, and then a quote that opens a field and isn't closed. A lone CR ends a field too.
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+[,\r])*+"(?:[^"]++|"")*+\z'
 
-_BLOCK = ["file_path", "block"]
+_RECORD = ["file_name", "is_header", "text"]
 
 
 def whole_records(text_files: DataFrame) -> DataFrame:
-    """The CSV records in the lines that ``spark.read.text`` has split at LF.
+    """Undo the line breaks inside quotes, in files that ``spark.read.text`` has split at LF.
 
-    Returns each record's ``file_path``, its ``text`` without the line end, and whether it
-    ``is_header``. Empty lines give no record.
+    Returns each joined ``text`` with its ``file_name``, and whether it ``is_header``, the file's first.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     has_quotes = F.col("value").contains('"')
     lines = text_files.select(
         "value",
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
+        "_metadata.*",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         (has_quotes & F.col("value").rlike(_ENDS_INSIDE_QUOTES)).alias("from_outside"),
         (~has_quotes | F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)).alias("from_inside"),
     )
-    lines = _chained(lines, in_block)
-    lines = (
-        lines.join(scratch_table(_block_starts(lines)), _BLOCK, "left")
-        .withColumn("ends_inside", F.expr("if(begins_inside, from_inside, from_outside)"))
-        .withColumn("previous", F.lag("ends_inside").over(in_block))
-        .withColumn("continues", F.coalesce("previous", "begins_inside"))
-        .withColumn("is_header", F.expr("block = 0 AND previous IS NULL"))
-    )
-    is_whole = F.expr("NOT continues AND NOT ends_inside")
-    records = lines.where(is_whole).select("file_path", "is_header", "value").union(_rejoined(lines.where(~is_whole)))
-    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text"
-    return records.where(~F.col("value").isin("", "\r")).selectExpr("file_path", "is_header", text)
-
-
-def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Let each step's answers stand for all steps up to it.
-
-    ``from_outside`` and ``from_inside`` say whether a step ends inside quotes if it begins outside
-    or inside them. So a step keeps the state, flips it, or settles it whatever it was.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped = F.expr("count_if(from_outside AND NOT from_inside)").over(so_far) % 2 == 1
-    settled = F.expr("last(if(from_outside = from_inside, from_outside != flipped, NULL), true)").over(so_far)
-    answers = {
-        "from_outside": F.expr("coalesce(settled, false) != flipped"),
-        "from_inside": F.expr("coalesce(settled, true) != flipped"),
-    }
-    steps = steps.withColumn("flipped", flipped).withColumn("settled", settled)
-    return steps.withColumns(answers).drop("flipped", "settled")
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Whether each block ``begins_inside`` quotes, and if so the block that its record ``began_in``."""
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = lines.groupBy(_BLOCK).agg(
-        F.expr("max_by(from_outside, line_no) AS from_outside"),
-        F.expr("max_by(from_inside, line_no) AS from_inside"),
-        F.expr("any(NOT from_inside) AS closes"),
-    )
-    begins_a_record = F.expr("max(if(closes OR NOT begins_inside, block, NULL))")
-    return (
-        _chained(blocks, in_file)
-        .withColumn("begins_inside", F.lag("from_outside", 1, False).over(in_file))
-        .withColumn("began_in", begins_a_record.over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(*_BLOCK, "begins_inside", "began_in")
+    began_in, files = _continued_blocks(lines)
+    records = _joined_in_place(lines, began_in).where("began_in IS NULL").select(_RECORD)
+    if not began_in:
+        return records
+
+    around_a_cut = F.col("file_path").isin(files) & F.col("block").isin({*began_in, *began_in.values()})
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "text")))["text"]
+    crossing = (
+        _joined_in_place(lines.where(around_a_cut), began_in)
+        .where("began_in IS NOT NULL")
+        .groupBy("began_in", "file_name")
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
     )
+    return records.union(crossing.select(_RECORD))
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together again.
+def _continued_blocks(lines: DataFrame) -> tuple[dict[int, int], set[str]]:
+    """For each block that begins inside quotes, the block in which that record began; and their files.
 
-    A record is known by its first block and line. For a block's last record the line is left out,
-    so that the following blocks can name it too.
+    ``from_outside`` and ``from_inside`` say whether a line ends inside quotes if it begins outside or
+    inside them. So a line keeps the state, flips it, or settles it whatever it was. One row per block
+    is collected, which is no more than Spark's own list of input splits.
     """
-    block = Window.partitionBy(*_BLOCK)
-    latest_start = F.expr("max(if(continues, NULL, line_no))")
-    own_start = latest_start.over(block.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0))
-    record = {
-        "first_block": F.when(own_start.isNull(), F.col("began_in")).otherwise(F.col("block")),
-        "first_line": F.when(own_start != latest_start.over(block), own_start),
-    }
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
-    return (
-        lines.withColumns(record)
-        .groupBy("file_path", *record)
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
-        .drop(*record)
+    blocks = (
+        lines.where("file_block_length < file_size")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_block_start", "block")
+        .agg(
+            F.expr("max(if(from_outside = from_inside, 2 * line_no + int(from_outside), NULL)) AS last_settling"),
+            F.expr("collect_list(if(from_outside AND NOT from_inside, 2 * line_no, NULL)) AS flips"),
+            F.expr("any(NOT from_inside) AS closes"),
+        )
+        .withColumn("flips", F.expr("size(filter(flips, flip -> flip > coalesce(last_settling, -1)))"))
     )
+    began_in, files = {}, set()
+    for path, own_blocks in itertools.groupby(sorted(blocks.collect()), lambda block: block.file_path):
+        is_inside, last_start = False, None
+        for each in own_blocks:
+            if is_inside:
+                began_in[each.block] = last_start
+                files.add(path)
+            if each.closes or not is_inside:
+                last_start = each.block
+            is_inside = ((is_inside if each.last_settling is None else each.last_settling) + each.flips) % 2 == 1
+    return began_in, files
+
+
+def _joined_in_place(lines: DataFrame, began_in: dict[int, int]) -> DataFrame:
+    """The records of each block. A part of one that crosses blocks has the block that it ``began_in``."""
+    continued = set(began_in.values())
+
+    def ends_inside(run: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+        outside, inside = (run[name].to_numpy(zero_copy_only=False) for name in ("from_outside", "from_inside"))
+        flipped = np.logical_xor.accumulate(outside & ~inside)
+        last_settling = np.maximum.accumulate(np.where(outside == inside, np.arange(len(run)), -1))
+        return np.where(last_settling >= 0, (outside ^ flipped)[last_settling], begins_inside) ^ flipped
+
+    def join_block(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def records(texts: pa.Array, are_first: bool, record_block: int | None) -> pa.RecordBatch:
+            constants = {name: first[name] for name in ("file_name", "file_block_start")}
+            constants["is_header"] = are_first and first["file_block_start"] == 0
+            constants["began_in"] = pa.scalar(record_block, pa.int64())
+            return pa.record_batch({"text": texts} | {name: pa.repeat(constants[name], len(texts)) for name in constants})
+
+        first_run = next(runs)
+        [first] = first_run[:1].to_pylist()
+        block, waiting, at_first = first["block"], [], True
+        is_inside = block in began_in
+        for run in itertools.chain([first_run], runs):
+            states = ends_inside(run, is_inside)
+            ends = np.flatnonzero(~states) + 1 + sum(map(len, waiting))
+            waiting, is_inside = [*waiting, run["value"]], states[-1]
+            if len(ends):
+                values = pa.concat_arrays(waiting)
+                texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), values), "\n")
+                yield records(texts[:1], at_first, began_in.get(block) if at_first else None)
+                yield records(texts[1:], False, None)
+                waiting, at_first = [values[ends[-1] :]], False
+        if is_inside:
+            record_block = began_in.get(block, block) if at_first else block
+            text = pa.array(["\n".join(pa.concat_arrays(waiting).to_pylist())])
+            yield records(text, at_first, record_block if record_block in continued else None)
+
+    def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in itertools.pairwise([0, *pc.run_end_encode(batch["block"]).run_ends.to_pylist()])
+        )
+        for _, runs_of_block in itertools.groupby(runs, lambda run: run["block"][0]):
+            yield from join_block(runs_of_block)
+
+    needed = lines.select("file_name", "file_block_start", "block", "from_outside", "from_inside", "value")
+    schema = "text string, file_name string, file_block_start bigint, is_header boolean, began_in bigint"
+    return needed.withColumn("value", F.make_valid_utf8("value")).mapInArrow(join_lines, schema)

@@ -25,31 +25,42 @@ SCHEMAS = {
     "fulfillment_export": f"row_id bigint, export_date date, {FULFILLMENT.text_schema}",
     "export_files": "file_id bigint, feed string, file_name string, received_at timestamp, csv_text string",
 }
+FILES_PER_BATCH = 1_000
+
 _ARCHIVES = {ORDERS.name: "order_export", FULFILLMENT.name: "fulfillment_export"}
 _LOADED_AS = {"raw_orders": ORDERS.table, "raw_fulfillment": FULFILLMENT.table}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    if name in _LOADED_AS and not Folder(spark, data_dir).exists(f"{name}.parquet"):
-        loaded = Warehouse(spark, data_dir).snapshot()
-        if _LOADED_AS[name] in loaded:
-            return loaded.read(_LOADED_AS[name])
+    if loaded := _warehouse_with(spark, data_dir, name):
+        return loaded.read(_LOADED_AS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that is different once the input table has been written again. Reads no rows."""
+    if loaded := _warehouse_with(spark, data_dir, name):
+        return loaded.versions(_LOADED_AS[name])[0]
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return f"files {files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
+
+
+def _warehouse_with(spark: SparkSession, data_dir: str, name: str) -> Snapshot | None:
+    if name not in _LOADED_AS or Folder(spark, data_dir).exists(f"{name}.parquet"):
+        return None
+    loaded = Warehouse(spark, data_dir).snapshot()
+    return loaded if _LOADED_AS[name] in loaded else None
+
+
 def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's daily exports as unchecked text records, each with ``row_id`` and ``export_date``."""
     return read_table(spark, data_dir, _ARCHIVES[feed.name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An input table as a stream of the files that appear in it. A backlog is taken in several batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern; the braces let the table be a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

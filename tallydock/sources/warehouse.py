@@ -7,6 +7,9 @@ file that lists the folders of every table::
     <location>/commits/0000000007.json
     <location>/data/<draft>/<n>-<table>/*.parquet
 
+Appends and upserts write only their own rows, sorted by key, and a lookup pushes the range of its
+keys into the scan. So a batch of recent keys costs the same however large the table has grown.
+
 A draft removes only what it wrote itself. Whatever has gone out of use is left to the site's
 retention job, for which :meth:`Warehouse.unused_paths` lists it. One application writes to a
 warehouse at a time.
@@ -18,20 +21,21 @@ import itertools
 import json
 import threading
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import among, not_among, stack
+from tallydock.operators.joins import KeySet, among, not_among, stack
 from tallydock.session import in_parallel, scratch_folder
 from tallydock.sources.filesystem import Folder
 from tallydock.sources.literals import literal_table, sql_text
 
-# Appends and upserts write only their own rows, each into a folder. A table that has reached this
-# many folders is first rewritten as one.
-MAX_FOLDERS = 32
+# The newest folders of a table are merged once there are this many, and none outweighs the rest.
+# A row then at least doubles its folder each time it is rewritten, and a large folder is left alone.
+FOLDERS_PER_MERGE = 8
 
 _UNFINISHED = "_UNFINISHED"
 _DISCARDED = "_DISCARDED"
@@ -44,11 +48,22 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are. With a ``key``, later folders override earlier ones; without, they add."""
+    """A table's folders with their bytes, oldest first.
+
+    The rows of ``folders`` add up, and those of ``changes`` override all earlier ones with their
+    ``key``. The ``version`` is new after every write.
+    """
 
     schema: str
-    folders: list[str]
+    version: str = ""
+    folders: dict[str, int] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    upserts: int = 0
+
+    @property
+    def change_schema(self) -> str:
+        return f"{self.schema}, _deleted boolean, _upsert_no int"
 
 
 class Snapshot:
@@ -60,56 +75,68 @@ class Snapshot:
         path = root.last_matching("commits/*.json")
         commit = json.loads(root.read_text(path)) if path else {"tables": {}, "marks": {}, "version": 0}
         self.tables = {name: Table(**table) for name, table in commit["tables"].items()}
-        self.marks: dict[str, int] = commit["marks"]
+        self.marks: dict[str, object] = commit["marks"]
         self.version: int = commit["version"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with one of the distinct rows of ``matching``.
+    def read(self, name: str, matching: KeySet | None = None) -> DataFrame:
+        """A table's rows, or only those with one of the keys ``matching``.
 
         The result keeps showing these rows, whatever is written to the table afterwards.
         """
         if name not in self:
             raise LookupError(f"No job has written {name} yet.")
         table = self.tables[name]
+        if matching and table.changes and not set(matching.keys.columns) <= set(table.key):
+            # Other columns differ between the versions of a row, so those have to be settled first.
+            return matching.select(self.read(name))
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else among(rows, matching)
-
-        if not table.key:
-            return wanted(self._scan(table.schema, table.folders))
-        base = self._scan(table.schema, table.folders[:1])
-        changes = self._scan(f"{table.schema}, _deleted boolean, _folder_no int", table.folders[1:])
-        newest = changes.groupBy(*table.key).agg(F.max("_folder_no").alias("_folder_no"))
-        current = wanted(changes.where("NOT _deleted"))
-        if len(table.folders) > 2:
-            current = among(current, newest)
-        return stack(not_among(wanted(base), newest.select(*table.key)), current.drop("_deleted", "_folder_no"))
+            return rows if matching is None else matching.select(rows)
+
+        rows = wanted(self._scan(table.schema, table.folders))
+        if not table.changes:
+            return rows
+        changes = wanted(self._scan(table.change_schema, table.changes))
+        current = _newest(changes, table.key) if len(table.changes) > 1 else changes
+        unchanged = not_among(rows, changes.select(*table.key).distinct())
+        return stack(unchanged, current.where("NOT _deleted").drop("_deleted", "_upsert_no"))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or no rows of the given schema if nothing has written it yet."""
         return self.read(name) if name in self else literal_table(self.spark, [], schema)
 
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+    def versions(self, *names: str) -> list[str | None]:
+        """What identifies the present state of each table; ``None`` for one that doesn't exist."""
+        return [self.tables[name].version if name in self else None for name in names]
+
+    def sources(self, name: str) -> list[str | None] | None:
+        """The versions of its inputs that a derived table reflects, as given to :meth:`Draft.note_sources`."""
+        return self.marks.get(f"{name}.sources") if name in self else None
+
+    def _scan(self, schema: str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._root.url, folders))
 
 
 class Draft(Snapshot):
-    """Changes that only the draft itself can read until it is committed.
+    """Changes that only the draft itself can read until it is committed. ``before`` is what it began with.
 
-    As a context manager it commits at the end of the block, and is abandoned on an error.
+    As a context manager it commits at the end of the block and publishes what it changed. On an
+    error it is abandoned.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder, own_folder: str):
-        super().__init__(spark, root)
-        self._began_with = dict(self.tables)
+    def __init__(self, before: Snapshot, own_folder: str, publish: Callable[..., None]):
+        self.spark, self._root, self.version = before.spark, before._root, before.version
+        self.tables, self.marks = dict(before.tables), dict(before.marks)
+        self.before = before
         self._replaced: set[str] = set()
-        self._new_marks: dict[str, int] = {}
+        self._new_marks: dict[str, object] = {}
         self._own_folder = own_folder
         self._folder_numbers = itertools.count()
-        root.create(f"{own_folder}/{_UNFINISHED}")
+        self._publish = publish
+        self._root.create(f"{own_folder}/{_UNFINISHED}")
 
     def __enter__(self) -> Draft:
         return self
@@ -117,23 +144,44 @@ class Draft(Snapshot):
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
             self.commit()
+            self._publish(*self.changed)
         else:
             self.abandon()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[name] = Table(_schema_of(rows), [self._write(name, rows)])
+    @contextmanager
+    def abandoned_on_error(self) -> Iterator[Draft]:
+        """For a block that prepares a draft, which is committed later."""
+        try:
+            yield self
+        except Exception:
+            self.abandon()
+            raise
+
+    @property
+    def changed(self) -> dict[str, Table]:
+        """The tables that this draft has written."""
+        return {name: table for name, table in self.tables.items() if table != self.before.tables.get(name)}
+
+    def replace(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Give the columns to ``sort_by`` if later batches will look rows up by them. Each file then
+        holds one range of them; a hash of the row lets a hot key span several.
+        """
+        folder = self._write(name, rows.repartitionByRange(*sort_by, F.hash("*")) if sort_by else rows, sort_by)
+        self.tables[name] = Table(_schema_of(rows), uuid.uuid4().hex, folder)
         self._replaced.add(name)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be, and return just those rows as stored."""
         table = self._table_to_extend(name, rows)
-        if table.key:
+        if table.changes:
             raise ValueError(f"{name} is kept by key; use upsert")
-        folder = self._write(name, rows)
-        self.tables[name] = Table(table.schema, [*table.folders, folder])
-        return self._scan(table.schema, [folder])
+        earlier = self._compacted(name, table.schema, table.folders, sort_by)
+        folder = self._write(name, rows, sort_by)
+        self.tables[name] = replace(table, version=uuid.uuid4().hex, folders=earlier | folder)
+        return self._scan(table.schema, folder)
 
     def upsert(
         self,
@@ -150,28 +198,35 @@ class Draft(Snapshot):
         """
         deleted = F.expr(f"({delete_where}) IS TRUE")
         if name not in self:
-            return self.append(name, rows.where(~deleted))
+            return self.append(name, rows.where(~deleted), key)
         table = self._table_to_extend(name, rows)
-        if len(table.folders) > 1 and table.key != list(key):
-            table = self._rewrite(name)
+        if table.changes and table.key != list(key):
+            raise ValueError(f"{name} is kept by ({', '.join(table.key)})")
         changes = rows.withColumn("_deleted", deleted)
         if also_delete is not None:
             changes = stack(changes, also_delete.withColumn("_deleted", F.lit(True)))
-        folder = self._write(name, changes.withColumn("_folder_no", F.lit(len(table.folders))))
-        self.tables[name] = Table(table.schema, [*table.folders, folder], list(key))
-        return self._scan(f"{table.schema}, _deleted boolean", [folder]).where("NOT _deleted").drop("_deleted")
-
-    def mark(self, job: str, position: int) -> None:
-        """Record, together with the tables, how far an incremental job has come."""
+        earlier = self._compacted(name, table.change_schema, table.changes, key, lambda old: _newest(old, key))
+        folder = self._write(name, changes.withColumn("_upsert_no", F.lit(table.upserts)), key)
+        self.tables[name] = replace(
+            table, version=uuid.uuid4().hex, changes=earlier | folder, key=list(key), upserts=table.upserts + 1
+        )
+        return self._scan(table.change_schema, folder).where("NOT _deleted").drop("_deleted", "_upsert_no")
+
+    def mark(self, job: str, position: object) -> None:
+        """Record, together with the tables, how far an incremental job has come. Any JSON value will do."""
         self.marks[job] = self._new_marks[job] = position
 
+    def note_sources(self, name: str, versions: Sequence[str | None] | None) -> None:
+        """Record which versions of its inputs a derived table now reflects, or that this is unknown."""
+        self.mark(f"{name}.sources", versions and list(versions))
+
     def withdraw(self, *names: str) -> None:
         """Take back this draft's changes to some tables."""
         for name in names:
             self._replaced.discard(name)
             self.tables.pop(name, None)
-            if name in self._began_with:
-                self.tables[name] = self._began_with[name]
+            if name in self.before:
+                self.tables[name] = self.before.tables[name]
             for folder in self._root.matching(f"{self._own_folder}/*-{name}"):
                 self._root.remove(folder)
 
@@ -181,13 +236,13 @@ class Draft(Snapshot):
 
     def commit(self) -> None:
         """Make all changes visible at once. Tables that the draft didn't touch stay as they are."""
-        changed = {name: table for name, table in self.tables.items() if table != self._began_with.get(name)}
+        changed = self.changed
         with _COMMITTING:
             current = Snapshot(self.spark, self._root)
             if self._root.exists(f"{self._own_folder}/{_DISCARDED}"):
                 raise CommitConflict("A later run has discarded this draft.")
             for name in changed.keys() - self._replaced:
-                if current.tables.get(name) != self._began_with.get(name):
+                if current.tables.get(name) != self.before.tables.get(name):
                     raise CommitConflict(f"{name} has changed since this draft began.")
             commit = {
                 "version": current.version + 1,
@@ -201,18 +256,31 @@ class Draft(Snapshot):
         self._root.remove(f"{self._own_folder}/{_UNFINISHED}")
 
     def _table_to_extend(self, name: str, rows: DataFrame) -> Table:
-        table = self.tables.get(name, Table(_schema_of(rows), []))
+        table = self.tables.get(name, Table(_schema_of(rows)))
         if _schema_of(rows) != table.schema:
             raise ValueError(f"{name} has the columns ({table.schema}), not ({_schema_of(rows)})")
-        return self._rewrite(name) if len(table.folders) >= MAX_FOLDERS else table
-
-    def _rewrite(self, name: str) -> Table:
-        return Table(self.tables[name].schema, [self._write(name, self.read(name))])
+        return table
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _compacted(
+        self,
+        name: str,
+        schema: str,
+        folders: dict[str, int],
+        sort_by: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> dict[str, int]:
+        paths, sizes = list(folders), list(folders.values())
+        for first in range(len(paths) - FOLDERS_PER_MERGE + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                merged = self._write(name, reduce(self._scan(schema, paths[first:])), sort_by)
+                return dict(zip(paths[:first], sizes)) | merged
+        return folders
+
+    def _write(self, name: str, rows: DataFrame, sort_by: Sequence[str]) -> dict[str, int]:
+        """Each file is sorted on its own. That takes no shuffle, and lets Parquet skip by row group and page."""
         folder = f"{self._own_folder}/{next(self._folder_numbers)}-{name}"
-        rows.write.parquet(self._root.url(folder))
-        return folder
+        (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(self._root.url(folder))
+        return {folder: self._root.size(folder)}
 
 
 class Warehouse:
@@ -235,7 +303,7 @@ class Warehouse:
 
     def draft(self) -> Draft:
         """Begin a set of changes."""
-        return Draft(self.spark, self._root, f"{self._own_drafts}{next(self._draft_numbers)}")
+        return Draft(self.snapshot(), f"{self._own_drafts}{next(self._draft_numbers)}", self.publish)
 
     def create_schemas(self, *schemas: str) -> None:
         """Create catalog schemas that are missing."""
@@ -254,6 +322,15 @@ class Warehouse:
         self.create_schemas(*{name.partition(".")[0] for name in names})
         in_parallel(self.spark, point_view, names)
 
+    @contextmanager
+    def publishing_changes(self) -> Iterator[None]:
+        """Publish, when a block of several commits ends in any way, every table that they changed."""
+        before = self.snapshot().tables
+        try:
+            yield
+        finally:
+            self.publish(*[name for name, table in self.snapshot().tables.items() if table != before.get(name)])
+
     def discard_unfinished(self) -> list[str]:
         """Write off the open drafts of earlier runs, and return their locations.
 
@@ -275,23 +352,23 @@ class Warehouse:
     def _as_sql(self, table: Table) -> str:
         """What :meth:`Snapshot.read` does, as the text that a catalog view needs."""
 
-        def scan(folders: Sequence[str]) -> str:
+        def scan(folders: Iterable[str]) -> str:
             return "parquet.`{}`".format(self._root.url("{" + ",".join(folders) + "}"))
 
-        if not table.key:
+        if not table.changes:
             return f"SELECT * FROM {scan(table.folders)}"
-        key, changes = ", ".join(table.key), scan(table.folders[1:])
+        key, changes = ", ".join(table.key), scan(table.changes)
         same_key = " AND ".join(f"stored.{name} <=> newest.{name}" for name in table.key)
         return f"""
-            WITH newest AS (SELECT {key}, max(_folder_no) AS _newest FROM {changes} GROUP BY {key})
-            SELECT * FROM {scan(table.folders[:1])} stored ANTI JOIN newest ON {same_key}
+            WITH newest AS (SELECT {key}, max(_upsert_no) AS _newest FROM {changes} GROUP BY {key})
+            SELECT * FROM {scan(table.folders)} stored ANTI JOIN newest ON {same_key}
             UNION ALL
-            SELECT * EXCEPT (_deleted, _folder_no)
-            FROM {changes} stored SEMI JOIN newest ON {same_key} AND _folder_no <=> _newest
+            SELECT * EXCEPT (_deleted, _upsert_no)
+            FROM {changes} stored SEMI JOIN newest ON {same_key} AND _upsert_no <=> _newest
             WHERE NOT _deleted"""
 
     def _folders_in_use(self) -> set[str]:
-        return {folder for table in self.snapshot().tables.values() for folder in table.folders}
+        return {folder for table in self.snapshot().tables.values() for folder in table.folders | table.changes}
 
     def _open_drafts(self) -> set[str]:
         def marked(marker: str) -> set[str]:
@@ -300,5 +377,10 @@ class Warehouse:
         return marked(_UNFINISHED) - marked(_DISCARDED)
 
 
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows and deletions of each key's last upsert."""
+    return among(changes, changes.groupBy(*key).agg(F.max("_upsert_no").alias("_upsert_no")))
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

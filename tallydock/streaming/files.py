@@ -11,7 +11,7 @@ from tallydock.operators.joins import stack
 from tallydock.operators.validation import Feed
 from tallydock.plans.ingest.files import LOADED, check_files, files_of
 from tallydock.session import in_parallel
-from tallydock.sources.tables import stream_table
+from tallydock.sources.tables import FILES_PER_BATCH, stream_table
 from tallydock.sources.warehouse import Draft, Warehouse
 from tallydock.streaming.sink import apply_batches
 
@@ -35,8 +35,11 @@ def start_file_ingest(files: DataFrame, warehouse: Warehouse, every: str | None
     return apply_batches(files, warehouse, "file_ingest", ingest, every)
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Load each received file exactly once, and tell what became of it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_file_ingest(stream_table(spark, data_dir, "export_files"), warehouse).awaitTermination()
+    arriving = stream_table(spark, data_dir, "export_files", files_per_batch)
+    start_file_ingest(arriving, warehouse).awaitTermination()
     return warehouse.read(FILE_LOG).select("file_id", "feed", "status", "record_count", "bad_records")

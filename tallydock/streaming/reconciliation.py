@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydock.functions import normalize_date, parse_integer, parse_iso_date
-from tallydock.operators.joins import among, stack
-from tallydock.plans.changes.fill_rate import current_fill_rate
-from tallydock.plans.changes.late import add_raw_rows
-from tallydock.plans.changes.merges import add_unseen
+from tallydock.operators.joins import KeySet, among, stack
+from tallydock.plans.changes.fill_rate import FillRateTables
+from tallydock.plans.changes.merges import add_orders, add_unseen, merge_shipments
 from tallydock.session import together
-from tallydock.sources.tables import stream_table
+from tallydock.sources.tables import FILES_PER_BATCH, stream_table
 from tallydock.sources.warehouse import Draft, Warehouse
 from tallydock.streaming.sink import apply_batches
 
 DIRECT_LINKS = "live.direct_links"
 AWAITED_ORDERS = "live.awaited_orders"
+LIVE_FILL_RATE = FillRateTables("live.fill_rate_orders", "live.fill_rate_shipments", "live.fill_rate")
 
 _SEEN_ORDERS = f"{DIRECT_LINKS}_orders"
 _SEEN_CLAIMS = f"{DIRECT_LINKS}_claims"
@@ -35,16 +35,15 @@ def start_direct_matches(
     """
 
     def link(draft: Draft, batch: DataFrame) -> None:
-        before = warehouse.snapshot()
         new_orders, new_claims = together(
             warehouse.spark,
             lambda: add_unseen(draft, _SEEN_ORDERS, batch.where("fulfillment_id IS NULL").select("order_id")),
-            lambda: add_unseen(draft, _SEEN_CLAIMS, batch.dropna()),
+            lambda: add_unseen(draft, _SEEN_CLAIMS, batch.select("order_id", "fulfillment_id").dropna()),
         )
-        links = [among(new_claims, draft.read(_SEEN_ORDERS, matching=new_claims.select("order_id").distinct()))]
-        if _SEEN_CLAIMS in before:
-            links.append(before.read(_SEEN_CLAIMS, matching=new_orders))
-        draft.append(DIRECT_LINKS, stack(*links))
+        links = [among(new_claims, draft.read(_SEEN_ORDERS, KeySet(new_claims.select("order_id").distinct())))]
+        if _SEEN_CLAIMS in draft.before:
+            links.append(draft.before.read(_SEEN_CLAIMS, KeySet(new_orders)))
+        draft.append(DIRECT_LINKS, stack(*links).select("fulfillment_id", "order_id"))
 
     claims = shipments.select("fulfillment_id", parse_integer("order_ref").alias("order_id"))
     return apply_batches(stack(claims, orders.select("order_id")), warehouse, "direct_matches", link, every)
@@ -84,34 +83,47 @@ def start_fill_rate(
     """Keep the fill-rate mart right for all rows seen so far, revising earlier links as needed."""
 
     def revise(draft: Draft, batch: DataFrame) -> None:
-        add_raw_rows(draft, batch.where("is_order"), batch.where("NOT is_order"))
+        changes = together(
+            warehouse.spark,
+            lambda: add_orders(draft, LIVE_FILL_RATE.orders, batch.where("is_order")),
+            lambda: merge_shipments(draft, LIVE_FILL_RATE.shipments, batch.where("NOT is_order")),
+        )
+        LIVE_FILL_RATE.update(draft, *changes)
 
     both = stack(orders.selectExpr("*", "true AS is_order"), shipments.selectExpr("*", "false AS is_order"))
     return apply_batches(both, warehouse, "fill_rate", revise, every)
 
 
-def _raw_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name) for name in ("raw_orders", "raw_fulfillment")]
+def _raw_streams(spark: SparkSession, data_dir: str, files_per_batch: int) -> list[DataFrame]:
+    return [stream_table(spark, data_dir, name, files_per_batch) for name in ("raw_orders", "raw_fulfillment")]
 
 
-def stream_direct_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_direct_matches(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Every direct link that any raw shipment row makes, from both raw tables as streams."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_direct_matches(*_raw_streams(spark, data_dir), warehouse).awaitTermination()
+    start_direct_matches(*_raw_streams(spark, data_dir, files_per_batch), warehouse).awaitTermination()
     return warehouse.read(DIRECT_LINKS)
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = date(2026, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = date(2026, 1, 1),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The orders for which nothing had shipped a week after the requested date."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_overdue_orders(*_raw_streams(spark, data_dir), warehouse).awaitTermination()
+    start_overdue_orders(*_raw_streams(spark, data_dir, files_per_batch), warehouse).awaitTermination()
     return overdue_on(warehouse, today)
 
 
-def stream_fill_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_fill_rate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The fill-rate mart, from both raw tables as streams."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_fill_rate(*_raw_streams(spark, data_dir), warehouse).awaitTermination()
-    return current_fill_rate(warehouse.snapshot())
+    start_fill_rate(*_raw_streams(spark, data_dir, files_per_batch), warehouse).awaitTermination()
+    return LIVE_FILL_RATE.read(warehouse.snapshot())

@@ -10,7 +10,7 @@ from tallydock.functions import parse_integer, parse_iso_date, utc_date, utc_hou
 from tallydock.operators.joins import stack
 from tallydock.plans.changes.merges import add_to_totals, first_deliveries, merge_shipments
 from tallydock.plans.models.staging import surviving_shipments
-from tallydock.sources.tables import stream_table
+from tallydock.sources.tables import FILES_PER_BATCH, stream_table
 from tallydock.sources.warehouse import Draft, Warehouse
 from tallydock.streaming.sink import apply_batches
 
@@ -33,7 +33,7 @@ def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep the volume per day and product current, taking back what a superseded row had added."""
 
     def move_volume(draft: Draft, batch: DataFrame) -> None:
-        moves = merge_shipments(draft, batch, f"{DAILY_VOLUME}_shipments").signed.selectExpr(
+        moves = merge_shipments(draft, f"{DAILY_VOLUME}_shipments", batch).signed.selectExpr(
             "ship_date",
             "canonical_sku",
             "sign AS shipments",
@@ -68,22 +68,31 @@ def start_feed_health(
     return apply_batches(late, warehouse, "feed_health", count, every)
 
 
-def stream_latest_fulfillment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_latest_fulfillment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The staged shipments, each with the number of raw rows seen, from the raw rows as a stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_latest_fulfillment(stream_table(spark, data_dir, "raw_fulfillment"), warehouse).awaitTermination()
+    arriving = stream_table(spark, data_dir, "raw_fulfillment", files_per_batch)
+    start_latest_fulfillment(arriving, warehouse).awaitTermination()
     return warehouse.read(LATEST_SHIPMENTS)
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_daily_volume(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The shipped volume per day and product, from the raw rows as a stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_daily_volume(stream_table(spark, data_dir, "raw_fulfillment"), warehouse).awaitTermination()
+    arriving = stream_table(spark, data_dir, "raw_fulfillment", files_per_batch)
+    start_daily_volume(arriving, warehouse).awaitTermination()
     return warehouse.read(DAILY_VOLUME)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The health of the shipment feed by UTC hour, from the late records as a stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    start_feed_health(stream_table(spark, data_dir, "late_fulfillment"), warehouse).awaitTermination()
+    arriving = stream_table(spark, data_dir, "late_fulfillment", files_per_batch)
+    start_feed_health(arriving, warehouse).awaitTermination()
     return warehouse.read(FEED_HEALTH)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydock.session import scratch_scope
+from tallydock.sources.filesystem import Folder
 from tallydock.sources.warehouse import Draft, Warehouse
 
 
@@ -21,19 +23,25 @@ def apply_batches(
     """Start a query that hands each micro-batch to ``apply`` and commits what that writes.
 
     The batch number is committed with the tables, so a batch that Spark replays after a stop is
-    not applied twice. An aggregating stream delivers the rows that changed. With ``every``, such
-    as ``"5 minutes"``, the query keeps running; without, it ends when it has caught up.
+    not applied twice. A stream that has lost its checkpoint would count from 0 again, and fails
+    instead. An aggregating stream delivers the rows that changed. With ``every``, such as
+    ``"5 minutes"``, the query keeps running; without, it ends when it has caught up.
     """
+    checkpoint = f"{warehouse.location}/streams/{job}"
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= warehouse.snapshot().marks.get(job, -1):
+        query_id = json.loads(Folder(warehouse.spark, checkpoint).read_text("metadata"))["id"]
+        known_id, last_batch_no = warehouse.snapshot().marks.get(job, (query_id, -1))
+        if known_id != query_id:
+            raise RuntimeError(f"The tables of {job} come from another checkpoint than {checkpoint}; restore that one.")
+        if batch_no <= last_batch_no:
             # The tables have this batch already, but the stream's own state must still see it.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             apply(draft, batch)
-            draft.mark(job, batch_no)
+            draft.mark(job, [query_id, batch_no])
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.location}/streams/{job}").start()
+    return writer.option("checkpointLocation", checkpoint).start()

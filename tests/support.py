@@ -16,8 +16,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators.validation import Feed
+from tallydock.session import in_parallel
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import SCHEMAS
+from tallydock.sources.warehouse import Warehouse
 from tallydock.specification import expand
 
 _ARROW_TYPES = {
@@ -31,6 +33,8 @@ _ARROW_TYPES = {
 
 def given_tables(scale: str) -> str:
     """The folder of the ready-made tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -135,6 +139,15 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert found == expected, f"unexpected: {list(found - expected)[:3]}, missing: {list(expected - found)[:3]}"
 
 
+def assert_published(warehouse: Warehouse) -> None:
+    """SQL sees every stored table as the warehouse does."""
+
+    def compare(name: str) -> None:
+        assert rows_of(warehouse.spark.table(name)) == rows_of(warehouse.read(name)), name
+
+    in_parallel(warehouse.spark, compare, warehouse.snapshot().tables)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows, in any row order."""
     expected = run_sql(data_dir, sql)

@@ -1,28 +1,67 @@
 """Merges give the result of a full rebuild, however their batches are cut, ordered or repeated."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallydock.feeds import ORDERS
+from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.plans.changes import history, late
-from tallydock.plans.changes.fill_rate import current_fill_rate
-from tallydock.plans.changes.merges import CURRENT_ORDERS, CURRENT_SHIPMENTS
+from tallydock.plans.changes.current import (
+    CURRENT_FILL_RATE,
+    CURRENT_ORDERS,
+    CURRENT_SHIPMENTS,
+    apply_late_rows,
+    merge_into_loaded,
+    reload_and_publish,
+    start_from,
+)
+from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.models.staging import PROVENANCE
+from tallydock.plans.runs.daily import run_days
 from tallydock.specification import specification
-from tests.support import assert_matches_sql, assert_rows, frame, late_arrival, order, shipment
+from tallydock.streaming.reconciliation import stream_fill_rate
+from tests.support import (
+    add_part,
+    assert_matches_sql,
+    assert_published,
+    assert_rows,
+    frame,
+    late_arrival,
+    order,
+    run_sql,
+    shipment,
+    sql_rows,
+    text_records,
+    write_tables,
+)
+
+current_fill_rate = CURRENT_FILL_RATE.read
+WITH_LATE_ROWS = {ORDERS: "FROM {{upsert_late_orders}}", FULFILLMENT: "FROM {{shipments_with_late_rows}}"}
+
+
+def start(warehouse, *raw):
+    with warehouse.draft() as draft:
+        for feed, rows in zip(FEEDS, raw):
+            start_from(draft, feed, frame(warehouse.spark, f"raw_{feed.name}", rows), "first")
+        CURRENT_FILL_RATE.rebuild(draft)
 
 
-def start(warehouse, orders, shipments):
-    spark = warehouse.spark
-    with warehouse.draft() as draft:
-        late.add_raw_rows(draft, frame(spark, "raw_orders", orders), frame(spark, "raw_fulfillment", shipments))
+def catch_up(warehouse, *arrivals):
+    batch = {feed: frame(warehouse.spark, f"late_{feed.name}", rows) for feed, rows in zip(FEEDS, arrivals)}
+    apply_late_rows(warehouse, batch)
 
 
-def catch_up(warehouse, orders, shipments):
-    spark = warehouse.spark
-    with warehouse.draft() as draft:
-        late.apply_late_rows(draft, frame(spark, "late_orders", orders), frame(spark, "late_fulfillment", shipments))
+def refresh(warehouse, *raw):
+    exports = {feed: text_records(warehouse.spark, feed, rows) for feed, rows in zip(FEEDS, raw)}
+    run_days(warehouse, {date(2026, 1, 1): exports})
+
+
+def assert_models_equal_a_rebuild(spark, data_dir, merged_feeds):
+    raw = {f"raw_{feed.name}": run_sql(data_dir, WITH_LATE_ROWS[feed]) for feed in merged_feeds}
+    for model, name in PUBLISHED_AS.items():
+        assert_rows(spark.table(name), sql_rows(data_dir, specification(model), **raw))
 
 
 def test_late_rows_may_come_out_of_order_and_again(warehouse, awkward, awkward_dir):
@@ -53,13 +92,86 @@ def test_a_failed_merge_changes_no_table(spark, warehouse):
     orders = frame(spark, "late_orders", [late_arrival(1, order(2))])
     shipments = frame(spark, "late_fulfillment", [late_arrival(1, shipment(2, 2))])
     unreadable = shipments.withColumn("notes", F.raise_error("bad block").cast("string"))
-    with pytest.raises(PySparkException, match="bad block"), warehouse.draft() as draft:
-        late.apply_late_rows(draft, orders, unreadable)
+    with pytest.raises(PySparkException, match="bad block"):
+        apply_late_rows(warehouse, {ORDERS: orders, FULFILLMENT: unreadable})
     assert warehouse.snapshot().tables == before
     assert warehouse.read(CURRENT_ORDERS).count() == warehouse.read(CURRENT_SHIPMENTS).count() == 1
 
 
-def test_merging_exports_into_the_history_again_changes_nothing(spark, warehouse, awkward_dir):
+def test_merging_exports_into_the_history_again_changes_nothing(spark, warehouse, awkward_dir, caplog):
     history.order_history(spark, awkward_dir, warehouse.location)
     again = history.order_history(spark, awkward_dir, warehouse.location)
     assert_matches_sql(again, awkward_dir, specification("order_history"))
+    assert "left out" not in caplog.text
+
+    history.merge_export(warehouse, date(2000, 1, 1), frame(spark, "order_export", []))
+    assert "The export of 2000-01-01 is left out of history.orders" in caplog.text
+
+
+MERGES = {
+    "orders": (late.upsert_late_orders, {ORDERS}),
+    "shipments": (late.upsert_late_fulfillment, {FULFILLMENT}),
+    "mart": (late.refresh_fill_rate_incremental, set(FEEDS)),
+}
+
+
+@pytest.mark.parametrize(
+    "steps", ["refresh orders mart stream refresh shipments mart", "refresh mart arrive shipments orders mart"]
+)
+def test_jobs_on_one_warehouse_equal_a_rebuild_in_any_order(spark, warehouse, tmp_path, steps):
+    tables = {"raw_orders": [order(1), order(2, "B-1")], "raw_fulfillment": [shipment(1, 1), shipment(2, sku="B1")]}
+    tables |= {"late_orders": [], "late_fulfillment": []}
+
+    def arrive(number: int) -> None:
+        orders = [order(1, ordered_qty=number), order(number, "B-1"), order(number + 1, "C-1")]
+        shipments = [shipment(1, 1, shipped_qty=number), shipment(number, number), shipment(number + 1, 999)]
+        for name, records in (("late_orders", orders), ("late_fulfillment", shipments)):
+            arrivals = [late_arrival(number + step, record) for step, record in enumerate(records)]
+            add_part(tmp_path / "warehouse", name, arrivals)
+            tables[name] += arrivals
+
+    arrive(20)
+    for number, step in enumerate(steps.split()):
+        if step == "refresh":
+            tables["raw_orders"].append(order(100 + number))
+            tables["raw_fulfillment"].append(shipment(100 + number, 100 + number, shipped_qty=3))
+            refresh(warehouse, tables["raw_orders"], tables["raw_fulfillment"])
+            merged, behind = set(), set()
+        elif step == "arrive":
+            arrive(30)
+            behind = set(merged)
+        data_dir = write_tables(tmp_path / f"tables {number}", **tables)
+        if step == "stream":
+            result = stream_fill_rate(spark, data_dir, warehouse.location)
+            assert_matches_sql(result, data_dir, specification("mart_fill_rate"))
+        elif step in MERGES:
+            query, feeds = MERGES[step]
+            result = query(spark, warehouse.location, warehouse.location)
+            assert_matches_sql(result, data_dir, specification(query.__name__))
+            merged, behind = merged | feeds, behind - feeds
+        if not behind:
+            assert_models_equal_a_rebuild(spark, data_dir, merged)
+    assert_published(warehouse)
+
+
+def test_an_upsert_notices_that_the_raw_files_were_written_again(spark, warehouse, tmp_path):
+    for orders in ([order(1)], [order(2), order(3)]):
+        data_dir = write_tables(tmp_path / "in", raw_orders=orders, late_orders=[late_arrival(1, order(3))])
+        merged = late.upsert_late_orders(spark, data_dir, warehouse.location, batches=1)
+        assert_matches_sql(merged, data_dir, specification("upsert_late_orders"))
+
+
+def test_late_rows_do_not_publish_what_a_failed_check_has_withheld(spark, warehouse):
+    refresh(warehouse, [order(1)], [shipment(1, 1)])
+    refresh(warehouse, [order(2), order(2)], [shipment(2, 2)])
+    merge_into_loaded(warehouse, {ORDERS: frame(spark, "late_orders", [late_arrival(1, order(3))])})
+    assert_rows(spark.sql("SELECT order_id FROM staging.stg_orders"), [(1,)])
+
+
+def test_repeating_the_latest_change_alters_no_published_model(spark, warehouse, awkward, awkward_dir):
+    raw = {feed: frame(spark, f"raw_{feed.name}", awkward[f"raw_{feed.name}"]) for feed in FEEDS}
+    reload_and_publish(warehouse, raw)
+    for _ in range(2):
+        merge_into_loaded(warehouse, {FULFILLMENT: frame(spark, "late_fulfillment", awkward["late_fulfillment"])})
+    reload_and_publish(warehouse, {ORDERS: raw[ORDERS]})
+    assert_models_equal_a_rebuild(spark, awkward_dir, [FULFILLMENT])

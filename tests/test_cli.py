@@ -55,11 +55,17 @@ def test_the_help_describes_every_job(capsys):
 
 
 def test_a_repeated_order_loads_but_fails_the_checks(run, exports, capsys):
-    assert run("load", "--single-line", *exports(order(1), order(1))) == 0
+    assert run("load", *exports(order(1), order(1))) == 0
     assert run("check") == 1
     assert capsys.readouterr().out.count("|fail ") == 2
 
 
+def test_loaded_tables_are_built_only_if_they_pass_the_checks(run, exports, spark):
+    assert run("load", *exports(order(1))) == 0 and run("build") == 0
+    assert run("load", *exports(order(2), order(2))) == 0 and run("build") == 1
+    assert_rows(spark.sql("SELECT order_id FROM staging.stg_orders"), [(1,)])
+
+
 def test_salvage_drops_bad_records_and_inbox_drops_their_files(run, exports, warehouse, tmp_path):
     assert run("salvage", *exports(order(1), order("x"))) == 0
     assert warehouse.read("raw.orders").count() == 1

@@ -9,7 +9,6 @@ import pytest
 from tallydock.feeds import FEEDS, FULFILLMENT, ORDERS
 from tallydock.operators.validation import Feed, Field, SchemaError
 from tallydock.plans.ingest import files
-from tallydock.sources import exports
 from tallydock.sources.exports import read_export, read_inbox, scan_files
 from tallydock.sources.literals import literal_table
 from tests.csv_by_hand import parsed_files
@@ -55,7 +54,7 @@ def test_ragged_files_count_short_and_long_records(spark, data_dir):
 
 def troublesome_records(count: int) -> list[dict]:
     chance = random.Random(count)
-    pieces = ['"', ",", "\n", "\r\n", "\\", " ", "#", "é", "x"]
+    pieces = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "#", "é", "x"]
 
     def text():
         return "".join(chance.choices(pieces, k=chance.randrange(6))) or None
@@ -81,23 +80,31 @@ def test_any_text_survives_a_round_trip_through_an_export(spark, tmp_path, line_
     assert_rows(read, [tuple(record.values()) for record in records])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_an_export_may_have_extra_columns_and_lack_the_optional_one(spark, tmp_path, multiline):
+def test_an_export_may_have_extra_columns_and_lack_the_optional_one(spark, tmp_path):
     columns = ["memo", *reversed(FULFILLMENT.required_columns)]
     path = write_csv(tmp_path / "a.csv", FULFILLMENT, [shipment(1, 7, memo="x")], columns=columns)
-    records = read_export(spark, path, FULFILLMENT, multiline)
+    records = read_export(spark, path, FULFILLMENT)
     assert_rows(records, [("a.csv", "F-0001", "7", None, "A1", "10", "2025-01-05", "UPS", None, None)])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("header", ["a,b", '"a","b"', "a,b,,", "a,b,x.y,B", "\N{BYTE ORDER MARK}a,b"])
-def test_an_export_skips_empty_lines_and_pads_short_records(spark, tmp_path, header, line_end, multiline):
+def test_an_export_skips_empty_lines_and_pads_short_records(spark, tmp_path, header, line_end):
     (tmp_path / "a.csv").write_bytes(line_end.join([header, "1,2", "", "3", ",", '4,"5"', "6,7,8,9,0"]).encode())
-    records = read_export(spark, str(tmp_path / "a.csv"), PAIRS, multiline).drop("source_file")
+    records = read_export(spark, str(tmp_path / "a.csv"), PAIRS).drop("source_file")
     assert_rows(records, [("1", "2"), ("3", None), (None, None), ("4", "5"), ("6", "7")])
 
 
+@pytest.mark.parametrize(
+    "text",
+    ['a,b\r\n"x\r",2\r\n1,"x\r"\r\n', "a,b\n1,x\r\n", "a,b\n\r\n1,2\n", 'a,b\n"12" tube,2\n', 'a,b\r1,2\r"3\n",4\r', 'a,b\n1,"2\n3'],
+)
+def test_an_export_is_read_as_python_reads_it(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = [tuple(record.values()) for record in csv.DictReader(io.StringIO(text, newline=""))]
+    assert_rows(read_export(spark, str(tmp_path / "a.csv"), PAIRS).drop("source_file"), expected)
+
+
 def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "other.csv").write_text("b,a\n2,1\n")
@@ -106,19 +113,21 @@ def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
 
 
 @pytest.fixture
-def small_blocks(spark, monkeypatch):
-    """Treat every export as a large one, and cut it into blocks of a kilobyte."""
-    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 0)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+def small_blocks(spark):
+    """Cut every export into blocks of a kilobyte, and hand over their lines seven at a time."""
+    settings = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.mark.usefixtures("small_blocks", "many_partitions")
 def test_a_large_export_may_be_cut_anywhere(spark, tmp_path):
     chance = random.Random(3)
     records = [*troublesome_records(900)[:-1], {"a": 'x",\n' * 900, "b": "y\n" * 2_000}, {"a": "z" * 3_000, "b": "\n"}]
-    stray_quotes = "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "x"], k=20_000))
+    stray_quotes = "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "\r", "x"], k=20_000))
     texts = {
         "plain é.csv": csv_text(PAIRS, records, lineterminator="\n"),
         "quoted.csv": csv_text(PAIRS, records[::-1], quoting=csv.QUOTE_ALL),

@@ -1,10 +1,14 @@
 """The learned models beat simple baselines on held-out rows, and never see the answers they are scored on."""
 
+import itertools
 import math
+import random
+import string
 
 import pytest
 
 from tallydock.plans.learning import demand, links, notes, orders
+from tallydock.plans.learning.reasons import discover_note_reasons
 from tests.support import given_tables, order, rows_of, run_sql, shipment, sql_rows, table_rows, write_tables
 
 
@@ -175,5 +179,45 @@ def test_wordings_of_one_reason_are_grouped(spark, tmp_path):
     texts.append("label torn, " + "and so on " * 5_000)
     shipments = [shipment(number, 1 if number < 2 else 9, notes=text) for number, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, raw_orders=[order(1)], raw_fulfillment=shipments)
-    reasons = rows_of(notes.discover_note_reasons(spark, data_dir), "reason", "shipments", "volume_at_risk")
+    reasons = rows_of(discover_note_reasons(spark, data_dir), "reason", "shipments", "volume_at_risk")
     assert set(reasons) == {("short by # units", 3, 10), ("label torn", 3, 30), ("(other)", 1, 10)}
+
+
+def test_reasons_are_found_although_no_wording_recurs(spark, tmp_path):
+    # The notes are made up for the test. Those of short shipments come in two forms that share no word.
+    chance = random.Random(1)
+    kinds = [("shelf was empty", 1, 4), ("rest follows later", 1, 4), ("pick slip got lost", 9, 7), ("use back gate", 1, 10)]
+    shipments = [
+        shipment(number, reference, shipped_qty=quantity, notes=f"{phrase} {''.join(chance.choices('abcdef', k=9))}")
+        for number, (phrase, reference, quantity) in enumerate(kinds * 300)
+    ]
+    data_dir = write_tables(tmp_path, raw_orders=[order(1)], raw_fulfillment=shipments)
+    found = rows_of(discover_note_reasons(spark, data_dir), "outcome", "wordings", "shipments", "volume_at_risk")
+    assert found == {("short", 600, 600, 0): 1, ("untraceable", 300, 300, 2_100): 1, (None, 300, 300, 0): 1}
+
+
+def test_reasons_account_for_every_note_in_few_groups(spark, data_dir):
+    noted = """SELECT count(*), sum(if(match_type = 'unmatched_fulfillment', shipped_qty, 0))
+               FROM {{linked_shipments}} WHERE notes IS NOT NULL"""
+    [(shipments, volume)], found = sql_rows(data_dir, noted), discover_note_reasons(spark, data_dir).collect()
+    assert (sum(row.shipments for row in found), sum(row.volume_at_risk for row in found)) == (shipments, volume or 0)
+    assert len(found) <= 8
+
+
+def test_the_rarest_of_thousands_of_product_families_moves_its_predictions(spark, tmp_path):
+    rare, *families = map("".join, itertools.product(string.ascii_uppercase[:18], repeat=3))
+    past = list(enumerate([rare] * 4 + families * 5))
+    new = [order(-1, rare, order_date="2025-08-01"), order(-2, "UNSEEN", order_date="2025-08-01")]
+    late_and_short = {"shipped_qty": 1, "ship_date": "2025-03-01"}
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order(number, family) for number, family in past] + new,
+        raw_fulfillment=[
+            shipment(number, number, **(late_and_short if family == rare or number % 10 == 9 else {}))
+            for number, family in past
+        ],
+    )
+    assert len(families) > 5_000
+    for query in (orders.predict_shortfall_risk, orders.predict_lead_time):
+        unseen, of_rare = (row[-1] for row in sorted(query(spark, data_dir).collect()))
+        assert of_rare > 1.5 * unseen

@@ -23,11 +23,10 @@ def test_lookups_match_null_keys(spark):
     assert_rows(not_among(rows, table.select("key")), [(0,)])
 
 
-@pytest.mark.parametrize("spread", [True, False])
-def test_expand_copies_at_the_edges_of_a_chunk(spark, spread):
+def test_expand_copies_at_the_edges_of_a_chunk(spark):
     counts = {"a": 1, "b": 3, "c": 4, "d": 5, None: 13}
     rows = literal_table(spark, counts.items(), "name string, copies bigint")
-    assert rows_of(expand_copies(rows, spread, chunk_rows=4)) == {(name,): count for name, count in counts.items()}
+    assert rows_of(expand_copies(rows, chunk_rows=4)) == {(name,): count for name, count in counts.items()}
 
 
 def test_duplicates_are_flagged_and_reduced(spark):

@@ -1,5 +1,7 @@
 """Each stream is right after every batch, and resumes after a crash without losing or repeating input."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,7 @@ from tallydock.sources.warehouse import Draft
 from tallydock.specification import specification
 from tallydock.streaming import files, reconciliation, shipments
 from tests.csv_by_hand import judged_files
-from tests.support import add_part, assert_matches_sql, assert_rows, shipment
+from tests.support import add_part, assert_matches_sql, assert_published, assert_rows, shipment
 
 BOTH_FEEDS = ("raw_orders", "raw_fulfillment")
 STREAMS = {
@@ -55,6 +57,7 @@ def test_stream_is_right_for_the_rows_so_far(warehouse, awkward, tmp_path, query
     tables = {name: awkward[name] for name in STREAMS[query]}
     for result in results_by_delivery(query, warehouse, tmp_path / "in", tables):
         assert_matches_sql(result, str(tmp_path / "in"), specification(query.__name__))
+    assert_published(warehouse)
 
 
 def check_ingested_files(result, warehouse, data_dir):
@@ -90,3 +93,14 @@ def test_a_running_stream_moves_a_corrected_shipment(spark, warehouse, tmp_path)
     finally:
         query.stop()
     assert_rows(warehouse.read(shipments.DAILY_VOLUME).select("canonical_sku", "shipped_qty"), [("B1", 3)])
+
+
+def test_a_backlog_is_taken_in_batches_and_a_lost_checkpoint_is_noticed(spark, warehouse, tmp_path):
+    for number in range(3):
+        add_part(tmp_path, "raw_fulfillment", [shipment(number)])
+    assert shipments.stream_latest_fulfillment(spark, str(tmp_path), warehouse.location, files_per_batch=2).count() == 3
+    assert warehouse.snapshot().version == 2
+
+    copy = shutil.copytree(warehouse.location, tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        shipments.stream_latest_fulfillment(spark, str(tmp_path), str(copy))
