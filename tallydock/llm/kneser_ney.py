@@ -28,13 +28,13 @@ _SYMBOL_OF = np.array(
 
 
 class Spellings:
-    """The distinct words of each text of a batch, as the n-grams that spell them.
+    """The words of each text of a batch, or only its ``distinct`` ones, as the n-grams that spell them.
 
     ``grams`` numbers the n-grams in base 32. ``word_offsets`` says where each word begins among them,
     and ``n_words`` how many words each text has.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, distinct: bool = False):
         decoded = [text.decode(errors="replace") + " " for text in texts.to_numpy(zero_copy_only=False)]
         code_points = np.frombuffer("".join(decoded).encode("utf-32-le"), "<i4")
         symbols = _SYMBOL_OF.take(code_points, mode="clip").astype(np.int32)
@@ -45,9 +45,10 @@ class Spellings:
         gaps = np.flatnonzero(symbols == 0)
         lengths = np.diff(gaps, prepend=-1)
         texts_of_words = np.searchsorted(np.cumsum(list(map(len, decoded))), gaps, "right")
-        identities = run_sums(mixed(grams.astype(np.uint64)), offsets_of(lengths)).view(np.int64) + texts_of_words
-        words = np.sort(np.unique(identities, return_index=True)[1])
-        words = words[lengths[words] > 1]
+        words = np.flatnonzero(lengths > 1)
+        if distinct:
+            identities = run_sums(mixed(grams.astype(np.uint64)), offsets_of(lengths)).view(np.int64) + texts_of_words
+            words = words[np.sort(np.unique(identities[words], return_index=True)[1])]
 
         self.grams = grams[ranges(gaps[words] - lengths[words] + 1, lengths[words])]
         self.word_offsets = offsets_of(lengths[words])

@@ -99,7 +99,8 @@ def _gram_counts(examples: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_FOLDS * 2 * N_GRAMS, np.int64)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            spelt = Spellings(chunk["bytes"])
+            # A word counts once per text, so that no text can make a word toxic by repeating it.
+            spelt = Spellings(chunk["bytes"], distinct=True)
             tables = chunk["fold"].to_numpy() * 2 + chunk["toxic"].to_numpy()
             np.add.at(counts, spelt.per_gram(tables * N_GRAMS) + spelt.grams, 1)
         cells = np.flatnonzero(counts)

@@ -81,7 +81,7 @@ def test_no_link_is_lost_in_a_bucket_whose_leader_is_a_stranger(spark, monkeypat
 
     monkeypatch.setattr(near_duplicates, "_bucket_members", one_bucket)
     chance, similarity = random.Random(2), Similarity(shingle_words=1, percent=70)
-    texts = ["stranger", *[" ".join(chance.sample("abcdefghijklmnopqr", chance.randint(4, 10))) for _ in range(200)]]
+    texts = ["stranger", *[" ".join(chance.sample("abcdefghijklmno", chance.randint(4, 10))) for _ in range(200)]]
     expected = brute_force(texts, similarity)
     assert 20 < sum(kept for *_, kept in expected) < 180
     assert_rows(near_duplicate_groups(corpus(spark, enumerate(texts)), similarity).drop("text_key"), expected)

@@ -26,7 +26,7 @@ def rude(seed: object, n_words: int = 60, word: str = "zorxwick") -> str:
 
 
 def grams_of(*texts: str) -> np.ndarray:
-    return Spellings(pa.array([text.encode() for text in texts], pa.binary())).grams
+    return Spellings(pa.array([text.encode() for text in texts], pa.binary()), distinct=True).grams
 
 
 def test_a_text_spells_each_of_its_words_once():
