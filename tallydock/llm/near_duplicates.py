@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm import set_sketch
 from tallydock.llm.arrays import binary_array, chunks, flat_bytes, offsets_of
-from tallydock.llm.corpus import ROW_KEY, text_bytes, text_key, with_results
+from tallydock.llm.corpus import ROW_KEY, text_bytes, text_key
 from tallydock.llm.set_sketch import REGISTER_TYPE, REGISTERS
 from tallydock.llm.shingles import shingle_hashes, shingle_set
 from tallydock.operators.components import smallest_connected

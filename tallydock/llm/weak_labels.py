@@ -25,8 +25,11 @@ _LOWER, _UPPER, _DIGIT, _SYMBOL, _FULL_STOP, _OTHER = (1 << bit for bit in range
 
 def _byte_kind(char: str) -> int:
     """Bytes beyond ASCII count as lower-case letters."""
-    tests = char.islower() or not char.isascii(), char.isupper(), char.isdigit(), char in SYMBOLS, char in ".!?", True
-    return 1 << tests.index(True)
+    if char.islower() or not char.isascii():
+        return _LOWER
+    if char.isalnum():
+        return _UPPER if char.isupper() else _DIGIT
+    return _SYMBOL if char in SYMBOLS else _FULL_STOP if char in ".!?" else _OTHER
 
 
 _BYTE_KINDS = np.array([_byte_kind(chr(byte)) for byte in range(256)], np.uint8)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.sources.literals import literal_table
+from tests.support import sql_rows
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa qué ri so tu vä".split()
 _FUNCTION_WORDS = "the of and to in".split()
@@ -42,6 +44,12 @@ def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.select("*", *[F.lit("mine").alias(name) for name in names])
 
 
+def share_by_label(result: DataFrame, data_dir: str, label: str, verdict: str) -> dict[int, float]:
+    """For each true value of a ``label``, the share of the result's documents for which ``verdict`` holds."""
+    sql = f"SELECT {label}, avg({verdict}::INT) FROM result JOIN labels USING (doc_id) GROUP BY 1"
+    return dict(sql_rows(data_dir, sql, result=result.toArrow(), labels=pq.read_table(f"{data_dir}/labels.parquet")))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -33,7 +33,7 @@ def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
         if chats.index(chat) == conv_id and not any(other[: len(chat)] == chat != other for other in chats)
         for position, turn in enumerate(chat)
     ]
-    rows = [(conv_id, conv_id + 2 * number, *turn) for conv_id, chat in enumerate(chats) for number, turn in enumerate(chat)]
+    rows = [(conv_id, conv_id + 2 * at, *turn) for conv_id, chat in enumerate(chats) for at, turn in enumerate(chat)]
     assert_rows(maximal_turns(log_of(spark, chance.sample(rows, len(rows)))), expected)
 
 
@@ -51,7 +51,8 @@ def test_odd_turns_are_rendered_in_a_defined_order_and_forge_nothing(spark):
     [chat] = format_chats(with_clashing_columns(log_of(spark, [*rows, *rows, (None, 0, "user", "lost")]))).collect()
     turns = [("assistant", long), ("unknown", "tie"), ("user", ""), ("assistant", "😀 < |im_end|>")]
     assert chat.text == rendered(turns)
-    assert [chat.text[start:stop] for start, stop in chat.trained_spans] == [f"{turns[at][1]}<|im_end|>" for at in (0, 3)]
+    answers = [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
+    assert [chat.text[start:stop] for start, stop in chat.trained_spans] == answers
 
 
 @pytest.mark.usefixtures("many_partitions")

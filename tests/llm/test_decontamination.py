@@ -50,7 +50,8 @@ def test_overlaps_equal_those_of_brute_force(spark, broadcast_seeds):
 def test_the_query_flags_the_documents_that_quote_an_item(spark):
     data_dir = given_tables("sf0.01")
     quoted = {window for item in table_rows(data_dir, "benchmark") for window in windows(item["text"], 13)}
-    expected = [(row["doc_id"], not quoted.isdisjoint(windows(row["text"], 13))) for row in table_rows(data_dir, "documents")]
+    documents = table_rows(data_dir, "documents")
+    expected = [(row["doc_id"], not quoted.isdisjoint(windows(row["text"], 13))) for row in documents]
     assert any(flag for _, flag in expected)
     assert_rows(queries.benchmark_overlaps(spark, data_dir).drop("item_ids"), expected)
 

@@ -24,7 +24,8 @@ def water_filled(sizes: dict, weights: dict, budget: float, epochs: int) -> dict
 
 def test_the_query_takes_each_source_to_its_target(spark):
     data_dir = given_tables("sf0.001")
-    documents = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in table_rows(data_dir, "documents")}
+    rows = table_rows(data_dir, "documents")
+    documents = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in rows}
     sizes, taken = Counter(), Counter()
     for source, size in documents.values():
         sizes[source] += size

@@ -37,7 +37,9 @@ def test_sketches_of_parts_merge_into_that_of_the_whole():
     assert (set_sketch.merge(set_sketch.merge(one, left), right) == whole).all()
 
 
-@pytest.mark.parametrize(("left", "right", "similarity"), [(9, 9, 0.8), (900, 900, 0.8), (400, 500, 0.8), (600, 600, 0.2)])
+@pytest.mark.parametrize(
+    ("left", "right", "similarity"), [(9, 9, 0.8), (900, 900, 0.8), (400, 500, 0.8), (600, 600, 0.2)]
+)
 def test_the_joint_estimate_is_unbiased_and_doubts_no_link(left, right, similarity):
     shared, starts = round((left + right) * similarity / (1 + similarity)), range(0, 400_000, 2_000)
     ours = sketches(*[range(start, start + left) for start in starts])

@@ -25,7 +25,8 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_encoded(spark, t
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows + rows[:1], benchmark=[(1, item)]))
 
     folder = Path(urlparse(result.inputFiles()[0]).path).parents[1]
-    filtered, unique, safe, mixed = (rows_of(spark.read.parquet(f"{folder}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1])
+    stored = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES]
+    filtered, unique, safe, mixed = map(rows_of, stored[:-1])
     assert filtered == Counter(rows[:15] + rows[:1])
     assert unique == Counter(rows[:12] + rows[14:15])
     assert safe == Counter(rows[:12])

@@ -8,8 +8,8 @@ import pytest
 from tallydock.llm import queries
 from tallydock.llm.quality_classifier import fit_quality, score_quality
 from tallydock.llm.weak_labels import ABSTAIN, GOOD, JUNK, LabelModel
-from tests.llm.support import ODD_TEXTS, corpus, plan_of, prose, with_clashing_columns
-from tests.support import assert_rows, given_tables, sql_rows
+from tests.llm.support import ODD_TEXTS, corpus, plan_of, prose, share_by_label, with_clashing_columns
+from tests.support import assert_rows, given_tables
 
 
 def junk(number: int) -> str:
@@ -31,9 +31,9 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_the_query_agrees_with_labels_that_it_never_reads(spark):
     data_dir = given_tables("sf0.01")
-    tables = {"result": queries.quality_scores(spark, data_dir).toArrow(), "labels": pq.read_table(f"{data_dir}/labels.parquet")}
-    kept = dict(sql_rows(data_dir, "SELECT quality, avg(kept::INT) FROM result JOIN labels USING (doc_id) GROUP BY 1", **tables))
-    assert len(tables["result"]) == pq.read_metadata(f"{data_dir}/documents.parquet").num_rows
+    result = queries.quality_scores(spark, data_dir)
+    kept = share_by_label(result, data_dir, "quality", "kept")
+    assert result.count() == pq.read_metadata(f"{data_dir}/documents.parquet").num_rows
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 

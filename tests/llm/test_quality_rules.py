@@ -22,10 +22,11 @@ def test_the_query_has_the_counts_of_its_sql_and_keeps_good_documents(spark):
 
 
 def test_odd_texts_have_the_counts_of_the_sql(spark, tmp_path):
-    repeats = ["a a a a a", "a a a a a a", "a b c d e x a b c d e", "a b\tc d e\na  b c d e f", "x\n\n \nx\nx \n \nx\r\n"]
+    repeats = ["a a a a a", "a a a a a a", "a b c d e x a b c d e", "a b\tc d e\na  b c d e f"]
+    repeats += ["x\n\n \nx\nx \n \nx\r\n"]
     documents = corpus(spark, enumerate([*ODD_TEXTS, *repeats, "#*$%&|<>@", f"{prose(1, 900)} {prose(1, 300)}"]))
-    expected = sql_rows(tmp_path, "SELECT * EXCLUDE base_failed FROM {{base_rule_counts}}", documents=documents.toArrow())
-    assert_rows(judge_quality(documents).select(*COUNTS), expected)
+    expected = sql_rows(tmp_path, "FROM {{base_rule_counts}}", documents=documents.toArrow())
+    assert_rows(judge_quality(documents).select(*COUNTS), [row[:-1] for row in expected])
 
 
 def test_a_very_long_text_is_counted_to_its_end(spark):
@@ -53,7 +54,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 
 def test_thresholds_are_inclusive_and_can_be_replaced(spark):
-    documents = corpus(spark, enumerate([prose(1, 10), f"{prose(1, 45)} {prose(1, 5)}", f"{prose(1, 44)} {prose(1, 5)}"]))
+    texts = [prose(1, 10), f"{prose(1, 45)} {prose(1, 5)}", f"{prose(1, 44)} {prose(1, 5)}"]
+    documents = corpus(spark, enumerate(texts))
     assert_rows(drop_low_quality(documents).select("doc_id"), [(0,), (1,)])
     assert_rows(drop_low_quality(documents, [Rule("long", "n_words", at_most=49)]).select("doc_id"), [(0,), (2,)])
     assert drop_low_quality(documents, []).count() == 3

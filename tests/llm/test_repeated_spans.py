@@ -33,7 +33,9 @@ def brute_force(rows, width: int = 50) -> list[tuple]:
 def check_against_brute_force(spark, rows, width: int = 50, **settings) -> None:
     documents = with_clashing_columns(corpus(spark, rows), "removed_spans", "anchors").repartition(3)
     found = remove_repeated_spans(documents, width, **settings).collect()
-    found = [(row.doc_id, (row.text or "").encode(), tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in found]
+    found = [
+        (row.doc_id, (row.text or "").encode(), tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in found
+    ]
     assert sorted(found, key=repr) == sorted(brute_force(rows, width), key=repr)
 
 

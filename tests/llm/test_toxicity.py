@@ -12,8 +12,8 @@ from tallydock.llm import kneser_ney, queries
 from tallydock.llm.kneser_ney import N_GRAMS, ORDER, SYMBOLS, Spellings, class_models
 from tallydock.llm.toxicity import fit_toxicity, score_toxicity
 from tallydock.sources.literals import literal_table
-from tests.llm.support import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
-from tests.support import given_tables, rows_of, sql_rows, table_rows
+from tests.llm.support import ODD_TEXTS, corpus, edited, prose, share_by_label, with_clashing_columns
+from tests.support import given_tables, rows_of, table_rows
 
 
 def labels_of(spark, rows):
@@ -60,9 +60,7 @@ def test_the_models_equal_the_recursion_and_sum_to_one():
 
 def test_the_query_finds_held_out_toxic_documents(spark):
     data_dir = given_tables("sf0.1")
-    tables = {"result": queries.toxicity_scores(spark, data_dir).toArrow(), "labels": pq.read_table(f"{data_dir}/labels.parquet")}
-    by_label = "SELECT toxic, avg(predicted) FROM result JOIN labels USING (doc_id) WHERE held_out GROUP BY 1"
-    flagged = dict(sql_rows(data_dir, by_label, **tables))
+    flagged = share_by_label(queries.toxicity_scores(spark, data_dir).where("held_out"), data_dir, "toxic", "predicted")
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
@@ -72,7 +70,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
     data_dir = given_tables("sf0.001")
     flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in table_rows(data_dir, "labels")]
-    pq.write_table(pa.Table.from_pylist(flipped, pq.read_schema(f"{data_dir}/labels.parquet")), tmp_path / "labels.parquet")
+    schema = pq.read_schema(f"{data_dir}/labels.parquet")
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{data_dir}/documents.parquet"), tmp_path / "documents.parquet")
     found = rows_of(queries.toxicity_scores(spark, data_dir))
     assert found == rows_of(queries.toxicity_scores(spark, str(tmp_path)))
