@@ -1,4 +1,5 @@
-SELECT mart_name, row_key, count(*) AS row_count, sum(ordered)::BIGINT AS ordered_qty, sum(shipped)::BIGINT AS shipped_qty
+SELECT mart_name, row_key, count(*) AS row_count,
+       sum(ordered)::BIGINT AS ordered_qty, sum(shipped)::BIGINT AS shipped_qty
 FROM (
     SELECT 'mart_fill_rate', fill_rate_id, total_ordered_qty, total_shipped_qty FROM {{mart_fill_rate}}
     UNION ALL

@@ -69,7 +69,9 @@ def backfill_month_ends(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def _monthly_events(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """The rows that count ``since`` a month end. A shipment has an ``order_id`` or else a ``canonical_sku``."""
     events = stack(
-        orders.selectExpr("last_day(order_date) AS since", "order_id", "canonical_sku", "1 AS order_rows", "ordered_qty"),
+        orders.selectExpr(
+            "last_day(order_date) AS since", "order_id", "canonical_sku", "1 AS order_rows", "ordered_qty"
+        ),
         shipments.selectExpr(
             "last_day(ship_date) AS since",
             "order_ref AS order_id",
@@ -110,10 +112,10 @@ def _inferred_links(of_ids: DataFrame, unreferenced: DataFrame, open_ids: DataFr
     # An order is open up to the first shipment that names it, and never again.
     closings = open_ids.groupBy("order_id").agg(F.max_by("until", "since").alias("until"))
     open_rows = lookup(of_ids.where("order_rows > 0"), closings, ["order_id"], "inner")
-    open_rows = summed(
-        open_rows.where("(since >= until) IS NOT TRUE").select("canonical_sku", "order_id", "since", "until", "order_rows"),
-        ["canonical_sku", "order_id", "since", "until"],
-    ).withColumn("is_first", F.expr("int(since = min(since) OVER (PARTITION BY canonical_sku, order_id))"))
+    period = ["canonical_sku", "order_id", "since", "until"]
+    open_rows = summed(open_rows.where("(since >= until) IS NOT TRUE").select(*period, "order_rows"), period)
+    is_first = F.expr("int(since = min(since) OVER (PARTITION BY canonical_sku, order_id))")
+    open_rows = open_rows.withColumn("is_first", is_first)
 
     # Of one open id, the sum is that id.
     opening = {"open_ids": "is_first", "id_sum": "is_first * CAST(order_id AS decimal(20))", "open_rows": "order_rows"}

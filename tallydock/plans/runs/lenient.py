@@ -47,7 +47,7 @@ def reconcile_inbox(warehouse: Warehouse, inbox: str) -> DataFrame:
     with scratch_scope(warehouse.spark), warehouse.draft() as draft:
 
         def load(feed: Feed) -> None:
-            files = check_files(read_inbox(spark, f"{inbox}/{feed.name}"), feed)
+            files = check_files(read_inbox(warehouse.spark, f"{inbox}/{feed.name}"), feed)
             draft.replace(f"audit.rejected_{feed.name}_files", files.rejected)
             draft.replace(feed.table, files.rows)
             note_export_date(draft, feed, None)

@@ -56,14 +56,16 @@ def read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     also gets its ``source_file``. Every block of a file is read by a task of its own.
     """
     lines = spark.read.text(path, lineSep="\n")
-    first_line, joined = together(spark, lines.where("_metadata.file_block_start = 0").first, lambda: whole_records(lines))
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    first_line, joined = together(spark, first_blocks.first, lambda: whole_records(lines))
     header = next(csv.reader(io.StringIO(first_line.value if first_line else "", newline="")), [])
     missing = [name for name in feed.required_columns if name not in header]
     if missing:
         raise SchemaError(f"The header of {path} lacks {', '.join(missing)}")
 
     text = F.rtrim("text", F.lit("\r"))
-    parts = F.when(text.contains("\r"), F.regexp_extract_all(text, F.lit(_NEXT_RECORD_IN_LINE))).otherwise(F.array(text))
+    between_lone_crs = F.regexp_extract_all(text, F.lit(_NEXT_RECORD_IN_LINE))
+    parts = F.when(text.contains("\r"), between_lone_crs).otherwise(F.array(text))
     records = joined.select("file_name", "is_header", F.posexplode(parts).alias("part", "line")).where("line != ''")
 
     complaint = F.raise_error(F.concat(F.lit(f"{OTHER_HEADER}: "), _file_name("file_name")))

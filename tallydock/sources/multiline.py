@@ -98,7 +98,8 @@ def _joined_in_place(lines: DataFrame, began_in: dict[int, int]) -> DataFrame:
             constants = {name: first[name] for name in ("file_name", "file_block_start")}
             constants["is_header"] = are_first and first["file_block_start"] == 0
             constants["began_in"] = pa.scalar(record_block, pa.int64())
-            return pa.record_batch({"text": texts} | {name: pa.repeat(constants[name], len(texts)) for name in constants})
+            repeated = {name: pa.repeat(value, len(texts)) for name, value in constants.items()}
+            return pa.record_batch({"text": texts} | repeated)
 
         first_run = next(runs)
         [first] = first_run[:1].to_pylist()

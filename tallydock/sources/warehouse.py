@@ -168,7 +168,8 @@ class Draft(Snapshot):
         Give the columns to ``sort_by`` if later batches will look rows up by them. Each file then
         holds one range of them; a hash of the row lets a hot key span several.
         """
-        folder = self._write(name, rows.repartitionByRange(*sort_by, F.hash("*")) if sort_by else rows, sort_by)
+        ranged = rows.repartitionByRange(*sort_by, F.hash(*rows.columns)) if sort_by else rows
+        folder = self._write(name, ranged, sort_by)
         self.tables[name] = Table(_schema_of(rows), uuid.uuid4().hex, folder)
         self._replaced.add(name)
         return self.read(name)

@@ -7,7 +7,7 @@ import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -129,6 +129,15 @@ def sql_rows(data_dir: str, sql: str, **more_tables: pa.Table) -> list[tuple]:
     return _tuples(run_sql(data_dir, sql, **more_tables))
 
 
+def typed_exports(data_dir: str, day: date | None) -> dict[str, pa.Table]:
+    """The records of one date's exports, to stand in for the two raw tables."""
+    archives = {"raw_orders": "{{checked_order_export}}", "raw_fulfillment": "{{checked_fulfillment_export}}"}
+    return {
+        name: run_sql(data_dir, f"SELECT typed.* FROM {archive} WHERE export_date::VARCHAR = '{day}'")
+        for name, archive in archives.items()
+    }
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows of a result as a multiset of tuples."""
     return Counter(_tuples((result.select(*columns) if columns else result).toArrow()))

@@ -97,7 +97,14 @@ def test_an_export_skips_empty_lines_and_pads_short_records(spark, tmp_path, hea
 
 @pytest.mark.parametrize(
     "text",
-    ['a,b\r\n"x\r",2\r\n1,"x\r"\r\n', "a,b\n1,x\r\n", "a,b\n\r\n1,2\n", 'a,b\n"12" tube,2\n', 'a,b\r1,2\r"3\n",4\r', 'a,b\n1,"2\n3'],
+    [
+        'a,b\r\n"x\r",2\r\n1,"x\r"\r\n',
+        "a,b\n1,x\r\n",
+        "a,b\n\r\n1,2\n",
+        'a,b\n"12" tube,2\n',
+        'a,b\r1,2\r"3\n",4\r',
+        'a,b\n1,"2\n3',
+    ],
 )
 def test_an_export_is_read_as_python_reads_it(spark, tmp_path, text):
     (tmp_path / "a.csv").write_bytes(text.encode())

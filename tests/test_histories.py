@@ -9,7 +9,17 @@ import pytest
 
 from tallydock.plans.changes.exceptions import track_exceptions
 from tallydock.plans.changes.month_ends import backfill_month_ends
-from tests.support import as_text, assert_rows, given_tables, order, run_sql, shipment, sql_rows, write_tables
+from tests.support import (
+    as_text,
+    assert_rows,
+    given_tables,
+    order,
+    run_sql,
+    shipment,
+    sql_rows,
+    typed_exports,
+    write_tables,
+)
 
 FIGURES = """
     SELECT count(DISTINCT fulfillment_id) FILTER (match_type = 'direct'),
@@ -37,7 +47,8 @@ def shifting_dir(tmp_path_factory):
         sku, quantity, day = details()
         orders.append(order(2**63 - 1 - chance.randrange(70), sku, quantity, order_date=day))
         sku, quantity, day = details()
-        shipments.append(shipment(number, chance.choice([None, 2**63 - 1 - chance.randrange(80)]), sku, quantity, ship_date=day))
+        reference = chance.choice([None, 2**63 - 1 - chance.randrange(80)])
+        shipments.append(shipment(number, reference, sku, quantity, ship_date=day))
     return write_tables(tmp_path_factory.mktemp("shifting"), raw_orders=orders, raw_fulfillment=shipments)
 
 
@@ -46,23 +57,25 @@ def test_each_month_end_equals_a_reconciliation_of_the_rows_up_to_it(request, sp
     data_dir = request.getfixturevalue(tables) if tables.endswith("_dir") else given_tables(tables)
     dated = {
         "raw_orders": "SELECT *, last_day(parsed_order_date) AS month_end FROM {{parsed_orders}}",
-        "raw_fulfillment": "SELECT *, last_day(parsed_date) AS month_end FROM {{parsed_fulfillment}} WHERE version_rank = 1",
+        "raw_fulfillment": """SELECT *, last_day(parsed_date) AS month_end
+                              FROM {{parsed_fulfillment}} WHERE version_rank = 1""",
     }
     dated = {name: run_sql(data_dir, sql) for name, sql in dated.items()}
     columns = {name: run_sql(data_dir, f"FROM {name} LIMIT 0").column_names for name in dated}
     expected = []
     for month_end in {day for rows in dated.values() for day in rows["month_end"].drop_null().to_pylist()}:
-        raw = {name: rows.filter(pc.field("month_end") <= month_end).select(columns[name]) for name, rows in dated.items()}
+        so_far = pc.field("month_end") <= month_end
+        raw = {name: rows.filter(so_far).select(columns[name]) for name, rows in dated.items()}
         expected.append((month_end, *[int(figure or 0) for figure in sql_rows(data_dir, FIGURES, **raw)[0]]))
     assert_rows(backfill_month_ends(spark, data_dir), expected)
 
 
 def test_cases_are_the_series_of_runs_that_have_an_exception(spark, data_dir):
-    archives = {"raw_orders": "{{checked_order_export}}", "raw_fulfillment": "{{checked_fulfillment_export}}"}
-    runs = {}
-    for (day,) in sql_rows(data_dir, "SELECT DISTINCT export_date FROM {{load_sources}} WHERE status = 'loaded' ORDER BY 1"):
-        raw = {name: run_sql(data_dir, f"SELECT typed.* FROM {archives[name]} WHERE export_date = '{day}'") for name in archives}
-        runs[day] = {row[:2]: row[2:] for row in sql_rows(data_dir, OUTCOMES, **raw)}
+    days = sql_rows(data_dir, "SELECT DISTINCT export_date FROM {{load_sources}} WHERE status = 'loaded' ORDER BY 1")
+    runs = {
+        day: {row[:2]: row[2:] for row in sql_rows(data_dir, OUTCOMES, **typed_exports(data_dir, day))}
+        for (day,) in days
+    }
 
     expected = []
     for record in set().union(*runs.values()):

@@ -186,7 +186,8 @@ def test_wordings_of_one_reason_are_grouped(spark, tmp_path):
 def test_reasons_are_found_although_no_wording_recurs(spark, tmp_path):
     # The notes are made up for the test. Those of short shipments come in two forms that share no word.
     chance = random.Random(1)
-    kinds = [("shelf was empty", 1, 4), ("rest follows later", 1, 4), ("pick slip got lost", 9, 7), ("use back gate", 1, 10)]
+    kinds = [("shelf was empty", 1, 4), ("rest follows later", 1, 4), ("pick slip got lost", 9, 7)]
+    kinds += [("use back gate", 1, 10)]
     shipments = [
         shipment(number, reference, shipped_qty=quantity, notes=f"{phrase} {''.join(chance.choices('abcdef', k=9))}")
         for number, (phrase, reference, quantity) in enumerate(kinds * 300)
