@@ -61,9 +61,10 @@ def flag_contamination(
     """Add ``contaminated`` and the sorted ``item_ids`` of the benchmark items that each text overlaps.
 
     A text overlaps an item if ``family.window`` consecutive tokens of each differ in at most
-    ``family.substitutions`` places. A shorter item must occur whole and unchanged. One shorter than
-    every mask, or without text, proves nothing and matches nothing. Where items share the whole
-    stretch around a hit, the smallest id stands for them, and an item without an id is matched but not listed.
+    ``family.substitutions`` places; a place beyond the end of the text differs. A shorter item must
+    occur whole and unchanged. One shorter than every mask, or without text, proves nothing and matches
+    nothing. Where items share the whole stretch around a hit, the smallest id stands for them. An item
+    without an id is matched but not listed.
 
     Up to ``broadcast_seeds`` benchmark seeds are broadcast as a filter. Beyond that, all seeds of the
     documents are shuffled, with the same result.
@@ -90,8 +91,8 @@ def flag_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
     """The rows that :func:`flag_contamination` finds clean, with their columns unchanged."""
-    packed = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    return flag_contamination(packed, benchmark, family).where("NOT contaminated").select("document.*")
+    packed = documents.select("doc_id", "text", F.struct("*").alias("whole_row"))
+    return flag_contamination(packed, benchmark, family).where("NOT contaminated").select("whole_row.*")
 
 
 def _seeds(texts: DataFrame, family: SeedFamily, *keys: str) -> DataFrame:
@@ -129,5 +130,6 @@ def _is_overlap(found: Column, wanted: Column, family: SeedFamily) -> Column:
         return F.size(F.array_compact(F.slice(matches, start, family.window))) >= family.window - family.substitutions
 
     item_tokens = F.size(F.array_compact(wanted))
-    is_whole_short_item = (item_tokens < family.window) & (F.size(F.array_compact(matches)) == item_tokens)
-    return F.exists(F.sequence(F.lit(1), F.lit(family.lead + 1)), is_close) | is_whole_short_item
+    has_close_window = F.exists(F.sequence(F.lit(1), F.lit(family.lead + 1)), is_close)
+    is_whole_item = F.size(F.array_compact(matches)) == item_tokens
+    return F.when(item_tokens < family.window, is_whole_item).otherwise(has_close_window)

@@ -24,7 +24,7 @@ def windows(text, width):
 
 def overlaps(text, item):
     width = min(len(windows(item, 1)), 13)
-    pairs = itertools.product(windows(text, width), windows(item, width))
+    pairs = itertools.product(windows(f"beyond beyond {text} beyond beyond", width), windows(item, width))
     return width >= 7 and any(sum(map(str.__ne__, *pair)) <= (2 if width == 13 else 0) for pair in pairs)
 
 
