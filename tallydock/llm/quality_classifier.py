@@ -51,7 +51,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to about ``training_texts`` of them.
 
-    Only the count of each combination of votes, and the weights, reach the driver. The scorer's
+    Only the count of each combination of votes, and the weights, are collected. The scorer's
     texts are chosen by their hash, so equal texts count once and reruns agree. Each task trains on
     its own thousand, and Spark averages their weights. Only the column ``text`` is read, with null
     as empty. With no rows, the scorer has no opinion and gives a half.

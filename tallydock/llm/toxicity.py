@@ -46,7 +46,7 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, broadcast_labels: int = 5_000_000) -> ToxicityModel:
     """Count the whole texts of all documents that have a ``toxic`` label of 0 or 1 in ``labels``.
 
-    Only tables of a fixed size reach the driver. The curve is fitted to the evidence that each text
+    Only tables of a fixed size are collected. The curve is fitted to the evidence that each text
     gets from models which haven't counted it. Up to ``broadcast_labels`` labels are broadcast; with
     more, the documents are shuffled to meet them.
 
