@@ -1,3 +1,3 @@
 """Tallydock reconciles orders with warehouse shipments on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
