@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import GOLDEN, chunks, eight_bytes_at, flat_bytes, mixed, over_runs, ranges, run_offsets
 from tallydock.llm.transport import PARCELS, deliver, pack, unpack
@@ -41,8 +40,8 @@ class Anchors:
         # Sorted, a task that is run again forms the same chunks, and so sends each record the same way.
         in_order = texts.select("text_key", "bytes").sortWithinPartitions("text_key")
         sightings = deliver(in_order.mapInArrow(self._sight, PARCELS), self.n_buckets)
-        found = sightings.mapInArrow(self._compare, "text_key bigint, anchors array<bigint>")
-        return found.groupBy("text_key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        wanted = deliver(sightings.mapInArrow(self._compare, PARCELS), self.n_buckets)
+        return wanted.mapInArrow(self._per_text, "text_key bigint, anchors array<bigint>")
 
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut the windows that lie within a text into runs of one anchor: their starts, lengths and anchors."""
@@ -91,18 +90,25 @@ class Anchors:
             yield pack(pa.record_batch(columns, _SIGHTINGS), routes, self.n_buckets)
 
     def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        homes, checks, keys, flags = (column.to_numpy(zero_copy_only=False) for column in unpack(batches, _SIGHTINGS))
-        anchors = homes.astype(np.int64) << 32 | checks
-        order = np.argsort(anchors)
-        anchors, keys = anchors[order], keys[order]
-        groups = run_offsets(anchors)
-        sizes = np.diff(groups)
-        is_crowded = over_runs(np.logical_or, flags[order], groups) | np.repeat(sizes >= self.crowd, sizes)
+        sightings = unpack(batches, _SIGHTINGS)
+        sightings = sightings.take(np.argsort(_anchors_of(sightings)))
+        groups, keys = run_offsets(_anchors_of(sightings)), sightings["text_key"].to_numpy()
+        is_crowded = over_runs(np.logical_or, sightings["is_crowded"].to_numpy(zero_copy_only=False), groups)
+        is_crowded |= np.repeat(np.diff(groups) >= self.crowd, np.diff(groups))
         is_wanted = is_crowded | (over_runs(np.minimum, keys, groups) != over_runs(np.maximum, keys, groups))
-
-        keys, entries = keys[is_wanted], (anchors << 1 | is_crowded)[is_wanted]
-        order = np.argsort(keys, kind="stable")
+        settled = sightings.drop_columns("is_crowded").append_column("is_crowded", is_crowded)
+        yield pack(settled.filter(is_wanted), keys[is_wanted].view(np.uint64), self.n_buckets)
+
+    def _per_text(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = unpack(batches, _SIGHTINGS)
+        keys = wanted["text_key"].to_numpy()
+        entries = _anchors_of(wanted) << 1 | wanted["is_crowded"].to_numpy(zero_copy_only=False)
+        order = np.lexsort([entries, keys])
         order = order[run_offsets(keys[order], entries[order])[:-1]]
         texts = run_offsets(keys[order])
         lists = pa.ListArray.from_arrays(texts.astype(np.int32), entries[order])
         yield pa.record_batch({"text_key": keys[order[texts[:-1]]], "anchors": lists})
+
+
+def _anchors_of(sightings: pa.RecordBatch) -> np.ndarray:
+    return sightings["home"].to_numpy().astype(np.int64) << 32 | sightings["check"].to_numpy()
