@@ -21,11 +21,17 @@ from tallydock.llm.transport import PARCELS, deliver, pack, unpack
 # An anchor is its bucket and 32 more bits. Kept apart, the bucket compresses to nothing in a parcel.
 _SIGHTINGS = pa.schema({"home": pa.uint32(), "check": pa.uint32(), "text_key": pa.int64(), "is_crowded": pa.bool_()})
 _WINDOWS_PER_STEP = 1 << 15
+# Periodic text keeps one anchor for as long as it goes on. Cut into short runs, it is mostly copies.
+_LONGEST_RUN = 64
 
 
 @dataclass(frozen=True)
 class Anchors:
-    """Anchors of windows of ``window`` bytes, dealt over ``n_buckets``. One seen ``crowd`` times is crowded."""
+    """Anchors of windows of ``window`` bytes, dealt over ``n_buckets``.
+
+    An anchor is crowded if it could fill a good part of its bucket: if it is seen ``crowd`` times in
+    one chunk of text, or the square of that in all.
+    """
 
     window: int
     n_buckets: int
@@ -53,7 +59,7 @@ class Anchors:
         for start in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
             minima = self._minima(data[start : start + _WINDOWS_PER_STEP + self.window - 1])
             is_void = crosses_an_end[start : start + len(minima)]
-            cuts = run_offsets(minima, is_void)
+            cuts = _at_most(run_offsets(minima, is_void), _LONGEST_RUN)
             valid = np.flatnonzero(~is_void[cuts[:-1]])
             found.append((start + cuts[valid], np.diff(cuts)[valid], mixed(minima[cuts[valid]])))
         starts, lengths, hashes = map(np.concatenate, zip(*found))
@@ -94,7 +100,7 @@ class Anchors:
         sightings = sightings.take(np.argsort(_anchors_of(sightings)))
         groups, keys = run_offsets(_anchors_of(sightings)), sightings["text_key"].to_numpy()
         is_crowded = over_runs(np.logical_or, sightings["is_crowded"].to_numpy(zero_copy_only=False), groups)
-        is_crowded |= np.repeat(np.diff(groups) >= self.crowd, np.diff(groups))
+        is_crowded |= np.repeat(np.diff(groups) >= self.crowd**2, np.diff(groups))
         is_wanted = is_crowded | (over_runs(np.minimum, keys, groups) != over_runs(np.maximum, keys, groups))
         settled = sightings.drop_columns("is_crowded").append_column("is_crowded", is_crowded)
         yield pack(settled.filter(is_wanted), keys[is_wanted].view(np.uint64), self.n_buckets)
@@ -110,5 +116,11 @@ class Anchors:
         yield pa.record_batch({"text_key": keys[order[texts[:-1]]], "anchors": lists})
 
 
+def _at_most(offsets: np.ndarray, length: int) -> np.ndarray:
+    """More offsets, so that no run is longer than ``length``."""
+    n_parts = -(-np.diff(offsets) // length)
+    return np.append(np.repeat(offsets[:-1], n_parts) + length * ranges(np.zeros_like(n_parts), n_parts), offsets[-1])
+
+
 def _anchors_of(sightings: pa.RecordBatch) -> np.ndarray:
     return sightings["home"].to_numpy().astype(np.int64) << 32 | sightings["check"].to_numpy()

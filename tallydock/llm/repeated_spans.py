@@ -5,8 +5,9 @@ suffix array of the corpus would be many times its size, so it is built in bucke
 
 1. Suffixes that agree in their first ``min_bytes`` have the same anchor (see ``anchors``), which
    names their bucket. Those whose anchor is in no other text can't repeat and aren't sorted.
-2. Neighbouring suffixes with one anchor travel as one piece of text. Of equal pieces, and of equal
-   documents, only the earliest goes on, so that mass copies load no bucket.
+2. Neighbouring suffixes with one anchor travel as one piece of text. Pieces overlap, and would be five
+   times the text. So the text first travels in longer stretches, which meet their copies and near
+   copies before they are cut up. Of equal documents, stretches or pieces, only the earliest goes on.
 3. A task sorts its suffixes block by block (see ``suffix_sorting``). Equal windows are then
    neighbours, and all but those of the earliest document are marked.
 4. An anchor in very many different pieces would overfill its bucket. Its suffixes are dealt out
@@ -46,7 +47,7 @@ from tallydock.operators.joins import lookup, stack
 from tallydock.session import scratch_table
 
 _SPANS = "array<struct<start: int, stop: int>>"
-# A stretch of a document. With ``bytes`` it has yet to be judged, and without them it is to be removed.
+# A part of a document. With ``bytes`` it has yet to be judged, and without them it is to be removed.
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -60,6 +61,7 @@ _PIECES = pa.schema(
 )
 # So much text is worked on at once, which keeps its arrays in the processor's cache.
 _BLOCK_BYTES = 1 << 19
+_RUNS_PER_STRETCH = 32
 
 
 def remove_repeated_spans(
@@ -72,7 +74,7 @@ def remove_repeated_spans(
     judged on the input and never cross documents; repeats within one document stay.
 
     A task takes the suffixes of about ``bucket_bytes`` of text, and needs up to twenty times that in
-    memory. An anchor seen ``crowd`` times is split up. Neither setting changes the result.
+    memory. An anchor seen ``crowd`` times in so much is split up. Neither setting changes the result.
 
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. A row without an id neither
     loses bytes nor takes any from others, and neither do rows of one id among themselves. Other
@@ -94,9 +96,9 @@ def remove_repeated_spans(
     suspects = with_results(documents.select("doc_id", "text"), shared).where("anchors IS NOT NULL")
     suspects = suspects.select(F.col("doc_id").cast("bigint"), text_key(), text_bytes(), "anchors")
 
-    parcels = suspects.sortWithinPartitions(*ROW_KEY).mapInArrow(partial(_cut_pieces, anchors), PARCELS)
-    for _ in ("by anchor", "by window"):
-        parcels = deliver(parcels, n_buckets).mapInArrow(partial(_judge_bucket, anchors), PARCELS)
+    parcels = suspects.sortWithinPartitions(*ROW_KEY).mapInArrow(partial(_cut_stretches, anchors), PARCELS)
+    for step in (_cut_pieces, _judge_bucket, _judge_bucket):
+        parcels = deliver(parcels, n_buckets).mapInArrow(partial(step, anchors), PARCELS)
     schema = f"doc_id bigint, text_key bigint, removed_spans {_SPANS}"
     spans = deliver(parcels, n_buckets).mapInArrow(_spans_per_document, schema)
 
@@ -111,18 +113,21 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.concat_ws("", gaps).cast("binary")
 
 
-def _cut_pieces(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, anchors.chunk_bytes):
-        pieces = pa.concat_batches([_suspect_pieces(block, anchors) for block in chunks([chunk], _BLOCK_BYTES)])
-        yield _parcels(*_split_off_copies(pieces), anchors.n_buckets)
+        stretches = [_suspect_stretches(block, anchors) for block in chunks([chunk], _BLOCK_BYTES)]
+        yield _parcels(*_split_off_copies(pa.concat_batches(stretches)), anchors.n_buckets)
 
 
-def _judge_bucket(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = unpack(batches, _PIECES)
-    is_open = pc.binary_length(pieces["bytes"]).to_numpy() > 0
-    earliest, copies = _split_off_copies(pieces.filter(is_open))
-    removed = [pieces.filter(~is_open), copies]
+def _cut_pieces(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches, removed = _received(batches)
+    pieces = [_one_piece_per_anchor(block, anchors) for block in chunks([stretches], _BLOCK_BYTES)]
+    earliest, copies = _split_off_copies(pa.concat_batches([stretches[:0], *pieces]))
+    yield _parcels(earliest, pa.concat_batches([*removed, copies]), anchors.n_buckets)
+
 
+def _judge_bucket(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    earliest, removed = _received(batches)
     sparse = earliest.filter(pc.invert(earliest["is_crowded"]))
     removed += [_repeated_windows(block, anchors.window) for block in _blocks(sparse)]
     yield _parcels(sparse[:0], pa.concat_batches(removed), anchors.n_buckets)
@@ -143,7 +148,7 @@ def _spans_per_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _pieces(
     documents: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, **undecided
 ) -> pa.RecordBatch:
-    """Stretches of the given rows. Without the three ``undecided`` columns, they are to be removed."""
+    """Parts of the given rows. Without the three ``undecided`` columns, they are to be removed."""
     columns = {name: documents[name].take(rows) for name in ROW_KEY}
     columns |= {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
     removed = {
@@ -156,29 +161,60 @@ def _pieces(
 
 def _parcels(undecided: pa.RecordBatch, removed: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     pieces = pa.concat_batches([undecided, _merged(removed)])
-    return pack(pieces, pieces["route"].to_numpy(), n_buckets)
+    # Beyond its bucket, a route only has to name a block, and fewer bits take less room.
+    routes = pieces["route"].to_numpy()
+    pieces = pieces.set_column(_PIECES.names.index("route"), "route", pa.array(routes >> 23))
+    return pack(pieces, routes, n_buckets)
 
 
-def _suspect_pieces(documents: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
-    data, offsets = flat_bytes(documents["bytes"])
-    starts, n_windows, found = anchors.runs(data, offsets)
+def _received(batches: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
+    """What is left to judge of a bucket, and what is to be removed."""
+    pieces = unpack(batches, _PIECES)
+    is_open = pc.binary_length(pieces["bytes"]).to_numpy() > 0
+    earliest, copies = _split_off_copies(pieces.filter(is_open))
+    return earliest, [pieces.filter(~is_open), copies]
+
+
+def _suspect_stretches(documents: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
+    """The windows with shared anchors. The anchors decide where to cut and route, so copies are treated alike."""
+    starts, n_windows, found = anchors.runs(*flat_bytes(documents["bytes"]))
     known = np.sort(documents["anchors"].flatten().to_numpy())
     entries = known[np.minimum(np.searchsorted(known, found << 1), len(known) - 1)]
-    is_shared = entries >> 1 == found
-    starts, lengths, entries = starts[is_shared], n_windows[is_shared] + anchors.window - 1, entries[is_shared]
+    starts, n_windows, entries = (values[entries >> 1 == found] for values in (starts, n_windows, entries))
+
+    windows_before = offsets_of(n_windows)
+    cuts = run_offsets(starts - windows_before[:-1], entries & 1, np.cumsum((entries >> 1) % _RUNS_PER_STRETCH == 0))
+    routes = np.minimum.reduceat(mixed(entries.view(np.uint64)), cuts[:-1])
+    whole = documents.append_column("start", np.zeros(len(documents), np.int32))
+    return _cut(whole, starts[cuts[:-1]], np.diff(windows_before[cuts]), routes, entries[cuts[:-1]] & 1 == 1, anchors)
 
-    # Pieces of a crowded anchor first go where their equals go, so that only one of each is split up.
-    is_crowded = entries & 1 == 1
-    routes = mixed(entries.view(np.uint64))
-    first, last = starts[is_crowded], (starts + lengths - anchors.window)[is_crowded]
-    routes[is_crowded] = _window_hashes(data, first, anchors.window) + _window_hashes(data, last, anchors.window)
 
-    rows = np.searchsorted(offsets, starts, "right") - 1
+def _one_piece_per_anchor(stretches: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
+    data, offsets = flat_bytes(stretches["bytes"])
+    starts, n_windows, found = anchors.runs(data, offsets)
+    is_crowded = stretches["is_crowded"].to_numpy(zero_copy_only=False)[np.searchsorted(offsets, starts, "right") - 1]
+    return _cut(stretches, starts, n_windows, mixed(found.view(np.uint64)), is_crowded, anchors)
+
+
+def _cut(
+    sources: pa.RecordBatch,
+    starts: np.ndarray,
+    n_windows: np.ndarray,
+    routes: np.ndarray,
+    is_crowded: np.ndarray,
+    anchors: Anchors,
+) -> pa.RecordBatch:
+    """The parts that hold so many windows from ``starts`` on, which count through the bytes of all ``sources``."""
+    data, offsets = flat_bytes(sources["bytes"])
+    # What has crowded anchors goes where its equals go, so that only one of each is split up.
+    first, last = starts[is_crowded], (starts + n_windows - 1)[is_crowded]
+    routes = routes.astype(np.uint32)
+    routes[is_crowded] = mixed(_window_hashes(data, first, anchors.window)) + _window_hashes(data, last, anchors.window)
+
+    rows, lengths = np.searchsorted(offsets, starts, "right") - 1, n_windows + anchors.window - 1
     texts = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
-    starts = starts - offsets[rows]
-    return _pieces(
-        documents, rows, starts, starts + lengths, route=routes.astype(np.uint32), is_crowded=is_crowded, bytes=texts
-    )
+    starts = starts - offsets[rows] + sources["start"].to_numpy()[rows]
+    return _pieces(sources, rows, starts, starts + lengths, route=routes, is_crowded=is_crowded, bytes=texts)
 
 
 def _split_off_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
