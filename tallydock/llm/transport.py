@@ -45,6 +45,8 @@ def bucket_count(rows: DataFrame, n_bytes: int, bucket_bytes: int) -> int:
 
 def pack(records: pa.RecordBatch, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Rows of ``PARCELS`` in which records with equal unsigned ``routes`` go to the same bucket."""
+    # Arrow would hold on to the memory of the steps that made the records.
+    pa.default_memory_pool().release_unused()
     buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     records, buckets = records.take(order), buckets[order]
