@@ -202,7 +202,7 @@ def test_reasons_account_for_every_note_in_few_groups(spark, data_dir):
                FROM {{linked_shipments}} WHERE notes IS NOT NULL"""
     [(shipments, volume)], found = sql_rows(data_dir, noted), discover_note_reasons(spark, data_dir).collect()
     assert (sum(row.shipments for row in found), sum(row.volume_at_risk for row in found)) == (shipments, volume or 0)
-    assert len(found) <= 8
+    assert len(found) <= 8, found
 
 
 def test_the_rarest_of_thousands_of_product_families_moves_its_predictions(spark, tmp_path):
