@@ -59,6 +59,7 @@ _PIECES = pa.schema(
         "bytes": pa.binary(),
     }
 )
+_TEXT_ORDER = [(name, "ascending") for name in (*ROW_KEY, "start")]
 # So much text is worked on at once, which keeps its arrays in the processor's cache.
 _BLOCK_BYTES = 1 << 19
 _RUNS_PER_STRETCH = 32
@@ -132,9 +133,7 @@ def _judge_bucket(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterat
     removed += [_repeated_windows(block, anchors.window) for block in _blocks(sparse)]
     yield _parcels(sparse[:0], pa.concat_batches(removed), anchors.n_buckets)
 
-    # Parcels arrive in any order. Sorted, a task that is run again sends each window the same way.
-    crowded = earliest.filter(earliest["is_crowded"]).sort_by([(name, "ascending") for name in (*ROW_KEY, "start")])
-    for block in chunks([crowded], _BLOCK_BYTES):
+    for block in chunks([earliest.filter(earliest["is_crowded"])], _BLOCK_BYTES):
         yield _parcels(*_split_off_copies(_single_windows(block, anchors.window)), anchors.n_buckets)
 
 
@@ -172,7 +171,8 @@ def _received(batches: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[p
     pieces = unpack(batches, _PIECES)
     is_open = pc.binary_length(pieces["bytes"]).to_numpy() > 0
     earliest, copies = _split_off_copies(pieces.filter(is_open))
-    return earliest, [pieces.filter(~is_open), copies]
+    # Parcels arrive in any order. Sorted, a task that is run again sends each window the same way.
+    return earliest.sort_by(_TEXT_ORDER), [pieces.filter(~is_open), copies]
 
 
 def _suspect_stretches(documents: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
@@ -278,7 +278,7 @@ def _repeated_windows(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 def _merged(removed: pa.RecordBatch) -> pa.RecordBatch:
     """The same bytes as maximal runs, ordered by document and start."""
-    removed = removed.sort_by([(name, "ascending") for name in (*ROW_KEY, "start")])
+    removed = removed.sort_by(_TEXT_ORDER)
     documents = run_offsets(*[removed[name].to_numpy() for name in ROW_KEY])
     # Documents are set far apart on one line, so that one running maximum serves them all.
     bases = np.repeat(np.arange(len(documents) - 1) << 32, np.diff(documents))
