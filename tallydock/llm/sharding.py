@@ -43,8 +43,8 @@ def shard_documents(
 
     A row's size is the UTF-8 bytes of its text, none if that is null, plus 8 for its id. Rows are
     sorted by a hash of their text, and slots count from 0 within a shard. Each boundary lies within
-    ``tolerance`` times the mean shard size of its ideal place, or else at the nearest end of a row.
-    Equal texts are neighbours, and are parted only where the tolerance leaves no other choice.
+    ``tolerance`` times the mean shard size of its ideal place, or else within half the largest row.
+    Equal texts are neighbours, and are parted only where these bounds leave no other choice.
 
     A shard is sorted in ranges of about ``task_bytes``, so it may be larger than a task could take.
     The result doesn't depend on that, nor on the input's partitioning. Repeated rows share a shard
@@ -58,12 +58,12 @@ def shard_documents(
 
     with scratch_scope(documents.sparkSession):
         keys = scratch_table(sized.select(key.alias("key"), "size"))
-        n_bytes, n_rows = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+        n_bytes, n_rows, largest_row = keys.agg(F.sum("size"), F.count("*"), F.max("size")).fillna(0).first()
         per_shard = math.ceil(max(n_bytes / task_bytes, shuffle_partitions(documents)) / shards)
         n_ranges = shards * per_shard
         targets = [n_bytes * number // n_ranges for number in range(1, n_ranges)]
         whole = (Splitter(0, 0, 0), Splitter(1 << 62, n_bytes, n_rows))
-        splitters = find_splitters(keys, whole, targets, tolerance * n_bytes / shards)
+        splitters = find_splitters(keys, whole, targets, tolerance * n_bytes / shards, largest_row)
 
     rows_below = np.array([0, *[splitter.rows_below for splitter in splitters]])
     first_slots = F.lit(rows_below - np.repeat(rows_below[::per_shard], per_shard))
@@ -85,11 +85,12 @@ def write_shards(documents: DataFrame, folder: str, shards: int, **options) -> N
 
 
 def find_splitters(
-    keys: DataFrame, whole: tuple[Splitter, Splitter], targets: Sequence[int], slack: float
+    keys: DataFrame, whole: tuple[Splitter, Splitter], targets: Sequence[int], slack: float, largest_row: int
 ) -> list[Splitter]:
     """For each ascending target, a splitter with that many bytes below it, give or take ``slack``.
 
-    ``keys`` has the columns ``key`` and ``size``, and lies between the two ends of ``whole``.
+    ``keys`` has the columns ``key`` and ``size``, and lies between the two ends of ``whole``. A group
+    of equal texts is cut only if it is larger than the ``largest_row``.
     """
 
     def nearest(target: int) -> Splitter:
@@ -97,7 +98,9 @@ def find_splitters(
 
     def is_open(target: int) -> bool:
         low, high = around[target]
-        return abs(nearest(target).bytes_below - target) > slack and high.key - low.key > 1
+        narrowest = 1 if high.bytes_below - low.bytes_below > largest_row else 1 << _TIE_BITS
+        can_be_cut = high.key - low.key > narrowest and high.rows_below - low.rows_below > 1
+        return can_be_cut and abs(nearest(target).bytes_below - target) > slack
 
     around = dict.fromkeys(targets, whole)
     while open_targets := [target for target in around if is_open(target)]:
