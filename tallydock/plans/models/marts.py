@@ -60,7 +60,12 @@ def fill_rate(
 
 def counted_unfulfilled_orders(linkage: Linkage) -> DataFrame:
     """The order rows without any shipment. Each has as many ``copies`` as its id has rows."""
-    return linkage.unmatched_orders.selectExpr(
+    return as_unfulfilled(linkage.unmatched_orders)
+
+
+def as_unfulfilled(orders: DataFrame) -> DataFrame:
+    """Staged orders with their id's ``order_rows``, in the columns of :func:`counted_unfulfilled_orders`."""
+    return orders.selectExpr(
         "order_id",
         "customer_code",
         "customer_name",
@@ -86,7 +91,12 @@ def untraceable_shipments(linkage: Linkage, own_canonical_sku: bool = False) ->
 
     ``canonical_sku`` is the order's and therefore null, unless ``own_canonical_sku`` is set.
     """
-    return of_type(linkage.linked_shipments, UNMATCHED_FULFILLMENT).selectExpr(
+    return as_untraceable(of_type(linkage.linked_shipments, UNMATCHED_FULFILLMENT), own_canonical_sku)
+
+
+def as_untraceable(shipments: DataFrame, own_canonical_sku: bool = False) -> DataFrame:
+    """Staged shipments in the columns of :func:`untraceable_shipments`."""
+    return shipments.selectExpr(
         "fulfillment_id",
         "raw_sku AS sku",
         "canonical_sku" if own_canonical_sku else "string(NULL) AS canonical_sku",

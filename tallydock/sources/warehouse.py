@@ -89,20 +89,18 @@ class Snapshot:
         if name not in self:
             raise LookupError(f"No job has written {name} yet.")
         table = self.tables[name]
-        if matching and table.changes and not set(matching.keys.columns) <= set(table.key):
-            # Other columns differ between the versions of a row, so those have to be settled first.
-            return matching.select(self.read(name))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else matching.select(rows)
-
-        rows = wanted(self._scan(table.schema, table.folders))
+        rows = self._scan(table.schema, table.folders)
+        rows = matching.select(rows) if matching else rows
         if not table.changes:
             return rows
-        changes = wanted(self._scan(table.change_schema, table.changes))
-        current = _newest(changes, table.key) if len(table.changes) > 1 else changes
-        unchanged = not_among(rows, changes.select(*table.key).distinct())
-        return stack(unchanged, current.where("NOT _deleted").drop("_deleted", "_upsert_no"))
+
+        # Only the key is the same in all versions of a row. Other columns can't be matched until the newest is known.
+        by_key = matching and set(matching.keys.columns) <= set(table.key)
+        changes = self._scan(table.change_schema, table.changes)
+        changes = matching.select(changes) if by_key else changes
+        current = (_newest(changes, table.key) if len(table.changes) > 1 else changes).where("NOT _deleted")
+        current = matching.select(current) if matching and not by_key else current
+        return stack(not_among(rows, changes.select(*table.key).distinct()), current.drop("_deleted", "_upsert_no"))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or no rows of the given schema if nothing has written it yet."""
