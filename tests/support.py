@@ -176,6 +176,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
     def comparable(value):
         if isinstance(value, datetime):
             return value if value.tzinfo else value.replace(tzinfo=UTC)
-        return tuple(value) if isinstance(value, list) else value
+        if isinstance(value, dict):
+            value = list(value.values())
+        return tuple(map(comparable, value)) if isinstance(value, list) else value
 
     return list(zip(*[map(comparable, column.to_pylist()) for column in table.columns]))
