@@ -57,7 +57,10 @@ def predict_from_traits(orders: DataFrame, outcome: Column, cutoff: date, defaul
 
     settings = {"weightCol": "orders", "regParam": _SHRINKAGE / n_orders, "standardization": False, "maxIter": 15}
     regression = LogisticRegression(family="binomial", **settings) if is_boolean else LinearRegression(**settings)
-    scored = regression.fit(cells).transform(new_orders)
+    model = regression.fit(cells)
+    # The training summary would go to the executors with the model. It holds the session, which can't.
+    model._java_obj.setSummary(orders.sparkSession._jvm.scala.Option.empty())
+    scored = model.transform(new_orders)
     return scored.withColumn("prediction", vector_to_array("probability")[1]) if is_boolean else scored
 
 

@@ -6,12 +6,20 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallydock.plans.learning import demand, links, notes, orders
 from tallydock.plans.learning.reasons import discover_note_reasons
 from tests.support import given_tables, order, rows_of, run_sql, shipment, sql_rows, table_rows, write_tables
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """Once a load has observed rows, the session can't be serialised, and a model must not depend on that."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def scores(spark, query, sql: str) -> tuple:
     """One row of figures about the query's ``result`` on realistic tables."""
     data_dir = given_tables("sf0.01")
