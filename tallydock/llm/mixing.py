@@ -110,8 +110,9 @@ def plan_mix(
         [F.xxhash64(F.lit(seed), "source", "block"), "block"],
         sums={"rank": F.lit(1)},
     )
-    placed = lookup(blocks, slots, ["source", "rank"]).drop("rank")
-    schedule = lookup(_slices(sizes, quotas, max_epochs, block_words, seed), placed, ["source", "block"])
+    # Blocks are counted out from one row per source, so Spark would take them for few and broadcast them.
+    placed = lookup(blocks, slots, ["source", "rank"], hint="merge").drop("rank")
+    schedule = lookup(_slices(sizes, quotas, max_epochs, block_words, seed), placed, ["source", "block"], hint="merge")
     return Mix(sizes, quotas.select("source", "source_size", "target"), schedule.drop("block"))
 
 
