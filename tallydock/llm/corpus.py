@@ -57,9 +57,12 @@ def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     ``results`` has at most one row per ``ROW_KEY``. Its other columns replace any of the same name.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    same_row = F.expr("document.doc_id <=> result.doc_id AND xxhash64(document.text) = result.text_key")
-    joined = documents.drop(*added).alias("document").join(results.alias("result"), same_row, "left")
-    return joined.select("document.*", *[f"result.{name}" for name in added])
+    # As a column of its own, the key spares a caller who doesn't select the texts from shuffling them.
+    key = unused_name(documents, "text_key")
+    keyed = documents.drop(*added).withColumn(key, text_key()).alias("document")
+    same_row = F.expr(f"document.doc_id <=> result.doc_id AND document.{key} = result.text_key")
+    joined = keyed.join(results.alias("result"), same_row, "left")
+    return joined.select("document.*", *[f"result.{name}" for name in added]).drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
