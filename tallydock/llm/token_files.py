@@ -153,6 +153,8 @@ def _sequences(
             ended = int(np.searchsorted(ends, full, "right"))
             yield _sequence_batch(ids[:full], doc_ids[:ended], ends[:ended], schema)
             ids, ends, doc_ids = ids[full:], ends[ended:] - full, doc_ids[ended:]
+        # Arrow would hold on to each outgrown copy of the word cache.
+        pa.default_memory_pool().release_unused()
     if len(ids):
         yield _sequence_batch(ids, doc_ids, ends, schema)
 
