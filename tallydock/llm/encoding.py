@@ -17,6 +17,9 @@ from tallydock.llm.arrays import Words, binary_array, flat_bytes, offsets_of, te
 # Made-up text with each kind of ASCII white space beside letters, digits, marks and punctuation.
 _PROBE = " It's 12 3  o'clock ,\t; ΟΔΟΣ e ́é\n\nNew\rYork\x0b's\x0c- - 東京 a b \n"
 
+# A word that texts hardly ever hold.
+_MARKER = "\x01"
+
 # The library keeps about a hundred bytes per token until a call returns.
 _BYTES_PER_CALL = 256 << 10
 
@@ -78,7 +81,18 @@ class Encoder:
         packed = [pa.array([], pa.binary())]
         for chunk in text_chunks(texts, _BYTES_PER_CALL):
             strings = [text.decode(errors="replace") for text in chunk.to_numpy(zero_copy_only=False)]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
-            packed.append(binary_array(flat, offsets_of(list(map(len, ids)))))
+            packed.append(self._in_one_text(strings) if self.works_by_word else self._one_by_one(strings))
         return pa.concat_arrays(packed)
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return binary_array(np.fromiter(itertools.chain(*ids), np.uint32), offsets_of(list(map(len, ids))))
+
+    def _in_one_text(self, words: list[str]) -> pa.Array:
+        """Each call costs the library about as much as a word. So words are joined, and parted again at a marker."""
+        joined = "".join(f"{word} {_MARKER} " for word in words)
+        ids, marker = (np.frombuffer(packed.as_buffer(), np.uint32) for packed in self._one_by_one([joined, _MARKER]))
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._one_by_one(words)
+        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))

@@ -38,7 +38,9 @@ def test_the_encoder_equals_the_library_even_when_its_cache_overflows(name, by_w
     chance, encoder = random.Random(1), Encoder(tokenizer_file(name), cache_bytes=2_000)
     pieces = [*" \t\n\r\x0b\x0c\x1c\xa0\x85 ́'sΣİé1.", "'ll", "the", "東", "😀", "<|endoftext|>"]
     assert encoder.works_by_word == by_word
-    for _ in range(10):
+    for batch in range(10):
+        # The later batches hold the word with which the encoder parts its words.
+        pieces += ["\x01"] * (batch == 7)
         texts = [*ODD_TEXTS[1:], *["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(100)]]
         ids, offsets = encoder.encode(pa.array([text.encode() for text in texts]))
         assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(offsets)] == ids_of(texts, name)
