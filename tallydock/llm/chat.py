@@ -22,6 +22,7 @@ from tallydock.session import scratch_table
 ROLE_ALIASES = {"human": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant"}
 UNKNOWN_ROLE = "unknown"
 
+_TURN_KEY = "struct<conv_id: bigint, turn: bigint, role: string, digest: binary>"
 _PREFIX = ("n_turns", "hash_a", "hash_b")
 
 
@@ -49,21 +50,25 @@ def maximal_turns(conversations: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``position`` from 0, ``role``, ``text`` and ``n_copies``: of conversations
     that are equal throughout, the smallest id stays, and this says how many there were.
 
-    Turns are ordered by ``turn``, nulls last, then by role and text. Only that order matters, not the
-    numbers. Roles are trimmed, lower-cased and looked up in ``ROLE_ALIASES``; a null or blank one is
-    ``unknown``. A null text is empty. Repeated rows count once, rows without ``conv_id`` are left
-    out, and other columns are ignored. A conversation may be longer than one task could take.
+    Turns are ordered by ``turn``, nulls last, then by role and a hash of the text. Only that order
+    matters, not the numbers. Roles are trimmed, lower-cased and looked up in ``ROLE_ALIASES``; a null
+    or blank one is ``unknown``. A null text is empty. Repeated rows count once, rows without
+    ``conv_id`` are left out, and other columns are ignored. A conversation may be longer than one task
+    could take. All is decided on digests, and the texts are shuffled once, to meet the result.
     """
     turns = conversations.where("conv_id IS NOT NULL").select("conv_id", "turn", _role(), whole_text().alias("text"))
-    in_order = [F.asc_nulls_last("turn"), "role", "text"]
-    turns = with_preceding(turns.distinct(), ["conv_id"], in_order, sums={"position": F.lit(1)}).drop("turn")
+    turns = turns.select(F.expr(f"CAST(struct(conv_id, turn, role, unhex(md5(text))) AS {_TURN_KEY}) AS key"), "text")
+    in_order = [F.asc_nulls_last("key.turn"), "key.role", "key.digest"]
+    keys = turns.select("key").distinct().select("key", "key.conv_id")
+    keys = with_preceding(keys, ["conv_id"], in_order, sums={"position": F.lit(1)})
 
-    prefixes = scratch_table(_prefix_hashes(turns))
+    prefixes = scratch_table(_prefix_hashes(keys))
     whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("last")).select("conv_id", "last.*")
     distinct = whole.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.select("before.*").distinct()
     maximal = not_among(distinct, continued).select("conv_id", "n_copies")
-    return lookup(turns, maximal, ["conv_id"], "inner").select("conv_id", "position", "role", "text", "n_copies")
+    kept = lookup(prefixes.select("key", "conv_id", "position"), maximal, ["conv_id"], "inner")
+    return turns.dropDuplicates(["key"]).join(kept, "key").select("conv_id", "position", "key.role", "text", "n_copies")
 
 
 def format_chats(
@@ -102,18 +107,20 @@ def _role() -> Column:
     return F.coalesce(F.try_element_at(aliases, role), role, F.lit(UNKNOWN_ROLE)).alias("role")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _prefix_hashes(keys: DataFrame) -> DataFrame:
     """For each turn, the length and 128-bit hash of the prefix that it ends, and of the one ``before`` it.
 
     The hash rolls on by adding a hash of each turn with its position. A sum can be taken slice by
     slice, which a chained hash couldn't.
     """
-    own = {name: F.xxhash64(F.lit(name), "position", "role", "text").cast("decimal(20)") for name in _PREFIX[1:]}
-    hashed = turns.select("conv_id", "position", *[value.alias(f"own_{name}") for name, value in own.items()])
+    own = {name: F.xxhash64(F.lit(name), "position", "key.role", "key.digest") for name in _PREFIX[1:]}
+    hashed = keys.withColumns({f"own_{name}": value.cast("decimal(20)") for name, value in own.items()})
     rolled = with_preceding(hashed, ["conv_id"], ["position"], sums={name: f"own_{name}" for name in own})
     before = {name: F.col(name).cast("decimal(38)") for name in own}
     return rolled.select(
+        "key",
         "conv_id",
+        "position",
         (F.col("position") + 1).alias("n_turns"),
         *[(value + F.col(f"own_{name}")).alias(name) for name, value in before.items()],
         F.struct(F.col("position").alias("n_turns"), *[before[name].alias(name) for name in own]).alias("before"),
