@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.corpus import ROW_KEY, shuffle_partitions, text_key, unused_name, whole_text, words_of
+from tallydock.llm.corpus import ROW_KEY, shuffle_partitions, text_key, whole_text, words_of
 from tallydock.operators.joins import lookup
 from tallydock.operators.running import with_preceding
 from tallydock.session import scratch_table
@@ -49,17 +49,12 @@ class Mix:
         Texts stay whole: the one copy per source in which the target is reached counts if at least
         half of it is taken.
         """
-        key, copies = unused_name(documents, "text_key"), unused_name(documents, "copies")
-        counts = (
-            self.schedule.groupBy(*_DOCUMENT, "size")
-            .agg(F.expr("int(round(sum(n_words) / size))").alias(copies))
-            .select("doc_id", F.col("text_key").alias(key), "source", copies)
-        )
-        identity = F.struct("doc_id", F.col(key).alias("text_key"), "source")
-        counts = counts.select(identity.alias(key), copies)
-        distinct = documents.withColumn(key, text_key()).withColumn(key, identity).dropDuplicates([key])
-        repeated = distinct.join(counts, key).withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
-        return repeated.drop(key, copies)
+        # With one type on both sides, the join can use the shuffle that removes repeated rows.
+        identity = F.struct(*_DOCUMENT).cast("struct<doc_id: bigint, text_key: bigint, source: string>").alias("row")
+        counts = self.schedule.groupBy(identity, "size").agg(F.expr("int(round(sum(n_words) / size)) AS copies"))
+        packed = documents.select("doc_id", text_key(), "source", F.struct("*").alias("document"))
+        taken = packed.select(identity, "document").dropDuplicates(["row"]).join(counts, "row")
+        return taken.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
 def measure(documents: DataFrame) -> DataFrame:
