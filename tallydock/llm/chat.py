@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import whole_text
-from tallydock.operators.joins import lookup, not_among
+from tallydock.operators.joins import among, lookup, not_among
 from tallydock.operators.running import with_preceding
 from tallydock.session import scratch_table
 
 # Other names that chat logs use for the usual roles.
 ROLE_ALIASES = {"human": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant"}
 UNKNOWN_ROLE = "unknown"
+TURNS_PER_PART = 256
 
-_TURN_KEY = "struct<conv_id: bigint, turn: bigint, role: string, digest: binary>"
+_TURN = ("conv_id", "turn", "role", "digest")
+_PART = ("conv_id", "part")
 _PREFIX = ("n_turns", "hash_a", "hash_b")
+_PREFIX_TYPE = "struct<n_turns: bigint, hash_a: decimal(38), hash_b: decimal(38)>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class ChatTemplate:
         return content
 
 
-def maximal_turns(conversations: DataFrame) -> DataFrame:
+def maximal_turns(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The turns of the conversations that are no prefix of a longer one.
 
     Returns ``conv_id``, ``position`` from 0, ``role``, ``text`` and ``n_copies``: of conversations
@@ -54,25 +57,15 @@ def maximal_turns(conversations: DataFrame) -> DataFrame:
     matters, not the numbers. Roles are trimmed, lower-cased and looked up in ``ROLE_ALIASES``; a null
     or blank one is ``unknown``. A null text is empty. Repeated rows count once, rows without
     ``conv_id`` are left out, and other columns are ignored. A conversation may be longer than one task
-    could take. All is decided on digests, and the texts are shuffled once, to meet the result.
+    could take: at most ``turns_per_part`` of its turns are gathered, which doesn't change the result.
     """
-    turns = conversations.where("conv_id IS NOT NULL").select("conv_id", "turn", _role(), whole_text().alias("text"))
-    turns = turns.select(F.expr(f"CAST(struct(conv_id, turn, role, unhex(md5(text))) AS {_TURN_KEY}) AS key"), "text")
-    in_order = [F.asc_nulls_last("key.turn"), "key.role", "key.digest"]
-    keys = turns.select("key").distinct().select("key", "key.conv_id")
-    keys = with_preceding(keys, ["conv_id"], in_order, sums={"position": F.lit(1)})
-
-    prefixes = scratch_table(_prefix_hashes(keys))
-    whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("last")).select("conv_id", "last.*")
-    distinct = whole.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.select("before.*").distinct()
-    maximal = not_among(distinct, continued).select("conv_id", "n_copies")
-    kept = lookup(prefixes.select("key", "conv_id", "position"), maximal, ["conv_id"], "inner")
-    return turns.dropDuplicates(["key"]).join(kept, "key").select("conv_id", "position", "key.role", "text", "n_copies")
+    turns = _maximal_parts(conversations, turns_per_part).selectExpr("*", "posexplode(turns) AS (place, turn)")
+    position = f"part * {turns_per_part} + place AS position"
+    return turns.selectExpr("conv_id", position, "turn.role", "turn.text", "n_copies")
 
 
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the conversations of :func:`maximal_turns`, which also says how odd rows are treated.
 
@@ -81,15 +74,14 @@ def format_chats(
     trained role says, end marker included. A conversation of more than ``turns_per_part`` turns
     comes in several rows, whose texts follow each other in the order of ``part``.
     """
-    header = F.concat(F.lit(template.before_role), template.defused(F.col("role")), F.lit(template.after_role))
-    body = F.concat(template.defused(F.col("text")), F.lit(template.end_of_turn))
-    is_trained = F.col("role") == template.trained_role
-    turn = F.struct("position", header.alias("header"), body.alias("body"), is_trained.alias("is_trained"))
-    parts = (
-        maximal_turns(conversations)
-        .groupBy("conv_id", F.expr(f"position div {turns_per_part} AS part"), "n_copies")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
+
+    def marked_up(turn: Column) -> Column:
+        header = F.concat(F.lit(template.before_role), template.defused(turn["role"]), F.lit(template.after_role))
+        body = F.concat(template.defused(turn["text"]), F.lit(template.end_of_turn))
+        is_trained = turn["role"] == template.trained_role
+        return F.struct(header.alias("header"), body.alias("body"), is_trained.alias("is_trained"))
+
+    parts = _maximal_parts(conversations, turns_per_part).withColumn("turns", F.transform("turns", marked_up))
     rendered = F.transform("turns", lambda each: F.concat(each["header"], each["body"], F.lit(template.separator)))
     return parts.select(
         "conv_id",
@@ -101,30 +93,85 @@ def format_chats(
     )
 
 
+def _maximal_parts(conversations: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``part`` of a maximal conversation, with its ``turns`` in order and the conversation's ``n_copies``.
+
+    All is decided on digests. One shuffle of the texts both gathers them and brings them to the result.
+    """
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn.")
+    turns = conversations.where("conv_id IS NOT NULL").select("conv_id", "turn", _role(), whole_text().alias("text"))
+    turns = turns.withColumn("digest", _digest(F.col("text")))
+    long_ones = scratch_table(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    turns = _with_parts(turns, long_ones, turns_per_part)
+
+    rolled = _prefix_hashes(turns, long_ones, turns_per_part)
+    whole = rolled.groupBy("conv_id").agg(F.expr("max(element_at(prefixes, -1)) AS last")).select("conv_id", "last.*")
+    distinct = whole.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = rolled.selectExpr("inline(slice(prefixes, 1, size(prefixes) - 1))").distinct()
+    maximal = not_among(distinct, continued).select("conv_id", "n_copies")
+    kept = lookup(rolled.select(*_PART), maximal, ["conv_id"], "inner")
+
+    def sortable(turn: Column) -> Column:
+        return _order(turn["turn"], turn["role"], _digest(turn["text"])).withField("text", turn["text"])
+
+    parts = turns.groupBy(*_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return parts.join(kept.hint("merge"), [*_PART]).withColumn("turns", F.sort_array(F.transform("turns", sortable)))
+
+
 def _role() -> Column:
     role = F.nullif(F.lower(F.trim("role")), F.lit(""))
     aliases = F.create_map(*[F.lit(name) for pair in ROLE_ALIASES.items() for name in pair])
     return F.coalesce(F.try_element_at(aliases, role), role, F.lit(UNKNOWN_ROLE)).alias("role")
 
 
-def _prefix_hashes(keys: DataFrame) -> DataFrame:
-    """For each turn, the length and 128-bit hash of the prefix that it ends, and of the one ``before`` it.
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _order(turn: Column, role: Column, digest: Column) -> Column:
+    """What the turns of a conversation are sorted by."""
+    return F.struct(turn.isNull().alias("is_late"), turn.alias("turn"), role.alias("role"), digest.alias("digest"))
+
 
-    The hash rolls on by adding a hash of each turn with its position. A sum can be taken slice by
-    slice, which a chained hash couldn't.
+def _with_parts(turns: DataFrame, long_ones: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the conversations in ``long_ones`` can have several, so only they are sorted."""
+    keys = among(turns.select(*_TURN), long_ones).distinct()
+    keys = with_preceding(keys, ["conv_id"], [_order(*map(F.col, _TURN[1:]))], sums={"position": F.lit(1)})
+    later = scratch_table(keys.selectExpr(*_TURN, f"position div {turns_per_part} AS part").where("part > 0"))
+    return lookup(turns, later, _TURN).fillna({"part": 0})
+
+
+def _prefix_hashes(turns: DataFrame, long_ones: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's ``prefixes``: the length and 128-bit hash of all before it, and then up to each of its turns.
+
+    The hash rolls on by adding a hash of each turn with its position. A sum can be taken part by
+    part, which a chained hash couldn't.
     """
-    own = {name: F.xxhash64(F.lit(name), "position", "key.role", "key.digest") for name in _PREFIX[1:]}
-    hashed = keys.withColumns({f"own_{name}": value.cast("decimal(20)") for name, value in own.items()})
-    rolled = with_preceding(hashed, ["conv_id"], ["position"], sums={name: f"own_{name}" for name in own})
-    before = {name: F.col(name).cast("decimal(38)") for name in own}
-    return rolled.select(
-        "key",
-        "conv_id",
-        "position",
-        (F.col("position") + 1).alias("n_turns"),
-        *[(value + F.col(f"own_{name}")).alias(name) for name, value in before.items()],
-        F.struct(F.col("position").alias("n_turns"), *[before[name].alias(name) for name in own]).alias("before"),
-    )
+
+    def step(turn: Column, place: Column) -> Column:
+        position = F.col("part") * turns_per_part + place
+        hashes = [F.xxhash64(F.lit(name), position, turn["role"], turn["digest"]).alias(name) for name in _PREFIX[1:]]
+        return F.struct(F.lit(1).alias("n_turns"), *hashes)
+
+    parts = turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(_order(*map(F.col, _TURN[1:])))).alias("turns"))
+    parts = scratch_table(parts.select(*_PART, F.transform("turns", step).alias("steps")))
+
+    total = F.element_at(_rolled([F.lit(0)] * len(_PREFIX)), -1).alias("total")
+    sums = {name: f"total.{name}" for name in _PREFIX}
+    starts = with_preceding(among(parts, long_ones).select(*_PART, total), ["conv_id"], ["part"], sums)
+    started = lookup(parts, scratch_table(starts.drop("total")), _PART)
+    return started.select(*_PART, _rolled([F.coalesce(name, F.lit(0)) for name in _PREFIX]).alias("prefixes"))
+
+
+def _rolled(start: list[Column]) -> Column:
+    """The prefix ``start``, followed by what it has become after each of the ``steps``."""
+
+    def extend(prefixes: Column, step: Column) -> Column:
+        last = F.element_at(prefixes, -1)
+        return F.array_append(prefixes, F.struct(*[last[name] + step[name] for name in _PREFIX]).cast(_PREFIX_TYPE))
+
+    return F.aggregate("steps", F.array(F.struct(*start).cast(_PREFIX_TYPE)), extend)
 
 
 def _trained_spans(turns: Column, separator_length: int) -> Column:

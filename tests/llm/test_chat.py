@@ -1,5 +1,6 @@
 """Only maximal conversations are rendered. All chat turns are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -21,7 +22,8 @@ def rendered(turns) -> str:
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
+@pytest.mark.parametrize("turns_per_part", [1, 3, 256])
+def test_snapshots_collapse_as_by_comparing_all_pairs(spark, turns_per_part):
     chance = random.Random(1)
     chats = [
         [(chance.choice(["user", "assistant"]), chance.choice("xy")) for _ in range(chance.randint(1, 4))]
@@ -34,7 +36,17 @@ def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
         for position, turn in enumerate(chat)
     ]
     rows = [(conv_id, conv_id + 2 * at, *turn) for conv_id, chat in enumerate(chats) for at, turn in enumerate(chat)]
-    assert_rows(maximal_turns(log_of(spark, chance.sample(rows, len(rows)))), expected)
+    rows += chance.choices(rows, k=100)
+    assert_rows(maximal_turns(log_of(spark, chance.sample(rows, len(rows))), turns_per_part), expected)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_tied_and_unnumbered_turns_keep_their_order_across_parts(spark):
+    turns = [(turn, role, str(text)) for turn in (-1, 7, None) for role in ("assistant", "user") for text in range(9)]
+    turns.sort(key=lambda turn: (turn[0] is None, turn[0], turn[1], hashlib.md5(turn[2].encode()).digest()))
+    rows = [(length, *turn) for length in (40, len(turns)) for turn in turns[:length]] * 3
+    expected = [(len(turns), position, role, text, 1) for position, (_, role, text) in enumerate(turns)]
+    assert_rows(maximal_turns(log_of(spark, rows[::-1]), turns_per_part=4), expected)
 
 
 def test_the_query_renders_every_conversation(spark):
@@ -66,3 +78,8 @@ def test_a_very_long_conversation_comes_in_parts(spark):
 
 def test_no_turns_give_no_chats(spark):
     assert format_chats(log_of(spark, [])).isEmpty()
+
+
+def test_parts_without_turns_are_refused(spark):
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_chats(log_of(spark, []), turns_per_part=0)
