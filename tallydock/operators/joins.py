@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -15,6 +16,9 @@ COPIES = "copies"
 
 _SEEDS = itertools.count()
 
+# Parquet skips data by each value of a list up to this long, and only by the range of a longer one.
+_KEYS_PER_LIST = 10
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hint: str | None = None
@@ -61,22 +65,33 @@ def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeySet:
-    """The distinct ``keys`` of a batch, for finding its rows in tables that are sorted by them."""
+    """The distinct ``keys`` of a batch, for finding its rows in tables that are sorted by them.
+
+    The ``stragglers`` least keys are sought one by one and all others by their range, so that a few
+    old corrections don't make a scan read all that came after them. The result doesn't depend on that.
+    """
 
     keys: DataFrame
+    stragglers: int = 30
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """:func:`among`, behind a filter on the range of the first key column, which reaches the scan."""
-        return among(rows.where(self._in_range), self.keys)
+        """:func:`among`, behind a filter on the first key column, which reaches the scan."""
+        return among(rows.where(self._could_match), self.keys)
 
     @cached_property
-    def _in_range(self) -> Column:
+    def _could_match(self) -> Column:
         key = F.col(self.keys.columns[0])
+        values = self.keys.select(key.alias("value"))
+        least = values.orderBy(F.asc_nulls_last("value")).limit(self.stragglers + 1)
         # As UTC, since Python would read a collected timestamp in the machine's own zone.
-        [bounds] = self.keys.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).toArrow().to_pylist()
-        least, greatest, has_null = bounds.values()
-        in_range = F.lit(False) if least is None else key.between(least, greatest)
-        return in_range | key.isNull() if has_null else in_range
+        ends = stack(least, values.selectExpr("max(value) AS value", "any(value IS NULL) AS has_null")).toArrow()
+        known = sorted(ends["value"].drop_null().to_pylist())
+        singles = known[:-2]
+        tests = [key.between(*known[-2:]) if known else F.lit(False)]
+        tests += [key.isin(singles[at : at + _KEYS_PER_LIST]) for at in range(0, len(singles), _KEYS_PER_LIST)]
+        if any(ends["has_null"].to_pylist()):
+            tests.append(key.isNull())
+        return reduce(operator.or_, tests)
 
 
 def unless_null(rows: DataFrame, key: str, join: Callable[[DataFrame], DataFrame]) -> DataFrame:

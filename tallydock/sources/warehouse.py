@@ -7,7 +7,7 @@ file that lists the folders of every table::
     <location>/commits/0000000007.json
     <location>/data/<draft>/<n>-<table>/*.parquet
 
-Appends and upserts write only their own rows, sorted by key, and a lookup pushes the range of its
+Appends and upserts write only their own rows, sorted by key, and a lookup pushes a filter on its
 keys into the scan. So a batch of recent keys costs the same however large the table has grown.
 
 A draft removes only what it wrote itself. Whatever has gone out of use is left to the site's

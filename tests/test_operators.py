@@ -8,7 +8,7 @@ import pytest
 
 from tallydock.operators.components import smallest_connected
 from tallydock.operators.dedup import flag_duplicates, keep_greatest
-from tallydock.operators.joins import among, expand_copies, lookup, not_among
+from tallydock.operators.joins import KeySet, among, expand_copies, lookup, not_among
 from tallydock.operators.running import with_preceding
 from tallydock.operators.spelling import one_edit_apart
 from tallydock.sources.literals import literal_table
@@ -23,6 +23,28 @@ def test_lookups_match_null_keys(spark):
     assert_rows(not_among(rows, table.select("key")), [(0,)])
 
 
+@pytest.mark.parametrize(
+    ("as_key", "wanted"),
+    [
+        ("number", []),
+        ("number", [None]),
+        ("number", [7]),
+        ("number", range(0, 39, 3)),
+        ("number", [None, *range(0, 42, 3)]),
+        ("concat(if(number % 2 = 0, 'é', 'Z'), number)", range(0, 60, 3)),
+        ("date_from_unix_date(number)", range(0, 60, 3)),
+        ("timestamp_seconds(number)", range(0, 60, 3)),
+    ],
+)
+def test_a_key_set_finds_its_stragglers_and_its_other_keys(spark, tmp_path, as_key, wanted):
+    def table(numbers):
+        return literal_table(spark, [[number] for number in numbers], "number int").selectExpr(f"{as_key} AS key", "*")
+
+    table([None, *range(60)]).write.parquet(str(tmp_path / "stored"))
+    found = KeySet(table(wanted).select("key"), stragglers=12).select(spark.read.parquet(str(tmp_path / "stored")))
+    assert_rows(found.select("number"), [(number,) for number in wanted])
+
+
 def test_expand_copies_at_the_edges_of_a_chunk(spark):
     counts = {"a": 1, "b": 3, "c": 4, "d": 5, None: 13}
     rows = literal_table(spark, counts.items(), "name string, copies bigint")
