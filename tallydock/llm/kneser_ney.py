@@ -1,84 +1,154 @@
 """Kneser-Ney models of how words are spelt, one for toxic and one for ordinary text.
 
-Each letter, and the end of the word, is predicted from the three symbols before it in its word. So
-an insult is recognised in forms that training never saw. Letters are folded into 32 symbols, which
-fixes the size of a model at ``N_GRAMS`` counts, however much text it has counted. For the smoothing
+Each letter, and the end of the word, is predicted from the seven symbols before it in its word. So
+an insult is recognised in forms that training never saw, even if its syllables are all common. The
+counts and the models are sparse Spark tables that grow with the text counted. For the smoothing
 see Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import mixed, offsets_of, ranges, run_sums
+from tallydock.llm.arrays import Words
+from tallydock.operators.joins import lookup, stack
+from tallydock.session import scratch_table
 
-ORDER = 4
-SYMBOLS = 32
-N_GRAMS = SYMBOLS**ORDER
+ORDER = 8
+SYMBOLS = sys.maxunicode + 1
 
 DISCOUNT = 0.75
 # Toxic texts are mostly ordinary words, so what only one or two of them hold is put down to chance.
 TOXIC_DISCOUNT = 2.0
 
-# Symbol 0 separates words. It stands for all but the letters of the Basic Multilingual Plane.
-_SYMBOL_OF = np.array(
-    [1 + ord(char.lower()[0]) % (SYMBOLS - 1) if char.isalpha() else 0 for char in map(chr, range(1 << 16))], np.uint8
-)
+# Logarithms are whole numbers of this unit, so that their sums don't depend on the order of the rows.
+LOG_UNIT = 2.0**-20
 
+# The levels up to ORDER are the orders of the ordinary model, and the toxic one lies on top of them.
+_TOXIC_LEVEL = ORDER + 1
+# Words meet the model in so many parts, one after another, since their n-grams are the largest shuffle.
+_PASSES = 3
 
-class Spellings:
-    """The words of each text of a batch, or only its ``distinct`` ones, as the n-grams that spell them.
 
-    ``grams`` numbers the n-grams in base 32. ``word_offsets`` says where each word begins among them,
-    and ``n_words`` how many words each text has.
-    """
+def spelt_words(texts: pa.Array) -> Words:
+    """The runs of letters of each UTF-8 text, in lower case."""
+    # Each code point's letter or a blank, filled in when it is first met.
+    symbol_of = np.zeros(SYMBOLS, "<u4")
+
+    def letters(text: bytes) -> bytes:
+        code_points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
+        new = np.unique(code_points[symbol_of.take(code_points) == 0])
+        symbol_of[new] = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, new)]
+        return symbol_of.take(code_points).tobytes().decode("utf-32-le").encode()
 
-    def __init__(self, texts: pa.Array, distinct: bool = False):
-        decoded = [text.decode(errors="replace") + " " for text in texts.to_numpy(zero_copy_only=False)]
-        code_points = np.frombuffer("".join(decoded).encode("utf-32-le"), "<i4")
-        symbols = _SYMBOL_OF.take(code_points, mode="clip").astype(np.int32)
-        grams = symbols.copy()
-        for _ in range(ORDER - 1):
-            grams[1:] = symbols[1:] + grams[:-1] * SYMBOLS * (symbols[:-1] != 0)
+    return Words(pa.array([letters(text.as_py()) for text in texts], pa.binary()))
 
-        gaps = np.flatnonzero(symbols == 0)
-        lengths = np.diff(gaps, prepend=-1)
-        texts_of_words = np.searchsorted(np.cumsum(list(map(len, decoded))), gaps, "right")
-        words = np.flatnonzero(lengths > 1)
-        if distinct:
-            identities = run_sums(mixed(grams.astype(np.uint64)), offsets_of(lengths)).view(np.int64) + texts_of_words
-            words = words[np.sort(np.unique(identities[words], return_index=True)[1])]
 
-        self.grams = grams[ranges(gaps[words] - lengths[words] + 1, lengths[words])]
-        self.word_offsets = offsets_of(lengths[words])
-        self.n_words = np.bincount(texts_of_words[words], minlength=len(texts))
+def word_key() -> Column:
+    """What stands for a ``word`` under a ``model``, so that a long word needn't travel with each of its n-grams."""
+    return F.xxhash64("model", "word").alias("word_key")
 
-    def per_gram(self, text_values: np.ndarray) -> np.ndarray:
-        """A value of each text, repeated for all its n-grams."""
-        return text_values.repeat(self.n_words).repeat(np.diff(self.word_offsets))
 
+def log_ratios(words: DataFrame, n_models: int) -> DataFrame:
+    """How much likelier each symbol is after a ``context`` in toxic than in ordinary text, for each ``model``.
 
-def class_models(ordinary_counts: np.ndarray, toxic_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every n-gram, the probability of its last symbol in ordinary and in toxic text.
+    Each ``word`` has arrays of ``ordinary`` and ``toxic`` counts, with one count per model. The result
+    has the logarithms in ``LOG_UNIT``: ``by_symbol``, and ``otherwise`` for the symbols not named there.
 
     All lower orders use continuation counts that the two classes share. The ordinary model backs off
     to them, and the toxic one, which has far less text, to the ordinary model and so to them as well.
-    An expression that is rare in both is then about equally likely in both, and is no evidence.
+    Where the discount leaves nothing of a toxic count, the ratio is thus just the context's backoff
+    weight. Where that holds for a whole context, the ratio is exactly 1 and needs no row.
     """
-    continuations = [ordinary_counts + toxic_counts]
-    while len(continuations[-1]) > SYMBOLS:
-        continuations.append((continuations[-1] > 0).reshape(SYMBOLS, -1).sum(axis=0))
-    shared = np.full(SYMBOLS, 1 / SYMBOLS)
-    for counts in reversed(continuations[1:]):
-        shared = _interpolated(counts, shared, DISCOUNT)
-    ordinary = _interpolated(ordinary_counts, shared, DISCOUNT)
-    return ordinary, _interpolated(toxic_counts, ordinary, TOXIC_DISCOUNT)
-
-
-def _interpolated(counts: np.ndarray, backoff: np.ndarray, discount: float) -> np.ndarray:
-    """Discount each count, and hand what that frees in its context to ``backoff``, of the same order or one less."""
-    counts = counts.reshape(-1, SYMBOLS)
-    backoff = np.tile(backoff, counts.size // len(backoff)).reshape(counts.shape)
-    own = np.maximum(counts - discount, 0) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return (own + (1 - own.sum(axis=1, keepdims=True)) * backoff).ravel()
+    models = range(n_models)
+    sums = [F.array(*[F.sum(F.col(name)[model]) for model in models]).alias(name) for name in ("ordinary", "toxic")]
+    counts = scratch_table(words.select(_grams(), "ordinary", "toxic").groupBy("gram").agg(*sums))
+    levels = stack(
+        scratch_table(_continuations(counts, models)),
+        counts.select(F.lit(ORDER).alias("level"), "gram", F.col("ordinary").alias("n")),
+        counts.where("array_max(toxic) > 0").selectExpr(f"{_TOXIC_LEVEL} AS level", "gram", "toxic AS n"),
+    ).select("level", *_split(F.col("gram")), "n")
+
+    telling = counts.where(F.array_max("toxic") > TOXIC_DISCOUNT)
+    steps = telling.selectExpr("gram", f"explode(sequence(1, {_TOXIC_LEVEL})) AS level")
+    steps = steps.select("*", *_split(F.right("gram", "level")))
+    shares = _discounted(levels.join(steps.select("level", "context").distinct(), ["level", "context"], "semi"), models)
+    chains = (
+        lookup(steps, shares, ["level", "context", "symbol"], hint="merge")
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "own", "freed"))).alias("steps"))
+        .select(*_split(F.col("gram")), "steps", F.explode(F.lit(list(models))).alias("model"))
+    )
+
+    def interpolated(backoff: Column, step: Column) -> Column:
+        return step["own"][F.col("model")] + step["freed"][F.col("model")] * backoff
+
+    def in_units(ratio: Column) -> Column:
+        return F.rint(F.log(ratio) / LOG_UNIT).cast("int")
+
+    ordinary, top = F.aggregate(F.slice("steps", 1, ORDER), F.lit(1 / SYMBOLS), interpolated), F.col("steps")[ORDER]
+    entry = F.struct("symbol", in_units(interpolated(ordinary, top) / ordinary))
+    return chains.groupBy("model", "context").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_symbol"),
+        F.max(in_units(top["freed"][F.col("model")])).alias("otherwise"),
+    )
+
+
+def word_log_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """By :func:`word_key`, the ``log_ratio`` of each distinct ``word`` under its ``model``; 0 if it has no row."""
+    words = scratch_table(words.select("model", "word").distinct()).withColumn("word_key", word_key())
+    in_stem = F.coalesce(F.try_element_at("by_symbol", "symbol"), "otherwise")
+    # An insult may take any ordinary ending, which must not cancel its stem. So once the start of
+    # the word is out of sight, a symbol of a toxic word is as likely to come from either model.
+    in_ending = F.rint(F.log((1 + F.exp(in_stem * LOG_UNIT)) / 2) / LOG_UNIT).cast("int")
+    of_gram = F.when(F.col("context").startswith(" "), in_stem).otherwise(in_ending)
+
+    def summed(part: int) -> DataFrame:
+        grams = words.where(F.pmod("word_key", _PASSES) == part).select("model", "word_key", _grams())
+        grams = grams.select("model", "word_key", *_split(F.col("gram")))
+        known = lookup(grams, ratios, ["model", "context"], "inner", hint="shuffle_hash")
+        return scratch_table(known.groupBy("word_key").agg(F.sum(of_gram).alias("log_ratio")))
+
+    return stack(*map(summed, range(_PASSES)))
+
+
+def _grams() -> Column:
+    """One ``gram`` for each letter of a ``word``, and one for its end. Blanks stand for what lies outside it."""
+    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
+    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram")
+
+
+def _split(gram: Column) -> tuple[Column, Column]:
+    return F.left(gram, F.length(gram) - 1).alias("context"), F.right(gram, F.lit(1)).alias("symbol")
+
+
+def _continuations(counts: DataFrame, models: range) -> DataFrame:
+    """For the n-grams of all lower orders, after how many different symbols each model has seen them."""
+    suffixes = F.array(*[F.right("gram", F.lit(length)) for length in range(2, ORDER + 1)])
+    seen_by = sum(F.expr(f"if(ordinary[{model}] + toxic[{model}] > 0, {1 << model}, 0)") for model in models)
+    return (
+        counts.select("gram", seen_by.alias("seen_by"))
+        .select(F.explode(suffixes).alias("longer"), "seen_by")
+        .groupBy("longer")
+        .agg(F.bit_or("seen_by").alias("seen_by"))
+        .groupBy(F.expr("substring(longer, 2) AS gram"))
+        .agg(F.array(*[F.sum(F.getbit("seen_by", F.lit(model))) for model in models]).alias("n"))
+        .withColumn("level", F.length("gram"))
+    )
+
+
+def _discounted(levels: DataFrame, models: range) -> DataFrame:
+    """By model, each symbol's ``own`` share of its context after the discount, and the share thereby ``freed``."""
+    rivals = Window.partitionBy("level", "context")
+    discount = F.when(F.col("level") == _TOXIC_LEVEL, TOXIC_DISCOUNT).otherwise(DISCOUNT)
+    own, freed = [], []
+    for count in (F.col("n")[model] for model in models):
+        left, total = F.greatest(count - discount, F.lit(0.0)), F.greatest(F.sum(count).over(rivals), F.lit(1))
+        own.append(left / total)
+        freed.append(1 - F.sum(left).over(rivals) / total)
+    return levels.select("level", "context", "symbol", F.array(*own).alias("own"), F.array(*freed).alias("freed"))

@@ -7,18 +7,20 @@ the difference of the two log-likelihoods per word, and a logistic curve turns i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import chunks, logistic, offsets_of, run_sums, text_chunks
-from tallydock.llm.corpus import text_bytes
-from tallydock.llm.kneser_ney import N_GRAMS, Spellings, class_models
-from tallydock.llm.transport import PerWorker
+from tallydock.llm.arrays import chunks, logistic, run_offsets
+from tallydock.llm.corpus import ROW_KEY, text_bytes, text_key, with_results
+from tallydock.llm.kneser_ney import LOG_UNIT, log_ratios, spelt_words, word_key, word_log_ratios
+from tallydock.operators.joins import lookup
 from tallydock.session import scratch_scope, scratch_table
 
 TOXIC_WORD_SHARE = 0.02
@@ -26,27 +28,26 @@ TOXIC_WORD_SHARE = 0.02
 # Counted with every text's words, so that one odd word can't condemn a very short text.
 _NEUTRAL_WORDS = 20
 _FOLDS = 4
+# A fold's number names the model that hasn't counted it. This one has counted all folds.
+_WHOLE_MODEL = _FOLDS
 _MOST_EVIDENCE = 0.25
-_CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 24
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log ratio of the two models for every n-gram, 4 MB in all, and the curve from evidence to score."""
+    """The stored table of :func:`~tallydock.llm.kneser_ney.log_ratios`, and the curve from evidence to score."""
 
-    log_ratios: np.ndarray
+    log_ratios: DataFrame
     intercept: float
     slope: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each of the UTF-8 ``texts`` is toxic."""
-        return logistic(self.intercept + self.slope * _evidence(texts, self.log_ratios))
-
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, broadcast_labels: int = 5_000_000) -> ToxicityModel:
     """Count the whole texts of all documents that have a ``toxic`` label of 0 or 1 in ``labels``.
 
-    Only tables of a fixed size are collected. The curve is fitted to the evidence that each text
+    The counts stay in Spark, and none is pruned. The curve is fitted to the evidence that each text
     gets from models which haven't counted it. Up to ``broadcast_labels`` labels are broadcast; with
     more, the documents are shuffled to meet them.
 
@@ -58,74 +59,120 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, broadcast_labels: int
         known = F.broadcast(known)
     examples = documents.select("doc_id", text_bytes()).join(known, "doc_id").select("bytes", "toxic").distinct()
 
-    with scratch_scope(documents.sparkSession):
-        examples = scratch_table(examples.withColumn("fold", F.pmod(F.xxhash64("bytes"), _FOLDS)))
-        counts = _gram_counts(examples)
-        total = counts.sum(axis=0)
-        histogram = _held_out_evidence(examples, [_log_ratios(total - own) for own in counts])
-    return ToxicityModel(_log_ratios(total), *_fit_curve(histogram))
+    with _working_space(documents.sparkSession) as keep:
+        bags = _bags(examples.withColumn("model", F.pmod(F.xxhash64("bytes"), _FOLDS)), "toxic")
+        ratios = keep(log_ratios(_word_counts(bags), _WHOLE_MODEL + 1))
+        # To a thousandth, which leaves a few hundred rows.
+        held_out = _evidence(bags, ratios).groupBy(F.round(F.least("evidence", F.lit(_MOST_EVIDENCE)), 3), "toxic")
+        histogram = sorted(map(tuple, held_out.count().collect()))
+    return ToxicityModel(ratios.where(F.col("model") == _WHOLE_MODEL), *_fit_curve(histogram))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``toxicity`` of each whole ``text``, from 0 to 1, without a shuffle.
+    """Add the ``toxicity`` of each whole ``text``, from 0 to 1. Each distinct word is joined to the model once.
 
-    Nothing but the text goes into it. A null or empty text holds no evidence and gets the score of
-    a neutral one. Other columns pass through, unless the new one has their name.
+    Nothing but the text goes into it, also if a ``doc_id`` is null or repeated. A null or empty text holds no
+    evidence and gets the score of a neutral one. Other columns pass through, unless the new one has their name.
     """
-    shared = PerWorker(documents.sparkSession, model)
-
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([[], *map(shared.get().scores, text_chunks(texts, _CHUNK_BYTES))]))
-
-    return documents.withColumn("toxicity", toxicity(text_bytes()))
-
+    texts = documents.select("doc_id", text_key(), text_bytes(), F.lit(_WHOLE_MODEL).alias("model"))
+    toxicity = 0.5 + 0.5 * F.tanh((model.intercept + model.slope * F.col("evidence")) / 2)
+    with _working_space(documents.sparkSession) as keep:
+        weighed = _evidence(_bags(texts, *ROW_KEY), model.log_ratios)
+        scores = keep(weighed.groupBy(*ROW_KEY).agg(F.max(toxicity).alias("toxicity")))
+    return with_results(documents, scores)
+
+
+@contextmanager
+def _working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch scope in which Spark frees each step's shuffles as it ends. Gives a way to store lasting results."""
+    outer_scope, usual = copy_context(), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            yield lambda rows: outer_scope.run(scratch_table, rows)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
+
+
+def _bags(texts: DataFrame, *keys: str) -> DataFrame:
+    """Store each chunk of texts of one ``model`` as a ``bag``, so that a word is looked up once for all of them.
+
+    A bag has the ``keys`` of its ``texts``, its distinct ``words``, and their ``uses`` as :func:`_uses` reads them.
+    """
+    texts = texts.select("model", "bytes", F.struct(*keys).alias("text"))
+
+    def bag(chunk: pa.RecordBatch, model: int) -> pa.RecordBatch:
+        words = spelt_words(chunk["bytes"])
+        gaps = np.diff(np.sort(words.text_numbers() * len(words.vocabulary) + words.ids), prepend=0)
+        # The gaps are small, so with their bytes in order of significance they compress to about one each.
+        planes = gaps.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+        return pa.record_batch(
+            {
+                "model": pa.array([model], pa.int32()),
+                "texts": pa.ListArray.from_arrays([0, len(chunk)], chunk["text"]),
+                "words": pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary.cast(pa.string())),
+                "n_uses": [len(gaps)],
+                "uses": [pa.compress(planes, "zstd", asbytes=True)],
+            }
+        )
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            models = chunk["model"].to_numpy()
+            yield from (bag(chunk.filter(models == model), model) for model in np.unique(models).tolist())
+            pa.default_memory_pool().release_unused()
 
-def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    ordinary, toxic = class_models(*counts)
-    return np.log(toxic / ordinary).astype(np.float32)
+    key_type = texts.schema["text"].dataType.simpleString()
+    schema = f"model int, texts array<{key_type}>, words array<string>, n_uses bigint, uses binary"
+    return scratch_table(texts.mapInArrow(fill, schema).withColumn("bag", F.monotonically_increasing_id()))
 
 
-def _evidence(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
-    spelt = Spellings(texts)
-    of_words = run_sums(log_ratios[spelt.grams], spelt.word_offsets).astype(np.float64)
-    of_words = np.logaddexp(np.log1p(-TOXIC_WORD_SHARE), np.log(TOXIC_WORD_SHARE) + of_words)
-    return run_sums(of_words, offsets_of(spelt.n_words)) / (spelt.n_words + _NEUTRAL_WORDS)
+def _uses(bag: pa.RecordBatch | pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of one of a bag's ``n_words`` words, the numbers of the text and of the word; sorted by both."""
+    planes = pa.decompress(bag["uses"][0].as_buffer(), 8 * bag["n_uses"][0].as_py(), "zstd", asbytes=True)
+    gaps = np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view("<i8")
+    return np.divmod(np.cumsum(gaps), n_words)
 
 
-def _gram_counts(examples: DataFrame) -> np.ndarray:
-    """Counts by fold, class and n-gram. Each task sums up its own before any are shuffled."""
+def _word_counts(bags: DataFrame) -> DataFrame:
+    """For each model, how many of its ``ordinary`` and ``toxic`` texts hold each ``word``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_FOLDS * 2 * N_GRAMS, np.int64)
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for bag in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            vocabulary = bag["words"].flatten()
+            texts, words = _uses(bag, len(vocabulary))
             # A word counts once per text, so that no text can make a word toxic by repeating it.
-            spelt = Spellings(chunk["bytes"], distinct=True)
-            tables = chunk["fold"].to_numpy() * 2 + chunk["toxic"].to_numpy()
-            np.add.at(counts, spelt.per_gram(tables * N_GRAMS) + spelt.grams, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    summed = examples.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(_FOLDS * 2 * N_GRAMS, np.int64)
-    totals[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return totals.reshape(_FOLDS, 2, N_GRAMS)
-
-
-def _held_out_evidence(examples: DataFrame, log_ratios_without: list[np.ndarray]) -> list[tuple[float, int, int]]:
-    """How many examples of each class have each evidence, to a thousandth: a few hundred rows."""
-    shared = PerWorker(examples.sparkSession, log_ratios_without)
-
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _FOLDS * _CHUNK_BYTES):
-            for fold, log_ratios in enumerate(shared.get()):
-                own = chunk.filter(chunk["fold"].to_numpy() == fold)
-                evidence = np.minimum(_evidence(own["bytes"], log_ratios), _MOST_EVIDENCE).round(3)
-                yield pa.record_batch({"evidence": evidence, "toxic": own["toxic"]})
-
-    histogram = examples.mapInArrow(weigh, "evidence double, toxic int").groupBy("evidence", "toxic").count().collect()
-    shared.release()
-    return sorted(map(tuple, histogram))
+            firsts = run_offsets(texts, words)[:-1]
+            toxic = bag["texts"].flatten().field("toxic").to_numpy()[texts[firsts]]
+            counts = np.bincount(2 * words[firsts] + toxic, minlength=2 * len(vocabulary))
+            fold = pa.repeat(bag["model"][0], len(vocabulary))
+            yield pa.record_batch({"word": vocabulary, "fold": fold, "ordinary": counts[::2], "toxic": counts[1::2]})
+
+    def by_model(name: str) -> Column:
+        return F.array(*[F.expr(f"sum(if(fold = {model}, 0, {name}))") for model in range(_WHOLE_MODEL + 1)])
+
+    counted = bags.mapInArrow(count, "word string, fold int, ordinary bigint, toxic bigint")
+    return counted.groupBy("word").agg(*[by_model(name).alias(name) for name in ("ordinary", "toxic")])
+
+
+def _evidence(bags: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The keys of each text, and the ``evidence`` that the model of its bag finds in it."""
+
+    def weigh(bag: pa.Table, found: pa.Table) -> pa.Table:
+        keys, of_words = bag["texts"][0].values, np.zeros(bag["n_words"][0].as_py())
+        of_words[found["place"].to_numpy()] = found["log_ratio"].to_numpy() * LOG_UNIT
+        of_words = np.rint(np.logaddexp(np.log1p(-TOXIC_WORD_SHARE), np.log(TOXIC_WORD_SHARE) + of_words) / LOG_UNIT)
+        texts, words = _uses(bag, len(of_words))
+        sums, lengths = np.bincount(texts, of_words[words], len(keys)), np.bincount(texts, minlength=len(keys))
+        return pa.table({"text": keys, "evidence": sums * LOG_UNIT / (lengths + _NEUTRAL_WORDS)})
+
+    words = bags.select("bag", "model", F.posexplode("words").alias("place", "word"))
+    found = lookup(words.select("bag", "place", word_key()), word_log_ratios(words, ratios), ["word_key"], "inner")
+    contents = bags.select("bag", "texts", F.size("words").alias("n_words"), "n_uses", "uses")
+    found = scratch_table(found.select("bag", "place", "log_ratio"))
+    schema = f"text {bags.schema['texts'].dataType.elementType.simpleString()}, evidence double"
+    weighed = contents.groupBy("bag").cogroup(found.groupBy("bag")).applyInArrow(weigh, schema)
+    return weighed.select("text.*", "evidence")
 
 
 def _fit_curve(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:

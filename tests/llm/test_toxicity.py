@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydock.llm import kneser_ney, queries
-from tallydock.llm.kneser_ney import N_GRAMS, ORDER, SYMBOLS, Spellings, class_models
+from tallydock.llm.kneser_ney import LOG_UNIT, ORDER, SYMBOLS, spelt_words
 from tallydock.llm.toxicity import fit_toxicity, score_toxicity
 from tallydock.sources.literals import literal_table
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, share_by_label, with_clashing_columns
@@ -25,20 +25,21 @@ def rude(seed: object, n_words: int = 60, word: str = "zorxwick") -> str:
     return edited(prose(seed, n_words), *range(3, n_words, 30), word=word)
 
 
-def grams_of(*texts: str) -> np.ndarray:
-    return Spellings(pa.array([text.encode() for text in texts], pa.binary()), distinct=True).grams
+def words_of(text: str) -> list[str]:
+    words = spelt_words(pa.array([text.encode()], pa.binary()))
+    return [word.decode() for word in words.vocabulary.take(words.ids).to_pylist()]
 
 
-def test_a_text_spells_each_of_its_words_once():
-    a, b = grams_of("a")[0], grams_of("b")[0]
-    ab = [a, a * SYMBOLS + b, (a * SYMBOLS + b) * SYMBOLS]
-    assert grams_of(" ab, AB 7 b", "", "ab").tolist() == [*ab, b, b * SYMBOLS, *ab]
+def grams_of(*texts: str) -> list[str]:
+    padded = [f"{' ' * (ORDER - 1)}{word} " for text in texts for word in set(words_of(text))]
+    return [word[at : at + ORDER] for word in padded for at in range(len(word) - ORDER + 1)]
 
 
-def test_the_models_equal_the_recursion_and_sum_to_one():
-    def spelt(gram):
-        return tuple(np.unravel_index(gram, [SYMBOLS] * ORDER))
+def test_words_are_runs_of_letters_that_lose_only_their_case():
+    assert words_of(" ab, AB 7 b ÄÑß東𠮷") == ["ab", "ab", "b", "äñß東𠮷"]
 
+
+def test_the_models_equal_the_recursion_and_sum_to_one(spark):
     def smoothed(counts, gram, backoff, discount=kneser_ney.DISCOUNT):
         rivals = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
         freed = sum(min(count, discount) for count in rivals)
@@ -48,14 +49,37 @@ def test_the_models_equal_the_recursion_and_sum_to_one():
         continuations = Counter(other[1:] for other in longer)
         return smoothed(continuations, gram, shared(gram[1:], continuations)) if gram else 1 / SYMBOLS
 
-    grams = [grams_of(prose(1, 60)), grams_of(*[rude(seed, 10) for seed in range(4)])]
-    ordinary, toxic = class_models(*[np.bincount(own, minlength=N_GRAMS) for own in grams])
-    counts = [Counter(map(spelt, own)) for own in grams]
-    for gram in grams_of(rude(9, 20), "unseen"):
-        expected = smoothed(counts[0], spelt(gram), shared(spelt(gram)[1:], counts[0] + counts[1]))
-        assert ordinary[gram] == pytest.approx(expected)
-        assert toxic[gram] == pytest.approx(smoothed(counts[1], spelt(gram), expected, kneser_ney.TOXIC_DISCOUNT))
-    assert np.allclose(np.stack([ordinary, toxic]).reshape(-1, SYMBOLS).sum(axis=1), 1)
+    def ordinary(gram):
+        return smoothed(counts[0], gram, shared(gram[1:], counts[0] + counts[1]))
+
+    def toxic(gram):
+        row = ratios.get(gram[:-1])
+        return ordinary(gram) * np.exp(row.by_symbol.get(gram[-1], row.otherwise) * LOG_UNIT if row else 0)
+
+    # Each rude text has its insult twice, and must count it once.
+    texts = [prose(1, 60), *[rude(seed, 40) for seed in range(4)]]
+    labels = labels_of(spark, [(number, int(number > 0)) for number in range(len(texts))])
+    ratios = {row.context: row for row in fit_toxicity(corpus(spark, enumerate(texts)), labels).log_ratios.collect()}
+    counts = [Counter(grams_of(texts[0])), Counter(grams_of(*texts[1:]))]
+    for gram in grams_of(rude(9, 20), "unseen zorxwicked"):
+        expected = smoothed(counts[1], gram, ordinary(gram), kneser_ney.TOXIC_DISCOUNT)
+        assert toxic(gram) == pytest.approx(expected, rel=1e-6, abs=0)
+    seen = {gram[-1] for gram in counts[0] + counts[1]}
+    for context in {gram[:-1] for gram in grams_of("zorxwick the unseen")}:
+        for model in (ordinary, toxic):
+            unseen = (SYMBOLS - len(seen)) * model(f"{context}?")
+            assert sum(model(context + symbol) for symbol in seen) + unseen == pytest.approx(1)
+
+
+def test_an_insult_is_found_whose_pieces_are_all_ordinary(spark):
+    # Made-up words. The toxic and the ordinary pair have the same n-grams up to order 6.
+    def text(number):
+        return f"{prose(number, 30)} {'zorxwic borxwit' if number % 2 else 'zorxwit borxwic'}"
+
+    documents = corpus(spark, [(number, text(number)) for number in range(220)])
+    model = fit_toxicity(documents, labels_of(spark, [(number, number % 2) for number in range(200)]))
+    scored = score_toxicity(documents.where("doc_id >= 200"), model).collect()
+    assert {row.doc_id: round(row.toxicity) for row in scored} == {number: number % 2 for number in range(200, 220)}
 
 
 def test_the_query_finds_held_out_toxic_documents(spark):
