@@ -63,8 +63,7 @@ def flag_contamination(
     A text overlaps an item if ``family.window`` consecutive tokens of each differ in at most
     ``family.substitutions`` places; a place beyond the end of the text differs. A shorter item must
     occur whole and unchanged. One shorter than every mask, or without text, proves nothing and matches
-    nothing. Where items share the whole stretch around a hit, the smallest id stands for them. An item
-    without an id is matched but not listed.
+    nothing. Items that share a passage are all listed. An item without an id is matched but not listed.
 
     Up to ``broadcast_seeds`` benchmark seeds are broadcast as a filter. Beyond that, all seeds of the
     documents are shuffled, with the same result.
@@ -72,16 +71,23 @@ def flag_contamination(
     Null and empty texts are clean. Rows are judged by their whole text, also if their id is null or
     repeated. Other columns pass through, unless a new one has their name.
     """
-    wanted = scratch_table(
-        _seeds(benchmark, family, "item_id").groupBy("seed", "context").agg(F.min("item_id").alias("item_id"))
-    ).withColumnRenamed("context", "item_context")
+    # A hit is verified once however many items share its context, and fetches their ids by the key ``owners``.
+    members = scratch_table(
+        _seeds(benchmark, family, "item_id")
+        .groupBy("seed", "context")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.xxhash64("item_ids"))
+    )
+    wanted = members.select("seed", F.col("context").alias("item_context"), "owners")
     found = _seeds(documents.select("doc_id", "text", text_key()), family, *ROW_KEY)
     if wanted.count() <= broadcast_seeds:
         found = found.join(F.broadcast(wanted.select("seed")), "seed", "left_semi")
 
+    hits = lookup(found, wanted, ["seed"], "inner").where(_is_overlap(F.col("context"), F.col("item_context"), family))
+    ids_of_owners = members.select("owners", "item_ids").distinct()
     overlaps = (
-        lookup(found, wanted, ["seed"], "inner")
-        .where(_is_overlap(F.col("context"), F.col("item_context"), family))
+        lookup(hits.select(*ROW_KEY, "owners").distinct(), ids_of_owners, ["owners"])
+        .select(*ROW_KEY, F.explode_outer("item_ids").alias("item_id"))
         .groupBy(*ROW_KEY)
         .agg(F.lit(True).alias("contaminated"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -47,6 +47,15 @@ def test_overlaps_equal_those_of_brute_force(spark, broadcast_seeds):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(flagged))
 
 
+@pytest.mark.parametrize("broadcast_seeds", [0, 10_000])
+def test_all_items_that_share_a_passage_are_listed(spark, broadcast_seeds):
+    passage, copied = prose("passage", 50), prose("copied", 20)
+    items = [(1, copied), (2, copied), (None, copied), (3, f"{prose(3, 9)} {passage}"), (4, f"{passage} {prose(4, 9)}")]
+    documents = corpus(spark, [(1, copied), (2, " ".join(passage.split()[15:30])), (3, "clean")])
+    flagged = flag_contamination(documents, benchmark(spark, items), broadcast_seeds=broadcast_seeds)
+    assert_rows(flagged.drop("text"), [(1, True, (1, 2)), (2, True, (3, 4)), (3, False, ())])
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark):
     data_dir = given_tables("sf0.01")
     quoted = {window for item in table_rows(data_dir, "benchmark") for window in windows(item["text"], 13)}
