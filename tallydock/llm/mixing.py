@@ -38,16 +38,21 @@ class Mix:
     schedule: DataFrame
 
     def per_document(self) -> DataFrame:
-        """Every document with its source's figures and the words ``taken`` from it, repeats counted."""
-        taken = self.schedule.groupBy(*_DOCUMENT).agg(F.sum("n_words").alias("taken"))
+        """Every document with its source's figures and the words ``taken`` from it, repeats counted.
+
+        ``positions`` lists, ascending, the blocks of the schedule that hold any of those words.
+        """
+        positions = F.sort_array(F.collect_set("position")).alias("positions")
+        taken = self.schedule.groupBy(*_DOCUMENT).agg(F.sum("n_words").alias("taken"), positions)
         with_targets = lookup(self.sizes, self.targets, ["source"])
-        return lookup(with_targets, taken, _DOCUMENT).fillna({"taken": 0})
+        documents = lookup(with_targets, taken, _DOCUMENT).fillna({"taken": 0})
+        return documents.withColumn("positions", F.coalesce("positions", F.array()))
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The rows that were measured, each as often as the mix takes it, with their columns unchanged.
 
         Texts stay whole: the one copy per source in which the target is reached counts if at least
-        half of it is taken.
+        half of it is taken. Only the amounts are applied; the order of reading is in ``schedule``.
         """
         # With one type on both sides, the join can use the shuffle that removes repeated rows.
         identity = F.struct(*_DOCUMENT).cast("struct<doc_id: bigint, text_key: bigint, source: string>").alias("row")

@@ -86,9 +86,9 @@ def training_mix(documents: DataFrame) -> mixing.Mix:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words :func:`training_mix` takes from each document, beside its source's size and target."""
+    """The words :func:`training_mix` takes from each document, their schedule ``positions``, and source totals."""
     mix = training_mix(read_corpus(spark, data_dir, "documents"))
-    return mix.per_document().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.per_document().select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

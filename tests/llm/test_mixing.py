@@ -67,6 +67,19 @@ def test_the_schedule_follows_the_van_der_corput_points(spark):
     assert sorted(again) == sorted(schedule)
 
 
+def test_the_query_gives_the_interleaved_positions_of_each_document(spark):
+    source_at = {}
+    for row in queries.source_mix(spark, given_tables("sf0.001")).collect():
+        assert row.positions == sorted(set(row.positions)) and bool(row.positions) == bool(row.taken)
+        assert row.taken <= 2_048 * len(row.positions)
+        assert all(source_at.setdefault(position, row.source) == row.source for position in row.positions)
+
+    sources = [source_at[position] for position in range(len(source_at))]
+    owners, bits = sorted(sources), len(sources).bit_length()
+    points = [int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)]
+    assert sources == [owners[point] for point in points if point < len(owners)] != owners
+
+
 def test_sources_are_weighted_by_code_point_with_null_last(spark):
     sources = ["", "Z", "a", "é", "￿", "😀", None]
     sizes = measure(corpus(spark, [(1, "x", source) for source in reversed(sources)], "source string"))
