@@ -25,14 +25,15 @@ STOP_WORDS = frozenset(
 )
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+MIN_WORDS = 10
 
 
 @dataclass(frozen=True)
 class Rule:
     """Bounds on a count, or with ``per`` on that count in percent of another.
 
-    Both name counts of :func:`judge_quality`. Texts of fewer than ``from_words`` words are exempt,
-    since a ratio says little about them.
+    Both name counts of :func:`judge_quality`. A ratio says less about a text of fewer than ``from_words``
+    words, so only the wider ``short_at_least`` and ``short_at_most`` hold for it, and none below ``MIN_WORDS``.
     """
 
     name: str
@@ -41,26 +42,42 @@ class Rule:
     at_least: float | None = None
     at_most: float | None = None
     from_words: int = 0
+    short_at_least: float | None = None
+    short_at_most: float | None = None
 
     def is_broken(self, counts: Column) -> Column:
         # Multiplying out keeps whole-number thresholds exact and needs no case for a zero divisor.
         value, unit = (counts[self.count] * 100, counts[self.per]) if self.per else (counts[self.count], F.lit(1))
-        too_low = F.lit(False) if self.at_least is None else value < unit * self.at_least
-        too_high = F.lit(False) if self.at_most is None else value > unit * self.at_most
-        return (counts["n_words"] >= self.from_words) & (too_low | too_high)
+
+        def is_outside(at_least: float | None, at_most: float | None) -> Column:
+            too_low = F.lit(False) if at_least is None else value < unit * at_least
+            too_high = F.lit(False) if at_most is None else value > unit * at_most
+            return too_low | too_high
+
+        if_short = (counts["n_words"] >= MIN_WORDS) & is_outside(self.short_at_least, self.short_at_most)
+        return F.when(counts["n_words"] >= self.from_words, is_outside(self.at_least, self.at_most)).otherwise(if_short)
 
 
 # What disqualifies a text of any language or kind.
 BASE_RULES = (
-    Rule("too_short", "n_words", at_least=10),
+    Rule("too_short", "n_words", at_least=MIN_WORDS),
     Rule("repeated_phrases", "n_repeat_words", per="n_words", at_most=20),
 )
 PROSE_RULES = (
     *BASE_RULES,
-    Rule("word_length", "word_chars", per="n_words", at_least=300, at_most=1200, from_words=20),
-    Rule("symbols", "n_symbols", per="n_words", at_most=10, from_words=20),
+    Rule(
+        "word_length",
+        "word_chars",
+        per="n_words",
+        at_least=300,
+        at_most=1200,
+        from_words=20,
+        short_at_least=150,
+        short_at_most=2400,
+    ),
+    Rule("symbols", "n_symbols", per="n_words", at_most=10, from_words=20, short_at_most=30),
     Rule("few_letters", "n_non_letters", per="word_chars", at_most=40, from_words=30),
-    Rule("capitals", "n_capitals", per="word_chars", at_most=40, from_words=20),
+    Rule("capitals", "n_capitals", per="word_chars", at_most=40, from_words=20, short_at_most=60),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=3, from_words=50),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=40),
     Rule("short_lines", "n_lines", per="n_words", at_most=40, from_words=50),

@@ -53,6 +53,16 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         assert name in failed and not kept
 
 
+def test_short_texts_have_wider_bounds_but_no_exemption(spark):
+    expected = {f"{prose(1, 10)}$%&": (), f"{prose(1, 10)}$%&#": ("symbols",), f"{prose(1, 20)}$%&": ("symbols",)}
+    expected[f"{prose(1, 5).upper()} {prose(2, 5)}"] = ()
+    for text in (prose(1, 10), prose(1, 19)):
+        expected[text.replace(" ", "&&& ")] = ("symbols",)
+        expected[text.upper()] = ("capitals",)
+        expected[" ".join(word * 9 for word in text.split())] = ("word_length",)
+    assert_rows(judge_quality(corpus(spark, enumerate(expected))).select("text", "failed_rules"), expected.items())
+
+
 def test_thresholds_are_inclusive_and_can_be_replaced(spark):
     texts = [prose(1, 10), f"{prose(1, 45)} {prose(1, 5)}", f"{prose(1, 44)} {prose(1, 5)}"]
     documents = corpus(spark, enumerate(texts))
