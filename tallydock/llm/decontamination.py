@@ -32,22 +32,28 @@ def _steps(mask: str) -> list[int]:
 class SeedFamily:
     """Masks that find every ``window`` of aligned tokens with at most so many ``substitutions``.
 
-    A mask hashes the tokens at its ones. A family that could miss such a window is refused.
+    An item shorter than that, but of ``short_window`` tokens or more, is found with up to ``short_substitutions``.
+    A mask hashes the tokens at its ones. A family that could miss such a window or item is refused.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
     window: int = 13
     substitutions: int = 2
+    short_window: int = 10
+    short_substitutions: int = 1
 
     def __post_init__(self):
+        self._require_lossless(self.window, self.substitutions)
+        for length in range(self.short_window, self.window):
+            self._require_lossless(length, self.short_substitutions)
+
+    def _require_lossless(self, length: int, substitutions: int) -> None:
         placements = [
-            {start + step for step in _steps(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            {start + step for step in _steps(mask)} for mask in self.masks for start in range(length - len(mask) + 1)
         ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
+        for changed in itertools.combinations(range(length), substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss a window with substitutions at {changed}.")
+                raise ValueError(f"The masks miss a window of {length} tokens with substitutions at {changed}.")
 
     @property
     def lead(self) -> int:
@@ -62,7 +68,8 @@ def flag_contamination(
 
     A text overlaps an item if ``family.window`` consecutive tokens of each differ in at most
     ``family.substitutions`` places; a place beyond the end of the text differs. A shorter item must
-    occur whole and unchanged. One shorter than every mask, or without text, proves nothing and matches
+    occur whole: with at most ``family.short_substitutions`` if it has ``family.short_window`` tokens or
+    more, and otherwise unchanged. One shorter than every mask, or without text, proves nothing and matches
     nothing. Items that share a passage are all listed. An item without an id is matched but not listed.
 
     Up to ``broadcast_seeds`` benchmark seeds are broadcast as a filter. Beyond that, all seeds of the
@@ -137,5 +144,6 @@ def _is_overlap(found: Column, wanted: Column, family: SeedFamily) -> Column:
 
     item_tokens = F.size(F.array_compact(wanted))
     has_close_window = F.exists(F.sequence(F.lit(1), F.lit(family.lead + 1)), is_close)
-    is_whole_item = F.size(F.array_compact(matches)) == item_tokens
+    allowed = F.when(item_tokens >= family.short_window, family.short_substitutions).otherwise(0)
+    is_whole_item = F.size(F.array_compact(matches)) >= item_tokens - allowed
     return F.when(item_tokens < family.window, is_whole_item).otherwise(has_close_window)

@@ -25,7 +25,8 @@ def windows(text, width):
 def overlaps(text, item):
     width = min(len(windows(item, 1)), 13)
     pairs = itertools.product(windows(f"beyond beyond {text} beyond beyond", width), windows(item, width))
-    return width >= 7 and any(sum(map(str.__ne__, *pair)) <= (2 if width == 13 else 0) for pair in pairs)
+    allowed = {10: 1, 11: 1, 12: 1, 13: 2}.get(width, 0)
+    return width >= 7 and any(sum(map(str.__ne__, *pair)) <= allowed for pair in pairs)
 
 
 @pytest.mark.parametrize("broadcast_seeds", [0, 10_000])
@@ -56,6 +57,19 @@ def test_all_items_that_share_a_passage_are_listed(spark, broadcast_seeds):
     assert_rows(flagged.drop("text"), [(1, True, (1, 2)), (2, True, (3, 4)), (3, False, ())])
 
 
+def test_a_short_item_is_found_with_any_one_word_changed_but_not_with_two(spark):
+    items = {length: prose(f"item {length}", length) for length in (10, 11, 12)}
+    cases = [
+        (edited(item, *places), (length,) if count == 1 else ())
+        for length, item in items.items()
+        for count in (1, 2)
+        for places in itertools.combinations(range(length), count)
+    ]
+    documents = corpus(spark, [(doc_id, f"before {text} after") for doc_id, (text, _) in enumerate(cases)])
+    flagged = flag_contamination(documents, benchmark(spark, items.items())).drop("text")
+    assert_rows(flagged, [(doc_id, bool(item_ids), item_ids) for doc_id, (_, item_ids) in enumerate(cases)])
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark):
     data_dir = given_tables("sf0.01")
     quoted = {window for item in table_rows(data_dir, "benchmark") for window in windows(item["text"], 13)}
@@ -68,6 +82,8 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SeedFamily(masks=("1111111",))
+    with pytest.raises(ValueError, match="miss a window of 9 tokens"):
+        SeedFamily(short_window=9)
 
 
 def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
