@@ -91,7 +91,7 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     )
     texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, inbox.file_count() // _FILES_PER_TASK))
     # Spark reads no row from a file without bytes, and such a file must be reported.
-    blanks = inbox.listing().where("length = 0").selectExpr("name", "modified", "'' AS csv_text")
+    blanks = inbox.empty_files().selectExpr("name", "modified", "'' AS csv_text")
 
     received, serial, name = (F.regexp_extract("name", _WITH_RECEIPT, group) for group in (1, 2, 3))
     copies = stack(texts, blanks).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import os
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -9,6 +11,9 @@ import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+_FOUND = pyarrow.schema({"name": pyarrow.string(), "modified": pyarrow.int64(), "subfolder": pyarrow.string()})
+_FOUND_PER_BATCH = 10_000
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
@@ -43,24 +48,54 @@ class Folder:
     def file_count(self) -> int:
         return self._system.getContentSummary(self._path("")).getFileCount()
 
-    def listing(self) -> DataFrame:
-        """The ``name``, ``length`` and time ``modified`` in microseconds of each visible file, empty ones too.
+    def empty_files(self) -> DataFrame:
+        """The ``name`` and time ``modified`` in microseconds of each visible file without bytes.
 
-        An executor lists them, through PyArrow.
+        One task searches the folder itself. Its ``key=value`` subfolders, which Spark's readers enter
+        too, are dealt over all tasks. No task keeps or sends the names of the other files.
         """
         uri = quote(self._root, safe=":/@")
-        schema = pyarrow.schema({"name": pyarrow.string(), "length": pyarrow.int64(), "modified": pyarrow.int64()})
-
-        def list_files(requests: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        columns = "name string, modified bigint, subfolder string"
+
+        # Nested functions travel with the task, so the executors needn't have this package.
+        def search(system: pyarrow.fs.FileSystem, path: str) -> Iterator[dict]:
+            """The visible empty files and ``key=value`` subfolders of one folder."""
+            for entry in entries_of(system, path):
+                if entry.base_name.startswith((".", "_")):
+                    continue
+                if entry.is_file and entry.size == 0:
+                    yield {"name": entry.base_name, "modified": entry.mtime_ns // 1_000}
+                elif entry.type == pyarrow.fs.FileType.Directory and "=" in entry.base_name:
+                    yield {"subfolder": entry.path}
+
+        def entries_of(system: pyarrow.fs.FileSystem, path: str) -> Iterator[pyarrow.fs.FileInfo]:
+            """PyArrow lists a folder only as a whole, so a mounted one is read entry by entry without it."""
+            if isinstance(system, pyarrow.fs.LocalFileSystem):
+                with os.scandir(path) as entries:
+                    yield from (system.get_file_info(entry.path) for entry in entries)
+            else:
+                yield from system.get_file_info(pyarrow.fs.FileSelector(path))
+
+        def in_batches(found: Iterator[dict]) -> Iterator[pyarrow.RecordBatch]:
+            while rows := list(itertools.islice(found, _FOUND_PER_BATCH)):
+                yield pyarrow.RecordBatch.from_pylist(rows, _FOUND)
+
+        def search_top(requests: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
             system, path = pyarrow.fs.FileSystem.from_uri(uri)
-            for _ in requests:
-                entries = system.get_file_info(pyarrow.fs.FileSelector(path))
-                files = [(file.base_name, file.size, file.mtime_ns // 1_000) for file in entries if file.is_file]
-                yield pyarrow.RecordBatch.from_struct_array(pyarrow.array(files, pyarrow.struct(schema)))
-
-        one_task = self._spark.range(0, 1, numPartitions=1)
-        files = one_task.mapInArrow(list_files, "name string, length bigint, modified bigint")
-        return files.where("left(name, 1) NOT IN ('.', '_')")
+            return in_batches(found for _ in requests for found in search(system, path))
+
+        def search_below(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+            system, _ = pyarrow.fs.FileSystem.from_uri(uri)
+
+            def files(entries: Iterable[dict]) -> Iterator[dict]:
+                for entry in entries:
+                    yield from files(search(system, entry["subfolder"])) if entry.get("subfolder") else [entry]
+
+            return in_batches(files(entry for batch in batches for entry in batch.to_pylist()))
+
+        top = self._spark.range(0, 1, numPartitions=1).mapInArrow(search_top, columns)
+        dealt = top.repartition(self._spark.sparkContext.defaultParallelism)
+        return dealt.mapInArrow(search_below, columns).drop("subfolder")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

@@ -166,3 +166,11 @@ def test_a_folder_gives_its_empty_files_too(spark, tmp_path):
     (tmp_path / "a+b 5%.csv").write_text("é", encoding="utf-8")
     (tmp_path / "empty é.csv").touch()
     assert_rows(read_inbox(spark, str(tmp_path)), [("a+b 5%.csv", "é"), ("empty é.csv", "")])
+
+
+def test_empty_files_are_found_in_the_subfolders_that_are_read(spark, tmp_path):
+    files = {"day=1/office=a/full.csv": "x", "day=1/office=a/one.csv": "", "day=2/office=b/two.csv": ""}
+    for path, text in (files | {"day=2/office=b/_SUCCESS": "", "_temporary/three.csv": ""}).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text, encoding="utf-8")
+    assert_rows(read_inbox(spark, str(tmp_path)), [("full.csv", "x"), ("one.csv", ""), ("two.csv", "")])
