@@ -51,6 +51,12 @@ def staging_layer(raw: Models) -> Models:
     return {name: stage(raw[source]) for name, source, stage in steps if source in raw}
 
 
+def scratch_staging_layer(raw: Models) -> Models:
+    """Both staging models where they won't be published. Only the shipments, which take a shuffle, are stored."""
+    staged = staging_layer(raw)
+    return staged | {"stg_fulfillment": scratch_table(staged["stg_fulfillment"])}
+
+
 def link_staged(staged: Models) -> Linkage:
     """The linkage of the staging models, made to be shared by all later ones."""
     return Linkage(staged["stg_orders"], staged["stg_fulfillment"], many_views=True)
@@ -73,7 +79,6 @@ def mart_layer(linkage: Linkage, counted: bool = False) -> Models:
 
 def all_layers(raw: Models) -> Models:
     """The raw tables and every model, without publishing any."""
-    staged = staging_layer(raw)
-    staged["stg_fulfillment"] = scratch_table(staged["stg_fulfillment"])
+    staged = scratch_staging_layer(raw)
     linkage = link_staged(staged)
     return raw | staged | intermediate_layer(linkage) | mart_layer(linkage, counted=True)

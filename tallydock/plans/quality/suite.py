@@ -23,12 +23,12 @@ from tallydock.operators.checks import (
     not_null,
     unique,
 )
-from tallydock.operators.joins import stack
+from tallydock.operators.joins import COPIES, stack
 from tallydock.operators.linkage import MATCH_TYPES
 from tallydock.plans.models.layers import ALL_TABLES, RAW, Models, all_layers, read_raw, staging_layer
 from tallydock.plans.models.marts import counted_unfulfilled_orders, fill_rate
 from tallydock.plans.models.matching import read_order_linkage
-from tallydock.session import in_parallel
+from tallydock.session import in_parallel, scratch_table
 from tallydock.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -136,6 +136,12 @@ def check_models(models: Models) -> Report:
     return Report([found[check.table, check.column, check.name] for check in own_checks], row_counts)
 
 
+def check_unstored(model: str, rows: DataFrame) -> Report:
+    """:func:`check_models` for a model that is costly to compute, which its uniqueness check would do a second time."""
+    checked = {COPIES, *[check.column for check in CHECKS if check.table == model]}
+    return check_models({model: scratch_table(rows.select([name for name in rows.columns if name in checked]))})
+
+
 def log_report(report: Report) -> None:
     """Log each check that didn't pass, at its severity, and then the verdict."""
     levels = {"fail": logging.ERROR, "warn": logging.WARNING}

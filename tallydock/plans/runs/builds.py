@@ -21,12 +21,13 @@ from tallydock.plans.models.layers import (
     mart_layer,
     raw_versions,
     read_raw,
+    scratch_staging_layer,
     staging_layer,
     stored_raw,
     stored_raw_versions,
 )
 from tallydock.plans.models.publishing import PUBLISHED_AS, note_model_sources, store_models
-from tallydock.plans.quality.suite import CHECKS, Outcome, Report, check_models, log_report
+from tallydock.plans.quality.suite import CHECKS, Outcome, Report, check_models, check_unstored, log_report
 from tallydock.session import in_parallel, scratch_folder, scratch_scope, together
 from tallydock.sources.literals import literal_table
 from tallydock.sources.tables import daily_exports
@@ -62,14 +63,17 @@ def build_and_check(draft: Draft) -> Report:
     """
     spark, raw = draft.spark, stored_raw(draft)
     with scratch_scope(spark):
-        staged = store_models(draft, staging_layer(raw))
+        of_raw = check_models(raw)
+        staged = store_models(draft, staging_layer(raw)) if of_raw.passed else scratch_staging_layer(raw)
         linkage = link_staged(staged)
-        report, links = together(spark, lambda: check_models(raw | staged), lambda: intermediate_layer(linkage))
+        report, links = together(spark, lambda: of_raw + check_models(staged), lambda: intermediate_layer(linkage))
 
         def check_marts() -> Report:
+            if report.passed:
+                return check_models(store_models(draft, mart_layer(linkage)))
             # Marts that can't be published are only counted, so repeated order ids multiply no rows.
-            marts = store_models(draft, mart_layer(linkage)) if report.passed else mart_layer(linkage, counted=True)
-            return check_models(marts)
+            marts = mart_layer(linkage, counted=True)
+            return sum(in_parallel(spark, lambda mart: check_unstored(mart, marts[mart]), marts), Report())
 
         report = sum(together(spark, lambda: check_models(links), check_marts), report)
     store_report(draft, report)
