@@ -78,8 +78,10 @@ def log_ratios(words: DataFrame, n_models: int) -> DataFrame:
     steps = telling.selectExpr("gram", f"explode(sequence(1, {_TOXIC_LEVEL})) AS level")
     steps = steps.select("*", *_split(F.right("gram", "level")))
     shares = _discounted(levels.join(steps.select("level", "context").distinct(), ["level", "context"], "semi"), models)
+    # Each of the three steps is stored, so that its shuffles can be freed before those of the next are written.
+    found = lookup(steps, scratch_table(shares), ["level", "context", "symbol"], hint="merge")
     chains = (
-        lookup(steps, shares, ["level", "context", "symbol"], hint="merge")
+        scratch_table(found.select("gram", "level", "own", "freed"))
         .groupBy("gram")
         .agg(F.sort_array(F.collect_list(F.struct("level", "own", "freed"))).alias("steps"))
         .select(*_split(F.col("gram")), "steps", F.explode(F.lit(list(models))).alias("model"))

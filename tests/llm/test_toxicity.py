@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallydock.llm import kneser_ney, queries
+from tallydock.llm import kneser_ney, queries, toxicity
 from tallydock.llm.kneser_ney import LOG_UNIT, ORDER, SYMBOLS, spelt_words
 from tallydock.llm.toxicity import fit_toxicity, score_toxicity
+from tallydock.session import scratch_table
 from tallydock.sources.literals import literal_table
-from tests.llm.support import ODD_TEXTS, corpus, edited, prose, share_by_label, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, corpus, edited, plan_of, prose, share_by_label, with_clashing_columns
 from tests.support import given_tables, rows_of, table_rows
 
 
@@ -119,3 +120,23 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents, labels_of(spark, []))
     assert all(0 < row.toxicity < 0.5 for row in score_toxicity(documents, model).collect())
     assert score_toxicity(documents.limit(0), model).isEmpty()
+
+
+def test_large_shuffles_take_turns_on_disk_and_change_no_score(spark, monkeypatch):
+    steps = []
+
+    def recorded(rows):
+        stored = scratch_table(rows)
+        steps.append((plan_of(rows), stored.count()))
+        return stored
+
+    for module in (kneser_ney, toxicity):
+        monkeypatch.setattr(module, "scratch_table", recorded)
+    documents = corpus(spark, [(number, rude(number) if number % 2 else prose(number, 60)) for number in range(60)])
+    model = fit_toxicity(documents, labels_of(spark, [(number, number % 2) for number in range(60)]))
+    assert not any("Window" in plan and "collect_list" in plan for plan, _ in steps)
+
+    scored = rows_of(score_toxicity(documents.repartition(6), model))
+    weighed = [n_rows for plan, n_rows in steps if "FlatMapCoGroupsInArrow" in plan]
+    assert sum(weighed) == 60 and max(weighed) < 30
+    assert scored == rows_of(score_toxicity(documents.coalesce(1), model))
