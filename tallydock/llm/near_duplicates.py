@@ -33,6 +33,7 @@ from tallydock.llm.arrays import binary_array, chunks, flat_bytes, offsets_of
 from tallydock.llm.corpus import ROW_KEY, text_bytes, text_key
 from tallydock.llm.set_sketch import REGISTER_TYPE, REGISTERS
 from tallydock.llm.shingles import shingle_hashes, shingle_set
+from tallydock.llm.transport import map_batches
 from tallydock.operators.components import smallest_connected
 from tallydock.operators.joins import among, lookup, stack
 from tallydock.session import scratch_table
@@ -76,7 +77,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     links of all their texts. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_key(), text_bytes())
-    sketches = scratch_table(texts.mapInArrow(functools.partial(_sketch, similarity), _SKETCHES))
+    sketches = scratch_table(map_batches(texts, functools.partial(_sketch, similarity), _SKETCHES))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     with_firsts = lookup(linkable, firsts, ["digest"])
@@ -130,11 +131,12 @@ class _Verifier:
         pairs = scratch_table(pairs.where("low != high").distinct())
         if pairs.isEmpty():
             return pairs
-        for table, test in ((self.sketches, _plausible), (self.texts, _confirmed)):
+        # Were the texts broadcast, both tests would run in one task, and each core would keep two Python workers.
+        for table, hint, test in ((self.sketches, None, _plausible), (self.texts, "merge", _confirmed)):
             for end in ("high", "low"):
                 renamed = table.toDF(end, *[f"{end}_{name}" for name in table.columns[1:]])
-                pairs = lookup(pairs, renamed, [end])
-            pairs = pairs.mapInArrow(functools.partial(test, self.similarity), _PAIRS)
+                pairs = lookup(pairs, renamed, [end], hint=hint)
+            pairs = map_batches(pairs, functools.partial(test, self.similarity), _PAIRS)
         return scratch_table(pairs)
 
 
@@ -171,7 +173,7 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
             yield pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": doc_ids, "size": sizes.repeat(sizes)})
 
-    shingles = texts.mapInArrow(with_shingles, "shingle bigint, doc_id bigint, size bigint")
+    shingles = map_batches(texts, with_shingles, "shingle bigint, doc_id bigint, size bigint")
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
     rest = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY n_holders DESC, shingle))"
     percent = similarity.percent

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import chunks, offsets_of
 from tallydock.llm.corpus import shuffle_partitions, text_bytes
 from tallydock.llm.encoding import Encoder
-from tallydock.llm.transport import PerWorker
+from tallydock.llm.transport import PerWorker, map_batches
 from tallydock.sources.filesystem import Folder
 from tallydock.sources.literals import literal_table
 
@@ -68,6 +69,8 @@ def write_token_files(
     shared_encoder = PerWorker(spark, encoder)
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The library would start a thread for each of the machine's, and all keep memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         sequences = _sequences(chunks(batches, _CHUNK_BYTES), shared_encoder.get(), end_id, schema)
         if (first := next(sequences, None)) is not None:
             name = f"part-{TaskContext.get().partitionId():07d}.arrows"
@@ -77,7 +80,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("bytes")]
     ranged = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
     ranged = ranged.repartitionByRange(files or shuffle_partitions(documents), *order).sortWithinPartitions(*order)
-    written = sorted(ranged.mapInArrow(write_part, "file string, n_tokens bigint").collect())
+    written = sorted(map_batches(ranged, write_part, "file string, n_tokens bigint").collect())
     shared_encoder.release()
 
     starts = offsets_of([file.n_tokens for file in written]).tolist()
@@ -106,7 +109,7 @@ def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield found.append_column("file", pa.repeat(root + entry["file"], len(found)))
 
     one_per_task = manifest.repartitionById(max(manifest.count(), 1), "part")
-    return one_per_task.mapInArrow(read_parts, "".join(f"{name} bigint, " for name in _DIGESTS.names) + "file string")
+    return map_batches(one_per_task, read_parts, "".join(f"{name} bigint, " for name in _DIGESTS.names) + "file string")
 
 
 class TokenFile:

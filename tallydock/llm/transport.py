@@ -1,10 +1,12 @@
-"""Getting models to the Python workers, and many small records from one set of tasks to the next."""
+"""Getting work and models to the Python workers, and many small records from one set of tasks to the next."""
 
 from __future__ import annotations
 
+import ctypes
 import math
 import pickle
-from collections.abc import Iterable
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -38,6 +40,25 @@ class PerWorker(Generic[Value]):
         self._shared.destroy()
 
 
+def map_batches(
+    rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow``, but each task ends by handing the memory that its worker has freed back to the system.
+
+    Spark reuses its Python workers, and their allocators keep what is freed. So each would stay as large
+    as its largest task made it, beside the heap that later shuffles fill.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        # NumPy and the tokenizer allocate through the C library. Only that of GNU has this call.
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
+
+    return rows.mapInArrow(run, schema)
+
+
 def bucket_count(rows: DataFrame, n_bytes: int, bucket_bytes: int) -> int:
     """So many buckets that each gets at most ``bucket_bytes`` on average, and all cores have work."""
     return max(shuffle_partitions(rows), math.ceil(n_bytes / bucket_bytes))
