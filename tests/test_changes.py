@@ -1,5 +1,6 @@
 """Merges give the result of a full rebuild, however their batches are cut, ordered or repeated."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -20,6 +21,7 @@ from tallydock.plans.changes.current import (
 from tallydock.plans.models.publishing import PUBLISHED_AS
 from tallydock.plans.models.staging import PROVENANCE
 from tallydock.plans.runs.daily import run_days
+from tallydock.sources.warehouse import Snapshot
 from tallydock.specification import specification
 from tallydock.streaming.reconciliation import stream_fill_rate
 from tests.support import (
@@ -86,6 +88,39 @@ def test_late_rows_undo_and_create_links_of_rows_they_do_not_mention(warehouse):
     assert_rows(groups, [("B1", "WEST"), ("B1", "SOUTH")])
 
 
+def test_a_batch_looks_up_no_rows_again_once_it_has_changed_them(warehouse, monkeypatch):
+    start(warehouse, [order(1), order(2, "B-1")], [shipment(1, 1), shipment(2, sku="B1")])
+    lookups, read = Counter(), Snapshot.read
+
+    def counted_read(stored, name, matching=None):
+        lookups[name] += matching is not None
+        return read(stored, name, matching)
+
+    monkeypatch.setattr(Snapshot, "read", counted_read)
+    catch_up(warehouse, [late_arrival(1, order(2, "B-1", 5))], [late_arrival(1, shipment(3, 1))])
+    # The orders are sought by three sets of ids: the amended, the touched and the inferred ones.
+    assert lookups.pop(CURRENT_ORDERS) == 3
+    assert max(lookups.values()) == 1
+
+
+def test_the_mart_follows_repeated_ids_nulls_and_an_empty_batch(warehouse):
+    orders = [order(1), order(1), order(2, "B-1"), order(2, "C-1", region=None), order(3, "D-1"), order(3, "D-1")]
+    orders += [order(4, None), order(5, "E-1"), order(None, "F-1")]
+    start(warehouse, orders, [shipment(1, 1), shipment(2, sku="D1"), shipment(3, 5, shipped_qty=None)])
+
+    def totals():
+        return current_fill_rate(warehouse.snapshot()).drop("fill_rate_id", "fill_rate_pct")
+
+    assert_rows(totals(), [("A1", "WEST", 40, 40), ("D1", "WEST", 40, 40), ("E1", "WEST", 10, 0)])
+    amended = [order(3, "D-1", 7, region="SOUTH"), order(None, "B-1")]
+    shipped = [shipment(4, 1, shipped_qty=1), shipment(5, sku="B1"), shipment(6, 4), shipment(7, sku=None)]
+    shipped.append(shipment(3, 99, ship_date="2025-02-01"))
+    expected = [("A1", "WEST", 80, 44), ("B1", "WEST", 10, 10), ("C1", "UNKNOWN", 10, 10), ("D1", "SOUTH", 7, 10)]
+    for batch in ((amended, shipped), ([], [])):
+        catch_up(warehouse, *[[late_arrival(*numbered) for numbered in enumerate(rows)] * 2 for rows in batch])
+        assert_rows(totals(), [*expected, (None, "WEST", 10, 10)])
+
+
 def test_a_failed_merge_changes_no_table(spark, warehouse):
     start(warehouse, [order(1)], [shipment(1, 1)])
     before = warehouse.snapshot().tables
