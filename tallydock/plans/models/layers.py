@@ -59,7 +59,7 @@ def scratch_staging_layer(raw: Models) -> Models:
 
 def link_staged(staged: Models) -> Linkage:
     """The linkage of the staging models, made to be shared by all later ones."""
-    return Linkage(staged["stg_orders"], staged["stg_fulfillment"], many_views=True)
+    return Linkage(staged["stg_orders"], staged["stg_fulfillment"], many_views=True, all_models=True)
 
 
 def intermediate_layer(linkage: Linkage) -> Models:

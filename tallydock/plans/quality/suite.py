@@ -71,6 +71,9 @@ CHECKS = (
     not_null("stg_fulfillment", "fulfillment_id", "null_primary_key"),
 )
 
+# A table that is checked in the job of another, whose rows it shares. Within a job Spark runs equal shuffles once.
+_CHECKED_WITH = {"stg_orders": "raw_orders", "orders_fulfillment_joined": "order_match_map"}
+
 
 class Outcome(NamedTuple):
     """The result of one check. The counts are ``None`` if it was skipped."""
@@ -117,14 +120,16 @@ class Report:
 
 
 def run_checks(models: Models, checks: Sequence[Check] = CHECKS) -> Report:
-    """Evaluate checks with one job per table, side by side. Only one row per check comes back."""
+    """Evaluate checks with one job per table or related pair, side by side. Only one row per check comes back."""
+    jobs: dict[str, list[Check]] = {}
+    for check in checks:
+        jobs.setdefault(_CHECKED_WITH.get(check.table, check.table), []).append(check)
 
-    def check_table(table: str) -> list[Outcome]:
-        return [Outcome(*row) for row in evaluate(models, [each for each in checks if each.table == table]).collect()]
+    def run_job(own_checks: list[Check]) -> list[Outcome]:
+        return [Outcome(*row) for row in evaluate(models, own_checks).collect()]
 
-    tables = list(dict.fromkeys(check.table for check in checks))
-    by_table = in_parallel(models[tables[0]].sparkSession, check_table, tables, at_once=len(tables))
-    return Report([outcome for outcomes in by_table for outcome in outcomes])
+    by_job = in_parallel(models[checks[0].table].sparkSession, run_job, jobs.values(), at_once=len(jobs))
+    return Report([outcome for outcomes in by_job for outcome in outcomes])
 
 
 def check_models(models: Models) -> Report:

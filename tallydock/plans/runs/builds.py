@@ -63,10 +63,12 @@ def build_and_check(draft: Draft) -> Report:
     """
     spark, raw = draft.spark, stored_raw(draft)
     with scratch_scope(spark):
-        of_raw = check_models(raw)
-        staged = store_models(draft, staging_layer(raw)) if of_raw.passed else scratch_staging_layer(raw)
-        linkage = link_staged(staged)
-        report, links = together(spark, lambda: of_raw + check_models(staged), lambda: intermediate_layer(linkage))
+        staged = staging_layer(raw)
+        # Checked together, the raw and the staged orders need their ids grouped only once.
+        early = check_models(raw | {"stg_orders": staged["stg_orders"]})
+        staged = store_models(draft, staged) if early.passed else scratch_staging_layer(raw)
+        linkage, shipments = link_staged(staged), {"stg_fulfillment": staged["stg_fulfillment"]}
+        report, links = together(spark, lambda: early + check_models(shipments), lambda: intermediate_layer(linkage))
 
         def check_marts() -> Report:
             if report.passed:

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tallydock.operators.linkage import MATCH_TYPES, Linkage
 from tallydock.plans.models import marts, staging
+from tallydock.plans.models.layers import link_staged
 from tallydock.plans.models.matching import join_details, match_map
 from tests.support import assert_rows, frame, order, rows_of, shipment, write_tables
 
@@ -133,3 +134,13 @@ def test_every_order_and_shipment_has_exactly_one_match_type(link, awkward):
     assert len(order_types) == len({row["order_id"] for row in awkward["raw_orders"]})
     assert order_types == set(rows_of(linkage.linked_orders, "order_id", "match_type"))
     assert len({each.match_type for each in links}) == 4
+
+
+def test_a_build_finds_all_leftovers_and_repeats_without_reading_the_whole_ledger_again(link):
+    orders = [order(1), order(2), order(2), order(3, "B-1"), order(4, None), order(4, ""), order(None, "C-1")]
+    shipments = [shipment(1, 1), shipment(2, 2), shipment(3, sku="B1"), shipment(4, 9), shipment(5, "", sku="D1")]
+    plain = link(orders, shipments)
+    shared = link_staged({"stg_orders": plain.orders, "stg_fulfillment": plain.shipments})
+    for view, expected in ((shared.links, plain.links), (shared.unmatched_orders, plain.unmatched_orders)):
+        assert rows_of(view) == rows_of(expected)
+        assert set(view.inputFiles()).isdisjoint(shared.ledger.inputFiles())
