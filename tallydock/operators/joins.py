orders_fulfillment_joined: stop reshuffling every joined row

Symptom: From 0.05 GB of input the query wrote 742 MB of shuffle and read 823 MB.
Evidence: The largest shuffle, 279 MB, dealt all 1.85 million finished rows over the tasks again, only to spread the copies of repeated order ids.
Fix: Order ids on up to ten rows get their copies in the task that joins them. Only ids repeated more often are still spread by a shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 554 s, shuffle 6.92 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3141 -> 2666 s, shuffle 48.36 -> 30.22 GB, spill 0.02 -> 0.00 GB, read 9.68 -> 9.71 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 757 -> 608 s, shuffle 6.76 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -127,3 +127,8 @@ def expand_copies(rows: DataFrame, chunk_rows: int = 1_000) -> DataFrame:
     chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     copies = f"explode(array_repeat(0, int(least({COPIES} - _done, {chunk_rows})))) AS _copy"
     return chunks.selectExpr("*", copies).select(*columns)
+
+
+def expand_few_copies(rows: DataFrame) -> DataFrame:
+    """:func:`expand_copies` without its shuffle, for rows that are known to have only a few copies each."""
+    return rows.selectExpr("*", f"explode(array_repeat(0, int({COPIES}))) AS _copy").drop(COPIES, "_copy")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions import fill_qty, overfill_flag, row_fill_rate
-from tallydock.operators.joins import COPIES, expand_copies, unless_null
+from tallydock.operators.joins import COPIES, expand_copies, expand_few_copies, stack, unless_null
 from tallydock.operators.linkage import Linkage
 from tallydock.plans.models.staging import read_orders, read_shipment_facts, read_shipments
 from tallydock.session import scratch_table
@@ -23,6 +23,9 @@ _SHIPMENT_COLUMNS = (
     "notes",
 )
 
+# An order id on n rows turns each of its links into up to n * n rows. Up to this n, the joining task writes them all.
+_FEW_ORDER_ROWS = 10
+
 
 def read_linkage(spark: SparkSession, data_dir: str, details: bool = False) -> Linkage:
     """The links within a data folder. With ``details`` the shipments have all their staged columns.
@@ -49,19 +52,26 @@ def match_map(linkage: Linkage) -> DataFrame:
 
 
 def join_details(linkage: Linkage) -> DataFrame:
-    """Each row of the match map with its shipment, every row of its order, and the fill metrics."""
-    links = linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES)
-    pairs = unless_null(links, "order_id", lambda known: known.join(linkage.orders.hint("merge"), "order_id", "left"))
-    pairs = pairs.select(
+    """Each row of the match map with its shipment, every row of its order, and the fill metrics.
+
+    The joined rows are wide, so only those of much repeated order ids are shuffled again to spread their copies.
+    """
+
+    def with_orders(known: DataFrame) -> DataFrame:
+        return known.join(linkage.orders.hint("merge"), "order_id", "left")
+
+    links = linkage.links.select("match_type", "order_id", *_SHIPMENT_COLUMNS, COPIES, "order_rows")
+    usual = unless_null(links.where(f"order_rows <= {_FEW_ORDER_ROWS}"), "order_id", with_orders)
+    much_repeated = with_orders(links.where(f"order_rows > {_FEW_ORDER_ROWS}"))
+    pairs = stack(expand_few_copies(usual), expand_copies(much_repeated))
+    return pairs.select(
         "match_type",
         *linkage.orders.columns,
         *_SHIPMENT_COLUMNS,
         fill_qty("shipped_qty").alias("fill_qty"),
         row_fill_rate("shipped_qty", "ordered_qty").alias("fill_rate"),
         overfill_flag("shipped_qty", "ordered_qty").alias("is_overfilled"),
-        COPIES,
     )
-    return expand_copies(pairs)
 
 
 def counted_details(linkage: Linkage) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from tallydock.operators.linkage import MATCH_TYPES, Linkage
 from tallydock.plans.models import marts, staging
 from tallydock.plans.models.layers import link_staged
-from tallydock.plans.models.matching import join_details, match_map
-from tests.support import assert_rows, frame, order, rows_of, shipment, write_tables
+from tallydock.plans.models.matching import join_details, match_map, orders_fulfillment_joined
+from tallydock.specification import specification
+from tests.support import assert_matches_sql, assert_rows, frame, order, rows_of, shipment, write_tables
 
 
 @pytest.fixture
@@ -117,6 +118,33 @@ def test_a_much_repeated_order_is_multiplied_in_many_tasks(link):
     assert max(rows_of(joined.selectExpr("spark_partition_id()")).values()) < 200 * 200 / 4
 
 
+def test_joined_rows_are_not_shuffled_again_unless_their_order_is_much_repeated(spark, tmp_path, capsys):
+    tables = {"raw_orders": [order(1), order(2), order(2)], "raw_fulfillment": [shipment(1, 2), shipment(2, 9)]}
+    joined = orders_fulfillment_joined(spark, write_tables(tmp_path, **tables))
+    assert len(joined.collect()) == 1 + 2 * 2 + 1
+    joined.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in executed and "RoundRobinPartitioning" not in executed
+
+
+def test_few_and_many_repeats_of_an_order_multiply_alike_for_every_match_type(spark, tmp_path):
+    orders, shipments = [], [shipment(1, 9), shipment(2, "", sku="", notes="")]
+    for rows in (1, 2, 10, 11, 12):
+        direct, inferred, unmatched = 100 + rows, 200 + rows, 300 + rows
+        for quantity in range(rows):
+            orders += [order(direct, ordered_qty=quantity), order(unmatched, "U-1", region=None)]
+            orders.append(order(inferred, f"I-{rows}" if quantity % 2 == 0 else "U-1"))
+        shipments += [shipment(direct, direct), shipment(direct, direct), shipment(inferred, sku=f"I{rows}")]
+    data_dir = write_tables(tmp_path, raw_orders=orders, raw_fulfillment=shipments)
+    assert_matches_sql(orders_fulfillment_joined(spark, data_dir), data_dir, specification("orders_fulfillment_joined"))
+
+
+@pytest.mark.parametrize("rows", [2, 12])
+def test_orders_without_an_id_join_nothing(link, rows):
+    joined = join_details(link([order(None)] * rows, []))
+    assert_rows(joined.select("match_type", "order_id", "ordered_qty"), [("unmatched_order", None, None)] * rows)
+
+
 def test_leftovers_have_nothing_of_the_other_side(link):
     linkage = link([order(1)], [shipment(1, sku="z-9")])
     joined = join_details(linkage).select("match_type", "canonical_sku", "fill_qty", "fill_rate", "is_overfilled")
